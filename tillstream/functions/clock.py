@@ -31,7 +31,8 @@ def seconds_into(time: Column | str, seconds: int) -> Column:
 
 def period_start(time: Column | str, seconds: int) -> Column:
     """Start of the second, minute, hour, day or week that holds ``time``."""
-    return F.timestamp_seconds(F.unix_seconds(time) - seconds_into(time, seconds))
+    periods = F.floor((F.unix_seconds(time) - _FIRST_MONDAY) / seconds)
+    return F.timestamp_seconds(periods * seconds + _FIRST_MONDAY)
 
 
 def utc_date(time: Column | str) -> Column:

@@ -6,6 +6,15 @@ from pyspark.sql import functions as F
 # Everything up to the next bare NaN or Infinity, stepping over string literals.
 _BARE_NON_FINITE = r'\G((?:[^"NI]++|"(?:[^"\\]++|\\.)*+")*+)(?:NaN|Infinity)'
 
+# JSON types by the first letters of Spark's type name. All other type names are numbers.
+_JSON_TYPES = {
+    "VOID": "null",
+    "BOOL": "boolean",
+    "STRI": "string",
+    "ARRA": "array",
+    "OBJE": "object",
+}
+
 _ISO_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
 
 
@@ -19,12 +28,6 @@ def is_json(text: Column) -> Column:
     return F.try_variant_get(followed, "$[1]", "string").eqNullSafe("end")
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is a JSON object, with bare NaN and Infinity allowed as numbers."""
-    parsed = F.from_json(text, "unread STRING", {"columnNameOfCorruptRecord": "unread"})
-    return parsed.eqNullSafe(F.struct(F.lit(None).cast("string").alias("unread")))
-
-
 def parse_outline(text: Column) -> Column:
     """Parse JSON for its keys and types only: bare NaN and Infinity are read as the number 0."""
     return F.coalesce(
@@ -33,17 +36,21 @@ def parse_outline(text: Column) -> Column:
     )
 
 
-def field_text(document: Column, key: str) -> Column:
-    """A top-level field of a variant as text; null if it is absent or null."""
-    return F.try_variant_get(document, f"$.{key}", "string")
-
-
 def json_type(value: Column) -> Column:
-    """Name a variant's JSON type: null, boolean, number, string, array or object."""
-    names = {"VOID": "null", "BOOL": "boolean", "STRI": "string", "ARRA": "array", "OBJE": "object"}
-    by_prefix = F.create_map(*[F.lit(part) for entry in names.items() for part in entry])
+    """Name the JSON type of a variant that is not null."""
+    names = F.create_map(*[F.lit(part) for entry in _JSON_TYPES.items() for part in entry])
     prefix = F.substring(F.schema_of_variant(value), 1, 4)
-    return F.coalesce(F.try_element_at(by_prefix, prefix), F.lit("number"))
+    return F.coalesce(F.try_element_at(names, prefix), F.lit("number"))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is a JSON object, with bare NaN and Infinity allowed as numbers."""
+    return json_type(parse_outline(text)) == "object"
+
+
+def is_quoted(text: Column, key: str) -> Column:
+    """Whether a JSON object holds a string under a top-level key."""
+    return json_type(F.try_variant_get(F.try_parse_json(text), f"$.{key}", "variant")) == "string"
 
 
 def to_message(*columns: Column | str) -> Column:

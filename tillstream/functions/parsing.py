@@ -52,5 +52,5 @@ def parse_count(text: Column, quoted: Column) -> Column:
     """Read a count, rounded down. A fraction or exponent is allowed only if it was not quoted."""
     rounded = F.floor(text.try_cast("decimal(38,18)")).try_cast("long")
     return F.when(_spells(text, _INTEGER), text.try_cast("long")).when(
-        _spells(text, _NUMBER) & ~quoted, rounded
+        _spells(text, _NUMBER), F.when(~quoted, rounded)
     )

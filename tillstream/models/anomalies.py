@@ -14,7 +14,8 @@ from tillstream.sources.scratch import materialize
 _MIN_HISTORY = 5
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
-_QUANTILE_ACCURACY = 200
+# Histogram bins per unit of the log scale; one bin is about 3% wide.
+_BINS = 32
 # Least spread assumed for each signal, so that a product's first discount is not an anomaly.
 _MIN_SPREAD = {"price": 0.15, "quantity": 0.5, "total_amount": 0.75}
 
@@ -30,19 +31,30 @@ class BuyingHabits:
     @classmethod
     def learn(cls, sales: DataFrame) -> "BuyingHabits":
         """Learn price and quantity per product, order value per buyer, and shop-wide fallbacks."""
-
-        def habits(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-            named = [aggregate.alias(f"usual_{name}") for name, aggregate in aggregates.items()]
-            grouped = rows.groupBy(key).agg(F.count("*").alias("history"), *named)
-            return materialize(grouped.where(F.col("history") >= _MIN_HISTORY).drop("history"))
-
-        products = habits(
-            with_product(sales), "product_id", price=_robust("price"), quantity=_robust("quantity")
+        signals = [
+            F.struct(F.lit(name).alias("signal"), _binned(name).alias("level"))
+            for name in _MIN_SPREAD
+        ]
+        histogram = materialize(
+            sales.select("product_id", F.inline(F.array(*signals)))
+            .groupBy("product_id", "signal", "level")
+            .count()
+        )
+        products = (
+            with_product(histogram)
+            .groupBy("product_id")
+            .agg(F.sum("count").alias("seen"), _robust("price"), _robust("quantity"))
+            .where(F.col("seen") >= _MIN_HISTORY * len(signals))
         )
-        buyers = habits(with_buyer(sales), "user_id", total_amount=_moments("total_amount"))
-        overall = sales.agg(*[_robust(name).alias(name) for name in _MIN_SPREAD]).first()
-        shop = {name: _habit(*map(F.lit, overall[name])) for name in _MIN_SPREAD}
-        return cls(products, buyers, shop)
+        buyers = (
+            with_buyer(sales)
+            .groupBy("user_id")
+            .agg(F.count("*").alias("seen"), _moments("total_amount"))
+            .where(F.col("seen") >= _MIN_HISTORY)
+        )
+        overall = histogram.agg(*[_robust(name) for name in _MIN_SPREAD]).first()
+        shop = {name: _habit(*map(F.lit, overall[f"usual_{name}"])) for name in _MIN_SPREAD}
+        return cls(materialize(products.drop("seen")), materialize(buyers.drop("seen")), shop)
 
     def score(self, sales: DataFrame, threshold: float = 4.5) -> DataFrame:
         """Add each sale's ``score``, whether it is ``flagged``, and if so the ``unusual_field``.
@@ -79,12 +91,19 @@ def _habit(centre: Column, spread: Column) -> Column:
     return F.struct(centre.cast("double").alias("centre"), spread.cast("double").alias("spread"))
 
 
+def _binned(name: str) -> Column:
+    return F.rint(_log_scale(name) * _BINS) / _BINS
+
+
 def _robust(name: str) -> Column:
-    """Median and quartile spread, which the anomalies already in the archive do not move."""
-    quartiles = F.percentile_approx(_log_scale(name), [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
-    return _habit(quartiles[1], (quartiles[2] - quartiles[0]) / _QUARTILE_SPAN)
+    """Median and quartile spread of a histogram, which past anomalies in it do not move."""
+    level = F.when(F.col("signal") == name, F.col("level"))
+    quartiles = F.percentile(level, [0.25, 0.5, 0.75], F.col("count"))
+    spread = (quartiles[2] - quartiles[0]) / _QUARTILE_SPAN
+    return _habit(quartiles[1], spread).alias(f"usual_{name}")
 
 
 def _moments(name: str) -> Column:
     """Mean and standard deviation: less robust, but cheap enough for every buyer."""
-    return _habit(F.avg(_log_scale(name)), F.stddev_pop(_log_scale(name)))
+    level = _log_scale(name)
+    return _habit(F.avg(level), F.stddev_pop(level)).alias(f"usual_{name}")

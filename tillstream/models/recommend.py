@@ -5,6 +5,8 @@ neighbouring purchases are compared, so learning is linear in the sales, and no
 product for every buyer.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,23 +43,12 @@ def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
 
     # From here on, products go by their rank in popularity.
     owned = with_rank(owned, "product_id").drop("product_id")
-    rules = materialize(_companion_rules(owned))
-    suggested = join_lookup(owned, rules, ["rank"]).select(
-        "user_id", F.col("companion").alias("rank"), F.col("confidence").alias("score")
-    )
-    fallback = _popular_enough(owned, count).where(F.col("rank") <= product_count)
-    excluded = owned.select("user_id", "rank", F.lit(float("-inf")).alias("score"))
-
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "rank")
-    picks = (
-        suggested.unionByName(fallback.withColumn("score", F.lit(0.0)))
-        .unionByName(excluded)
-        .groupBy("user_id", "rank")
-        .agg(F.sum("score").alias("score"))
-        .where(F.col("score") >= 0)
-        .withColumn("pick_rank", F.row_number().over(best_first))
-        .where(F.col("pick_rank") <= count)
+    rules = _companion_rules(owned)
+    candidates = _best_suggestions(owned, rules, popularity, count).unionByName(
+        _most_popular_unowned(owned, count).where(F.col("rank") <= product_count)
     )
+    by_buyer = candidates.repartition("user_id").groupBy("user_id", "rank")
+    picks = _best(by_buyer.agg(F.max("score").alias("score")), count)
     return with_rank(picks.drop("score"), "rank").select("user_id", "pick_rank", "product_id")
 
 
@@ -65,7 +56,7 @@ def _popularity(owned: DataFrame) -> DataFrame:
     """Each product's ``rank`` by its number of buyers, from 1."""
     buyers = owned.groupBy("product_id").count()
     ranked = with_preceding(buyers, [F.desc("count"), "product_id"], better=total(F.lit(1)))
-    return ranked.select("product_id", (F.col("better") + 1).alias("rank"))
+    return ranked.select("product_id", (F.col("better") + 1).cast("int").alias("rank"))
 
 
 def _companion_rules(owned: DataFrame) -> DataFrame:
@@ -89,13 +80,31 @@ def _companion_rules(owned: DataFrame) -> DataFrame:
     return rules.where(F.col("confidence") >= _MIN_CONFIDENCE)
 
 
-def _popular_enough(owned: DataFrame, count: int) -> DataFrame:
-    """Per buyer, the top ranks down to the ``count``-th product that they do not own."""
-    by_rank = Window.partitionBy("user_id").orderBy("rank")
-    unowned_above = F.col("rank") - F.row_number().over(by_rank)
-    depths = (
-        owned.withColumn("in_the_way", unowned_above < count)
-        .groupBy("user_id")
-        .agg((F.count_if("in_the_way") + count).alias("depth"))
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "rank")
+    ranked = scored.withColumn("pick_rank", F.row_number().over(best_first))
+    return ranked.where(F.col("pick_rank") <= count)
+
+
+def _best_suggestions(
+    owned: DataFrame, rules: DataFrame, products: DataFrame, count: int
+) -> DataFrame:
+    """Each buyer's highest-scoring products among those that a rule leads to."""
+    # Owning a product rules it out, whatever else speaks for it.
+    vetoes = products.select("rank", F.col("rank").alias("companion"), F.lit(-math.inf))
+    rules = materialize(rules.union(vetoes))
+    # Partitioned by buyer beforehand, the many rows that the rules fan out to are never shuffled.
+    scored = (
+        join_lookup(owned.select("user_id", "rank").repartition("user_id"), rules, ["rank"])
+        .groupBy("user_id", F.col("companion").alias("rank"))
+        .agg(F.sum("confidence").alias("score"))
     )
-    return depths.select("user_id", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
+    return _best(scored.where(F.col("score") > 0), count).drop("pick_rank")
+
+
+def _most_popular_unowned(owned: DataFrame, count: int) -> DataFrame:
+    """Each buyer's first ``count`` ranks that they do not own, with a score of 0."""
+    ranks = owned.groupBy("user_id").agg(F.collect_list("rank").alias("owned"))
+    unowned = F.array_except(F.sequence(F.lit(1), F.size("owned") + count), "owned")
+    first = F.explode(F.slice(unowned, 1, count))
+    return ranks.select("user_id", first.alias("rank"), F.lit(0.0).alias("score"))

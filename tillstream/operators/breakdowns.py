@@ -10,16 +10,24 @@ from tillstream.scaling.percentiles import exact_percentiles
 def cube(sales: DataFrame) -> DataFrame:
     """Sales and exact distinct buyers by date, hour and payment type, with every subtotal.
 
-    Rows are reduced to one per buyer and finest cell before the cube multiplies them by eight.
+    ``DataFrame.cube`` would shuffle eight copies of every buyer's rows to count them. Generators
+    keep the partitioning by buyer, so here the copies are made and counted within each task.
     """
-    per_buyer = sales.groupBy(
-        utc_date("transaction_time").alias("sale_date"),
-        hour_of_day("transaction_time").alias("hour_of_day"),
-        "payment_type",
-        "user_id",
-    ).agg(F.sum("total_amount").alias("sales"), F.count("*").alias("orders"))
+    dimensions = {
+        "sale_date": utc_date("transaction_time"),
+        "hour_of_day": hour_of_day("transaction_time"),
+        "payment_type": F.col("payment_type"),
+    }
+    cells = (
+        sales.withColumns(dimensions)
+        .groupBy(*dimensions, "user_id")
+        .agg(F.sum("total_amount").alias("sales"), F.count("*").alias("orders"))
+        .repartition("user_id")
+    )
+    for name in dimensions:
+        cells = cells.withColumn(name, F.explode(F.array(name, F.lit(None))))
     total_sales, total_orders = F.sum("sales"), F.sum("orders")
-    return per_buyer.cube("sale_date", "hour_of_day", "payment_type").agg(
+    return cells.groupBy(*dimensions).agg(
         total_sales.alias("total_sales"),
         total_orders.alias("total_orders"),
         (total_sales / total_orders).alias("avg_order_value"),

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.checks import is_finite
 from tillstream.functions.clock import SECOND, period_start
-from tillstream.functions.documents import field_text, is_json, json_type
+from tillstream.functions.documents import is_json, is_quoted
 from tillstream.functions.parsing import parse_count, parse_number, parse_window_start, utf8_text
 from tillstream.operators.messages import passed
 from tillstream.operators.staging import with_computed_once
 from tillstream.schemas import STORED_FIELDS
 
 _REQUIRED_KEYS = ("window_start", "total_sales", "total_orders", "avg_order_value")
+_PRODUCT_KEYS = ("top_product", "top_product_id")
+_AS_TEXT = ", ".join(f"{key} STRING" for key in _REQUIRED_KEYS + _PRODUCT_KEYS)
 
 
 def conform_totals(messages: DataFrame) -> DataFrame:
@@ -21,21 +23,14 @@ def conform_totals(messages: DataFrame) -> DataFrame:
     ``bad_number``. Numbers may be quoted. The product is optional and may be sent as
     ``top_product`` or as ``top_product_id``.
     """
-    text, document, sent = utf8_text(F.col("value")), F.col("document"), F.col("sent")
-    rows = with_computed_once(messages, document=F.try_parse_json(text))
+    text, sent = utf8_text(F.col("value")), F.col("sent")
     rows = with_computed_once(
-        rows, sent=F.struct(*[field_text(document, key).alias(key) for key in _REQUIRED_KEYS])
-    )
-    count_is_quoted = json_type(F.variant_get(document, "$.total_orders", "variant")) == "string"
-    rows = with_computed_once(
-        rows,
+        messages.withColumn("sent", F.from_json(text, _AS_TEXT, {"allowSingleQuotes": "false"})),
         order_date=period_start(parse_window_start(sent["window_start"]), SECOND),
         total_sales=parse_number(sent["total_sales"]),
-        total_orders=parse_count(sent["total_orders"], count_is_quoted),
+        total_orders=parse_count(sent["total_orders"], is_quoted(text, "total_orders")),
         avg_order_value=parse_number(sent["avg_order_value"]),
-        top_product=F.coalesce(
-            field_text(document, "top_product"), field_text(document, "top_product_id")
-        ),
+        top_product=F.coalesce(*[sent[key] for key in _PRODUCT_KEYS]),
     )
 
     incomplete = F.greatest(*[sent[key].isNull() for key in _REQUIRED_KEYS])

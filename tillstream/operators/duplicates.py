@@ -4,6 +4,9 @@ Senders' order counters start again after a restart, so an order id identifies n
 are the same purchase only if all eight fields are equal, null equal to null.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,24 @@ def earliest_copies(purchases: DataFrame) -> DataFrame:
     return grouped.select("*", "arrival.*").select(*ARCHIVED_PURCHASE.names, "copies")
 
 
+def distinct_purchases(stream: DataFrame) -> DataFrame:
+    """The eight fields of each purchase on a stream, once, across batches and restarts.
+
+    Streaming deduplication has no map-side step, so a flood of copies of one purchase would land
+    on one task. Copies are therefore first collapsed within each Arrow batch, before the shuffle.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    # State keys compare as bytes; adding zero turns -0.0 into 0.0.
+    money = {name: F.col(name) + 0.0 for name in ("price", "total_amount")}
+    purchases = stream.select(*PURCHASE_FIELDS).withColumns(money)
+    return purchases.mapInArrow(collapse, purchases.schema).dropDuplicates()
+
+
 def missing_from(purchases: DataFrame, archive: DataFrame) -> DataFrame:
     """The earliest copy of each purchase that the archive does not hold.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import MINUTE, micros_between, period_number, utc_date
+from tillstream.operators.totals import window_totals
 from tillstream.scaling.joins import join_lookup
 from tillstream.scaling.percentiles import exact_percentiles
 from tillstream.scaling.running import lowest, with_preceding
@@ -21,6 +22,21 @@ def not_from_the_future(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("transaction_time") <= F.col("received_at"))
 
 
+def dropped_as_late(sales: DataFrame, totals: DataFrame) -> DataFrame:
+    """The minutes whose ``totals`` lack some of the sales, with the orders and sales they lack."""
+    counted = totals.withColumns({name: -F.col(name) for name in ("total_orders", "total_sales")})
+    return (
+        window_totals(not_from_the_future(sales))
+        .unionByName(counted)
+        .groupBy("window_start")
+        .agg(
+            F.sum("total_orders").alias("dropped_orders"),
+            F.sum("total_sales").alias("dropped_sales"),
+        )
+        .where(F.col("dropped_orders") > 0)
+    )
+
+
 def daily_delays(purchases: DataFrame, late_after_ms: int = 120_000) -> DataFrame:
     """Per day of arrival: early and late messages, and exact percentiles of the delay."""
     micros = micros_between("transaction_time", "received_at")

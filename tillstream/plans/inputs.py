@@ -5,16 +5,21 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators.purchases import valid_purchases
-from tillstream.sources.tables import read_table, stream_table, table_path
+from tillstream.schemas import ARCHIVED_PURCHASE, ORDER_LINE, STORED_MINUTE
+from tillstream.sources.tables import ParquetTable
 from tillstream.sources.topics import ExportedTopic
 
-# Where plans that run twice divide the feed. It lies inside a minute, so one minute spans both runs.
+# Where plans that run twice divide the feed: inside a minute, so that one minute spans both runs.
 SECOND_RUN_STARTS = datetime(2024, 3, 1, 20, 1, 30, tzinfo=UTC)
 
 
+def _archive(spark: SparkSession, data_dir: str) -> ParquetTable:
+    return ParquetTable(spark, f"{data_dir}/transactions.parquet", ARCHIVED_PURCHASE)
+
+
 def archived_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of decoded, unchecked purchases."""
-    return read_table(spark, data_dir, "transactions")
+    return _archive(spark, data_dir).read()
 
 
 def archived_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,27 +29,27 @@ def archived_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of purchases as a stream."""
-    return stream_table(spark, data_dir, "transactions")
+    return _archive(spark, data_dir).stream()
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases that have not been published yet."""
-    return read_table(spark, data_dir, "order_lines")
+    return ParquetTable(spark, f"{data_dir}/order_lines.parquet", ORDER_LINE).read()
 
 
 def stored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only store of minute totals."""
-    return read_table(spark, data_dir, "stored_minutes")
+    return ParquetTable(spark, f"{data_dir}/stored_minutes.parquet", STORED_MINUTE).read()
 
 
 def raw_topic(spark: SparkSession, data_dir: str) -> ExportedTopic:
     """The topic of purchase messages."""
-    return ExportedTopic(spark, table_path(data_dir, "raw_messages"))
+    return ExportedTopic(spark, f"{data_dir}/raw_messages.parquet")
 
 
 def totals_topic(spark: SparkSession, data_dir: str) -> ExportedTopic:
     """The topic of minute totals."""
-    return ExportedTopic(spark, table_path(data_dir, "agg_messages"))
+    return ExportedTopic(spark, f"{data_dir}/agg_messages.parquet")
 
 
 PURCHASE_CHECKS_SQL = """

@@ -34,6 +34,11 @@ def _output_and_checkpoint(spark: SparkSession) -> tuple[FolderTopic, str]:
     return FolderTopic(spark, f"{folder}/topic"), f"{folder}/checkpoint"
 
 
+def _replay(purchases: DataFrame, cuts: Sequence[datetime]) -> Replay:
+    needed = ["received_at", "transaction_time", "price", "total_amount", "payment_type"]
+    return Replay(purchases.select(*needed), cuts, scratch_folder(purchases.sparkSession, "replay"))
+
+
 def stream_minute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job over the raw topic, and return each minute's last published totals."""
     output, checkpoint = _output_and_checkpoint(spark)
@@ -70,10 +75,9 @@ def stream_revision_log(
 ) -> DataFrame:
     """Replay the archive in deliveries, and return every revision published after each of them."""
     output, checkpoint = _output_and_checkpoint(spark)
-    purchases = inputs.archived_purchases(spark, data_dir)
-    replay = Replay(purchases, cuts, scratch_folder(spark, "replay"))
+    replay = _replay(inputs.archived_purchases(spark, data_dir), cuts)
     newest_delivery = F.max("delivery_no").alias("delivery_no")
-    revisions = window_totals(valid_purchases(replay.stream), extra=[newest_delivery])
+    revisions = window_totals(valid_purchases(replay.stream()), extra=[newest_delivery])
     replay.feed(start_publishing(revisions, output, checkpoint, WITHOUT_PAUSE))
     return unpack(output.read().select("value"), f"delivery_no INT, {_MINUTE}").drop("value")
 
@@ -117,14 +121,13 @@ FROM counted GROUP BY 1
 
 
 def stream_watermarked_sales(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Replay the archive in arrival order with two minutes of lateness; log what was dropped."""
+    """Replay the archive in arrival order with two minutes of lateness; report the losses."""
     output, checkpoint = _output_and_checkpoint(spark)
     purchases = inputs.archived_purchases(spark, data_dir)
-    replay = Replay(purchases, even_cuts(purchases, deliveries), scratch_folder(spark, "replay"))
-    job = start_bounded_totals(replay.stream, output, checkpoint, every=WITHOUT_PAUSE)
-    replay.feed(job)
+    replay = _replay(purchases, even_cuts(purchases, deliveries))
+    replay.feed(start_bounded_totals(replay.stream(), output, checkpoint, every=WITHOUT_PAUSE))
     minutes = last_published(output.read(), _MINUTE, ["window_start"])
-    report_late_rows(job.recentProgress, minutes)
+    report_late_rows(purchases, minutes, f"{scratch_folder(spark, 'late')}/report")
     return minutes
 
 

@@ -41,6 +41,17 @@ PURCHASE = record(
 )
 PURCHASE_FIELDS = tuple(PURCHASE.names)
 
+# A purchase before it is published: the price is not rounded, and there is no total yet.
+ORDER_LINE = record(
+    order_id=LongType(),
+    user_id=IntegerType(),
+    product_id=IntegerType(),
+    quantity=IntegerType(),
+    price=DoubleType(),
+    payment_type=StringType(),
+    created_at=TimestampType(),
+)
+
 # A decoded purchase together with its arrival at the broker.
 ARCHIVED_PURCHASE = StructType([MESSAGE["message_id"], MESSAGE["received_at"], *PURCHASE])
 

@@ -6,7 +6,7 @@ it or none, and a second write with the same label is skipped. Nothing is ever o
 deleted. One job at a time may write to a folder.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -60,14 +60,27 @@ class CommitFolder(Folder):
     def add(self, write: Callable[[str], None], label: str | None, mode: str = APPEND) -> bool:
         """Let ``write`` fill a new folder and publish it; False if the label was already used."""
         earlier = self.commits()
-        if any(commit.label == label for commit in earlier):
+        if label and any(commit.label == label for commit in earlier):
             return False
-        token = uuid4().hex
-        write(f"{self.path}/_pending-{token}")
-        number = earlier[-1].number + 1 if earlier else 1
-        self.rename(f"_pending-{token}", Commit(number, mode, label or token).folder)
+        pending = f"_pending-{uuid4().hex}"
+        write(f"{self.path}/{pending}")
+        current = self.commits()
+        if mode == REPLACE and current[-1:] != earlier[-1:]:
+            raise RuntimeError(f"another job wrote to {self.path} meanwhile; nothing was replaced")
+        number = current[-1].number + 1 if current else 1
+        self.rename(pending, Commit(number, mode, label or "").folder)
         return True
 
+    def unused(self, live: Collection[str]) -> list[str]:
+        """Paths of the commits outside the ``live`` folders that are safe to remove.
+
+        The newest commit and the newest labelled one stay: they guard numbering and replays.
+        """
+        commits = self.commits()
+        guards = commits[-1:] + [commit for commit in commits if commit.label][-1:]
+        kept = {*live, *(commit.folder for commit in guards)}
+        return [f"{self.path}/{commit.folder}" for commit in commits if commit.folder not in kept]
+
     def read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """Read sub-folders as one table of the given columns, which may include ``commit``."""
         if not folders:

@@ -29,6 +29,7 @@ class DatedTable:
         self.time_column = time_column
         self._spark = spark
         self._folder = CommitFolder(spark, path)
+        self._days_by_commit: dict[Commit, list[str]] = {}
 
     def create(self) -> None:
         """Create the table if it is missing. An existing one is kept, if its columns match."""
@@ -48,8 +49,8 @@ class DatedTable:
         return self._write(rows, label, REPLACE, days)
 
     def labels(self) -> list[str]:
-        """Labels of all writes, oldest first."""
-        return [commit.label for commit in self._folder.commits()]
+        """The labels that writes have used, oldest first."""
+        return [commit.label for commit in self._folder.commits() if commit.label]
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The table now, or as it was just after the write labelled ``as_of``."""
@@ -88,31 +89,30 @@ class DatedTable:
 
     def superseded(self) -> list[str]:
         """Folders that ``read`` no longer uses, for a retention job to clear away."""
-        commits = self._folder.commits()
-        live = {folder.split("/")[0] for folder in self._live_folders(commits)}
-        return [f"{self._folder.path}/{c.folder}" for c in commits if c.folder not in live]
+        live = self._live_folders(self._folder.commits())
+        return self._folder.unused([folder.split("/")[0] for folder in live])
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Give a quiet day one sorted file, and split a busy day over many tasks."""
+        return rows.hint("rebalance", "day").sortWithinPartitions("day", self.time_column)
 
     def _write(
         self, rows: DataFrame, label: str | None, mode: str, days: Collection[str] = ()
     ) -> bool:
         def write(path: str) -> None:
-            # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-            laid_out = (
-                rows.to(self.schema)
-                .withColumn("day", utc_date(self.time_column))
-                .hint("rebalance", "day")
-                .sortWithinPartitions("day", self.time_column)
-            )
+            dated = rows.to(self.schema).withColumn("day", utc_date(self.time_column))
             with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-                write_parquet(laid_out, path, ["day"])
+                write_parquet(self._arrange(dated), path, ["day"])
             for day in days:
                 Folder(self._spark, path).make(_DAY_PREFIX + day)
 
         return self._folder.add(write, label, mode)
 
     def _days(self, commit: Commit) -> list[str]:
-        names = self._folder.names(commit.folder, _DAY_PREFIX)
-        return [name.removeprefix(_DAY_PREFIX) for name in names]
+        if commit not in self._days_by_commit:
+            names = self._folder.names(commit.folder, _DAY_PREFIX)
+            self._days_by_commit[commit] = [name.removeprefix(_DAY_PREFIX) for name in names]
+        return self._days_by_commit[commit]
 
     def _live_folders(self, commits: list[Commit]) -> list[str]:
         """Each day's folders, from the last commit that replaced the day onwards."""

@@ -51,16 +51,15 @@ class KeyedTable:
         changes = self._changes([self._folder.find(label)])
         return changes.where("present").select(*self.schema.names)
 
-    def compact(self, beyond: int = 1) -> None:
-        """Write the current rows as a snapshot if reads need more than ``beyond`` writes."""
-        if len(self._live_commits()) > beyond:
+    def compact(self) -> None:
+        """Fold all changes so far into one snapshot."""
+        if len(self._live_commits()) > 1:
             snapshot = self.read().withColumn("present", F.lit(True))
             self._folder.add(lambda path: write_parquet(snapshot, path), None, REPLACE)
 
     def superseded(self) -> list[str]:
         """Folders that ``read`` no longer uses, for a retention job to clear away."""
-        live = set(self._live_commits())
-        return [f"{self._folder.path}/{c.folder}" for c in self._folder.commits() if c not in live]
+        return self._folder.unused([commit.folder for commit in self._live_commits()])
 
     def _live_commits(self) -> list[Commit]:
         commits = self._folder.commits()

@@ -6,34 +6,29 @@ from pyspark.sql.types import StructType
 from tillstream.sources.files import Folder
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps the named table, as one file or as a folder of files."""
-    return f"{data_dir}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def stream_parquet(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Stream the Parquet files at a path, oldest first, including those that appear later."""
-    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    location = Folder(spark, path)
-    if location.is_file():
-        # The file source takes a folder or a pattern, but not the name of a single file.
-        parent, name = location.path.rsplit("/", 1)
-        return reader.parquet(f"{parent}/{{{name}}}")
-    return reader.parquet(path)
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of a data folder as a stream."""
-    return stream_parquet(spark, table_path(data_dir, name))
+class ParquetTable:
+    """One Parquet file or a folder of them. The schema is fixed and never inferred."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    ):
+        self.path = path
+        self._spark = spark
+        self._schema = schema
+        self._files_per_batch = files_per_batch
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._spark.read.schema(self._schema).parquet(self.path)
+
+    def stream(self) -> DataFrame:
+        """The files as a stream, oldest first, including those that appear later."""
+        reader = self._spark.readStream.schema(self._schema)
+        if self._files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
+        location = Folder(self._spark, self.path)
+        if location.is_file():
+            # The file source takes a folder or a pattern, but not the name of a single file.
+            parent, name = location.path.rsplit("/", 1)
+            return reader.parquet(f"{parent}/{{{name}}}")
+        return reader.parquet(self.path)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tillstream.schemas import MESSAGE
 from tillstream.sources.commits import COMMIT_FIELD, CommitFolder
 from tillstream.sources.files import Folder, write_parquet
-from tillstream.sources.tables import stream_parquet
+from tillstream.sources.tables import ParquetTable
 
 
 class Topic(Protocol):
@@ -85,7 +85,7 @@ class FolderTopic:
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
         self._spark = spark
         self._folder = CommitFolder(spark, path)
-        self._files_per_batch = files_per_batch
+        self._files = ParquetTable(spark, path, self._SCHEMA, files_per_batch)
 
     def position(self) -> str:
         """A marker for the present end of the topic."""
@@ -99,8 +99,7 @@ class FolderTopic:
 
     def stream(self, after: str = "") -> DataFrame:
         self._folder.make()
-        files = stream_parquet(self._spark, self._folder.path, self._SCHEMA, self._files_per_batch)
-        return files.where(F.col("commit") > after).select(*MESSAGE.names)
+        return self._files.stream().where(F.col("commit") > after).select(*MESSAGE.names)
 
     def stream_new(self, checkpoint: str) -> DataFrame:
         start = Folder(self._spark, checkpoint).remember("starting-position", self.position())
@@ -117,25 +116,17 @@ class FolderTopic:
         return self._folder.add(lambda path: write_parquet(sent, path), label)
 
 
-class ExportedTopic:
+class ExportedTopic(ParquetTable):
     """A topic's messages in a plain Parquet table, for replay. It cannot be written to."""
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
-        self._spark = spark
-        self._path = path
-        self._files_per_batch = files_per_batch
-
-    def read(self) -> DataFrame:
-        return self._spark.read.schema(MESSAGE).parquet(self._path)
-
-    def stream(self) -> DataFrame:
-        return stream_parquet(self._spark, self._path, MESSAGE, self._files_per_batch)
+        super().__init__(spark, path, MESSAGE, files_per_batch)
 
     def stream_new(self, checkpoint: str) -> DataFrame:
-        raise ValueError(f"{self._path} is an export and gets no new messages")
+        raise ValueError(f"{self.path} is an export and gets no new messages")
 
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
-        raise ValueError(f"{self._path} is an export and cannot be published to")
+        raise ValueError(f"{self.path} is an export and cannot be published to")
 
 
 def open_topic(spark: SparkSession, location: str, files_per_batch: int | None = None) -> Topic:

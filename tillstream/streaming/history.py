@@ -18,6 +18,10 @@ class History(DatedTable):
         path = f"{checkpoint}/history"
         super().__init__(stream.sparkSession, path, stream.schema, "transaction_time")
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """A batch covers few days and is only ever read in bulk, so it is written unshuffled."""
+        return rows
+
     def around(self, label: str) -> DataFrame:
         """All rows on the days that a batch touched and on the days next to them."""
         return self.read_days(self.days_written(label), margin=1)
@@ -27,7 +31,7 @@ class History(DatedTable):
     ) -> DataFrame:
         """Apply ``group`` to the history and keep the groups to which a batch added rows."""
         groups = group(self.around(label))
-        if self.labels() == [label]:
+        if len(self._folder.commits()) == 1:
             return groups
         touched = group(self.rows_written(label)).select(*keys).distinct()
         return groups.join(touched, list(keys), "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.sources.files import Folder, write_parquet
-from tillstream.sources.tables import stream_parquet
+from tillstream.sources.tables import ParquetTable
 from tillstream.streaming.runner import running
 
 WITHOUT_PAUSE = "0 seconds"
@@ -34,7 +34,11 @@ class Replay:
         self._deliveries = [f"delivery_no={number + 1}" for number in range(len(cuts) + 1)]
         write_parquet(numbered, f"{folder}/waiting", ["delivery_no"])
         self._folder.make("delivered")
-        self.stream = stream_parquet(rows.sparkSession, f"{folder}/delivered", numbered.schema)
+        self._delivered = ParquetTable(rows.sparkSession, f"{folder}/delivered", numbered.schema)
+
+    def stream(self) -> DataFrame:
+        """The stream on which the deliveries arrive."""
+        return self._delivered.stream()
 
     def feed(self, query: StreamingQuery) -> None:
         """Hand over one delivery at a time to a running query on ``stream``, then stop it."""

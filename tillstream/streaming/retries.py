@@ -8,7 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampType
 
 from tillstream.functions.checks import is_valid_apart_from_payment, is_valid_purchase
-from tillstream.functions.clock import DAY, MICROS_PER_SECOND, micros_between, period_number
+from tillstream.functions.clock import (
+    DAY,
+    MICROS_PER_SECOND,
+    micros_between,
+    period_number,
+    plus_seconds,
+)
 from tillstream.operators.buyers import with_buyer
 from tillstream.operators.products import with_product
 from tillstream.scaling.joins import join_lookup
@@ -28,6 +34,7 @@ REFUSAL = record(
     retry_time=TimestampType(),
 )
 
+_SPANS_PER_SLOT = 10
 _SLOT_KEYS = ("user_id", "product_id", "slot")
 _MOMENT_KEYS = ("user_id", "product_id", "transaction_time")
 
@@ -73,11 +80,17 @@ def start_retry_matching(
 def _moments(attempts: DataFrame, span: int) -> DataFrame:
     """Per buyer, product and time: the first sale, and whether anything was refused.
 
-    A sale is also listed under the slot before its own, whose refusals it may be the retry of.
+    Slots of time spread a busy buyer over many tasks. A sale early in its slot is also listed
+    under the slot before, whose refusals it may be the retry of.
     """
-    slot, paid = period_number("transaction_time", span), F.col("paid")
+    slot_seconds, paid = _SPANS_PER_SLOT * span, F.col("paid")
+    reaches_back_to = plus_seconds("transaction_time", F.when(paid, -span).otherwise(0))
+    slots = F.sequence(
+        period_number(reaches_back_to, slot_seconds),
+        period_number("transaction_time", slot_seconds),
+    )
     return (
-        attempts.withColumn("slot", F.explode(F.sequence(slot - paid.cast("long"), slot)))
+        attempts.withColumn("slot", F.explode(slots))
         .groupBy(*_SLOT_KEYS, "transaction_time")
         .agg(
             F.min(F.when(paid, F.col("message_id"))).alias("sale_id"),

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.operators.duplicates import distinct_purchases
 from tillstream.operators.purchases import valid_purchases
 from tillstream.operators.sketches import estimate_buyers, hourly_buyer_sketches
 from tillstream.operators.totals import feed_totals, window_totals
-from tillstream.schemas import ACCEPTED_PAYMENT_TYPES, PURCHASE_FIELDS
+from tillstream.schemas import ACCEPTED_PAYMENT_TYPES
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import start_publishing
 
-_COPY_LANES = 64
-
 
 def start_minute_totals(
     source: Topic,
@@ -53,21 +52,8 @@ def start_sliding_totals(
 def start_deduplicated_totals(
     purchases: DataFrame, output: Topic, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Publish minute totals that count a re-sent purchase once, however late the copy comes.
-
-    Streaming deduplication has no map-side step, so a flood of copies of one purchase would land
-    on one task. A first pass over salted keys lets only a few of them through to the second.
-    """
-    sales = valid_purchases(purchases).withColumns(
-        {
-            "lane": F.pmod(F.hash("message_id"), F.lit(_COPY_LANES)),
-            # State keys compare as bytes, which would tell -0.0 from 0.0.
-            "price": F.abs("price"),
-            "total_amount": F.abs("total_amount"),
-        }
-    )
-    thinned = sales.select(*PURCHASE_FIELDS, "lane").dropDuplicates()
-    totals = window_totals(thinned.drop("lane").dropDuplicates())
+    """Publish minute totals that count a re-sent purchase once, however late the copy comes."""
+    totals = window_totals(distinct_purchases(valid_purchases(purchases)))
     return start_publishing(totals, output, checkpoint, every, large_state=True)
 
 

@@ -1,31 +1,21 @@
 """Minute totals with a limit on lateness, so that the job's state stops growing."""
 
 import logging
-from collections.abc import Iterable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from tillstream.operators.lateness import not_from_the_future
+from tillstream.operators.lateness import dropped_as_late, not_from_the_future
 from tillstream.operators.purchases import valid_purchases
 from tillstream.operators.totals import window_totals
+from tillstream.sources.files import write_parquet
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import start_publishing
 
 _log = logging.getLogger(__name__)
 
 
-class LateRows(NamedTuple):
-    """How many sales reached the job, how many its totals hold, and how many came too late."""
-
-    eligible: int
-    counted: int
-    dropped: int
-
-
 def start_bounded_totals(
     purchases: DataFrame,
     output: Topic,
@@ -39,21 +29,20 @@ def start_bounded_totals(
     Rows stamped in the future are left out, so that one fast clock cannot close everyone's minutes.
     """
     sales = not_from_the_future(valid_purchases(purchases))
-    tallied = sales.observe("eligible", F.count("*").alias("rows"))
-    totals = window_totals(tallied.withWatermark("transaction_time", lateness))
+    totals = window_totals(sales.withWatermark("transaction_time", lateness))
     return start_publishing(totals, output, checkpoint, every)
 
 
-def report_late_rows(progress: Iterable[StreamingQueryProgress], totals: DataFrame) -> LateRows:
-    """Log and return how many sales were dropped, given all progress reports and current totals.
+def report_late_rows(purchases: DataFrame, totals: DataFrame, path: str) -> int:
+    """Write what each minute of ``totals`` lost to the limit; log and return the rows dropped.
 
     Spark's own counter of dropped rows is taken after pre-aggregation, so it counts partial
-    minutes rather than sales.
+    minutes rather than sales. This comparison with the purchases that were streamed is exact.
     """
-    tallies = [report.observedMetrics.get("eligible") for report in progress]
-    eligible = sum(tally["rows"] for tally in tallies if tally is not None)
-    counted = totals.agg(F.sum("total_orders")).first()[0] or 0
-    late = LateRows(eligible, counted, eligible - counted)
-    level = logging.WARNING if late.dropped else logging.INFO
-    _log.log(level, "dropped %d of %d sales as late", late.dropped, late.eligible)
-    return late
+    losses = dropped_as_late(valid_purchases(purchases), totals)
+    write_parquet(losses, path)
+    written = purchases.sparkSession.read.schema(losses.schema).parquet(path)
+    dropped = written.agg(F.sum("dropped_orders")).first()[0] or 0
+    level = logging.WARNING if dropped else logging.INFO
+    _log.log(level, "%d sales were dropped as late; see %s", dropped, path)
+    return dropped
