@@ -23,9 +23,11 @@ def conform_totals(messages: DataFrame) -> DataFrame:
     ``bad_number``. Numbers may be quoted. The product is optional and may be sent as
     ``top_product`` or as ``top_product_id``.
     """
-    text, sent = utf8_text(F.col("value")), F.col("sent")
+    text = utf8_text(F.col("value"))
+    sent = {key: F.col(f"sent_{key}") for key in _REQUIRED_KEYS + _PRODUCT_KEYS}
+    fields = F.from_json(text, _AS_TEXT, {"allowSingleQuotes": "false"})
     rows = with_computed_once(
-        messages.withColumn("sent", F.from_json(text, _AS_TEXT, {"allowSingleQuotes": "false"})),
+        messages.select("*", F.inline(F.array(fields)).alias(*[f"sent_{key}" for key in sent])),
         order_date=period_start(parse_window_start(sent["window_start"]), SECOND),
         total_sales=parse_number(sent["total_sales"]),
         total_orders=parse_count(sent["total_orders"], is_quoted(text, "total_orders")),

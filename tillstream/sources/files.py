@@ -44,12 +44,7 @@ class Folder:
         """Sorted names inside a folder that start with ``prefix``; none if it is missing."""
         if not self.exists(name):
             return []
-        # One joined string crosses from the JVM much faster than one object per entry.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(
-            self._files.listStatus(self._at(name))
-        )
-        listing = self._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n")
-        found = (path.rsplit("/", 1)[-1] for path in listing.splitlines())
+        found = (entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
         return sorted(entry for entry in found if entry.startswith(prefix))
 
     def make(self, name: str = "") -> None:
