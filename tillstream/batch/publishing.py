@@ -1,10 +1,14 @@
 """Bounded jobs that send messages to a topic."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.operators.messages import encode_rows
-from tillstream.operators.purchases import encode_purchases, price_order_lines
+from tillstream.operators.purchases import decode_purchases, encode_purchases, price_order_lines
+from tillstream.operators.quality import correct_payment_types
 from tillstream.operators.totals import feed_totals
+from tillstream.schemas import PURCHASE_FIELDS
+from tillstream.session import cached
 from tillstream.sources.topics import Topic
 
 
@@ -16,3 +20,13 @@ def publish_order_lines(lines: DataFrame, topic: Topic, label: str | None = None
 def backfill_totals(source: Topic, output: Topic, label: str | None = None) -> None:
     """Reprocess a whole raw topic and send one final message per minute."""
     output.publish(encode_rows(feed_totals(source.read())), label)
+
+
+def resend_corrected(rejects: DataFrame, topic: Topic, label: str | None = None) -> None:
+    """Send quarantined purchases again whose only fault is a misspelt payment type, corrected.
+
+    Pass each stretch of the quarantine once, or under the same ``label``, so none is sent twice.
+    """
+    refused = decode_purchases(rejects.where(F.col("reason") == "bad_payment"))
+    with cached(refused.select(*PURCHASE_FIELDS)) as purchases:
+        topic.publish(encode_purchases(correct_payment_types(purchases)), label)

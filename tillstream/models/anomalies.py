@@ -5,8 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.buyers import with_buyer
-from tillstream.operators.products import with_product
+from tillstream.operators.purchases import with_buyer, with_product
 from tillstream.scaling.joins import join_lookup
 from tillstream.sources.scratch import materialize
 

@@ -10,8 +10,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.operators.buyers import with_buyer
-from tillstream.operators.products import with_product
+from tillstream.operators.purchases import with_buyer, with_product
 from tillstream.scaling.joins import join_lookup
 from tillstream.scaling.running import total, with_preceding
 from tillstream.sources.scratch import materialize

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import DAY, MICROS_PER_SECOND, micros_between
-from tillstream.operators.buyers import with_buyer
+from tillstream.operators.purchases import with_buyer
 from tillstream.sources.scratch import materialize
 
 
@@ -35,7 +35,7 @@ def score_repeat_buyers(sales: DataFrame, cutoff: datetime, horizon_days: int =
 
     known_earlier = F.col("earlier.past_orders") > 0
     history_days, returned, stayed_away = buyers.agg(
-        F.percentile_approx("now.age_days", 0.99),
+        F.percentile("now.age_days", 0.99),
         F.count_if(known_earlier & F.col("earlier.bought")),
         F.count_if(known_earlier & ~F.col("earlier.bought")),
     ).first()
@@ -67,7 +67,7 @@ def _as_seen_on(today: int, horizon_days: int) -> Column:
     )
 
 
-def _features(history_days: int) -> Column:
+def _features(history_days: float) -> Column:
     """Weekly rates rather than counts, so that a shorter history trains for a longer one."""
     weeks = max(history_days, 1) / 7
     return array_to_vector(

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import utc_date
-from tillstream.operators.buyers import with_buyer
-from tillstream.operators.products import with_product
+from tillstream.operators.purchases import with_buyer, with_product
 from tillstream.scaling.components import connected_components
 from tillstream.scaling.joins import join_lookup
 from tillstream.sources.scratch import materialize
@@ -122,10 +121,9 @@ def _worth_pairing(baskets: DataFrame, support: DataFrame, needed: int) -> DataF
     return kept.select("products", F.lit(1).cast("long").alias("baskets"))
 
 
-def _tiles(baskets: DataFrame) -> DataFrame:
+def _tiles(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
     """Cover the combinations within each basket by ``left`` and ``right`` runs of bounded size."""
-    width = F.size("products")
-    others = [name for name in baskets.columns if name != "products"]
+    width, others = F.size("products"), [*by, "baskets"]
     narrow = baskets.where(width <= TILE_WIDTH).select(
         *others, F.col("products").alias("left"), F.col("products").alias("right")
     )
@@ -141,13 +139,14 @@ def _tiles(baskets: DataFrame) -> DataFrame:
     )
     # Tiles are small in bytes but heavy in work, so the number of tasks is not left to Spark.
     tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return narrow.union(wide.repartition(tasks, *others, "left", "right"))
+    # Tiles over the same products meet in one task, which adds them up before anything is shuffled.
+    return narrow.union(wide.repartitionByRange(tasks, *by, F.col("left")[0], F.col("right")[0]))
 
 
 def _count_pairs(baskets: DataFrame, needed: int, by: Sequence[str] = ()) -> DataFrame:
     """Pairs in at least ``needed`` baskets. An input row stands for ``baskets`` equal baskets."""
     return (
-        _tiles(baskets)
+        _tiles(baskets, by)
         .withColumn("product_a", F.explode("left"))
         .withColumn("product_b", F.explode("right"))
         .where(F.col("product_a") < F.col("product_b"))

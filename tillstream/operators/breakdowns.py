@@ -1,37 +1,74 @@
 """Sales by date, hour and payment type."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import HOUR, WEEK, hour_of_day, period_start, seconds_into, utc_date
+from tillstream.operators.purchases import with_buyer
 from tillstream.scaling.percentiles import exact_percentiles
+from tillstream.schemas import ACCEPTED_PAYMENT_TYPES
 
+_DIMENSIONS = ("sale_date", "hour_of_day", "payment_type")
+# The bit that follows those of the 24 hours.
+_ANY_HOUR = 24
 
-def cube(sales: DataFrame) -> DataFrame:
-    """Sales and exact distinct buyers by date, hour and payment type, with every subtotal.
 
-    ``DataFrame.cube`` would shuffle eight copies of every buyer's rows to count them. Generators
-    keep the partitioning by buyer, so here the copies are made and counted within each task.
-    """
-    dimensions = {
-        "sale_date": utc_date("transaction_time"),
-        "hour_of_day": hour_of_day("transaction_time"),
-        "payment_type": F.col("payment_type"),
-    }
-    cells = (
-        sales.withColumns(dimensions)
-        .groupBy(*dimensions, "user_id")
-        .agg(F.sum("total_amount").alias("sales"), F.count("*").alias("orders"))
-        .repartition("user_id")
+def cube(sales: DataFrame, accepted: Sequence[str] = ACCEPTED_PAYMENT_TYPES) -> DataFrame:
+    """Sales and exact distinct buyers by date, hour and payment type, with every subtotal."""
+    dated = sales.withColumns(
+        {"sale_date": utc_date("transaction_time"), "hour_of_day": hour_of_day("transaction_time")}
     )
-    for name in dimensions:
-        cells = cells.withColumn(name, F.explode(F.array(name, F.lit(None))))
     total_sales, total_orders = F.sum("sales"), F.sum("orders")
-    return cells.groupBy(*dimensions).agg(
-        total_sales.alias("total_sales"),
-        total_orders.alias("total_orders"),
-        (total_sales / total_orders).alias("avg_order_value"),
-        F.count_distinct("user_id").alias("buyers"),
+    totals = (
+        dated.groupBy(*_DIMENSIONS)
+        .agg(F.sum("total_amount").alias("sales"), F.count("*").alias("orders"))
+        .cube(*_DIMENSIONS)
+        .agg(total_sales.alias("sales"), total_orders.alias("orders"))
+    )
+    return (
+        totals.unionByName(_buyer_counts(dated, accepted), allowMissingColumns=True)
+        .groupBy(*_DIMENSIONS)
+        .agg(
+            total_sales.alias("total_sales"),
+            total_orders.alias("total_orders"),
+            (total_sales / total_orders).alias("avg_order_value"),
+            F.zeroifnull(F.sum("buyers")).alias("buyers"),
+        )
+    )
+
+
+def _buyer_counts(sales: DataFrame, accepted: Sequence[str]) -> DataFrame:
+    """Counts that add up to the distinct ``buyers`` of each cell of the cube.
+
+    A distinct count inside ``DataFrame.cube`` would shuffle eight copies of nearly every sale.
+    Here a buyer's day is one row, with a bit mask of the hours for each payment type.
+    """
+    bits = F.expr(f"shiftleft(1, hour_of_day) | shiftleft(1, {_ANY_HOUR})")
+    masks = {
+        f"hours_{index}": F.when(F.col("payment_type") == payment_type, bits).otherwise(0)
+        for index, payment_type in enumerate(accepted)
+    }
+    merged = [F.bit_or(name).alias(name) for name in masks]
+    days = with_buyer(sales).withColumns(masks).groupBy("user_id", "sale_date").agg(*merged)
+    all_days = days.groupBy("user_id").agg(*merged)
+
+    any_type = F.expr(" | ".join(masks))
+    return (
+        days.unionByName(all_days, allowMissingColumns=True)
+        .select("sale_date", F.posexplode(F.array(*masks, any_type)).alias("type_no", "hours"))
+        .where(F.col("hours") != 0)
+        .groupBy("sale_date", "type_no", "hours")
+        .agg(F.count("*").alias("buyers"))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(_ANY_HOUR))))
+        .where(F.getbit("hours", "hour") == 1)
+        .select(
+            "sale_date",
+            F.nullif("hour", F.lit(_ANY_HOUR)).alias("hour_of_day"),
+            F.get(F.lit(list(accepted)), "type_no").alias("payment_type"),
+            "buyers",
+        )
     )
 
 

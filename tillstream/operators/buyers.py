@@ -8,17 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import DAY, period_number, utc_date
+from tillstream.operators.purchases import with_buyer
 from tillstream.scaling.percentiles import exact_percentiles
 from tillstream.sources.scratch import materialize
 
 _QUINTILES = (20, 40, 60, 80)
 
 
-def with_buyer(sales: DataFrame) -> DataFrame:
-    """The sales that name a buyer."""
-    return sales.where(F.col("user_id").isNotNull())
-
-
 def buyer_summaries(sales: DataFrame) -> DataFrame:
     """Per buyer: orders, sales, and the days from their last purchase to anyone's last purchase."""
     buyers = materialize(

@@ -4,13 +4,18 @@ Senders' order counters start again after a restart, so an order id identifies n
 are the same purchase only if all eight fields are equal, null equal to null.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.clock import MICROS_PER_SECOND, micros_between
+from tillstream.scaling.joins import join_lookup
 from tillstream.schemas import ARCHIVED_PURCHASE, ARRIVAL_ORDER, PURCHASE_FIELDS
+from tillstream.sources.scratch import materialize
+
+RESEND_HORIZONS = (1, 10, 60, 600, 3600, 86400)
 
 
 def earliest_copies(purchases: DataFrame) -> DataFrame:
@@ -24,22 +29,58 @@ def earliest_copies(purchases: DataFrame) -> DataFrame:
     return grouped.select("*", "arrival.*").select(*ARCHIVED_PURCHASE.names, "copies")
 
 
-def distinct_purchases(stream: DataFrame) -> DataFrame:
-    """The eight fields of each purchase on a stream, once, across batches and restarts.
+def distinct_purchases(stream: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Each purchase on a stream once, across batches and restarts.
+
+    With a ``horizon``, a purchase is forgotten that long after it arrived. The stream must then be
+    in order of arrival to within the horizon, as Spark drops rows that lag further behind.
 
     Streaming deduplication has no map-side step, so a flood of copies of one purchase would land
     on one task. Copies are therefore first collapsed within each Arrow batch, before the shuffle.
     """
+    fields = list(PURCHASE_FIELDS)
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            groups = pa.table(batch).group_by(fields, use_threads=False)
+            collapsed = groups.aggregate([("received_at", "max")])
+            yield from collapsed.rename_columns(batch.schema.names).to_batches()
 
     # State keys compare as bytes; adding zero turns -0.0 into 0.0.
     money = {name: F.col(name) + 0.0 for name in ("price", "total_amount")}
-    purchases = stream.select(*PURCHASE_FIELDS).withColumns(money)
-    return purchases.mapInArrow(collapse, purchases.schema).dropDuplicates()
+    purchases = stream.select(*fields, "received_at").withColumns(money)
+    purchases = purchases.mapInArrow(collapse, purchases.schema)
+    if horizon is None:
+        return purchases.drop("received_at").dropDuplicates()
+    recent = purchases.withWatermark("received_at", horizon)
+    return recent.dropDuplicatesWithinWatermark(fields).drop("received_at")
+
+
+def copies_beyond(sales: DataFrame, horizons: Sequence[int] = RESEND_HORIZONS) -> DataFrame:
+    """Per horizon in seconds, the copies that arrive later than that after their first copy."""
+    rows = sales.select(F.struct(*PURCHASE_FIELDS).alias("purchase"), "received_at")
+    resent = materialize(
+        rows.groupBy("purchase")
+        .agg(F.min("received_at").alias("first_seen"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .drop("copies")
+    )
+    waited = micros_between("first_seen", "received_at") / MICROS_PER_SECOND
+    missed = (
+        join_lookup(rows, resent, ["purchase"])
+        .withColumn("horizon_seconds", F.explode(F.lit(list(horizons))))
+        .where(waited > F.col("horizon_seconds"))
+        .select("horizon_seconds", "purchase.total_amount")
+    )
+    every_horizon = sales.sparkSession.tvf.explode(F.lit(list(horizons))).toDF("horizon_seconds")
+    return (
+        missed.unionByName(every_horizon, allowMissingColumns=True)
+        .groupBy("horizon_seconds")
+        .agg(
+            F.count("total_amount").alias("missed_copies"),
+            F.zeroifnull(F.sum("total_amount")).alias("overcounted_sales"),
+        )
+    )
 
 
 def missing_from(purchases: DataFrame, archive: DataFrame) -> DataFrame:

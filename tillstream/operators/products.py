@@ -4,15 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import DAY, MINUTE, period_number, period_start, utc_date
+from tillstream.operators.purchases import with_product
 from tillstream.scaling.running import total, with_preceding
 from tillstream.sources.scratch import materialize
 
 
-def with_product(sales: DataFrame) -> DataFrame:
-    """The sales that name a product."""
-    return sales.where(F.col("product_id").isNotNull())
-
-
 def top_per_minute(sales: DataFrame, count: int = 3) -> DataFrame:
     """Each minute's most ordered products, ties to the lowest id."""
     per_product = (
@@ -143,8 +139,7 @@ def smooth_demand(
     first_order, later_order = effects(1.0, 0.0), effects(level_rate, level_rate * trend_rate)
 
     def final(part: int) -> Column:
-        by_age = F.lit(",".join(repr(state[part]) for state in later_order))
-        later = F.get(F.split(by_age, ",").cast("array<double>"), age)
+        later = F.get(F.lit([state[part] for state in later_order]), age)
         weight = F.when(F.col("day") == first_day, first_order[-1][part]).otherwise(later)
         return F.sum(F.col("orders") * F.coalesce(weight, F.lit(0.0)))
 

@@ -14,6 +14,9 @@ from tillstream.operators.messages import unpack
 from tillstream.operators.staging import with_computed_once
 from tillstream.schemas import ACCEPTED_PAYMENT_TYPES, PURCHASE, PURCHASE_FIELDS, record
 
+_SENT_PURCHASE = record(
+    **{field.name: field.dataType for field in PURCHASE} | {"transaction_time": StringType()}
+)
 _WIRE_FORMAT = {
     "ignoreNullFields": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
@@ -37,17 +40,15 @@ def encode_purchases(purchases: DataFrame) -> DataFrame:
     return purchases.select(F.to_json(F.struct(*PURCHASE_FIELDS), _WIRE_FORMAT).alias("value"))
 
 
-def unpack_purchases(messages: DataFrame, fields: Sequence[str] = PURCHASE_FIELDS) -> DataFrame:
+def unpack_purchases(messages: DataFrame) -> DataFrame:
     """Add the fields of each message's ``value`` as they were sent, the time still as text."""
-    kinds = {name: PURCHASE[name].dataType for name in fields}
-    return unpack(messages, record(**{**kinds, "transaction_time": StringType()}))
+    return unpack(messages, _SENT_PURCHASE)
 
 
-def decode_purchases(messages: DataFrame, fields: Sequence[str] = PURCHASE_FIELDS) -> DataFrame:
+def decode_purchases(messages: DataFrame) -> DataFrame:
     """Add typed purchase fields to every message. Absent or unreadable fields are null."""
     return with_computed_once(
-        unpack_purchases(messages, fields),
-        transaction_time=parse_event_time(F.col("transaction_time")),
+        unpack_purchases(messages), transaction_time=parse_event_time(F.col("transaction_time"))
     )
 
 
@@ -58,6 +59,16 @@ def valid_purchases(
     return purchases.where(is_valid_purchase(accepted))
 
 
+def with_buyer(purchases: DataFrame) -> DataFrame:
+    """The purchases that name a buyer."""
+    return purchases.where(F.col("user_id").isNotNull())
+
+
+def with_product(purchases: DataFrame) -> DataFrame:
+    """The purchases that name a product."""
+    return purchases.where(F.col("product_id").isNotNull())
+
+
 def classify_messages(
     messages: DataFrame, accepted: Sequence[str] = ACCEPTED_PAYMENT_TYPES
 ) -> DataFrame:

@@ -105,6 +105,13 @@ def profile_fields(purchases: DataFrame) -> DataFrame:
     return profile.select(field_name.alias("field_name"), "*").drop("field")
 
 
+def _with_likely_type(spellings: DataFrame, accepted: Sequence[str]) -> DataFrame:
+    """Add the accepted payment type that each row's is a misspelling of, if there is one."""
+    folded = spellings.withColumn("folded", fold_spelling(normalize_nfkc(F.col("payment_type"))))
+    matches = [F.when(F.col("folded") == fold_spelling(F.lit(name)), name) for name in accepted]
+    return folded.withColumn("likely_type", F.coalesce(*matches)).drop("folded")
+
+
 def unaccepted_payment_types(
     purchases: DataFrame, accepted: Sequence[str] = ACCEPTED_PAYMENT_TYPES
 ) -> DataFrame:
@@ -114,10 +121,20 @@ def unaccepted_payment_types(
         purchases.where(~purchase_checks(accepted)["bad_payment"])
         .groupBy("payment_type")
         .agg(F.count("*").alias("row_count"), F.sum(lost).alias("lost_sales"))
-        .withColumn("folded", fold_spelling(normalize_nfkc(F.col("payment_type"))))
     )
-    matches = [F.when(F.col("folded") == fold_spelling(F.lit(name)), name) for name in accepted]
-    return variants.withColumn("likely_type", F.coalesce(*matches)).drop("folded")
+    return _with_likely_type(variants, accepted)
+
+
+def correct_payment_types(
+    purchases: DataFrame, accepted: Sequence[str] = ACCEPTED_PAYMENT_TYPES
+) -> DataFrame:
+    """The purchases that only a misspelt payment type keeps from being sales, spelt rightly."""
+    variants = unaccepted_payment_types(purchases, accepted).select("payment_type", "likely_type")
+    corrections = materialize(variants.dropna())
+    misspelt = join_lookup(
+        purchases.where(is_valid_apart_from_payment()), corrections, ["payment_type"]
+    )
+    return misspelt.withColumn("payment_type", F.col("likely_type")).select(*purchases.columns)
 
 
 def wrong_line_totals(sales: DataFrame, tolerance: float = 0.005) -> DataFrame:

@@ -17,10 +17,12 @@ from tillstream.functions.clock import (
     reporting_periods,
     utc_date,
 )
+from tillstream.operators.totals import window_totals
 from tillstream.scaling.running import highest, total, with_preceding
 from tillstream.schemas import ARRIVAL_ORDER, STORED_FIELDS
+from tillstream.session import cached
 
-_AVERAGE_TOLERANCE = 0.01
+_MONEY_TOLERANCE = 0.01
 
 
 def revision_rank() -> Column:
@@ -41,6 +43,12 @@ def current_minutes(revisions: DataFrame) -> DataFrame:
     return current_revisions(revisions).select(*STORED_FIELDS)
 
 
+def register_views(revisions: DataFrame) -> None:
+    """Open a store to ad-hoc SQL, as the views ``stored_minutes`` and ``current_minutes``."""
+    revisions.createOrReplaceTempView("stored_minutes")
+    current_minutes(revisions).createOrReplaceTempView("current_minutes")
+
+
 def _current_totals() -> Column:
     return F.max(F.struct("total_orders", "total_sales")).alias("current")
 
@@ -65,7 +73,7 @@ def audit_overcount(revisions: DataFrame) -> DataFrame:
     """Per day: plain sums against sums of current revisions, repeats, and wrong averages."""
     copies, orders, sales = F.col("copies"), F.col("total_orders"), F.col("total_sales")
     error = F.abs(F.col("avg_order_value") - F.try_divide(sales, orders))
-    has_bad_average = (orders > 0) & (error > _AVERAGE_TOLERANCE)
+    has_bad_average = (orders > 0) & (error > _MONEY_TOLERANCE)
 
     distinct = revisions.groupBy(*STORED_FIELDS).agg(F.count("*").alias("copies"))
     minutes = distinct.groupBy("order_date").agg(
@@ -107,6 +115,31 @@ def reconcile(published: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def audit_against_sales(revisions: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per day, how far the store's current revisions are from totals recomputed from the sales."""
+    stored = revisions.groupBy("order_date").agg(_current_totals())
+    recomputed = window_totals(sales).withColumnRenamed("window_start", "order_date")
+    orders, stored_orders = F.col("total_orders"), F.col("current.total_orders")
+    sales_error = F.abs(F.col("total_sales") - F.col("current.total_sales"))
+    faults = {
+        "missing_minutes": stored_orders.isNull(),
+        "unfounded_minutes": orders.isNull(),
+        "wrong_minutes": (orders != stored_orders) | (sales_error > _MONEY_TOLERANCE),
+    }
+    days = (
+        stored.join(recomputed, "order_date", "full")
+        .groupBy(utc_date("order_date").alias("sale_date"))
+        .agg(
+            F.sum(F.zeroifnull(stored_orders)).alias("store_orders"),
+            F.sum(F.zeroifnull(orders)).alias("archive_orders"),
+            *[F.count_if(fault).alias(name) for name, fault in faults.items()],
+        )
+    )
+    # A day on which the archive has no sale at all may simply lie outside it.
+    needs_rebuild = (F.col("archive_orders") > 0) & (F.greatest(*faults) > 0)
+    return days.withColumn("needs_rebuild", needs_rebuild)
+
+
 def known_at(published: DataFrame, moment: datetime) -> DataFrame:
     """The current revisions as they stood at ``moment``, and the ``later_orders`` still to come."""
     minutes = published.groupBy("order_date").agg(
@@ -121,13 +154,15 @@ def known_at(published: DataFrame, moment: datetime) -> DataFrame:
 def as_deltas(published: DataFrame) -> DataFrame:
     """Each message's change against the one that arrived before it for the same minute."""
     revision = [*ARRIVAL_ORDER, "total_orders", "total_sales"]
-    rows = with_preceding(
-        published.select("order_date", *revision),
-        order=ARRIVAL_ORDER,
-        keys=["order_date"],
-        earlier=total(F.lit(1)),
-        previous=highest(F.struct(*revision)),
-    )
+    # Range partitioning reads its input twice; the cache keeps that from parsing messages twice.
+    with cached(published.select("order_date", *revision)) as revisions:
+        rows = with_preceding(
+            revisions,
+            order=ARRIVAL_ORDER,
+            keys=["order_date"],
+            earlier=total(F.lit(1)),
+            previous=highest(F.struct(*revision)),
+        )
     orders_delta = F.col("total_orders") - F.zeroifnull("previous.total_orders")
     sales_delta = F.col("total_sales") - F.zeroifnull("previous.total_sales")
     kind = (

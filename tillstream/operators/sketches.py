@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import HOUR, period_start, reporting_periods, utc_date
-from tillstream.operators.products import with_product
+from tillstream.operators.purchases import with_product
+from tillstream.schemas import ARRIVAL_ORDER
 
 # 2**14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 _SKETCH_PRECISION = 14
@@ -73,7 +74,7 @@ def heavy_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
 
 def _in_sample(fraction: float, seed: int) -> Column:
     """A draw that depends on the message alone, not on how rows are ordered or partitioned."""
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "message_id"), 11) / 2**53
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ARRIVAL_ORDER), 11) / 2**53
     return uniform < fraction
 
 

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from tillstream.operators.purchases import decode_purchases, valid_purchases
 from tillstream.schemas import ACCEPTED_PAYMENT_TYPES
 
-_FIELDS_FOR_TOTALS = ("product_id", "price", "total_amount", "payment_type", "transaction_time")
-
 
 def sales_measures() -> list[Column]:
     """Aggregates for the sales, the number of orders and the average order value."""
@@ -40,20 +38,22 @@ def window_totals(
     return grouped.agg(*sales_measures(), *extra).select(*bounds, "*").drop("window")
 
 
-def minute_totals(sales: DataFrame, length: str = "1 minute") -> DataFrame:
+def minute_totals(
+    sales: DataFrame, length: str = "1 minute", extra: Sequence[Column] = ()
+) -> DataFrame:
     """The sales measures and one of the products sold, per minute or other window length.
 
     The product is a cheap example rather than a ranking: the lowest id, which does not depend on
     the order of rows, so a replayed batch publishes the same product again.
     """
-    return window_totals(sales, length, extra=[F.min("product_id").alias("top_product_id")])
+    return window_totals(sales, length, extra=[F.min("product_id").alias("top_product_id"), *extra])
 
 
 def feed_totals(
     messages: DataFrame,
     length: str = "1 minute",
     accepted: Sequence[str] = ACCEPTED_PAYMENT_TYPES,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """Minute totals straight from raw messages, decoding only the fields that they need."""
-    purchases = decode_purchases(messages, _FIELDS_FOR_TOTALS)
-    return minute_totals(valid_purchases(purchases, accepted), length)
+    """Minute totals straight from raw messages."""
+    return minute_totals(valid_purchases(decode_purchases(messages), accepted), length, extra)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import sketches
-from tillstream.operators.buyers import with_buyer
+from tillstream.operators.purchases import with_buyer
 from tillstream.plans import inputs
 from tillstream.sources.scratch import materialize
 

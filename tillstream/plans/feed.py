@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.batch.publishing import backfill_totals, publish_order_lines
+from tillstream.batch.publishing import backfill_totals, publish_order_lines, resend_corrected
 from tillstream.batch.upkeep import merge_into_archive
 from tillstream.functions.parsing import utf8_text
 from tillstream.operators.conform import conform_totals
@@ -104,6 +104,14 @@ FROM feed WHERE NOT is_sale
 """
 
 
+def resend_corrected_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back sales quarantined for a misspelt payment type; return the purchases sent again."""
+    rejects = _quarantined(classify_messages(inputs.raw_topic(spark, data_dir).read()))
+    topic = FolderTopic(spark, scratch_folder(spark, "raw-topic"))
+    resend_corrected(rejects, topic)
+    return decode_purchases(topic.read()).select(*PURCHASE_FIELDS)
+
+
 def aggregate_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages of totals that cannot be stored, and list each with its payload."""
     classified = conform_totals(inputs.totals_topic(spark, data_dir).read())

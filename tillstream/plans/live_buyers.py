@@ -84,7 +84,7 @@ def stream_payment_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     table = open_refusals(spark, f"{folder}/table")
     purchases = inputs.purchase_stream(spark, data_dir)
     start_retry_matching(purchases, table, f"{folder}/checkpoint").awaitTermination()
-    return table.read().drop("transaction_time")
+    return table.read().drop("received_at", "transaction_time")
 
 
 PAYMENT_RETRIES_SQL = f"""

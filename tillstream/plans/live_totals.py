@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.messages import last_published, unpack
 from tillstream.operators.purchases import decode_purchases, valid_purchases
+from tillstream.operators.quality import feed_health
 from tillstream.operators.totals import window_totals
 from tillstream.plans import inputs
 from tillstream.schemas import MINUTE_TOTALS
@@ -15,8 +16,9 @@ from tillstream.sources.scratch import scratch_folder
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import totals
 from tillstream.streaming.leaders import start_top_product_totals
+from tillstream.streaming.monitoring import start_feed_health
 from tillstream.streaming.replay import WITHOUT_PAUSE, Replay, even_cuts
-from tillstream.streaming.runner import running, start_publishing
+from tillstream.streaming.runner import publishing_to, running, start_writing
 from tillstream.streaming.watermark import report_late_rows, start_bounded_totals
 
 WEEKLY_DELIVERIES = (
@@ -78,7 +80,7 @@ def stream_revision_log(
     replay = _replay(inputs.archived_purchases(spark, data_dir), cuts)
     newest_delivery = F.max("delivery_no").alias("delivery_no")
     revisions = window_totals(valid_purchases(replay.stream()), extra=[newest_delivery])
-    replay.feed(start_publishing(revisions, output, checkpoint, WITHOUT_PAUSE))
+    replay.feed(start_writing(revisions, publishing_to(output), checkpoint, WITHOUT_PAUSE))
     return unpack(output.read().select("value"), f"delivery_no INT, {_MINUTE}").drop("value")
 
 
@@ -149,6 +151,22 @@ FROM eligible GROUP BY 1
 """
 
 
+def stream_final_minute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each minute once, two minutes after its end; return every message published."""
+    output, checkpoint = _output_and_checkpoint(spark)
+    purchases = inputs.purchase_stream(spark, data_dir)
+    start_bounded_totals(purchases, output, checkpoint, final_only=True).awaitTermination()
+    return unpack(output.read().select("value"), _MINUTE).drop("value")
+
+
+CLOSED_MINUTES_SQL = f"""
+WITH {inputs.ARCHIVE_SQL}
+SELECT date_trunc('minute', transaction_time) AS window_start, {inputs.SALES_MEASURES_SQL}
+FROM sales WHERE transaction_time <= received_at GROUP BY 1
+QUALIFY window_start + INTERVAL 3 MINUTE <= max(max(transaction_time)) OVER ()
+"""
+
+
 def stream_sliding_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute sales per payment type, advancing every minute."""
     output, checkpoint = _output_and_checkpoint(spark)
@@ -196,3 +214,11 @@ SELECT date_trunc('hour', transaction_time) AS hour_start, count(*) AS total_ord
     count(DISTINCT user_id) AS buyers
 FROM feed_sales GROUP BY 1
 """
+
+
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw topic's volume and failed checks per hour, kept current as messages arrive."""
+    output, checkpoint = _output_and_checkpoint(spark)
+    source = inputs.raw_topic(spark, data_dir)
+    start_feed_health(source, output, checkpoint).awaitTermination()
+    return last_published(output.read(), feed_health(source.read()).schema, ["hour_start"])

@@ -7,7 +7,7 @@ from tillstream.functions.clock import utc_date
 from tillstream.operators.revisions import current_minutes, upsert_outcomes
 from tillstream.plans import inputs
 from tillstream.sources.scratch import scratch_folder
-from tillstream.sources.stores import open_archive, open_quarantine, open_store
+from tillstream.sources.stores import open_archive, open_quarantine, parquet_store
 from tillstream.streaming.flow import SalesFlow
 from tillstream.streaming.loader import start_archiver, start_loader, start_upserting_loader
 
@@ -15,7 +15,7 @@ from tillstream.streaming.loader import start_archiver, start_loader, start_upse
 def stream_load_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loader over the topic of totals, and return the store with all its revisions."""
     folder = scratch_folder(spark, "loader")
-    store = open_store(spark, f"{folder}/store")
+    store = parquet_store(spark, f"{folder}/store")
     quarantine = open_quarantine(spark, f"{folder}/quarantine")
     source = inputs.totals_topic(spark, data_dir)
     start_loader(source, store, quarantine, f"{folder}/checkpoint").awaitTermination()
@@ -62,12 +62,13 @@ FROM line_sales GROUP BY 1
 def stream_upsert_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the topic of totals into a one-row-per-minute store; say what became of each row."""
     folder = scratch_folder(spark, "upsert")
-    store = open_store(spark, f"{folder}/store")
+    store = parquet_store(spark, f"{folder}/store")
     quarantine = open_quarantine(spark, f"{folder}/quarantine")
-    store.append(current_minutes(inputs.stored_revisions(spark, data_dir)), "starting-rows")
+    store.append(current_minutes(inputs.stored_revisions(spark, data_dir)))
+    starting_rows = store.read()
     source = inputs.totals_topic(spark, data_dir)
     start_upserting_loader(source, store, quarantine, f"{folder}/checkpoint").awaitTermination()
-    return upsert_outcomes(store.read(as_of="starting-rows"), store.read())
+    return upsert_outcomes(starting_rows, store.read())
 
 
 UPSERTED_STORE_SQL = f"""

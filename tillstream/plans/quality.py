@@ -141,6 +141,26 @@ QUALIFY row_number() OVER (
 """
 
 
+def resend_horizon_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copies that a deduplicating stream could miss with each of six limits on its memory."""
+    return duplicates.copies_beyond(inputs.archived_sales(spark, data_dir))
+
+
+COPIES_BEYOND_HORIZON_SQL = f"""
+WITH {inputs.ARCHIVE_SQL},
+waits AS (
+    SELECT total_amount,
+        received_at - min(received_at) OVER (PARTITION BY {inputs.PURCHASE_FIELDS_SQL}) AS waited
+    FROM sales
+)
+SELECT horizon_seconds, count(waited) AS missed_copies,
+    coalesce(sum(total_amount), 0) AS overcounted_sales
+FROM (SELECT unnest([1, 10, 60, 600, 3600, 86400]) AS horizon_seconds)
+LEFT JOIN waits ON waited > to_seconds(horizon_seconds)
+GROUP BY 1
+"""
+
+
 def order_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids that stand for several purchases because a sender's counter started again."""
     return duplicates.reused_order_ids(inputs.archived_purchases(spark, data_dir))

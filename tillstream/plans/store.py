@@ -5,15 +5,15 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.batch.upkeep import rebuild_days
-from tillstream.operators.revisions import audit_overcount, current_revisions, roll_up
+from tillstream.operators import revisions
 from tillstream.plans import inputs
 from tillstream.sources.dated import DatedTable
 from tillstream.sources.scratch import scratch_folder
-from tillstream.sources.stores import open_store
+from tillstream.sources.stores import parquet_store
 
 
 def _working_copy(spark: SparkSession, data_dir: str) -> DatedTable:
-    store = open_store(spark, scratch_folder(spark, "store"))
+    store = parquet_store(spark, scratch_folder(spark, "store"))
     store.create()
     store.append(inputs.stored_revisions(spark, data_dir))
     return store
@@ -43,7 +43,7 @@ WHERE order_date >= TIMESTAMP '2024-02-05 06:00:00' AND order_date < TIMESTAMP '
 
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a time-sorted table with only each minute's current revision, so that sums are true."""
-    current = current_revisions(inputs.stored_revisions(spark, data_dir))
+    current = revisions.current_revisions(inputs.stored_revisions(spark, data_dir))
     table = DatedTable(spark, scratch_folder(spark, "compacted"), current.schema, "order_date")
     table.append(current)
     return table.read()
@@ -79,7 +79,7 @@ FROM sales WHERE sale_date BETWEEN '2024-02-20' AND '2024-02-25' GROUP BY 1
 
 def store_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly, daily and weekly sales from the store, without superseded revisions."""
-    return roll_up(inputs.stored_revisions(spark, data_dir))
+    return revisions.roll_up(inputs.stored_revisions(spark, data_dir))
 
 
 STORE_ROLLUP_SQL = f"""
@@ -93,7 +93,7 @@ FROM (SELECT *, unnest(['hour', 'day', 'week']) AS grain FROM current_store) GRO
 
 def store_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how far plain sums over the store overcount, and how many rows are suspect."""
-    return audit_overcount(inputs.stored_revisions(spark, data_dir))
+    return revisions.audit_overcount(inputs.stored_revisions(spark, data_dir))
 
 
 OVERCOUNT_AUDIT_SQL = f"""
@@ -113,3 +113,47 @@ SELECT order_date::DATE AS sale_date, count(*) AS stored_rows,
     ) AS bad_average_rows
 FROM marked GROUP BY 1
 """
+
+
+def store_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the store against the archive day by day, to choose the days to rebuild."""
+    stored = inputs.stored_revisions(spark, data_dir)
+    return revisions.audit_against_sales(stored, inputs.archived_sales(spark, data_dir))
+
+
+ARCHIVE_AUDIT_SQL = f"""
+WITH {inputs.STORE_SQL}, {inputs.ARCHIVE_SQL},
+recomputed AS (
+    SELECT date_trunc('minute', transaction_time) AS order_date,
+        count(*) AS orders, sum(total_amount) AS amount
+    FROM sales GROUP BY 1
+)
+SELECT order_date::DATE AS sale_date, coalesce(sum(total_orders), 0)::BIGINT AS store_orders,
+    coalesce(sum(orders), 0)::BIGINT AS archive_orders,
+    count(*) - count(total_orders) AS missing_minutes,
+    count(*) - count(orders) AS unfounded_minutes,
+    count(*) FILTER (orders <> total_orders OR abs(amount - total_sales) > 0.01) AS wrong_minutes,
+    archive_orders > 0 AND missing_minutes + unfounded_minutes + wrong_minutes > 0 AS needs_rebuild
+FROM current_store FULL JOIN recomputed USING (order_date) GROUP BY 1
+"""
+
+
+def store_peak_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's busiest minute against its average one, asked of the store's views in SQL."""
+    revisions.register_views(inputs.stored_revisions(spark, data_dir))
+    return spark.sql("""
+        SELECT date_from_unix_date(int(floor(unix_seconds(order_date) / 86400))) AS sale_date,
+            min_by(order_date, struct(-total_orders, order_date)) AS peak_minute,
+            max(total_orders) AS peak_orders,
+            try_divide(max(total_orders), avg(total_orders)) AS peak_factor
+        FROM current_minutes GROUP BY 1
+    """)
+
+
+PEAK_MINUTES_SQL = f"""
+WITH {inputs.STORE_SQL}
+SELECT order_date::DATE AS sale_date, order_date AS peak_minute, total_orders AS peak_orders,
+    total_orders / nullif(avg(total_orders) OVER (PARTITION BY sale_date), 0) AS peak_factor
+FROM current_store
+QUALIFY row_number() OVER (PARTITION BY sale_date ORDER BY total_orders DESC, order_date) = 1
+"""

@@ -1,10 +1,15 @@
 """Connected components by randomised contraction.
 
-Each step merges every node into the neighbour that hashes lowest. The graph shrinks by a constant
-factor whatever its shape, so even a long chain needs only a logarithmic number of steps
-(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+Each step merges every node into the lowest-hashing node that it is seen to be connected to. The
+graph shrinks by a constant factor whatever its shape, so even a long chain needs only a
+logarithmic number of steps (Bögeholz, Brand and Todor, "In-database connected component analysis",
+2020). Links are first combined within each Arrow batch, which takes the weight off a hub.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +18,21 @@ from tillstream.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label each ``node`` of a two-column link table with a ``component``, one of its members."""
+    """Label each ``node`` of a table of two integer columns with a member of its ``component``."""
     edges = materialize(_undirected(links.toDF("left", "right")))
     steps: list[tuple[DataFrame, int]] = []
     while edge_count := edges.count():
-        step = (materialize(_lowest_neighbours(edges, seed=len(steps))), 2 * edge_count)
-        steps.append(step)
-        edges = materialize(_undirected(_relabel(_relabel(edges, "left", *step), "right", *step)))
+        merges, node_bound = materialize(_merges(edges, seed=len(steps))), 2 * edge_count
+        steps.append((merges, node_bound))
+        for end in ("left", "right"):
+            edges = _relabel(edges, end, merges, node_bound)
+        edges = materialize(_undirected(edges))
 
     if not steps:
         return edges.toDF("node", "component")
-    labels, node_bound = steps.pop()
-    for merges, earlier_bound in reversed(steps):
-        labels, node_bound = _relabel(merges, "component", labels, node_bound), earlier_bound
+    labels, label_bound = steps.pop()
+    for merges, node_bound in reversed(steps):
+        labels, label_bound = _relabel(merges, "component", labels, label_bound), node_bound
     return labels
 
 
@@ -34,18 +41,27 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("left") != F.col("right")).select(*ends).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one that hashes lowest among itself and its neighbours."""
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the lowest-hashing node that any one batch of edges connects it to."""
 
-    def priority(node: str):
-        return F.xxhash64(F.lit(seed), node)
+    def local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends = np.concatenate([batch["left"], batch["right"]])
+            # The hash of a 64-bit integer is one to one, so it also tells the nodes apart.
+            hashes = pd.util.hash_array(ends.astype(np.int64) ^ (seed << 48)).view(np.int64)
+            priority, first, index = np.unique(hashes, return_index=True, return_inverse=True)
+            nodes, (left, right) = ends[first], np.split(index, 2)
+            root = np.arange(len(nodes))
+            while (root[left] != root[right]).any():
+                low, high = np.sort([root[left], root[right]], axis=0)
+                np.minimum.at(root, high, low)
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pd.DataFrame({"node": nodes, "root": nodes[root], "priority": priority[root]})
 
-    lower_end = F.when(priority("left") < priority("right"), F.col("left"))
-    offers = edges.select(
-        F.explode(F.array("left", "right")).alias("node"),
-        lower_end.otherwise(F.col("right")).alias("offer"),
-    )
-    return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
+    node_type = edges.schema["left"].dataType.simpleString()
+    offers = edges.mapInPandas(local_roots, f"node {node_type}, root {node_type}, priority long")
+    return offers.groupBy("node").agg(F.min_by("root", "priority").alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame, node_bound: int) -> DataFrame:

@@ -2,22 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.sources.scratch import materialize
-
 BROADCAST_ROWS_SETTING = "spark.tillstream.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 
-_HOT_KEYS = 1_000
-_LANES = 128
-
-
-def fits_broadcast(lookup: DataFrame, row_count: int | None = None) -> bool:
-    """Whether a table of narrow rows is small enough to send to every executor."""
-    limit = lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS))
-    return (lookup.count() if row_count is None else row_count) <= int(limit)
+# A key is hot if it holds one in this many rows, and is then spread over this many lanes.
+_HOT_ONE_IN = 1_000
+_LANES = 512
 
 
 def join_lookup(
@@ -27,22 +20,27 @@ def join_lookup(
     how: str = "inner",
     lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Inner or left join that never sends all rows of one key to one task.
+    """An inner, left or semi join that never sends all rows of one key to one task.
 
-    A small lookup is broadcast. A large one is shuffled, with the busiest keys of ``rows`` salted.
-    The lookup is counted unless ``lookup_rows`` bounds its size, so it should be materialized.
+    A lookup of narrow rows is broadcast if it has at most ``spark.tillstream.broadcastRows`` of
+    them. A larger one is shuffled, with the hot keys of ``rows`` salted. The lookup is counted
+    unless ``lookup_rows`` bounds its size, so it should be materialized.
     """
-    keys = list(keys)
-    if fits_broadcast(lookup, lookup_rows):
-        return rows.join(F.broadcast(lookup), keys, how)
-
-    # Every key outside the busiest thousand holds less than a thousandth of the rows.
-    busiest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(_HOT_KEYS)
-    hot = F.broadcast(materialize(busiest.select(*keys, F.lit(_LANES).alias("_lanes"))))
-    lanes = F.coalesce("_lanes", F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn("_lane", F.pmod(F.hash(*rows.columns), lanes))
-    copies = lookup.join(hot, keys, "left").withColumn(
-        "_lane", F.explode(F.sequence(F.lit(0), lanes - 1))
-    )
-    joined = salted.drop("_lanes").join(copies.drop("_lanes"), [*keys, "_lane"], how)
-    return joined.drop("_lane")
+    limit = rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS))
+    if (lookup.count() if lookup_rows is None else lookup_rows) <= int(limit):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+
+    lanes = F.when(_is_hot(rows, keys), _LANES).otherwise(1)
+    # The partition number parts even identical rows, and is the same when a task is run again.
+    salt = F.hash(F.spark_partition_id(), *rows.columns)
+    salted = rows.withColumn("_lane", F.pmod(salt, lanes))
+    copies = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+
+
+def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A test for the hot keys, found in one pass with a frequent-items sketch of fixed size."""
+    key = F.xxhash64(*keys)
+    sketch = F.call_function("approx_top_k", key, F.lit(_HOT_ONE_IN))
+    busiest, row_count = rows.agg(sketch, F.count("*")).first()
+    return key.isin([item for item, count in busiest if count * _HOT_ONE_IN >= row_count])

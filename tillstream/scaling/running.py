@@ -1,17 +1,21 @@
 """Running aggregates over an ordering that is too long for one task.
 
-A plain window sorts a whole partition in one task. Here rows are range-partitioned into blocks,
-each block runs its own window, and a table with one row per block carries over what came before.
+A plain window sorts a whole partition in one task. Here a distributed sort cuts the rows into
+blocks of bounded size, each block runs its own window, and a table with one row per block carries
+over what came before.
 """
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillstream.scaling.joins import join_lookup
 from tillstream.sources.scratch import materialize
 
+_BLOCK_BITS = 16
+
 
 class Fold(NamedTuple):
     """An aggregate of ``value``, and how to merge two partial results that may be null."""
@@ -41,11 +45,12 @@ def with_preceding(
 ) -> DataFrame:
     """Add one column per fold, aggregating the rows that come strictly before each row.
 
-    The aggregates start again for each value of ``keys``, which must not be null. Rows that tie
-    in ``order`` stay in one block, so it should be unique or nearly so.
+    The aggregates start again for each value of ``keys``, which must not be null.
     """
-    ranged = rows.repartitionByRange(*keys, *order)
-    blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
+    # The numbering is written once, so a task that is run again later cannot change it.
+    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
+    blocks = materialize(rows.orderBy(*keys, *order).withColumn("_block", block))
+    block_count = (blocks.count() >> _BLOCK_BITS) + len(blocks.inputFiles())
     block_keys = [*keys, "_block"]
     carried = {name: f"_carried_{name}" for name in folds}
 
@@ -61,7 +66,7 @@ def with_preceding(
             for name, fold in folds.items()
         ],
     )
-    # Only a block's first key can have begun earlier, so at most one row per block is broadcast.
+    # Only a block's first key can have begun earlier, so at most one row per block is left.
     carry = carry.where(F.col("_earlier_blocks") > 0).drop("_earlier_blocks")
 
     earlier_rows = _before(block_keys, order)
@@ -69,8 +74,9 @@ def with_preceding(
         fold.merge(F.col(carried[name]), fold.aggregate(fold.value).over(earlier_rows)).alias(name)
         for name, fold in folds.items()
     ]
-    return blocks.join(F.broadcast(carry), block_keys, "left").select(*rows.columns, *results)
+    joined = join_lookup(blocks, carry, block_keys, "left", block_count)
+    return joined.select(*rows.columns, *results)
 
 
-def _before(keys: Sequence[str], order: Sequence[Column | str]):
+def _before(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -3,25 +3,23 @@
 Spark may run a micro-batch twice, and a job may die in the middle of a write. So each write goes
 to a hidden folder that is then renamed to ``commit=<number>-<mode>-<label>``. Readers see all of
 it or none, and a second write with the same label is skipped. Nothing is ever overwritten or
-deleted. One job at a time may write to a folder.
+deleted. One job at a time may write to a folder, and renames must be atomic, as for checkpoints.
 """
 
+import re
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillstream.sources.files import Folder
+from tillstream.sources.files import Folder, hidden_name
 
 COMMIT_FIELD = StructField("commit", StringType())
 APPEND = "append"
 REPLACE = "replace"
 
-_PREFIX = f"{COMMIT_FIELD.name}="
-
 
 class Commit(NamedTuple):
     """One finished write. ``mode`` says whether it adds to earlier writes or supersedes them."""
@@ -38,7 +36,7 @@ class Commit(NamedTuple):
     @property
     def folder(self) -> str:
         """The sub-folder that holds the commit's files."""
-        return _PREFIX + self.name
+        return f"{COMMIT_FIELD.name}={self.name}"
 
 
 class CommitFolder(Folder):
@@ -50,7 +48,7 @@ class CommitFolder(Folder):
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        names = (name.removeprefix(_PREFIX).split("-", 2) for name in self.names(prefix=_PREFIX))
+        names = (name.split("-", 2) for name in self.partitions(COMMIT_FIELD.name))
         return [Commit(int(number), mode, label) for number, mode, label in names]
 
     def find(self, label: str) -> Commit:
@@ -59,27 +57,28 @@ class CommitFolder(Folder):
 
     def add(self, write: Callable[[str], None], label: str | None, mode: str = APPEND) -> bool:
         """Let ``write`` fill a new folder and publish it; False if the label was already used."""
+        if label is not None and not re.fullmatch(r"[\w.-]+", label, re.ASCII):
+            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         earlier = self.commits()
-        if label and any(commit.label == label for commit in earlier):
+        if any(commit.label == label for commit in earlier):
             return False
-        pending = f"_pending-{uuid4().hex}"
+        pending = hidden_name()
         write(f"{self.path}/{pending}")
-        current = self.commits()
-        if mode == REPLACE and current[-1:] != earlier[-1:]:
-            raise RuntimeError(f"another job wrote to {self.path} meanwhile; nothing was replaced")
-        number = current[-1].number + 1 if current else 1
+        if self.commits()[-1:] != earlier[-1:]:
+            raise RuntimeError(f"another job wrote to {self.path} meanwhile; this write is void")
+        number = earlier[-1].number + 1 if earlier else 1
         self.rename(pending, Commit(number, mode, label or "").folder)
         return True
 
-    def unused(self, live: Collection[str]) -> list[str]:
-        """Paths of the commits outside the ``live`` folders that are safe to remove.
+    def unused(self, live: Collection[Commit]) -> list[str]:
+        """Paths of the commits that are not ``live`` and are safe to remove.
 
         The newest commit and the newest labelled one stay: they guard numbering and replays.
         """
         commits = self.commits()
-        guards = commits[-1:] + [commit for commit in commits if commit.label][-1:]
-        kept = {*live, *(commit.folder for commit in guards)}
-        return [f"{self.path}/{commit.folder}" for commit in commits if commit.folder not in kept]
+        labelled = [commit for commit in commits if commit.label]
+        kept = {*live, *commits[-1:], *labelled[-1:]}
+        return [f"{self.path}/{commit.folder}" for commit in commits if commit not in kept]
 
     def read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """Read sub-folders as one table of the given columns, which may include ``commit``."""

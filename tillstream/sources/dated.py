@@ -1,6 +1,6 @@
 """A Parquet table laid out by UTC day and sorted by time."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +12,19 @@ from tillstream.session import session_settings
 from tillstream.sources.commits import APPEND, REPLACE, Commit, CommitFolder
 from tillstream.sources.files import Folder, write_parquet
 
-_DAY_PREFIX = "day="
-
-# Each day needs a file of its own, so merging small days into one task would only serialise them.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_WRITE_SETTINGS = {
+    # Rebalancing needs adaptive execution, which a stateful stream turns off in its batches.
+    "spark.sql.adaptive.enabled": "true",
+    # Each day needs a file of its own, so merging small days into one task only serialises them.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 class DatedTable:
     """Rows can be appended, and whole days replaced. Days are named as ``YYYY-MM-DD``.
 
     Writes take an optional ``label`` and return False, changing nothing, if it was used before.
+    A DataFrame that was read keeps showing the same rows whatever is written afterwards.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time_column: str):
@@ -45,52 +48,47 @@ class DatedTable:
     def replace_days(
         self, rows: DataFrame, label: str | None = None, days: Collection[str] = ()
     ) -> bool:
-        """Make ``rows`` the whole content of the days they fall on, and empty any other ``days``."""
+        """Make ``rows`` the whole content of the days they fall on, and empty other ``days``."""
         return self._write(rows, label, REPLACE, days)
 
-    def labels(self) -> list[str]:
-        """The labels that writes have used, oldest first."""
-        return [commit.label for commit in self._folder.commits() if commit.label]
+    def compact(self, min_writes: int = 2) -> None:
+        """Rewrite the days that are scattered over ``min_writes`` or more writes."""
+        live = self._live(self._folder.commits())
+        scattered = [day for day, commits in live.items() if len(commits) >= min_writes]
+        if scattered:
+            self.replace_days(self.read_days(scattered))
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The table now, or as it was just after the write labelled ``as_of``."""
-        commits = self._folder.commits()
-        if as_of is not None:
-            commits = commits[: commits.index(self._folder.find(as_of)) + 1]
-        return self._with_day(commits).drop("day")
-
-    def read_days(self, days: Collection[str], margin: int = 0) -> DataFrame:
-        """Rows of the given days and of ``margin`` days on either side."""
-        rows = self._with_day(self._folder.commits())
-        near = F.lit(False)
-        for shift in range(-margin, margin + 1):
-            near |= F.date_add("day", shift).cast("string").isin(*days)
-        return rows.where(near).drop("day")
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._with_day().drop("day")
 
     def scan(self, start: datetime, end: datetime) -> DataFrame:
         """Rows from ``start`` up to but excluding ``end``. Other days' files are not opened."""
         first, last, time = F.lit(start), F.lit(end), F.col(self.time_column)
-        rows = self._with_day(self._folder.commits())
-        days = rows.where(F.col("day").between(utc_date(first), utc_date(last)))
+        days = self._with_day().where(F.col("day").between(utc_date(first), utc_date(last)))
         return days.where((time >= first) & (time < last)).drop("day")
 
+    def read_days(self, days: Collection[str]) -> DataFrame:
+        """Rows of the given days."""
+        return self._folder.read(self._day_folders(self._folder.commits(), days), self.schema)
+
     def rows_written(self, label: str) -> DataFrame:
         """The rows of one write."""
-        return self._with_day([self._folder.find(label)]).drop("day")
-
-    def days_written(self, label: str) -> list[str]:
-        """The days that one write touched."""
-        return self._days(self._folder.find(label))
+        return self._folder.read([self._folder.find(label).folder], self.schema)
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days that rows would touch. The calendar bounds the list, not the number of rows."""
         days = rows.select(utc_date(self.time_column).alias("day")).distinct()
         return [row.day for row in days.select(F.col("day").cast("string")).collect()]
 
+    def labels(self) -> list[str]:
+        """The labels that writes have used, oldest first."""
+        return [commit.label for commit in self._folder.commits() if commit.label]
+
     def superseded(self) -> list[str]:
         """Folders that ``read`` no longer uses, for a retention job to clear away."""
-        live = self._live_folders(self._folder.commits())
-        return self._folder.unused([folder.split("/")[0] for folder in live])
+        live = self._live(self._folder.commits())
+        return self._folder.unused({commit for commits in live.values() for commit in commits})
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Give a quiet day one sorted file, and split a busy day over many tasks."""
@@ -104,29 +102,36 @@ class DatedTable:
             with session_settings(rows.sparkSession, _WRITE_SETTINGS):
                 write_parquet(self._arrange(dated), path, ["day"])
             for day in days:
-                Folder(self._spark, path).make(_DAY_PREFIX + day)
+                Folder(self._spark, path).make(f"day={day}")
 
         return self._folder.add(write, label, mode)
 
     def _days(self, commit: Commit) -> list[str]:
         if commit not in self._days_by_commit:
-            names = self._folder.names(commit.folder, _DAY_PREFIX)
-            self._days_by_commit[commit] = [name.removeprefix(_DAY_PREFIX) for name in names]
+            self._days_by_commit[commit] = self._folder.partitions("day", commit.folder)
         return self._days_by_commit[commit]
 
-    def _live_folders(self, commits: list[Commit]) -> list[str]:
-        """Each day's folders, from the last commit that replaced the day onwards."""
-        live: dict[str, list[str]] = {}
+    def _live(self, commits: Sequence[Commit]) -> dict[str, list[Commit]]:
+        """Each day's commits, from the last one that replaced the day onwards."""
+        live: dict[str, list[Commit]] = {}
         for commit in commits:
             for day in self._days(commit):
                 if commit.mode == REPLACE or day not in live:
                     live[day] = []
-                live[day].append(f"{commit.folder}/{_DAY_PREFIX}{day}")
-        return [folder for folders in live.values() for folder in folders]
+                live[day].append(commit)
+        return live
+
+    def _day_folders(
+        self, commits: Sequence[Commit], days: Collection[str] | None = None
+    ) -> list[str]:
+        live = self._live(commits)
+        wanted = sorted(live if days is None else live.keys() & days)
+        return [f"{commit.folder}/day={day}" for day in wanted for commit in live[day]]
 
-    def _with_day(self, commits: list[Commit]) -> DataFrame:
+    def _with_day(self) -> DataFrame:
+        commits = self._folder.commits()
         if any(commit.mode == REPLACE for commit in commits[1:]):
-            folders = self._live_folders(commits)
+            folders = self._day_folders(commits)
         else:
             folders = [commit.folder for commit in commits]
         schema = StructType([*self.schema, StructField("day", DateType())])

@@ -1,16 +1,16 @@
-"""Folders on any file system that Spark can reach, such as HDFS or an object store."""
+"""Folders on any file system that Spark can reach."""
 
+import re
 from collections.abc import Sequence
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import session_settings
 
-_WRITE_SETTINGS = {
-    # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
+# Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -19,12 +19,20 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
         rows.write.partitionBy(*partition_by).parquet(path)
 
 
+def hidden_name() -> str:
+    """A unique name for unfinished output, which Spark's readers skip."""
+    return f"_pending-{uuid4().hex}"
+
+
 class Folder:
-    """Metadata operations below one path. Names are relative to that path."""
+    """Metadata operations below one path. Names are relative to that path.
+
+    PySpark has no file system API of its own, so this is the one place that calls Hadoop's.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._hadoop_path = self._apache.hadoop.fs.Path
         root = self._hadoop_path(path)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(root).toString()
@@ -40,12 +48,14 @@ class Folder:
         """Whether the name is a plain file."""
         return self._files.isFile(self._at(name))
 
-    def names(self, name: str = "", prefix: str = "") -> list[str]:
-        """Sorted names inside a folder that start with ``prefix``; none if it is missing."""
+    def partitions(self, column: str, name: str = "") -> list[str]:
+        """The sorted values of the ``column=value`` folders inside a folder, if it exists."""
         if not self.exists(name):
             return []
-        found = (entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
-        return sorted(entry for entry in found if entry.startswith(prefix))
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._at(name)))
+        # One string, "{path,path}", crosses from the JVM much faster than one object per entry.
+        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(re.findall(rf"/{column}=([^/,]+)[,}}]", listing))
 
     def make(self, name: str = "") -> None:
         """Create a folder if it is missing."""
@@ -58,19 +68,14 @@ class Folder:
 
     def remember(self, name: str, text: str) -> str:
         """Save a short text unless one was saved under that name before; return the saved one."""
-        if not self.exists(name):
-            pending = f"_pending-{uuid4().hex}"
-            writer = self._files.create(self._at(pending), False)
-            try:
-                writer.write(text.encode())
-            finally:
-                writer.close()
-            self.rename(pending, name)
-        reader = self._files.open(self._at(name))
-        try:
-            return bytes(self._jvm.org.apache.commons.io.IOUtils.toByteArray(reader)).decode()
-        finally:
-            reader.close()
+        if self.exists(name):
+            with closing(self._files.open(self._at(name))) as reader:
+                return bytes(self._apache.commons.io.IOUtils.toByteArray(reader)).decode()
+        pending = hidden_name()
+        with closing(self._files.create(self._at(pending), False)) as writer:
+            writer.write(text.encode())
+        self.rename(pending, name)
+        return text
 
 
 class TemporaryFolder(Folder):

@@ -1,6 +1,7 @@
 """A Parquet table with one current row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,21 @@ from tillstream.sources.files import write_parquet
 class KeyedTable:
     """Upserts write only the changed rows, and readers keep the newest version of each key.
 
-    A micro-batch therefore costs as much as its changes, however large the table is. ``compact``
-    folds the changes into one snapshot, which keeps reads cheap.
+    A micro-batch therefore costs as much as its changes, however large the table is. After every
+    ``compact_after`` upserts the changes are folded into one snapshot, which keeps reads cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        compact_after: int = 200,
+    ):
         self.schema = schema
         self.keys = list(keys)
+        self.compact_after = compact_after
         self._folder = CommitFolder(spark, path)
 
     def upsert(
@@ -31,14 +40,32 @@ class KeyedTable:
         """
         changes = rows.to(self.schema).withColumn("present", F.lit(True))
         if retired is not None:
-            tombstones = retired.select(*self.keys, F.lit(False).alias("present"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        return self._folder.add(lambda path: write_parquet(changes, path), label, APPEND)
+            removals = retired.select(*self.keys, F.lit(False).alias("present"))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        is_new = self._folder.add(partial(write_parquet, changes), label, APPEND)
+        self.compact(min_writes=self.compact_after + 1)
+        return is_new
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the Parquet scan."""
+    def compact(self, min_writes: int = 2) -> None:
+        """Fold the table into one snapshot if it is spread over ``min_writes`` or more writes."""
+        if len(self._live_commits()) >= min_writes:
+            snapshot = self.read().withColumn("present", F.lit(True))
+            self._folder.add(partial(write_parquet, snapshot), None, REPLACE)
+
+    def exists(self) -> bool:
+        """Whether anything has been written yet."""
+        return bool(self._folder.commits())
+
+    def read(self, choose_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows.
+
+        ``choose_keys`` may narrow the rows by their key columns. It runs before versions are
+        compared, so the rest of the table is not shuffled.
+        """
         commits = self._live_commits()
         changes = self._changes(commits)
+        if choose_keys is not None:
+            changes = choose_keys(changes)
         if len(commits) > 1:
             values = [name for name in self.schema.names if name not in self.keys]
             newest = F.max_by(F.struct("present", *values), F.struct("commit", "present"))
@@ -51,15 +78,9 @@ class KeyedTable:
         changes = self._changes([self._folder.find(label)])
         return changes.where("present").select(*self.schema.names)
 
-    def compact(self) -> None:
-        """Fold all changes so far into one snapshot."""
-        if len(self._live_commits()) > 1:
-            snapshot = self.read().withColumn("present", F.lit(True))
-            self._folder.add(lambda path: write_parquet(snapshot, path), None, REPLACE)
-
     def superseded(self) -> list[str]:
         """Folders that ``read`` no longer uses, for a retention job to clear away."""
-        return self._folder.unused([commit.folder for commit in self._live_commits()])
+        return self._folder.unused(self._live_commits())
 
     def _live_commits(self) -> list[Commit]:
         commits = self._folder.commits()

@@ -1,10 +1,11 @@
 """The tables that the jobs fill: the store of minute totals, the archive and the quarantine."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.schemas import ARCHIVED_PURCHASE, REJECTED_MESSAGE, STORED_FIELDS, STORED_MINUTE
@@ -27,43 +28,94 @@ class Store(Protocol):
         """Rows from ``start`` up to but excluding ``end``."""
 
 
-class JdbcStore:
-    """The store as a table of an SQL database. Needs that database's JDBC jar.
+class _ExternalStore(ABC):
+    """A store that another system keeps.
 
-    A replayed batch is appended again, which readers of current revisions do not notice.
-    ``options`` go to Spark's JDBC source: credentials, ``createTableOptions`` for the table's
-    engine and sort key, or ``partitionColumn`` and its bounds for parallel reads.
+    It does not remember labels, so a replayed batch is appended again. Readers of current
+    revisions do not notice such repeats.
     """
 
-    def __init__(
-        self, spark: SparkSession, url: str, table: str, options: Mapping[str, str] | None = None
-    ):
+    def __init__(self, spark: SparkSession, options: Mapping[str, str]):
         self._spark = spark
-        self._options = {"url": url, "dbtable": table, **(options or {})}
+        self._options = dict(options)
 
     def create(self) -> None:
-        self._save(self._spark.createDataFrame([], STORED_MINUTE), "ignore")
+        no_rows = self._spark.createDataFrame([], STORED_MINUTE)
+        self._save(no_rows.write.mode("ignore").options(**self._options))
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
-        self._save(rows.select(*STORED_FIELDS).sortWithinPartitions("order_date"), "append")
+        in_order = rows.select(*STORED_FIELDS).sortWithinPartitions("order_date")
+        self._save(in_order.write.mode("append").options(**self._options))
         return True
 
     def read(self) -> DataFrame:
-        rows = self._spark.read.format("jdbc").options(**self._options).load()
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in STORED_MINUTE])
+        return self._load().to(STORED_MINUTE)
 
     def scan(self, start: datetime, end: datetime) -> DataFrame:
         return self.read().where((F.col("order_date") >= start) & (F.col("order_date") < end))
 
-    def _save(self, rows: DataFrame, mode: str) -> None:
-        rows.write.format("jdbc").mode(mode).options(**self._options).save()
+    @abstractmethod
+    def _load(self) -> DataFrame:
+        """The table as the other system presents it."""
+
+    @abstractmethod
+    def _save(self, writer: DataFrameWriter) -> None:
+        """Point a writer at the table and run it."""
+
+
+class JdbcStore(_ExternalStore):
+    """The store as a table of an SQL database. Needs that database's JDBC jar.
+
+    ``options`` go to Spark's JDBC source: ``dbtable``, credentials, ``createTableOptions`` for the
+    table's engine and sort key, ``numPartitions`` to limit connections, and so on.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
+        super().__init__(spark, {"url": url, "dbtable": "stored_minutes", **(options or {})})
+
+    def _load(self) -> DataFrame:
+        return self._spark.read.load(format="jdbc", **self._options)
+
+    def _save(self, writer: DataFrameWriter) -> None:
+        writer.save(format="jdbc")
 
 
-def open_store(spark: SparkSession, path: str) -> DatedTable:
-    """The store as Parquet, sorted by ``order_date``."""
+class CatalogStore(_ExternalStore):
+    """The store as a table of Spark's catalog, where any SQL client finds it by name.
+
+    ``options`` go to the table, for example ``path``; ``format`` is Parquet unless given.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, options: Mapping[str, str] | None = None):
+        super().__init__(spark, options or {})
+        self._name = name
+        self._format = self._options.pop("format", "parquet")
+
+    def _load(self) -> DataFrame:
+        # A stream appends through a session of its own, so this one's file listing may be stale.
+        self._spark.catalog.refreshTable(self._name)
+        return self._spark.table(self._name)
+
+    def _save(self, writer: DataFrameWriter) -> None:
+        writer.saveAsTable(self._name, self._format)
+
+
+def parquet_store(spark: SparkSession, path: str) -> DatedTable:
+    """The store as Parquet, sorted by ``order_date``. A replayed batch adds nothing to it."""
     return DatedTable(spark, path, STORED_MINUTE, "order_date")
 
 
+def open_store(
+    spark: SparkSession, location: str, options: Mapping[str, str] | None = None
+) -> Store:
+    """Open a ``jdbc:`` URL, the catalog table ``table:<name>``, or a Parquet folder."""
+    if location.startswith("jdbc:"):
+        return JdbcStore(spark, location, options)
+    if location.startswith("table:"):
+        return CatalogStore(spark, location.removeprefix("table:"), options)
+    return parquet_store(spark, location)
+
+
 def open_archive(spark: SparkSession, path: str) -> DatedTable:
     """Decoded purchases, laid out by the day on which they were made."""
     return DatedTable(spark, path, ARCHIVED_PURCHASE, "transaction_time")

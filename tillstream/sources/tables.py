@@ -19,16 +19,19 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._spark.read.schema(self._schema).parquet(self.path)
+        return self._spark.read.schema(self._schema).parquet(self.path).select(*self._schema.names)
 
     def stream(self) -> DataFrame:
         """The files as a stream, oldest first, including those that appear later."""
         reader = self._spark.readStream.schema(self._schema)
         if self._files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
+        return reader.parquet(self._stream_path()).select(*self._schema.names)
+
+    def _stream_path(self) -> str:
+        """The file source takes a folder or a pattern, but not the name of a single file."""
         location = Folder(self._spark, self.path)
-        if location.is_file():
-            # The file source takes a folder or a pattern, but not the name of a single file.
-            parent, name = location.path.rsplit("/", 1)
-            return reader.parquet(f"{parent}/{{{name}}}")
-        return reader.parquet(self.path)
+        if not location.is_file():
+            return self.path
+        parent, name = location.path.rsplit("/", 1)
+        return f"{parent}/{{{name}}}"

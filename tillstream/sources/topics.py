@@ -8,8 +8,9 @@ from collections.abc import Mapping
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillstream.schemas import MESSAGE
@@ -40,6 +41,7 @@ class KafkaTopic:
     ``options`` go to the connector, for example ``maxOffsetsPerTrigger`` or ``minPartitions``.
     """
 
+    _CONNECTOR = "kafka"
     _OFFSET_BITS = 48
 
     def __init__(
@@ -60,13 +62,13 @@ class KafkaTopic:
         return self._load(self._spark.readStream, startingOffsets="latest")
 
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
-        writer = messages.select("value").write.format("kafka").mode("append")
+        writer = messages.select("value").write.format(self._CONNECTOR).mode("append")
         writer.options(**self._options, topic=self._name).save()
         return True
 
-    def _load(self, reader, **positions: str) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, **positions: str) -> DataFrame:
         options = {"subscribe": self._name, **positions, **self._options}
-        records = reader.format("kafka").options(**options).load()
+        records = reader.format(self._CONNECTOR).options(**options).load()
         place = F.shiftleft(F.col("partition").cast("long"), self._OFFSET_BITS) + F.col("offset")
         return records.select(
             place.alias("message_id"), F.col("timestamp").alias("received_at"), "value"

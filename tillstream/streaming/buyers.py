@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
 
-from tillstream.operators.buyers import with_buyer
-from tillstream.operators.purchases import valid_purchases
+from tillstream.operators.purchases import valid_purchases, with_buyer
 from tillstream.schemas import record
 from tillstream.sources.keyed import KeyedTable
 from tillstream.streaming.runner import start_writing

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.batch.publishing import publish_order_lines
 from tillstream.operators.revisions import current_minutes
 from tillstream.sources.dated import DatedTable
-from tillstream.sources.stores import Store, open_quarantine, open_store
+from tillstream.sources.stores import Store, open_quarantine, parquet_store
 from tillstream.sources.topics import FolderTopic, Topic
 from tillstream.streaming.loader import start_loader
 from tillstream.streaming.runner import running
@@ -33,7 +33,7 @@ class SalesFlow:
         return cls(
             raw=raw or FolderTopic(spark, f"{folder}/raw"),
             totals=FolderTopic(spark, f"{folder}/totals"),
-            store=open_store(spark, f"{folder}/store"),
+            store=parquet_store(spark, f"{folder}/store"),
             quarantine=open_quarantine(spark, f"{folder}/quarantine"),
             checkpoints=f"{folder}/checkpoints",
         )

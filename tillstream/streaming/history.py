@@ -4,34 +4,70 @@ With no limit on lateness, such a stream can forget nothing. Spark's state store
 a key's past in one task; a dated table instead lets ordinary joins and aggregates spread it out.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillstream.functions.clock import DAY, period_number
+from tillstream.scaling.joins import join_lookup
 from tillstream.sources.dated import DatedTable
+from tillstream.sources.scratch import materialize
 
 
 class History(DatedTable):
-    """The rows of all batches so far, kept beside the stream's checkpoint."""
+    """The rows of all batches so far, kept beside the stream's checkpoint.
 
-    def __init__(self, stream: DataFrame, checkpoint: str):
+    Two rows bear on each other if they share ``keys`` and lie within ``span`` seconds. A day is
+    rewritten into fewer files once ``compact_after`` batches have added to it.
+    """
+
+    def __init__(
+        self,
+        stream: DataFrame,
+        checkpoint: str,
+        keys: Sequence[str],
+        span: int,
+        compact_after: int = 200,
+    ):
+        if not 0 < span <= DAY:
+            raise ValueError(f"the span must be from one second to one day, not {span} seconds")
         path = f"{checkpoint}/history"
         super().__init__(stream.sparkSession, path, stream.schema, "transaction_time")
+        self._keys = list(keys)
+        self._span = span
+        self._compact_after = compact_after
+
+    def in_context(self, batch: DataFrame, label: str) -> DataFrame:
+        """Record a batch; return its rows, marked ``is_new``, and earlier rows that bear on them.
+
+        Only the days around the batch are scanned, and only matching rows go any further.
+        """
+        self.compact(min_writes=self._compact_after)
+        self.append(batch, label)
+        new = self.rows_written(label).withColumn("is_new", F.lit(True))
+        folders = self._earlier_folders(label)
+        if not folders:
+            return new
+        slot = period_number(self.time_column, self._span)
+        near = new.select(*self._keys, F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"))
+        earlier = self._folder.read(folders, self.schema).withColumn("slot", slot)
+        related = join_lookup(earlier, materialize(near.distinct()), near.columns, "left_semi")
+        return new.unionByName(related.drop("slot").withColumn("is_new", F.lit(False)))
+
+    def _earlier_folders(self, label: str) -> list[str]:
+        """What earlier batches wrote on the days of this one and on the days next to them."""
+        own = self._folder.find(label)
+        days = {near for day in self._days(own) for near in _with_neighbours(day)}
+        return self._day_folders([c for c in self._folder.commits() if c < own], days)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """A batch covers few days and is only ever read in bulk, so it is written unshuffled."""
         return rows
 
-    def around(self, label: str) -> DataFrame:
-        """All rows on the days that a batch touched and on the days next to them."""
-        return self.read_days(self.days_written(label), margin=1)
-
-    def touched_groups(
-        self, label: str, group: Callable[[DataFrame], DataFrame], keys: Sequence[str]
-    ) -> DataFrame:
-        """Apply ``group`` to the history and keep the groups to which a batch added rows."""
-        groups = group(self.around(label))
-        if len(self._folder.commits()) == 1:
-            return groups
-        touched = group(self.rows_written(label)).select(*keys).distinct()
-        return groups.join(touched, list(keys), "left_semi")
+
+def _with_neighbours(day: str) -> list[str]:
+    one_day = timedelta(days=1)
+    middle = min(max(date.fromisoformat(day), date.min + one_day), date.max - one_day)
+    return [near.isoformat() for near in (middle - one_day, middle, middle + one_day)]

@@ -1,31 +1,19 @@
-"""Matching refused payments with the successful purchase that followed them."""
+"""Telling recovered sales from lost ones, as refused payments and their retries arrive."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampType
 
-from tillstream.functions.checks import is_valid_apart_from_payment, is_valid_purchase
-from tillstream.functions.clock import (
-    DAY,
-    MICROS_PER_SECOND,
-    micros_between,
-    period_number,
-    plus_seconds,
-)
-from tillstream.operators.buyers import with_buyer
-from tillstream.operators.products import with_product
-from tillstream.scaling.joins import join_lookup
-from tillstream.schemas import record
+from tillstream.operators.retries import RETRY_KEYS, match_retries, payment_attempts
+from tillstream.schemas import ARRIVAL_ORDER, record
 from tillstream.sources.keyed import KeyedTable
-from tillstream.sources.scratch import materialize
 from tillstream.streaming.history import History
 from tillstream.streaming.runner import start_writing
 
 REFUSAL = record(
     message_id=LongType(),
+    received_at=TimestampType(),
     user_id=IntegerType(),
     product_id=IntegerType(),
     total_amount=DoubleType(),
@@ -34,14 +22,10 @@ REFUSAL = record(
     retry_time=TimestampType(),
 )
 
-_SPANS_PER_SLOT = 10
-_SLOT_KEYS = ("user_id", "product_id", "slot")
-_MOMENT_KEYS = ("user_id", "product_id", "transaction_time")
-
 
 def open_refusals(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``start_retry_matching`` keeps current."""
-    return KeyedTable(spark, path, REFUSAL, ["message_id", *_MOMENT_KEYS])
+    return KeyedTable(spark, path, REFUSAL, ARRIVAL_ORDER)
 
 
 def start_retry_matching(
@@ -55,66 +39,13 @@ def start_retry_matching(
     """Keep a row per purchase refused only for its payment type, with its retry if there is one.
 
     The retry is the buyer's next sale of the same product ``within_seconds``. It may arrive before
-    the refusal or any time after. This is an as-of match by windows rather than a stream-stream
-    join, which would pair every refusal with every sale in range.
+    the refusal or any time after. A batch writes its own refusals and those it found a retry for.
     """
-    if not 0 < within_seconds <= DAY:
-        raise ValueError("within_seconds must be positive and at most a day")
-    attempts = (
-        with_buyer(with_product(purchases))
-        .where(is_valid_apart_from_payment())
-        .select("message_id", *_MOMENT_KEYS, "total_amount", is_valid_purchase().alias("paid"))
-    )
-    history = History(attempts, checkpoint)
+    attempts = payment_attempts(purchases)
+    history = History(attempts, checkpoint, RETRY_KEYS, within_seconds)
 
     def revise(batch: DataFrame, label: str) -> bool:
-        history.append(batch, label)
-        moments = history.touched_groups(label, partial(_moments, span=within_seconds), _SLOT_KEYS)
-        retries = materialize(_next_sales(moments, within_seconds))
-        refused = history.around(label).where(~F.col("paid"))
-        return table.upsert(join_lookup(refused, retries, _MOMENT_KEYS), label)
+        related = history.in_context(batch, label)
+        return table.upsert(match_retries(related, within_seconds, F.col("is_new")), label)
 
     return start_writing(attempts, revise, checkpoint, every)
-
-
-def _moments(attempts: DataFrame, span: int) -> DataFrame:
-    """Per buyer, product and time: the first sale, and whether anything was refused.
-
-    Slots of time spread a busy buyer over many tasks. A sale early in its slot is also listed
-    under the slot before, whose refusals it may be the retry of.
-    """
-    slot_seconds, paid = _SPANS_PER_SLOT * span, F.col("paid")
-    reaches_back_to = plus_seconds("transaction_time", F.when(paid, -span).otherwise(0))
-    slots = F.sequence(
-        period_number(reaches_back_to, slot_seconds),
-        period_number("transaction_time", slot_seconds),
-    )
-    return (
-        attempts.withColumn("slot", F.explode(slots))
-        .groupBy(*_SLOT_KEYS, "transaction_time")
-        .agg(
-            F.min(F.when(paid, F.col("message_id"))).alias("sale_id"),
-            F.bool_or(~paid).alias("refused"),
-        )
-    )
-
-
-def _next_sales(moments: DataFrame, span: int) -> DataFrame:
-    """For each moment with a refusal, the next sale if it follows within ``span`` seconds."""
-    later = (
-        Window.partitionBy(*_SLOT_KEYS)
-        .orderBy(F.desc("transaction_time"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    sale = F.when(F.col("sale_id").isNotNull(), F.struct("transaction_time", "sale_id"))
-    wait = micros_between("transaction_time", "next.transaction_time")
-    retry = F.when(wait <= span * MICROS_PER_SECOND, F.col("next"))
-    return (
-        moments.withColumn("next", F.min(sale).over(later))
-        .where("refused")
-        .select(
-            *_MOMENT_KEYS,
-            retry["sale_id"].alias("retry_message_id"),
-            retry["transaction_time"].alias("retry_time"),
-        )
-    )

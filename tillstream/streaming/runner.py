@@ -18,6 +18,8 @@ _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -26,9 +28,11 @@ def start_writing(
     write: BatchWriter,
     checkpoint: str,
     every: str | None = None,
+    *,
     large_state: bool = False,
+    output_mode: str = "update",
 ) -> StreamingQuery:
-    """Hand the new or changed rows of each micro-batch to ``write``.
+    """Hand each micro-batch to ``write``; by default that is its new or changed rows.
 
     A batch keeps its label when it is replayed, and no other checkpoint ever produces the same
     one. Set ``large_state`` if the state grows with the data, to keep it in RocksDB instead of on
@@ -49,25 +53,15 @@ def start_writing(
     with session_settings(spark, _STATE_ON_DISK if use_disk else {}):
         return (
             stream.writeStream.foreachBatch(write_batch)
-            .outputMode("update")
+            .outputMode(output_mode)
             .trigger(**trigger)
             .start(checkpointLocation=checkpoint)
         )
 
 
-def start_publishing(
-    stream: DataFrame,
-    output: Topic,
-    checkpoint: str,
-    every: str | None = None,
-    large_state: bool = False,
-) -> StreamingQuery:
-    """Publish every new or changed row of a stream as one JSON message."""
-
-    def publish(changes: DataFrame, label: str) -> bool:
-        return output.publish(encode_rows(changes), label)
-
-    return start_writing(stream, publish, checkpoint, every, large_state)
+def publishing_to(output: Topic) -> BatchWriter:
+    """A writer that publishes every row of a batch as one JSON message."""
+    return lambda rows, label: output.publish(encode_rows(rows), label)
 
 
 @contextmanager

@@ -4,17 +4,18 @@ Spark's session windows need a watermark, or else write every session again afte
 the table of sessions is itself the state: a batch is merged with the stored sessions near it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampType
 
-from tillstream.functions.clock import MINUTE, period_number, plus_seconds
-from tillstream.operators.buyers import with_buyer
-from tillstream.operators.purchases import valid_purchases
+from tillstream.functions.clock import plus_seconds
+from tillstream.operators.purchases import valid_purchases, with_buyer
+from tillstream.operators.sessions import IDLE_SECONDS, join_sessions, session_pieces
+from tillstream.scaling.joins import join_lookup
 from tillstream.schemas import record
-from tillstream.session import cached
 from tillstream.sources.keyed import KeyedTable
+from tillstream.sources.scratch import materialize
 from tillstream.streaming.runner import start_writing
 
 SESSION = record(
@@ -37,63 +38,35 @@ def start_sessions(
     checkpoint: str,
     *,
     every: str | None = None,
-    idle_seconds: int = 30 * MINUTE,
+    idle_seconds: int = IDLE_SECONDS,
 ) -> StreamingQuery:
     """Keep each buyer's sessions current. A pause longer than ``idle_seconds`` ends a session."""
 
     def merge(sales: DataFrame, label: str) -> bool:
-        with cached(_spans(sales, idle_seconds)) as spans:
-            nearby = _sessions_near(table.read(), spans, idle_seconds)
-            merged = _join_spans(spans.unionByName(nearby), idle_seconds)
-            return table.upsert(merged, label, retired=nearby)
+        pieces, nearby = session_pieces(sales, idle_seconds), None
+        if table.exists():
+            pieces = materialize(pieces)
+            nearby = materialize(_sessions_near(table, pieces, idle_seconds))
+            pieces = pieces.unionByName(nearby)
+        return table.upsert(join_sessions(pieces, idle_seconds), label, retired=nearby)
 
     sales = with_buyer(valid_purchases(purchases))
     needed = sales.select("user_id", "transaction_time", "total_amount")
     return start_writing(needed, merge, checkpoint, every)
 
 
-def _span_of(start: str, end: str, orders: Column, sales: str) -> list[Column]:
-    return [
-        F.min(start).alias("session_start"),
-        F.max(end).alias("session_end"),
-        orders.alias("total_orders"),
-        F.sum(sales).alias("total_sales"),
-    ]
-
-
-def _spans(sales: DataFrame, idle_seconds: int) -> DataFrame:
-    """Collapse each buyer's sales per slot of the idle time, as these always share a session.
-
-    However busy an account is, the windows that follow see one row of it per slot.
-    """
-    slot = period_number("transaction_time", idle_seconds).alias("slot")
-    span = _span_of("transaction_time", "transaction_time", F.count("*"), "total_amount")
-    return sales.groupBy("user_id", slot).agg(*span).drop("slot")
-
-
-def _sessions_near(sessions: DataFrame, spans: DataFrame, idle_seconds: int) -> DataFrame:
-    """The stored sessions that new spans could touch. Files with only older ones are skipped."""
-    since = plus_seconds(F.min("session_start"), -idle_seconds)
-    until = plus_seconds(F.max("session_end"), idle_seconds)
-    (earliest,) = spans.agg(F.unix_micros(since)).first()
-    reach = spans.groupBy("user_id").agg(since.alias("since"), until.alias("until"))
-    return (
-        sessions.where(F.col("session_end") >= F.timestamp_micros(F.lit(earliest).cast("long")))
-        .join(reach, "user_id")
-        .where((F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until")))
-        .drop("since", "until")
+def _sessions_near(table: KeyedTable, pieces: DataFrame, idle_seconds: int) -> DataFrame:
+    """The stored sessions that new pieces could touch. Files with only older ones are skipped."""
+    start, end = F.col("session_start"), F.col("session_end")
+    reach = pieces.groupBy("user_id").agg(
+        plus_seconds(F.min(start), -idle_seconds).alias("since"),
+        plus_seconds(F.max(end), idle_seconds).alias("until"),
     )
+    buyer_count, earliest = reach.agg(F.count("*"), F.unix_micros(F.min("since"))).first()
 
+    def within_reach(sessions: DataFrame) -> DataFrame:
+        recent = sessions.where(end >= F.timestamp_micros(F.lit(earliest).cast("long")))
+        joined = join_lookup(recent, reach, ["user_id"], lookup_rows=buyer_count)
+        return joined.where((end >= F.col("since")) & (start <= F.col("until")))
 
-def _join_spans(spans: DataFrame, idle_seconds: int) -> DataFrame:
-    """Merge each buyer's spans that overlap or lie within the idle time of each other."""
-    in_order = Window.partitionBy("user_id").orderBy("session_start")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_session = F.col("session_start") > plus_seconds(reached, idle_seconds)
-    return (
-        spans.withColumn("opens", opens_session)
-        .withColumn("session_no", F.count_if("opens").over(in_order))
-        .groupBy("user_id", "session_no")
-        .agg(*_span_of("session_start", "session_end", F.sum("total_orders"), "total_sales"))
-        .drop("session_no")
-    )
+    return table.read(within_reach)

@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.duplicates import distinct_purchases
@@ -12,7 +11,7 @@ from tillstream.operators.sketches import estimate_buyers, hourly_buyer_sketches
 from tillstream.operators.totals import feed_totals, window_totals
 from tillstream.schemas import ACCEPTED_PAYMENT_TYPES
 from tillstream.sources.topics import Topic
-from tillstream.streaming.runner import start_publishing
+from tillstream.streaming.runner import publishing_to, start_writing
 
 
 def start_minute_totals(
@@ -24,14 +23,17 @@ def start_minute_totals(
     only_new: bool = False,
     length: str = "1 minute",
     accepted: Sequence[str] = ACCEPTED_PAYMENT_TYPES,
+    extra: Sequence[Column] = (),
 ) -> StreamingQuery:
     """The main job: decode raw messages, drop invalid ones and publish totals per minute.
 
     Rows of any age revise their minute, at the price of one state row per minute for good. With
-    ``only_new``, a job without saved progress ignores what the topic already holds.
+    ``only_new``, a job without saved progress ignores what the topic already holds. Named
+    aggregates in ``extra`` are published as further keys.
     """
     messages = source.stream_new(checkpoint) if only_new else source.stream()
-    return start_publishing(feed_totals(messages, length, accepted), output, checkpoint, every)
+    totals = feed_totals(messages, length, accepted, extra)
+    return start_writing(totals, publishing_to(output), checkpoint, every)
 
 
 def start_sliding_totals(
@@ -46,15 +48,24 @@ def start_sliding_totals(
 ) -> StreamingQuery:
     """Publish totals per payment type for windows of ``length`` that start every ``step``."""
     totals = window_totals(valid_purchases(purchases, accepted), length, step, ["payment_type"])
-    return start_publishing(totals, output, checkpoint, every)
+    return start_writing(totals, publishing_to(output), checkpoint, every)
 
 
 def start_deduplicated_totals(
-    purchases: DataFrame, output: Topic, checkpoint: str, *, every: str | None = None
+    purchases: DataFrame,
+    output: Topic,
+    checkpoint: str,
+    *,
+    every: str | None = None,
+    horizon: str | None = None,
 ) -> StreamingQuery:
-    """Publish minute totals that count a re-sent purchase once, however late the copy comes."""
-    totals = window_totals(distinct_purchases(valid_purchases(purchases)))
-    return start_publishing(totals, output, checkpoint, every, large_state=True)
+    """Publish minute totals that count a re-sent purchase once.
+
+    Every purchase is remembered for good, unless a ``horizon`` such as ``"1 hour"`` says how far
+    apart copies can arrive. State then stops growing, and a copy beyond it may count again.
+    """
+    totals = window_totals(distinct_purchases(valid_purchases(purchases), horizon))
+    return start_writing(totals, publishing_to(output), checkpoint, every, large_state=True)
 
 
 def start_buyer_estimates(
@@ -62,4 +73,4 @@ def start_buyer_estimates(
 ) -> StreamingQuery:
     """Publish each hour's orders and estimated distinct buyers, keeping one sketch per hour."""
     hours = estimate_buyers(hourly_buyer_sketches(valid_purchases(purchases)))
-    return start_publishing(hours, output, checkpoint, every)
+    return start_writing(hours, publishing_to(output), checkpoint, every)

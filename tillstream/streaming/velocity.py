@@ -1,15 +1,12 @@
 """Alerts for buyers who make many purchases in a short time."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampType
 
-from tillstream.functions.clock import DAY, period_number, plus_seconds
-from tillstream.operators.buyers import with_buyer
-from tillstream.operators.purchases import valid_purchases
+from tillstream.operators.purchases import valid_purchases, with_buyer
+from tillstream.operators.velocity import bursts
 from tillstream.schemas import record
 from tillstream.sources.keyed import KeyedTable
 from tillstream.streaming.history import History
@@ -22,8 +19,6 @@ ALERT = record(
     recent_sales=DoubleType(),
 )
 
-_SLOT_KEYS = ("user_id", "slot")
-
 
 def open_alerts(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``start_velocity_alerts`` keeps current."""
@@ -41,52 +36,15 @@ def start_velocity_alerts(
 ) -> StreamingQuery:
     """Raise an alert at each purchase that makes ``min_orders`` or more ``within_seconds``.
 
-    Late rows revise the alerts after them. Counts only grow, so no alert is ever withdrawn.
+    A batch writes the alerts that it raised or revised. Counts only grow, so no alert is ever
+    withdrawn.
     """
-    if not 0 < within_seconds <= DAY:
-        raise ValueError("within_seconds must be positive and at most a day")
     sales = with_buyer(valid_purchases(purchases))
     sales = sales.select("user_id", "transaction_time", "total_amount")
-    history = History(sales, checkpoint)
+    history = History(sales, checkpoint, ["user_id"], within_seconds)
 
     def revise(batch: DataFrame, label: str) -> bool:
-        history.append(batch, label)
-        moments = history.touched_groups(label, partial(_moments, span=within_seconds), _SLOT_KEYS)
-        return table.upsert(_alerts(moments, min_orders), label)
+        recent = history.in_context(batch, label)
+        return table.upsert(bursts(recent, min_orders, within_seconds, F.col("is_new")), label)
 
     return start_writing(sales, revise, checkpoint, every)
-
-
-def _moments(sales: DataFrame, span: int) -> DataFrame:
-    """Totals per buyer and moment at which sales are made, or expire ``span`` seconds later.
-
-    A sale expires in the slot after its own, so each slot holds all it needs. A busy buyer is
-    thereby spread over as many tasks as there are slots.
-    """
-    moment = plus_seconds("transaction_time", F.when(F.col("expires"), span).otherwise(0))
-    return (
-        sales.withColumn("expires", F.explode(F.lit([False, True])))
-        .groupBy(
-            "user_id", period_number(moment, span).alias("slot"), moment.alias("moment"), "expires"
-        )
-        .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("sales"))
-    )
-
-
-def _alerts(moments: DataFrame, min_orders: int) -> DataFrame:
-    """Recent sales are those made in the slot so far, and those that have yet to expire in it."""
-    slot, expires = Window.partitionBy(*_SLOT_KEYS), F.col("expires")
-    so_far = slot.orderBy("moment")
-    still_ahead = slot.orderBy(F.desc("moment"), "expires")
-
-    def recent(name: str) -> Column:
-        made = F.sum(F.when(~expires, F.col(name))).over(so_far)
-        return made + F.zeroifnull(F.sum(F.when(expires, F.col(name))).over(still_ahead))
-
-    busy = moments.withColumn("slot_orders", F.sum("orders").over(slot))
-    return (
-        busy.where(F.col("slot_orders") >= min_orders)
-        .withColumns({"recent_orders": recent("orders"), "recent_sales": recent("sales")})
-        .where(~expires & (F.col("recent_orders") >= min_orders))
-        .withColumnRenamed("moment", "alert_time")
-    )

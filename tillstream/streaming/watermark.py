@@ -11,7 +11,7 @@ from tillstream.operators.purchases import valid_purchases
 from tillstream.operators.totals import window_totals
 from tillstream.sources.files import write_parquet
 from tillstream.sources.topics import Topic
-from tillstream.streaming.runner import start_publishing
+from tillstream.streaming.runner import publishing_to, start_writing
 
 _log = logging.getLogger(__name__)
 
@@ -23,14 +23,18 @@ def start_bounded_totals(
     *,
     every: str | None = None,
     lateness: str = "2 minutes",
+    final_only: bool = False,
 ) -> StreamingQuery:
     """Publish minute totals, and forget a minute once event time is ``lateness`` past its end.
 
     Rows stamped in the future are left out, so that one fast clock cannot close everyone's minutes.
+    With ``final_only``, each minute is published just once, when it closes, so that plain sums over
+    the topic or the store are true.
     """
     sales = not_from_the_future(valid_purchases(purchases))
     totals = window_totals(sales.withWatermark("transaction_time", lateness))
-    return start_publishing(totals, output, checkpoint, every)
+    mode = "append" if final_only else "update"
+    return start_writing(totals, publishing_to(output), checkpoint, every, output_mode=mode)
 
 
 def report_late_rows(purchases: DataFrame, totals: DataFrame, path: str) -> int:
