@@ -27,7 +27,7 @@ def dropped_as_late(sales: DataFrame, totals: DataFrame) -> DataFrame:
     counted = totals.withColumns({name: -F.col(name) for name in ("total_orders", "total_sales")})
     return (
         window_totals(not_from_the_future(sales))
-        .unionByName(counted)
+        .unionByName(counted, allowMissingColumns=True)
         .groupBy("window_start")
         .agg(
             F.sum("total_orders").alias("dropped_orders"),

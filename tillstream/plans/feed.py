@@ -112,6 +112,14 @@ def resend_corrected_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_purchases(topic.read()).select(*PURCHASE_FIELDS)
 
 
+# The purchases that would be sales but for their payment type, before any correction.
+REFUSED_PAYMENTS_SQL = f"""
+WITH {inputs.FEED_SQL}
+SELECT {inputs.PURCHASE_FIELDS_SQL}
+FROM feed WHERE price_ok AND total_ok AND time_ok AND NOT payment_ok
+"""
+
+
 def aggregate_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages of totals that cannot be stored, and list each with its payload."""
     classified = conform_totals(inputs.totals_topic(spark, data_dir).read())

@@ -67,13 +67,13 @@ def stream_load_aggregates_restart(
     store.create()
     source.publish(messages.where(F.col("received_at") < stop_at))
     load = quarantining(store.append, quarantine)
-    interrupt_after_write(conform_totals(source.stream()), load, checkpoint)
+    _interrupt_after_write(conform_totals(source.stream()), load, checkpoint)
     source.publish(messages.where(F.col("received_at") >= stop_at))
     start_loader(source, store, quarantine, checkpoint).awaitTermination()
     return store.read()
 
 
-def interrupt_after_write(stream: DataFrame, write: BatchWriter, checkpoint: str) -> None:
+def _interrupt_after_write(stream: DataFrame, write: BatchWriter, checkpoint: str) -> None:
     """Write the waiting batch, then fail the stream before it can record that progress."""
 
     def write_then_stop(batch: DataFrame, label: str) -> bool:

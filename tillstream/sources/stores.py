@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstream.schemas import ARCHIVED_PURCHASE, REJECTED_MESSAGE, STORED_FIELDS, STORED_MINUTE
 from tillstream.sources.dated import DatedTable
+from tillstream.sources.tables import ParquetTable, is_plain_table
 
 
 class Store(Protocol):
@@ -121,6 +122,16 @@ def open_archive(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, ARCHIVED_PURCHASE, "transaction_time")
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """All purchases of an archive, or of a plain table named ``*.parquet``; it must exist."""
+    if is_plain_table(path):
+        return ParquetTable(spark, path, ARCHIVED_PURCHASE).read()
+    archive = open_archive(spark, path)
+    if not archive.exists():
+        raise FileNotFoundError(f"there is no archive at {path}")
+    return archive.read()
+
+
 def open_quarantine(spark: SparkSession, path: str) -> DatedTable:
     """Refused messages with their reason and original bytes, laid out by day of arrival."""
     return DatedTable(spark, path, REJECTED_MESSAGE, "received_at")

@@ -6,6 +6,11 @@ from pyspark.sql.types import StructType
 from tillstream.sources.files import Folder
 
 
+def is_plain_table(path: str) -> bool:
+    """Whether a path is named like a table that some other tool wrote: ``*.parquet``."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 class ParquetTable:
     """One Parquet file or a folder of them. The schema is fixed and never inferred."""
 

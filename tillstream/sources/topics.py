@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tillstream.schemas import MESSAGE
 from tillstream.sources.commits import COMMIT_FIELD, CommitFolder
 from tillstream.sources.files import Folder, write_parquet
-from tillstream.sources.tables import ParquetTable
+from tillstream.sources.tables import ParquetTable, is_plain_table
 
 
 class Topic(Protocol):
@@ -137,6 +137,6 @@ def open_topic(spark: SparkSession, location: str, files_per_batch: int | None =
     if address.scheme == "kafka":
         options = dict(parse_qsl(address.query))
         return KafkaTopic(spark, address.netloc, address.path.strip("/"), options)
-    if location.rstrip("/").endswith(".parquet"):
+    if is_plain_table(location):
         return ExportedTopic(spark, location, files_per_batch)
     return FolderTopic(spark, location, files_per_batch)

@@ -1,7 +1,10 @@
 """Watching the feed and the streams that read it."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
@@ -23,9 +26,18 @@ def start_feed_health(
     return start_writing(feed_health(source.stream()), publishing_to(output), checkpoint, every)
 
 
-class ProgressLog(StreamingQueryListener):
-    """Logs one line per micro-batch. Register it with ``spark.streams.addListener``."""
+@contextmanager
+def logging_progress(spark: SparkSession) -> Iterator[None]:
+    """Log one line per micro-batch of every stream that runs inside a block."""
+    listener = _ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        spark.streams.removeListener(listener)
 
+
+class _ProgressLog(StreamingQueryListener):
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         _log.info("stream %s started", event.id)
 
