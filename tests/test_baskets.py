@@ -5,19 +5,22 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import archive, purchase
 from tests.compare import tuples
 from tillstream.operators import baskets
+from tillstream.scaling import cooccurrence
 
 
-@pytest.fixture
-def contents(monkeypatch) -> list[list[int]]:
+@pytest.fixture(params=[[], [[*range(1, 130)], [*range(-2, 120, 2)]]], ids=["wide", "giant"])
+def contents(request, monkeypatch) -> list[list[int]]:
     """Baskets of which many are wider than a tile, and some hold a product that nobody else has."""
-    monkeypatch.setattr(baskets, "TILE_WIDTH", 3)
+    monkeypatch.setattr(cooccurrence, "TILE_WIDTH", 3)
     random = Random(3)
     sizes = [random.choice([1, 1, 2, 3, 4, 6, 7, 10]) for _ in range(40)]
-    return [sorted(random.sample([*range(-2, 12), 100 + n], size)) for n, size in enumerate(sizes)]
+    drawn = [sorted(random.sample([*range(-2, 12), 100 + n], size)) for n, size in enumerate(sizes)]
+    return drawn + request.param
 
 
 @pytest.fixture
@@ -44,11 +47,24 @@ def test_pairs_count_wide_baskets_in_full(contents, sales):
 
 
 def test_sets_of_every_size_are_found(contents, sales):
+    alone = occurrences(contents, 1)
+    common = [[product for product in products if alone[product,] >= 4] for products in contents]
     expected = sorted(
         (",".join(map(str, members)), size, count)
         for size in range(2, 11)
-        for members, count in occurrences(contents, size).items()
+        for members, count in occurrences(common, size).items()
         if count >= 4
     )
     assert max(size for _, size, _ in expected) >= 5
     assert tuples(baskets.frequent_sets(sales, min_baskets=2, one_in=11)) == expected
+
+
+def test_a_basket_with_billions_of_pairs_is_counted_without_listing_them(spark):
+    products, number = 100_000, F.col("id")
+    sales = spark.range(3 * products).select(
+        F.when(number < products, -1).otherwise(F.floor(number / 2)).cast("int").alias("user_id"),
+        (number % products).cast("int").alias("product_id"),
+        F.timestamp_seconds(F.lit(0)).alias("transaction_time"),
+    )
+    pairs = baskets.frequent_pairs(sales).select("product_a", "product_b", "baskets")
+    assert tuples(pairs) == [(even, even + 1, 3) for even in range(0, products, 2)]

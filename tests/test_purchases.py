@@ -103,8 +103,7 @@ ANY_PURCHASE = st.fixed_dictionaries(
         "price": st.none() | st.floats(allow_nan=False),
         "total_amount": st.none() | st.floats(allow_nan=False),
         "payment_type": st.none() | st.text(),
-        "transaction_time": st.none()
-        | st.datetimes(at("1900-01-01"), at("2200-01-01")).map(lambda t: t.replace(microsecond=0)),
+        "transaction_time": st.none() | st.datetimes(at("1900-01-01"), at("2200-01-01")),
     }
 )
 

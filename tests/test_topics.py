@@ -62,16 +62,10 @@ def test_locations_name_the_kind_of_topic(spark, tmp_path):
 def kafka(spark, monkeypatch, tmp_path):
     """A Kafka topic on a stand-in connector, which answers reads with the options it was given."""
 
-    class Echo(DataSourceReader, DataSourceStreamReader, DataSourceWriter):
+    class Echo(DataSourceReader, DataSourceWriter):
         def __init__(self, options):
             self.options = dict(options)
 
-        def initialOffset(self):
-            return {"offset": 0}
-
-        def latestOffset(self):
-            return {"offset": 1}
-
         def partitions(self, *offsets):
             return [InputPartition(0)]
 
@@ -84,6 +78,13 @@ def kafka(spark, monkeypatch, tmp_path):
                     print(json.dumps(self.options | row.asDict()), file=log)
             return WriterCommitMessage()
 
+    class StreamedEcho(Echo, DataSourceStreamReader):
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def latestOffset(self):
+            return {"offset": 1}
+
     class StandIn(DataSource):
         def schema(self):
             return "value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
@@ -91,7 +92,10 @@ def kafka(spark, monkeypatch, tmp_path):
         def reader(self, schema, overwrite=False):
             return Echo(self.options)
 
-        streamReader = writer = reader
+        def streamReader(self, schema):
+            return StreamedEcho(self.options)
+
+        writer = reader
 
     spark.dataSource.register(StandIn)
     monkeypatch.setattr(KafkaTopic, "_CONNECTOR", StandIn.name())

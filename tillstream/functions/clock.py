@@ -40,6 +40,12 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def utc_text(time: Column | str) -> Column:
+    """``YYYY-MM-DD hh:mm:ss`` in UTC, followed by the fraction of a second if there is one."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch).cast("string")
+
+
 def hour_of_day(time: Column | str) -> Column:
     """The UTC hour, 0 to 23."""
     return F.floor(seconds_into(time, DAY) / HOUR).cast("int")

@@ -21,11 +21,16 @@ _MIN_SPREAD = {"price": 0.15, "quantity": 0.5, "total_amount": 0.75}
 
 @dataclass(frozen=True)
 class BuyingHabits:
-    """The usual centre and spread, on a log scale, of prices, quantities and order values."""
+    """The usual centre and spread, on a log scale, of prices, quantities and order values.
+
+    ``shop`` stands in for an unknown product or buyer. ``variances`` says how much each signal
+    typically varies within one product or buyer.
+    """
 
     products: DataFrame
     buyers: DataFrame
     shop: dict[str, Column]
+    variances: dict[str, float | None]
 
     @classmethod
     def learn(cls, sales: DataFrame) -> "BuyingHabits":
@@ -39,21 +44,24 @@ class BuyingHabits:
             .groupBy("product_id", "signal", "level")
             .count()
         )
-        products = (
+        products = materialize(
             with_product(histogram)
             .groupBy("product_id")
-            .agg(F.sum("count").alias("seen"), _robust("price"), _robust("quantity"))
-            .where(F.col("seen") >= _MIN_HISTORY * len(signals))
+            .agg(_robust("price"), _robust("quantity"))
+            .where(F.col("usual_price.seen") >= _MIN_HISTORY)
         )
-        buyers = (
+        buyers = materialize(
             with_buyer(sales)
             .groupBy("user_id")
-            .agg(F.count("*").alias("seen"), _moments("total_amount"))
-            .where(F.col("seen") >= _MIN_HISTORY)
+            .agg(_moments("total_amount"))
+            .where(F.col("usual_total_amount.seen") >= _MIN_HISTORY)
         )
         overall = histogram.agg(*[_robust(name) for name in _MIN_SPREAD]).first()
         shop = {name: _habit(*map(F.lit, overall[f"usual_{name}"])) for name in _MIN_SPREAD}
-        return cls(materialize(products.drop("seen")), materialize(buyers.drop("seen")), shop)
+        variances = products.unionByName(buyers, allowMissingColumns=True).agg(
+            *[F.avg(F.col(f"usual_{name}.spread") ** 2).alias(name) for name in _MIN_SPREAD]
+        )
+        return cls(products, buyers, shop, variances.first().asDict())
 
     def score(self, sales: DataFrame, threshold: float = 4.5) -> DataFrame:
         """Add each sale's ``score``, whether it is ``flagged``, and if so the ``unusual_field``.
@@ -75,7 +83,10 @@ class BuyingHabits:
 
     def _distance(self, name: str) -> Column:
         usual = F.coalesce(f"usual_{name}", self.shop[name])
-        spread = F.greatest(usual["spread"], F.lit(_MIN_SPREAD[name]))
+        # A few sales can be alike by chance, so their variance is pooled with the typical one.
+        trust = usual["seen"] / (usual["seen"] + _MIN_HISTORY)
+        pooled = F.sqrt(trust * usual["spread"] ** 2 + (1 - trust) * F.lit(self.variances[name]))
+        spread = F.greatest(usual["spread"], pooled, F.lit(_MIN_SPREAD[name]))
         distance = F.zeroifnull(F.abs(_log_scale(name) - usual["centre"]) / spread)
         return F.struct(distance.alias("distance"), F.lit(name).alias("field"))
 
@@ -86,8 +97,9 @@ def _log_scale(name: str) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
 
 
-def _habit(centre: Column, spread: Column) -> Column:
-    return F.struct(centre.cast("double").alias("centre"), spread.cast("double").alias("spread"))
+def _habit(centre: Column, spread: Column, seen: Column) -> Column:
+    parts = {"centre": centre, "spread": spread, "seen": seen}
+    return F.struct(*[part.cast("double").alias(name) for name, part in parts.items()])
 
 
 def _binned(name: str) -> Column:
@@ -99,10 +111,11 @@ def _robust(name: str) -> Column:
     level = F.when(F.col("signal") == name, F.col("level"))
     quartiles = F.percentile(level, [0.25, 0.5, 0.75], F.col("count"))
     spread = (quartiles[2] - quartiles[0]) / _QUARTILE_SPAN
-    return _habit(quartiles[1], spread).alias(f"usual_{name}")
+    seen = F.sum(F.when(level.isNotNull(), F.col("count")))
+    return _habit(quartiles[1], spread, seen).alias(f"usual_{name}")
 
 
 def _moments(name: str) -> Column:
     """Mean and standard deviation: less robust, but cheap enough for every buyer."""
     level = _log_scale(name)
-    return _habit(F.avg(level), F.stddev_pop(level)).alias(f"usual_{name}")
+    return _habit(F.avg(level), F.stddev_pop(level), F.count(level)).alias(f"usual_{name}")

@@ -16,21 +16,24 @@ def segment_buyers(sales: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
         (F.col("total_sales") / F.col("total_orders")).alias("avg_order_value"),
         "recency_days",
     )
-    if buyers.isEmpty():
+    traits = _standardized(
+        buyers, [F.log1p("total_orders"), F.log1p("avg_order_value"), F.col("recency_days")]
+    )
+    if not traits:
         return buyers.withColumn("segment", F.lit(0))
-    traits = [F.log1p("total_orders"), F.log1p("avg_order_value"), F.col("recency_days")]
-    points = buyers.withColumn("features", array_to_vector(_standardized(buyers, traits)))
+    points = buyers.withColumn("features", array_to_vector(F.array(*traits)))
     # Traits have unit variance, so centres that move by less than a hundredth have settled.
     model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 
-def _standardized(rows: DataFrame, traits: list[Column]) -> Column:
-    """An array of the traits, each with mean 0 and variance 1, or 0 if it is constant."""
-    moments = rows.agg(*[F.array(F.avg(trait), F.stddev_pop(trait)) for trait in traits]).first()
-    return F.array(
-        *[
-            (trait - mean) / spread if spread else F.lit(0.0)
-            for trait, (mean, spread) in zip(traits, moments, strict=True)
-        ]
-    )
+def _standardized(rows: DataFrame, traits: list[Column]) -> list[Column]:
+    """The traits in which the rows differ at all, each scaled to mean 0 and variance 1."""
+    moments = rows.agg(
+        *[F.struct(F.min(t) < F.max(t), F.avg(t), F.stddev_pop(t)) for t in traits]
+    ).first()
+    return [
+        (trait - mean) / spread
+        for trait, (varies, mean, spread) in zip(traits, moments, strict=True)
+        if varies and spread
+    ]

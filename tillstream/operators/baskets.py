@@ -1,31 +1,27 @@
-"""Products that are bought together. A basket is the set of one buyer's products on one day.
-
-All counts are exact and take in baskets of every size. Sales are never joined to each other:
-they are reduced to baskets, which hold each product once, and combinations are counted on the map
-side. The few wide baskets, such as a guest account's, lose the products too rare to matter and are
-then cut into tiles of fixed size that spread over the cluster.
-"""
+"""Products that are bought together. A basket is the set of one buyer's products on one day."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import utc_date
+from tillstream.functions.clock import DAY, period_number
 from tillstream.operators.purchases import with_buyer, with_product
 from tillstream.scaling.components import connected_components
+from tillstream.scaling.cooccurrence import Cooccurrence
 from tillstream.scaling.joins import join_lookup
 from tillstream.sources.scratch import materialize
 
-TILE_WIDTH = 128
-
 
 def daily_baskets(sales: DataFrame) -> DataFrame:
-    """One row per buyer and day, with its distinct ``products`` in ascending order."""
+    """One numbered ``basket`` per buyer and day, with its distinct ``products`` in ascending order.
+
+    Repeats collapse before the shuffle, so the catalogue bounds a basket however busy its buyer is.
+    """
+    basket = F.shiftleft(period_number("transaction_time", DAY), 32) + F.col("user_id")
     return (
         with_buyer(with_product(sales))
-        .groupBy("user_id", utc_date("transaction_time").alias("sale_date"))
+        .groupBy(basket.alias("basket"))
         .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
     )
 
@@ -33,9 +29,9 @@ def daily_baskets(sales: DataFrame) -> DataFrame:
 def frequent_pairs(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs of products found together in at least ``min_baskets`` baskets, with their lift."""
     baskets = materialize(daily_baskets(sales))
-    pairs = _supported_pairs(baskets, materialize(_product_support(baskets)), min_baskets)
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return pairs.withColumn("lift", F.col("baskets") * float(baskets.count()) / by_chance)
+    lift = F.col("baskets") * float(baskets.count()) / by_chance
+    return Cooccurrence(baskets, min_baskets).pairs().withColumn("lift", lift)
 
 
 def product_families(sales: DataFrame, min_baskets: int = 3, one_in: int = 20) -> DataFrame:
@@ -44,133 +40,29 @@ def product_families(sales: DataFrame, min_baskets: int = 3, one_in: int = 20) -
     Two products are linked if they share at least ``min_baskets`` baskets, and at least one in
     ``one_in`` of the baskets that hold either. A group is named after its lowest product id.
     """
-    baskets = materialize(daily_baskets(sales))
-    support = materialize(_product_support(baskets))
+    together = Cooccurrence(materialize(daily_baskets(sales)), min_baskets)
     either = F.col("baskets_a") + F.col("baskets_b") - F.col("baskets")
-    pairs = _supported_pairs(baskets, support, min_baskets)
-    links = pairs.where(F.col("baskets") * one_in >= either).select("product_a", "product_b")
-
-    linked = connected_components(links).withColumnRenamed("node", "product_id")
+    links = together.pairs().where(F.col("baskets") * one_in >= either)
+    linked = connected_components(links.select("product_a", "product_b"))
     members = materialize(
-        support.join(linked, "product_id", "left").select(
-            "product_id", F.coalesce("component", "product_id").alias("component")
-        )
+        together.products()
+        .join(linked.withColumnRenamed("node", "product_id"), "product_id", "left")
+        .withColumn("component", F.coalesce("component", "product_id"))
     )
     groups = members.groupBy("component").agg(
         F.min("product_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return join_lookup(members, groups, ["component"]).drop("component")
+    named = join_lookup(members, groups, ["component"], lookup_rows=members.count())
+    return named.drop("component")
 
 
 def frequent_sets(sales: DataFrame, min_baskets: int = 5, one_in: int = 2000) -> DataFrame:
-    """All sets of two or more products in at least ``min_baskets`` and one in ``one_in`` baskets.
-
-    Sets grow by one product per pass. A pass counts pairs among the baskets that hold a ``shared``
-    frequent set, then trims those baskets to the products that can still extend it.
-    """
+    """All sets of two or more products in ``min_baskets`` and one in ``one_in`` baskets or more."""
     baskets = materialize(daily_baskets(sales))
     needed = max(min_baskets, math.ceil(baskets.count() / one_in))
-    remaining = _worth_pairing(baskets, materialize(_product_support(baskets)), needed)
-    remaining = remaining.withColumn("shared", F.array().cast("array<int>"))
-    found, set_size = None, 2
-    while True:
-        pairs = materialize(_count_pairs(remaining, needed, by=["shared"]))
-        found = pairs if found is None else found.union(pairs)
-        pair_count = pairs.count()
-        # A set one larger would have set_size + 1 frequent subsets in this pass.
-        if pair_count <= set_size:
-            break
-        remaining, set_size = materialize(_extend(remaining, pairs, pair_count)), set_size + 1
-
-    members = F.sort_array(F.concat("shared", F.array("product_a", "product_b")))
-    return found.select(
-        F.array_join(members.cast("array<string>"), ",").alias("products"),
-        F.size(members).alias("set_size"),
+    sets = Cooccurrence(baskets, needed).sets()
+    return sets.select(
+        F.array_join(F.col("products").cast("array<string>"), ",").alias("products"),
+        F.size("products").alias("set_size"),
         "baskets",
     )
-
-
-def _product_support(baskets: DataFrame) -> DataFrame:
-    items = baskets.select(F.explode("products").alias("product_id"))
-    return items.groupBy("product_id").agg(F.count("*").alias("baskets"))
-
-
-def _supported_pairs(baskets: DataFrame, support: DataFrame, needed: int) -> DataFrame:
-    """Frequent pairs, with the number of baskets that hold both products and that hold each."""
-    pairs = _count_pairs(_worth_pairing(baskets, support, needed), needed)
-    product_count = support.count()
-    for side in ("a", "b"):
-        lookup = support.toDF(f"product_{side}", f"baskets_{side}")
-        pairs = join_lookup(pairs, lookup, [f"product_{side}"], lookup_rows=product_count)
-    return pairs.select("product_a", "product_b", "baskets", "baskets_a", "baskets_b")
-
-
-def _worth_pairing(baskets: DataFrame, support: DataFrame, needed: int) -> DataFrame:
-    """Baskets of two or more products, the wide ones without products that are too rare."""
-    is_wide = F.size("products") > TILE_WIDTH
-    items = baskets.where(is_wide).select(
-        "user_id", "sale_date", F.explode("products").alias("product_id")
-    )
-    common = support.where(F.col("baskets") >= needed).select("product_id")
-    trimmed = (
-        join_lookup(items, common, ["product_id"])
-        .groupBy("user_id", "sale_date")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-    )
-    kept = baskets.where(~is_wide).unionByName(trimmed).where(F.size("products") > 1)
-    return kept.select("products", F.lit(1).cast("long").alias("baskets"))
-
-
-def _tiles(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Cover the combinations within each basket by ``left`` and ``right`` runs of bounded size."""
-    width, others = F.size("products"), [*by, "baskets"]
-    narrow = baskets.where(width <= TILE_WIDTH).select(
-        *others, F.col("products").alias("left"), F.col("products").alias("right")
-    )
-    wide = (
-        baskets.where(width > TILE_WIDTH)
-        .withColumn("row", F.explode(F.sequence(F.lit(1), width, F.lit(TILE_WIDTH))))
-        .withColumn("column", F.explode(F.sequence("row", width, F.lit(TILE_WIDTH))))
-        .select(
-            *others,
-            F.slice("products", "row", TILE_WIDTH).alias("left"),
-            F.slice("products", "column", TILE_WIDTH).alias("right"),
-        )
-    )
-    # Tiles are small in bytes but heavy in work, so the number of tasks is not left to Spark.
-    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Tiles over the same products meet in one task, which adds them up before anything is shuffled.
-    return narrow.union(wide.repartitionByRange(tasks, *by, F.col("left")[0], F.col("right")[0]))
-
-
-def _count_pairs(baskets: DataFrame, needed: int, by: Sequence[str] = ()) -> DataFrame:
-    """Pairs in at least ``needed`` baskets. An input row stands for ``baskets`` equal baskets."""
-    return (
-        _tiles(baskets, by)
-        .withColumn("product_a", F.explode("left"))
-        .withColumn("product_b", F.explode("right"))
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy(*by, "product_a", "product_b")
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(F.col("baskets") >= needed)
-    )
-
-
-def _extend(baskets: DataFrame, pairs: DataFrame, pair_count: int) -> DataFrame:
-    """Move one product into ``shared``, keep its frequent partners, and merge equal baskets."""
-    keys = ["shared", "product_a"]
-    partners = (
-        pairs.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("product_b")).alias("partners"))
-        .where(F.size("partners") > 1)
-    )
-    choices = baskets.where(F.size("products") > 2).withColumn("product_a", F.explode("products"))
-    return (
-        join_lookup(choices, partners, keys, lookup_rows=pair_count)
-        .groupBy(
-            F.array_append("shared", F.col("product_a")).alias("shared"),
-            F.array_intersect("partners", "products").alias("products"),
-        )
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(F.size("products") > 1)
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillstream.functions.checks import first_failure, is_valid_purchase, purchase_checks
-from tillstream.functions.clock import SECOND, period_start
+from tillstream.functions.clock import SECOND, period_start, utc_text
 from tillstream.functions.documents import is_json_object
 from tillstream.functions.parsing import parse_event_time
 from tillstream.operators.messages import unpack
@@ -17,11 +17,6 @@ from tillstream.schemas import ACCEPTED_PAYMENT_TYPES, PURCHASE, PURCHASE_FIELDS
 _SENT_PURCHASE = record(
     **{field.name: field.dataType for field in PURCHASE} | {"transaction_time": StringType()}
 )
-_WIRE_FORMAT = {
-    "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
-    "timeZone": "UTC",
-}
 
 
 def price_order_lines(lines: DataFrame) -> DataFrame:
@@ -37,7 +32,9 @@ def price_order_lines(lines: DataFrame) -> DataFrame:
 
 def encode_purchases(purchases: DataFrame) -> DataFrame:
     """Write each purchase as a JSON ``value`` with all eight keys, nulls included."""
-    return purchases.select(F.to_json(F.struct(*PURCHASE_FIELDS), _WIRE_FORMAT).alias("value"))
+    sent = purchases.withColumn("transaction_time", utc_text("transaction_time"))
+    message = F.to_json(F.struct(*PURCHASE_FIELDS), {"ignoreNullFields": "false"})
+    return sent.select(message.alias("value"))
 
 
 def unpack_purchases(messages: DataFrame) -> DataFrame:

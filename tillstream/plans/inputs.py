@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators.purchases import valid_purchases
 from tillstream.schemas import ARCHIVED_PURCHASE, ORDER_LINE, STORED_MINUTE
-from tillstream.sources.tables import ParquetTable
+from tillstream.sources.tables import ParquetTable, SpreadTable
 from tillstream.sources.topics import ExportedTopic
 
 # Where plans that run twice divide the feed: inside a minute, so that one minute spans both runs.
@@ -34,7 +34,7 @@ def purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases that have not been published yet."""
-    return ParquetTable(spark, f"{data_dir}/order_lines.parquet", ORDER_LINE).read()
+    return SpreadTable(spark, f"{data_dir}/order_lines.parquet", ORDER_LINE).read()
 
 
 def stored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

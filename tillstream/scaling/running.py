@@ -1,43 +1,42 @@
 """Running aggregates over an ordering that is too long for one task.
 
 A plain window sorts a whole partition in one task. Here a distributed sort cuts the rows into
-blocks of bounded size, each block runs its own window, and a table with one row per block carries
-over what came before.
+blocks of bounded size. Each block runs its own window, led by one extra row that sums up the blocks
+before it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.scaling.joins import join_lookup
 from tillstream.sources.scratch import materialize
 
 _BLOCK_BITS = 16
 
 
 class Fold(NamedTuple):
-    """An aggregate of ``value``, and how to merge two partial results that may be null."""
+    """An aggregate of ``value`` that can also merge its own results, and its result if ``empty``."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
+    aggregate: Callable[[str], Column]
+    empty: int | None = None
 
 
 def total(value: Column) -> Fold:
     """The sum of the earlier values; 0 for the first row."""
-    return Fold(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
+    return Fold(value, F.sum, empty=0)
 
 
 def highest(value: Column) -> Fold:
     """The greatest of the earlier values; null for the first row."""
-    return Fold(value, F.max, F.greatest)
+    return Fold(value, F.max)
 
 
 def lowest(value: Column) -> Fold:
     """The least of the earlier values; null for the first row."""
-    return Fold(value, F.min, F.least)
+    return Fold(value, F.min)
 
 
 def with_preceding(
@@ -45,38 +44,31 @@ def with_preceding(
 ) -> DataFrame:
     """Add one column per fold, aggregating the rows that come strictly before each row.
 
-    The aggregates start again for each value of ``keys``, which must not be null.
+    The aggregates start again for each value of ``keys``.
     """
     # The numbering is written once, so a task that is run again later cannot change it.
-    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
-    blocks = materialize(rows.orderBy(*keys, *order).withColumn("_block", block))
-    block_count = (blocks.count() >> _BLOCK_BITS) + len(blocks.inputFiles())
-    block_keys = [*keys, "_block"]
-    carried = {name: f"_carried_{name}" for name in folds}
-
-    earlier_blocks = _before(keys, ["_block"])
-    per_block = blocks.groupBy(*block_keys).agg(
-        *[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()]
+    numbered = rows.orderBy(*keys, *order).withColumn("_place", F.monotonically_increasing_id())
+    values = {name: fold.value for name, fold in folds.items()}
+    blocks = materialize(numbered).withColumns(
+        {"_block": F.shiftright("_place", _BLOCK_BITS), **values}
     )
-    carry = per_block.select(
-        *block_keys,
-        F.count("*").over(earlier_blocks).alias("_earlier_blocks"),
-        *[
-            fold.aggregate(F.col(name)).over(earlier_blocks).alias(carried[name])
-            for name, fold in folds.items()
-        ],
+    summaries = blocks.groupBy(*keys, "_block").agg(
+        *[fold.aggregate(name).alias(name) for name, fold in folds.items()]
     )
-    # Only a block's first key can have begun earlier, so at most one row per block is left.
-    carry = carry.where(F.col("_earlier_blocks") > 0).drop("_earlier_blocks")
-
-    earlier_rows = _before(block_keys, order)
-    results = [
-        fold.merge(F.col(carried[name]), fold.aggregate(fold.value).over(earlier_rows)).alias(name)
-        for name, fold in folds.items()
-    ]
-    joined = join_lookup(blocks, carry, block_keys, "left", block_count)
-    return joined.select(*rows.columns, *results)
+    # A leading row has no place, which sorts it before all rows of its block.
+    leading = _fold_earlier(summaries, keys, "_block", folds)
+    led = blocks.unionByName(leading, allowMissingColumns=True)
+    folded = _fold_earlier(led, [*keys, "_block"], "_place", folds)
+    return folded.where(F.col("_place").isNotNull()).select(*rows.columns, *folds)
 
 
-def _before(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _fold_earlier(
+    rows: DataFrame, keys: Sequence[str], order: str, folds: Mapping[str, Fold]
+) -> DataFrame:
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {
+            name: F.coalesce(fold.aggregate(name).over(earlier), F.lit(fold.empty))
+            for name, fold in folds.items()
+        }
+    )

@@ -25,11 +25,22 @@ class DatedTable:
 
     Writes take an optional ``label`` and return False, changing nothing, if it was used before.
     A DataFrame that was read keeps showing the same rows whatever is written afterwards.
+
+    Turn off ``sort_appends`` for bulky rows that arrive roughly in time order. They are then
+    written without a shuffle, and only sorted when their days are replaced or compacted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time_column: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        time_column: str,
+        sort_appends: bool = True,
+    ):
         self.schema = schema
         self.time_column = time_column
+        self._sort_appends = sort_appends
         self._spark = spark
         self._folder = CommitFolder(spark, path)
         self._days_by_commit: dict[Commit, list[str]] = {}
@@ -94,17 +105,16 @@ class DatedTable:
         live = self._live(self._folder.commits())
         return self._folder.unused({commit for commits in live.values() for commit in commits})
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Give a quiet day one sorted file, and split a busy day over many tasks."""
-        return rows.hint("rebalance", "day").sortWithinPartitions("day", self.time_column)
-
     def _write(
         self, rows: DataFrame, label: str | None, mode: str, days: Collection[str] = ()
     ) -> bool:
         def write(path: str) -> None:
             dated = rows.to(self.schema).withColumn("day", utc_date(self.time_column))
+            if mode == REPLACE or self._sort_appends:
+                # A quiet day gets one sorted file, and a busy day is split over many tasks.
+                dated = dated.hint("rebalance", "day").sortWithinPartitions("day", self.time_column)
             with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-                write_parquet(self._arrange(dated), path, ["day"])
+                write_parquet(dated, path, ["day"])
             for day in days:
                 Folder(self._spark, path).make(f"day={day}")
 

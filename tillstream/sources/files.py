@@ -48,6 +48,10 @@ class Folder:
         """Whether the name is a plain file."""
         return self._files.isFile(self._at(name))
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path; 0 if there is nothing."""
+        return self._files.getContentSummary(self._at("")).getLength() if self.exists() else 0
+
     def partitions(self, column: str, name: str = "") -> list[str]:
         """The sorted values of the ``column=value`` folders inside a folder, if it exists."""
         if not self.exists(name):

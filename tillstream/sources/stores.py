@@ -50,7 +50,8 @@ class _ExternalStore(ABC):
         return True
 
     def read(self) -> DataFrame:
-        return self._load().to(STORED_MINUTE)
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED_MINUTE]
+        return self._load().select(*columns)
 
     def scan(self, start: datetime, end: datetime) -> DataFrame:
         return self.read().where((F.col("order_date") >= start) & (F.col("order_date") < end))
@@ -119,7 +120,7 @@ def open_store(
 
 def open_archive(spark: SparkSession, path: str) -> DatedTable:
     """Decoded purchases, laid out by the day on which they were made."""
-    return DatedTable(spark, path, ARCHIVED_PURCHASE, "transaction_time")
+    return DatedTable(spark, path, ARCHIVED_PURCHASE, "transaction_time", sort_appends=False)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

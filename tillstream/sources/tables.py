@@ -40,3 +40,26 @@ class ParquetTable:
             return self.path
         parent, name = location.path.rsplit("/", 1)
         return f"{parent}/{{{name}}}"
+
+
+class SpreadTable(ParquetTable):
+    """A table whose rows take far longer to process than to read, as JSON does.
+
+    Spark gives a task at least a few megabytes, so a small table would leave most cores idle. Such
+    a table is dealt out over the cores. A large one is read as it is, without a shuffle.
+    """
+
+    _SMALLEST_SPLIT = 4 << 20
+    _SMALLEST_SHARE = 100 << 10
+
+    def read(self) -> DataFrame:
+        return self._spread(super().read())
+
+    def stream(self) -> DataFrame:
+        return self._spread(super().stream())
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        size = Folder(self._spark, self.path).size()
+        splits = size // self._SMALLEST_SPLIT + 1
+        tasks = min(size // self._SMALLEST_SHARE, self._spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks) if tasks >= 2 * splits else rows

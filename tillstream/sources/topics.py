@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tillstream.schemas import MESSAGE
 from tillstream.sources.commits import COMMIT_FIELD, CommitFolder
 from tillstream.sources.files import Folder, write_parquet
-from tillstream.sources.tables import ParquetTable, is_plain_table
+from tillstream.sources.tables import ParquetTable, SpreadTable, is_plain_table
 
 
 class Topic(Protocol):
@@ -118,7 +118,7 @@ class FolderTopic:
         return self._folder.add(lambda path: write_parquet(sent, path), label)
 
 
-class ExportedTopic(ParquetTable):
+class ExportedTopic(SpreadTable):
     """A topic's messages in a plain Parquet table, for replay. It cannot be written to."""
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):

@@ -33,8 +33,8 @@ class History(DatedTable):
     ):
         if not 0 < span <= DAY:
             raise ValueError(f"the span must be from one second to one day, not {span} seconds")
-        path = f"{checkpoint}/history"
-        super().__init__(stream.sparkSession, path, stream.schema, "transaction_time")
+        spark, path = stream.sparkSession, f"{checkpoint}/history"
+        super().__init__(spark, path, stream.schema, "transaction_time", sort_appends=False)
         self._keys = list(keys)
         self._span = span
         self._compact_after = compact_after
@@ -62,10 +62,6 @@ class History(DatedTable):
         days = {near for day in self._days(own) for near in _with_neighbours(day)}
         return self._day_folders([c for c in self._folder.commits() if c < own], days)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """A batch covers few days and is only ever read in bulk, so it is written unshuffled."""
-        return rows
-
 
 def _with_neighbours(day: str) -> list[str]:
     one_day = timedelta(days=1)
