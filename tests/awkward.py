@@ -51,6 +51,8 @@ _TOTALS_CHANGES = [
     *({"total_sales": value} for value in ("30.5", 1e21, "x", "", [1], ABSENT)),
     *({"top_product": value} for value in (None, ABSENT, "", "None", "é")),
     *({"window_start": value} for value in ("2024-2-3 4:5:6", "2024-02-30 00:00:00", 5, None)),
+    *({"window_start": f"2024-02-14T03:29:00{end}"} for end in ("Z", ".000", ".000+03:30")),
+    {"window_start": "2024-02-14T03:29:00Z", "total_orders": -1},
     {"top_product": None, "top_product_id": 9},
 ]
 

@@ -15,9 +15,9 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session in a zone other than UTC, since no result may depend on the zone."""
+    """A local session that retries failed tasks. Its zone is not UTC, as that may not matter."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Tehran")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -27,9 +27,10 @@ def crowd(spark):
 @pytest.mark.parametrize(
     ("plan", "sql"),
     [
-        pytest.param(estimates.approx_buyers_rollup, estimates.EXACT_BUYERS_ROLLUP_SQL, id="rollup"),
-        pytest.param(live_totals.stream_approx_buyers, live_totals.EXACT_HOURLY_BUYERS_SQL, id="live"),
+        (estimates.approx_buyers_rollup, estimates.EXACT_BUYERS_ROLLUP_SQL),
+        (live_totals.stream_approx_buyers, live_totals.EXACT_HOURLY_BUYERS_SQL),
     ],
+    ids=["rollup", "live"],
 )
 def test_buyers_are_within_five_percent(spark, data_dir, plan, sql):
     pairs = zip(tuples(plan(spark, data_dir)), tuples(run_sql(sql, data_dir)), strict=True)

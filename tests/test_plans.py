@@ -35,6 +35,7 @@ STATEMENTS = {
     feed.topic_preview: feed.TOPIC_PREVIEW_SQL,
     feed.transaction_rejects: feed.REJECTED_PURCHASES_SQL,
     feed.aggregate_rejects: feed.REJECTED_TOTALS_SQL,
+    feed.reload_mistimed_totals: feed.RELOADED_TOTALS_SQL,
     feed.merge_feed_into_archive: feed.UNARCHIVED_SALES_SQL,
     live_totals.stream_minute_sales: feed.FEED_TOTALS_SQL,
     live_totals.stream_new_messages_only: live_totals.NEW_MESSAGE_TOTALS_SQL,
@@ -48,6 +49,7 @@ STATEMENTS = {
     loading.stream_feed_to_store: loading.STORED_FEED_TOTALS_SQL,
     loading.order_lines_to_store: loading.STORED_LINE_TOTALS_SQL,
     loading.stream_upsert_store: loading.UPSERTED_STORE_SQL,
+    loading.stream_store_rollup: loading.LOADED_ROLLUP_SQL,
     loading.stream_archive_transactions: loading.ARCHIVED_COUNTS_SQL,
     recovery.stream_minute_sales_restart: recovery.RESUMED_TOTALS_SQL,
     recovery.stream_load_aggregates_restart: loading.LOADED_REVISIONS_SQL,

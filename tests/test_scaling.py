@@ -15,6 +15,7 @@ from tillstream.scaling.joins import join_lookup
 from tillstream.scaling.percentiles import exact_percentiles
 from tillstream.scaling.running import highest, lowest, total, with_preceding
 from tillstream.session import session_settings
+from tillstream.sources.scratch import materialize
 
 
 @pytest.fixture(autouse=True)
@@ -50,7 +51,7 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, skewed,
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_running_aggregates_equal_a_plain_window(spark, keys):
     rows = spark.range(3_000).select(
-        F.when(F.col("id") % 2 == 0, 20).otherwise(F.col("id") % 41).alias("key"),
+        F.when(F.col("id") % 2 == 0, 20).when(F.col("id") % 7 > 0, F.col("id") % 41).alias("key"),
         F.hash("id").alias("place"),
         F.when(F.col("id") % 5 > 0, F.col("id") - 1_000).alias("value"),
     )
@@ -77,10 +78,11 @@ def test_percentiles_are_exact_for_clustered_tied_and_extreme_values(spark, sort
         "around zero": [0.0, -0.0, 5e-324, -5e-324] + [random.gauss(0, 1e-9) for _ in range(96)],
         "extreme": [sign * 10.0**power for sign in (1, -1) for power in range(-300, 309, 4)],
     }
-    rows = spark.createDataFrame([(k, v) for k in groups for v in groups[k]], "key STRING, v DOUBLE")
+    pairs = [(key, value) for key in groups for value in groups[key]]
+    rows = materialize(spark.createDataFrame(pairs, "key STRING, v DOUBLE"))
     expected = [
-        (key, len(values), *(sorted(values)[math.ceil(n * len(values) / 100) - 1] for n in percents))
-        for key, values in sorted(groups.items())
+        (key, len(group), *(sorted(group)[math.ceil(n * len(group) / 100) - 1] for n in percents))
+        for key, group in sorted(groups.items())
     ]
     assert tuples(exact_percentiles(rows, ["key"], "v", percents, sortable_rows)) == expected
 

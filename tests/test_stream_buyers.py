@@ -102,4 +102,4 @@ def test_history_offers_only_related_rows_also_after_compaction(spark, tmp_path)
     expected = [(1000, at(f"00:{time}"), time == "10:00") for time in ("09:30", "10:00", "11:00")]
     for _ in range(2):
         assert tuples(history.in_context(batch(purchase("00:10:00")), "c")) == expected
-    assert len(history.superseded()) >= 2
+    assert len(history.table.superseded()) >= 2

@@ -2,17 +2,19 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from tests.builders import as_json, at, messages, purchase, revision, revisions, totals_message
 from tests.compare import tuples
 from tests.streams import forget_last_batch
-from tillstream.operators.revisions import current_minutes
+from tillstream.operators.revisions import current_minutes, roll_up
 from tillstream.sources.stores import open_archive, open_quarantine, open_store, parquet_store
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming.flow import SalesFlow
 from tillstream.streaming.loader import start_archiver, start_loader, start_upserting_loader
+from tillstream.streaming.rollups import open_rollups, start_rolling_up_loader
 
 pytestmark = pytest.mark.usefixtures("narrow_streams")
 
@@ -64,6 +66,18 @@ def test_a_stale_revision_never_wins_an_upsert(spark, tmp_path, load_and_crash):
     assert tuples(store.read()) == [same_day, USUAL_ROW, other_day]
 
 
+def test_rollups_follow_revisions_and_keep_the_rest_of_their_week(spark, tmp_path, load_and_crash):
+    store = parquet_store(spark, str(tmp_path / "store"))
+    rollups = open_rollups(spark, str(tmp_path / "rollups"))
+    load = partial(load_and_crash, partial(start_rolling_up_loader, rollups=rollups), store)
+    sunday, next_monday = "2024-01-07 23:59:00", "2024-01-08 00:00:00"
+    load(*(totals_message(window_start=start) for start in (sunday, next_monday)), totals_message())
+    load(totals_message(total_orders=5), totals_message(total_orders=1))
+    weeks = rollups.read().where("grain = 'week'").select("minute_count", "total_orders")
+    assert tuples(weeks) == [(1, 2), (2, 7)]
+    assert tuples(rollups.read()) == tuples(roll_up(store.read()))
+
+
 def test_the_archiver_writes_every_message_once(spark, tmp_path, quarantine, load_and_crash):
     table = open_archive(spark, str(tmp_path / "archive"))
     load_and_crash(start_archiver, table, as_json(purchase()), as_json(purchase(None)), b"junk")

@@ -5,6 +5,7 @@ from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tests.compare import tuples
 from tillstream.schemas import STORED_MINUTE
 from tillstream.session import session_settings
 from tillstream.sources.commits import REPLACE, CommitFolder
+from tillstream.sources.dated import DatedTable
 from tillstream.sources.keyed import KeyedTable
 from tillstream.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillstream.sources.stores import open_archive, open_store, parquet_store, read_archive
@@ -77,6 +79,18 @@ def test_a_failed_write_shows_nothing_and_can_be_repeated(spark, store):
     assert tuples(store.read()) == [MONDAY, TUESDAY]
 
 
+def test_tasks_that_die_halfway_and_run_again_write_each_row_once(spark, tmp_path):
+    def die_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = archive(spark, [purchase(f"2024-01-0{day}") for day in (1, 1, 2, 3)]).repartition(2)
+    table = open_archive(spark, str(tmp_path))
+    table.append(rows.mapInArrow(die_at_first, rows.schema))
+    assert tuples(table.read()) == tuples(rows)
+
+
 def test_replacing_days_leaves_other_days_and_earlier_readers_alone(spark, store):
     store.append(revisions(spark, MONDAY, TUESDAY, WEDNESDAY))
     before = store.read()
@@ -107,6 +121,16 @@ def test_compaction_keeps_rows_and_the_guard_against_a_replay(spark, store):
     assert all(local(path).exists() for path in store.superseded())
 
 
+def test_a_table_can_compact_itself_between_appends(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path), STORED_MINUTE, "order_date", compact_after=3)
+    table.append(revisions(spark, TUESDAY), "other-day")
+    for label in ("a", "b", "c", "c", "d"):
+        table.append(revisions(spark, MONDAY), label)
+    assert tuples(table.read()) == [MONDAY] * 4 + [TUESDAY]
+    assert len(table.read_days(["2024-01-01"]).inputFiles()) == 2
+    assert tuples(table.read_days(["2024-01-01"], before="c")) == [MONDAY] * 2
+
+
 def test_a_busy_day_is_split_into_sorted_files(spark, store):
     time = F.timestamp_seconds(F.pmod(F.hash("id"), F.lit(86_400)))
     measures = {name: F.col("id") for name in STORED_MINUTE.names}

@@ -6,13 +6,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.parsing import parse_event_time
+from tillstream.operators.conform import conform_totals
 from tillstream.operators.duplicates import missing_from
+from tillstream.operators.messages import passed
 from tillstream.operators.purchases import decode_purchases, valid_purchases
 from tillstream.operators.revisions import current_minutes
 from tillstream.operators.totals import minute_totals
 from tillstream.schemas import ARCHIVED_PURCHASE
 from tillstream.sources.dated import DatedTable
 from tillstream.sources.scratch import materialize
+from tillstream.sources.stores import Store
 
 
 def drop_superseded_revisions(store: DatedTable) -> None:
@@ -20,21 +24,34 @@ def drop_superseded_revisions(store: DatedTable) -> None:
     store.replace_days(current_minutes(store.read()))
 
 
+def reload_rejected_totals(rejects: DataFrame, store: Store, label: str) -> None:
+    """Store the quarantined totals whose only fault is a readable time in another spelling.
+
+    A publisher that runs outside UTC, for example, writes an offset that the loader refuses.
+    """
+    mistimed = rejects.where(F.col("reason") == "bad_timestamp").drop("reason")
+    store.append(passed(conform_totals(mistimed, parse_event_time)), label)
+
+
+def day_range(first_day: date, last_day: date) -> list[str]:
+    """The names of the days from the first to the last, both included."""
+    if last_day < first_day:
+        raise ValueError(f"the last day {last_day} is before the first day {first_day}")
+    return [str(first_day + timedelta(days=n)) for n in range((last_day - first_day).days + 1)]
+
+
 def rebuild_days(store: DatedTable, purchases: DataFrame, first_day: date, last_day: date) -> None:
     """Recompute a range of UTC days, both included, from archived purchases.
 
     All days change at once. One without any sale ends up empty.
     """
-    if last_day < first_day:
-        raise ValueError(f"the last day {last_day} is before the first day {first_day}")
-    days = [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
     in_range = F.col("transaction_time").between(
         datetime.combine(first_day, time.min, UTC), datetime.combine(last_day, time.max, UTC)
     )
     minutes = minute_totals(valid_purchases(purchases).where(in_range)).withColumns(
         {"order_date": F.col("window_start"), "top_product": F.col("top_product_id").cast("string")}
     )
-    store.replace_days(minutes, days=[day.isoformat() for day in days])
+    store.replace_days(minutes, days=day_range(first_day, last_day))
 
 
 def merge_into_archive(messages: DataFrame, archive: DatedTable) -> DataFrame:

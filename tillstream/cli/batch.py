@@ -1,15 +1,17 @@
 """Sub-commands that run bounded jobs: publishing, backfills and repairs."""
 
 from argparse import Namespace
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
 from tillstream.batch import incremental, publishing, upkeep
-from tillstream.cli.common import Commands, add_command
-from tillstream.schemas import ORDER_LINE
+from tillstream.cli.common import Commands, add_command, configured_store
+from tillstream.operators.messages import last_published
+from tillstream.schemas import MINUTE_TOTALS, ORDER_LINE
 from tillstream.sources.stores import open_archive, open_quarantine, parquet_store, read_archive
 from tillstream.sources.topics import open_topic
+from tillstream.streaming.watermark import report_late_rows
 
 _ARCHIVE = "the archive's folder, or a table of purchases named *.parquet"
 _RAW = "the topic of purchase messages"
@@ -34,13 +36,27 @@ def add_commands(commands: Commands) -> None:
     parser = add_command(commands, "resend", _resend, quarantine="its folder", topic=_RAW)
     parser.add_argument("day", **day)
 
+    parser = add_command(commands, "reload", _reload, quarantine="its folder", store="the store")
+    parser.add_argument("day", **day)
+
     parser = add_command(commands, "rebuild", _rebuild, store=_STORE, archive=_ARCHIVE)
     parser.add_argument("first_day", **day)
     parser.add_argument("last_day", **day)
 
     add_command(commands, "compact", _compact, store=_STORE)
+    add_command(commands, "compact-archive", _compact_archive, archive="the archive's folder")
     add_command(commands, "merge", _merge, source=_RAW, archive="the archive's folder")
-    add_command(commands, "extend", _extend, archive=_ARCHIVE, table="the minute table's folder")
+
+    parser = add_command(commands, "extend", _extend, archive=_ARCHIVE, table="the table's folder")
+    parser.add_argument("--before", type=_moment, help="a time up to which arrivals are complete")
+
+    parser = add_command(commands, "late", _late, archive=_ARCHIVE, totals="the topic of totals")
+    parser.add_argument("report", help="a new folder for the losses of each minute")
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -66,10 +82,17 @@ def _resend(spark: SparkSession, args: Namespace) -> None:
     publishing.resend_corrected(rejects, open_topic(spark, args.topic), f"corrected-{args.day}")
 
 
+def _reload(spark: SparkSession, args: Namespace) -> None:
+    """Store the totals quarantined on a past day only for the spelling of their time."""
+    rejects = open_quarantine(spark, args.quarantine).read_days([args.day.isoformat()])
+    store = configured_store(spark, args.store)
+    upkeep.reload_rejected_totals(rejects, store, f"reloaded-{args.day}")
+
+
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Recompute a range of days of the store from the archive."""
-    store, purchases = parquet_store(spark, args.store), read_archive(spark, args.archive)
-    upkeep.rebuild_days(store, purchases, args.first_day, args.last_day)
+    purchases = read_archive(spark, args.archive, upkeep.day_range(args.first_day, args.last_day))
+    upkeep.rebuild_days(parquet_store(spark, args.store), purchases, args.first_day, args.last_day)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -79,6 +102,13 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     print(*store.superseded(), sep="\n")
 
 
+def _compact_archive(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the archive into few sorted files, and print the folders that may then be removed."""
+    archive = open_archive(spark, args.archive)
+    archive.compact()
+    print(*archive.superseded(), sep="\n")
+
+
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Insert the sales of a raw topic that the archive lacks."""
     messages, archive = open_topic(spark, args.source).read(), open_archive(spark, args.archive)
@@ -88,4 +118,11 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 def _extend(spark: SparkSession, args: Namespace) -> None:
     """Add the sales that arrived since the last run to a table of minute totals."""
     table = incremental.open_minute_table(spark, args.table)
-    incremental.merge_new_arrivals(read_archive(spark, args.archive), table)
+    incremental.merge_new_arrivals(read_archive(spark, args.archive), table, args.before)
+
+
+def _late(spark: SparkSession, args: Namespace) -> None:
+    """Report exactly which sales a job with a limit on lateness has dropped."""
+    counted = last_published(open_topic(spark, args.totals).read(), MINUTE_TOTALS, ["window_start"])
+    dropped = report_late_rows(read_archive(spark, args.archive), counted, args.report)
+    print(f"{dropped} sales dropped")

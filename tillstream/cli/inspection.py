@@ -9,11 +9,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream import plans
+from tillstream.batch.incremental import open_minute_table
 from tillstream.cli.common import Commands, add_command, configured_store
 from tillstream.cli.streams import TRACKED_TABLES
 from tillstream.operators.messages import first_messages
 from tillstream.operators.revisions import register_views
+from tillstream.sources.stores import open_archive, open_quarantine
 from tillstream.sources.topics import open_topic
+from tillstream.streaming.rollups import open_rollups
+from tillstream.streaming.screening import open_scored_purchases
+
+_TABLES = {
+    "archive": open_archive,
+    "quarantine": open_quarantine,
+    "minutes": open_minute_table,
+    "rollups": open_rollups,
+    "scored": open_scored_purchases,
+    **{kind: open_table for kind, (open_table, _) in TRACKED_TABLES.items()},
+}
 
 
 def available_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -35,8 +48,8 @@ def add_commands(commands: Commands) -> None:
 
     _add_result_options(add_command(commands, "sql", _sql, store="the store", statement="a query"))
 
-    parser = add_command(commands, "show", _show, table="the folder of a table that track keeps")
-    parser.add_argument("--kind", required=True, choices=TRACKED_TABLES)
+    parser = add_command(commands, "show", _show, table="the table's folder")
+    parser.add_argument("--kind", required=True, choices=_TABLES)
     _add_result_options(parser)
 
     reports = add_command(commands, "report", _report).add_subparsers(required=True, metavar="plan")
@@ -72,9 +85,8 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _show(spark: SparkSession, args: Namespace) -> None:
-    """Show the current rows of a table of buyer totals, sessions, alerts or retries."""
-    open_table, _ = TRACKED_TABLES[args.kind]
-    _deliver(open_table(spark, args.table).read(), args)
+    """Show or export the current rows of a table that one of the jobs keeps."""
+    _deliver(_TABLES[args.kind](spark, args.table).read(), args)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:

@@ -18,6 +18,8 @@ from tillstream.streaming import buyers, loader, retries, screening, sessions, t
 from tillstream.streaming.flow import SalesFlow
 from tillstream.streaming.leaders import start_top_product_totals
 from tillstream.streaming.monitoring import logging_progress, start_feed_health
+from tillstream.streaming.publisher import start_publisher
+from tillstream.streaming.rollups import open_rollups, start_rolling_up_loader
 from tillstream.streaming.watermark import start_bounded_totals
 
 # The tables that ``track`` can keep current: how to open each, and how to start its stream.
@@ -29,7 +31,8 @@ TRACKED_TABLES = {
 }
 
 _RAW = "the topic of purchase messages"
-_QUARANTINE = "the folder for refused messages"
+_TOTALS = "the topic of totals"
+_LINES = "a folder in which Parquet files of order lines arrive"
 
 
 def add_commands(commands: Commands) -> None:
@@ -38,23 +41,29 @@ def add_commands(commands: Commands) -> None:
     publishing = partial(stream, source=_RAW, output="the topic to publish to")
     accepted = {"nargs": "+", "default": ACCEPTED_PAYMENT_TYPES, "help": "payment types to count"}
 
-    parser = add_command(commands, "flow", _logged(_flow), folder="holds topics, tables and progress")
+    parser = add_command(commands, "flow", _logged(_flow), folder="for topics, tables and progress")
+    parser.add_argument("--order-lines", help=f"{_LINES}, to publish them too")
     parser.add_argument("--raw", help=f"{_RAW}, if it lies outside the folder")
-    parser.add_argument("--order-lines", help="a Parquet table of order lines to publish first")
+    parser.add_argument("--totals", help=f"{_TOTALS}, if it lies outside the folder")
+    parser.add_argument("--store", help="the store, if it lies outside the folder")
     _add_pace(parser)
 
+    stream("publish-new", _publish_new, lines=_LINES, topic=_RAW)
+
     parser = publishing("totals", _totals)
     parser.add_argument("--only-new", action="store_true", help="start at the end of the topic")
     parser.add_argument("--length", default="1 minute", help="the length of a window")
     parser.add_argument("--accepted", **accepted)
     parser.add_argument("--extra", nargs="+", default=[], help="such as 'sum(quantity) AS units'")
 
-    parser = stream("load", _load, source="the topic of totals", store="the store")
-    parser.add_argument("--quarantine", required=True, help=_QUARANTINE)
-    parser = stream("upsert", _upsert, source="the topic of totals", store="the store's folder")
-    parser.add_argument("--quarantine", required=True, help=_QUARANTINE)
-    parser = stream("archive", _archive, source=_RAW, archive="the archive's folder")
-    parser.add_argument("--quarantine", required=True, help=_QUARANTINE)
+    to_folder = partial(stream, source=_TOTALS, store="the store's folder")
+    for parser in (
+        stream("load", _load, source=_TOTALS, store="the store"),
+        to_folder("upsert", _upsert),
+        to_folder("roll-up", _roll_up, rollups="the folder for hourly, daily and weekly sales"),
+        stream("archive", _archive, source=_RAW, archive="the archive's folder"),
+    ):
+        parser.add_argument("--quarantine", required=True, help="the folder for refused messages")
 
     parser = publishing("bounded-totals", _bounded_totals)
     parser.add_argument("--lateness", default="2 minutes", help="how long a minute stays open")
@@ -99,6 +108,10 @@ def _logged(run: Callable) -> Callable:
     return run_logged
 
 
+def _order_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    return ParquetTable(spark, path, ORDER_LINE, files_per_batch).stream()
+
+
 def _source(spark: SparkSession, args: Namespace) -> Topic:
     return open_topic(spark, args.source, args.files_per_batch)
 
@@ -117,11 +130,25 @@ def _publish(start: Callable, spark: SparkSession, args: Namespace, **options: o
 
 def _flow(spark: SparkSession, args: Namespace) -> None:
     """Run the main job and the loader together, from raw messages to the store."""
-    flow = SalesFlow.in_folder(spark, args.folder, args.raw and open_topic(spark, args.raw))
-    lines = args.order_lines and ParquetTable(spark, args.order_lines, ORDER_LINE).read()
-    flow.catch_up(lines)
+    openers = {
+        "order_lines": _order_lines,
+        "raw": open_topic,
+        "totals": open_topic,
+        "store": configured_store,
+    }
+    given = {name: getattr(args, name) for name in openers}
+    elsewhere = {name: openers[name](spark, place) for name, place in given.items() if place}
+    flow = SalesFlow.in_folder(spark, args.folder, **elsewhere)
     if args.every:
         flow.run(args.every)
+    else:
+        flow.catch_up()
+
+
+def _publish_new(spark: SparkSession, args: Namespace) -> None:
+    """Publish order lines as purchase messages, each file once, as the files arrive."""
+    lines = _order_lines(spark, args.lines, args.files_per_batch)
+    _run(start_publisher, args, lines, open_topic(spark, args.topic))
 
 
 def _totals(spark: SparkSession, args: Namespace) -> None:
@@ -143,6 +170,13 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
     _run(loader.start_upserting_loader, args, _source(spark, args), *tables)
 
 
+def _roll_up(spark: SparkSession, args: Namespace) -> None:
+    """Load minute totals, and keep a table of hourly, daily and weekly sales current."""
+    tables = parquet_store(spark, args.store), open_quarantine(spark, args.quarantine)
+    rollups = open_rollups(spark, args.rollups)
+    _run(start_rolling_up_loader, args, _source(spark, args), *tables, rollups=rollups)
+
+
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Split raw messages into an archive of sales and a quarantine."""
     tables = open_archive(spark, args.archive), open_quarantine(spark, args.quarantine)

@@ -1,6 +1,8 @@
 """Turning messages of minute totals into rows of the store."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.checks import is_finite
@@ -16,7 +18,9 @@ _PRODUCT_KEYS = ("top_product", "top_product_id")
 _AS_TEXT = ", ".join(f"{key} STRING" for key in _REQUIRED_KEYS + _PRODUCT_KEYS)
 
 
-def conform_totals(messages: DataFrame) -> DataFrame:
+def conform_totals(
+    messages: DataFrame, parse_time: Callable[[Column], Column] = parse_window_start
+) -> DataFrame:
     """Add the five stored columns to every message, and the ``reason`` if it cannot be stored.
 
     Reasons, in order of precedence: ``malformed_json``, ``missing_field``, ``bad_timestamp`` and
@@ -28,7 +32,7 @@ def conform_totals(messages: DataFrame) -> DataFrame:
     fields = F.from_json(text, _AS_TEXT, {"allowSingleQuotes": "false"})
     rows = with_computed_once(
         messages.select("*", F.inline(F.array(fields)).alias(*[f"sent_{key}" for key in sent])),
-        order_date=period_start(parse_window_start(sent["window_start"]), SECOND),
+        order_date=period_start(parse_time(sent["window_start"]), SECOND),
         total_sales=parse_number(sent["total_sales"]),
         total_orders=parse_count(sent["total_orders"], is_quoted(text, "total_orders")),
         avg_order_value=parse_number(sent["avg_order_value"]),

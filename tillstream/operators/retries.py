@@ -23,7 +23,9 @@ def payment_attempts(purchases: DataFrame) -> DataFrame:
     return attempts.select(*_ATTEMPT_FIELDS, is_valid_purchase().alias("paid"))
 
 
-def match_retries(attempts: DataFrame, span: int = 300, involving: Column | None = None) -> DataFrame:
+def match_retries(
+    attempts: DataFrame, span: int = 300, involving: Column | None = None
+) -> DataFrame:
     """Each refused attempt, with the buyer's next sale of the product within ``span`` seconds.
 
     With ``involving``, a refusal is returned only if that is true for it or for its retry.

@@ -35,8 +35,9 @@ def bursts(
         made = F.sum(F.when(~expires, F.col(name))).over(so_far)
         return made + F.zeroifnull(F.sum(F.when(expires, F.col(name))).over(still_ahead))
 
+    totals = {f"recent_{name}": recent(name) for name in ("orders", "sales", "marks")}
     return (
-        events.withColumns({f"recent_{name}": recent(name) for name in ("orders", "sales", "marks")})
+        events.withColumns(totals)
         .where(~expires & (F.col("recent_orders") >= min_orders) & (F.col("recent_marks") > 0))
         .select("user_id", "alert_time", "recent_orders", "recent_sales")
     )

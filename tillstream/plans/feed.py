@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.batch.publishing import backfill_totals, publish_order_lines, resend_corrected
-from tillstream.batch.upkeep import merge_into_archive
+from tillstream.batch.upkeep import merge_into_archive, reload_rejected_totals
 from tillstream.functions.parsing import utf8_text
 from tillstream.operators.conform import conform_totals
 from tillstream.operators.messages import first_messages, rejected, unpack
@@ -12,14 +12,14 @@ from tillstream.operators.purchases import classify_messages, decode_purchases,
 from tillstream.plans import inputs
 from tillstream.schemas import MINUTE_TOTALS, PURCHASE_FIELDS
 from tillstream.sources.scratch import scratch_folder
-from tillstream.sources.stores import open_archive, open_quarantine
+from tillstream.sources.stores import open_archive, open_quarantine, parquet_store
 from tillstream.sources.topics import FolderTopic
 
 
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the order lines as purchase messages, and return the messages as published."""
     topic = FolderTopic(spark, scratch_folder(spark, "raw-topic"))
-    publish_order_lines(inputs.order_lines(spark, data_dir), topic)
+    publish_order_lines(inputs.order_lines(spark, data_dir).read(), topic)
     return unpack_purchases(topic.read().select(F.col("value").cast("string")))
 
 
@@ -133,6 +133,31 @@ SELECT message_id, reason, payload FROM judged_totals WHERE reason IS NOT NULL
 """
 
 
+def reload_mistimed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back totals quarantined for the spelling of their time; return the rows stored."""
+    rejects = _quarantined(conform_totals(inputs.totals_topic(spark, data_dir).read()))
+    store = parquet_store(spark, scratch_folder(spark, "store"))
+    reload_rejected_totals(rejects, store, "reloaded")
+    return store.read()
+
+
+RELOADED_TOTALS_SQL = f"""
+WITH {inputs.TOTALS_TOPIC_SQL},
+mistimed AS (
+    SELECT *, sent_start AS sent_time, {inputs.TIME_PARTS_SQL}
+    FROM judged_totals WHERE reason = 'bad_timestamp'
+),
+retimed AS (
+    SELECT date_trunc('second', {inputs.EVENT_TIME_SQL}) AS order_date,
+        total_sales, total_orders, avg_order_value, top_product
+    FROM mistimed
+)
+SELECT * FROM retimed
+WHERE order_date IS NOT NULL AND total_orders >= 0
+    AND isfinite(total_sales) AND isfinite(avg_order_value)
+"""
+
+
 def merge_feed_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw topic into a copy of the archive, and return the sales that it lacked."""
     archive = open_archive(spark, scratch_folder(spark, "archive"))

@@ -32,9 +32,9 @@ def purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _archive(spark, data_dir).stream()
 
 
-def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_lines(spark: SparkSession, data_dir: str) -> SpreadTable:
     """Purchases that have not been published yet."""
-    return SpreadTable(spark, f"{data_dir}/order_lines.parquet", ORDER_LINE).read()
+    return SpreadTable(spark, f"{data_dir}/order_lines.parquet", ORDER_LINE)
 
 
 def stored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,21 +76,29 @@ purchases AS (SELECT *, {PURCHASE_CHECKS_SQL} FROM archive),
 sales AS (SELECT *, transaction_time::DATE AS sale_date FROM purchases WHERE is_sale)
 """
 
+# Splits the text `sent_time` into the `time_parts` from which EVENT_TIME_SQL reads an instant.
+TIME_PARTS_SQL = r"""
+regexp_extract(
+    sent_time,
+    '^(\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d+)?)?)(?:Z|([+-])(\d\d):(\d\d))?$',
+    ['clock', 'sign', 'hours', 'minutes']) AS time_parts
+"""
+
+EVENT_TIME_SQL = """
+try_cast(time_parts.clock AS TIMESTAMP) - to_minutes(coalesce(
+    try_cast(time_parts.sign || time_parts.hours AS INTEGER) * 60
+        + try_cast(time_parts.sign || time_parts.minutes AS INTEGER),
+    0))
+"""
+
 # Defines `feed` and `feed_sales` from the raw topic.
-FEED_SQL = (
-    r"""
+FEED_SQL = rf"""
 raw_objects AS (
-    SELECT *, CASE WHEN json_valid(sent) AND regexp_matches(sent, '^\s*\{') THEN sent END AS body
+    SELECT *, CASE WHEN json_valid(sent) AND regexp_matches(sent, '^\s*\{{') THEN sent END AS body,
+        body ->> 'transaction_time' AS sent_time
     FROM (SELECT *, try(decode(value)) AS sent FROM raw_messages)
 ),
-raw_times AS (
-    SELECT *, regexp_extract(
-        body ->> 'transaction_time',
-        '^(\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d+)?)?)'
-            || '(?:Z|([+-])(\d\d):(\d\d))?$',
-        ['clock', 'sign', 'hours', 'minutes']) AS sent_time
-    FROM raw_objects
-),
+raw_times AS (SELECT *, {TIME_PARTS_SQL} FROM raw_objects),
 decoded AS (
     SELECT message_id, make_timestamp(epoch_us(received_at)) AS received_at, value,
         body IS NOT NULL AS is_object,
@@ -107,18 +115,12 @@ decoded AS (
         CASE WHEN json_type(body, 'total_amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN try_cast(body ->> 'total_amount' AS DOUBLE) END AS total_amount,
         body ->> 'payment_type' AS payment_type,
-        try_cast(sent_time.clock AS TIMESTAMP) - to_minutes(coalesce(
-            try_cast(sent_time.sign || sent_time.hours AS INTEGER) * 60
-                + try_cast(sent_time.sign || sent_time.minutes AS INTEGER),
-            0)) AS transaction_time
+        {EVENT_TIME_SQL} AS transaction_time
     FROM raw_times
 ),
-"""
-    + f"""
 feed AS (SELECT *, {PURCHASE_CHECKS_SQL} FROM decoded),
 feed_sales AS (SELECT * FROM feed WHERE is_sale)
 """
-)
 
 # Defines `judged_totals` and `loadable` from the topic of totals.
 TOTALS_TOPIC_SQL = r"""

@@ -10,6 +10,7 @@ from tillstream.sources.scratch import scratch_folder
 from tillstream.sources.stores import open_archive, open_quarantine, parquet_store
 from tillstream.streaming.flow import SalesFlow
 from tillstream.streaming.loader import start_archiver, start_loader, start_upserting_loader
+from tillstream.streaming.rollups import open_rollups, start_rolling_up_loader
 
 
 def stream_load_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ SELECT * EXCLUDE (message_id, received_at) FROM loadable
 def stream_feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the raw topic through the main job and the loader; return the current minutes."""
     raw = inputs.raw_topic(spark, data_dir)
-    flow = SalesFlow.in_folder(spark, scratch_folder(spark, "flow"), raw)
+    flow = SalesFlow.in_folder(spark, scratch_folder(spark, "flow"), raw=raw)
     flow.catch_up()
     return flow.current_minutes()
 
@@ -46,8 +47,9 @@ FROM feed_sales GROUP BY 1
 
 def order_lines_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the order lines, total them and load the totals; return the current minutes."""
-    flow = SalesFlow.in_folder(spark, scratch_folder(spark, "flow"))
-    flow.catch_up(inputs.order_lines(spark, data_dir))
+    lines = inputs.order_lines(spark, data_dir).stream()
+    flow = SalesFlow.in_folder(spark, scratch_folder(spark, "flow"), order_lines=lines)
+    flow.catch_up()
     return flow.current_minutes()
 
 
@@ -86,6 +88,28 @@ QUALIFY row_number() OVER ({inputs.BEST_REVISION_FIRST_SQL}, was_stored DESC) =
 """
 
 
+def stream_store_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep hourly, daily and weekly sales current while the topic of totals is loaded."""
+    folder = scratch_folder(spark, "rollups")
+    store = parquet_store(spark, f"{folder}/store")
+    quarantine = open_quarantine(spark, f"{folder}/quarantine")
+    rollups = open_rollups(spark, f"{folder}/rollups")
+    source, checkpoint = inputs.totals_topic(spark, data_dir), f"{folder}/checkpoint"
+    job = start_rolling_up_loader(source, store, quarantine, checkpoint, rollups=rollups)
+    job.awaitTermination()
+    return rollups.read()
+
+
+LOADED_ROLLUP_SQL = f"""
+WITH {inputs.TOTALS_TOPIC_SQL},
+minutes AS (SELECT * FROM loadable QUALIFY row_number() OVER ({inputs.BEST_REVISION_FIRST_SQL}) = 1)
+SELECT grain, date_trunc(grain, order_date) AS period_start, count(*) AS minute_count,
+    sum(total_sales) AS total_sales, sum(total_orders)::BIGINT AS total_orders,
+    sum(total_sales) / nullif(sum(total_orders), 0) AS avg_order_value
+FROM (SELECT *, unnest(['hour', 'day', 'week']) AS grain FROM minutes) GROUP BY 1, 2
+"""
+
+
 def stream_archive_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw topic into archive and quarantine, and count what each got per day."""
     folder = scratch_folder(spark, "archiver")

@@ -163,7 +163,8 @@ held AS (
     UNION ALL
     SELECT basket, list_append(members, product_id) AS grown
     FROM held JOIN items USING (basket) WHERE product_id > members[-1]
-    QUALIFY count(*) OVER (PARTITION BY grown) >= (SELECT greatest(5, max(basket) / 2000) FROM items)
+    QUALIFY count(*) OVER (PARTITION BY grown)
+        >= (SELECT greatest(5, max(basket) / 2000) FROM items)
 )
 SELECT array_to_string(members, ',') AS products, len(members)::INT AS set_size, count(*) AS baskets
 FROM held WHERE len(members) > 1 GROUP BY members

@@ -17,7 +17,7 @@ _BLOCK_BITS = 16
 
 
 class Fold(NamedTuple):
-    """An aggregate of ``value`` that can also merge its own results, and its result if ``empty``."""
+    """An aggregate of ``value`` that can merge its own results, and its result if ``empty``."""
 
     value: Column
     aggregate: Callable[[str], Column]

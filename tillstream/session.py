@@ -1,7 +1,7 @@
 """Spark session helpers."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,8 @@ def build_session(name: str = "tillstream") -> SparkSession:
     return (
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
+        # Recording the Python call site of every column would slow down each micro-batch.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
@@ -31,6 +33,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Like ``session_settings``, but a value that the session has chosen itself wins."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return session_settings(spark, unset)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lineage is kept, so lost executors do no harm."""

@@ -27,7 +27,8 @@ class DatedTable:
     A DataFrame that was read keeps showing the same rows whatever is written afterwards.
 
     Turn off ``sort_appends`` for bulky rows that arrive roughly in time order. They are then
-    written without a shuffle, and only sorted when their days are replaced or compacted.
+    written without a shuffle, and only sorted when their days are replaced or compacted. With
+    ``compact_after``, a day is rewritten into fewer files once that many writes have added to it.
     """
 
     def __init__(
@@ -36,11 +37,14 @@ class DatedTable:
         path: str,
         schema: StructType,
         time_column: str,
+        *,
         sort_appends: bool = True,
+        compact_after: int | None = None,
     ):
         self.schema = schema
         self.time_column = time_column
         self._sort_appends = sort_appends
+        self._compact_after = compact_after
         self._spark = spark
         self._folder = CommitFolder(spark, path)
         self._days_by_commit: dict[Commit, list[str]] = {}
@@ -54,6 +58,8 @@ class DatedTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add rows."""
+        if self._compact_after and label not in self.labels():
+            self.compact(min_writes=self._compact_after)
         return self._write(rows, label, APPEND)
 
     def replace_days(
@@ -83,14 +89,21 @@ class DatedTable:
         days = self._with_day().where(F.col("day").between(utc_date(first), utc_date(last)))
         return days.where((time >= first) & (time < last)).drop("day")
 
-    def read_days(self, days: Collection[str]) -> DataFrame:
-        """Rows of the given days."""
-        return self._folder.read(self._day_folders(self._folder.commits(), days), self.schema)
+    def read_days(self, days: Collection[str], before: str | None = None) -> DataFrame:
+        """Rows of the given days, as they are now or were ``before`` the write with that label."""
+        commits = self._folder.commits()
+        if before is not None:
+            commits = commits[: commits.index(self._folder.find(before))]
+        return self._folder.read(self._day_folders(commits, days), self.schema)
 
     def rows_written(self, label: str) -> DataFrame:
         """The rows of one write."""
         return self._folder.read([self._folder.find(label).folder], self.schema)
 
+    def is_first_write(self, label: str) -> bool:
+        """Whether nothing was written before the write with that label."""
+        return self._folder.find(label).number == 1
+
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days that rows would touch. The calendar bounds the list, not the number of rows."""
         days = rows.select(utc_date(self.time_column).alias("day")).distinct()

@@ -16,6 +16,7 @@ class KeyedTable:
 
     A micro-batch therefore costs as much as its changes, however large the table is. After every
     ``compact_after`` upserts the changes are folded into one snapshot, which keeps reads cheap.
+    Its files are sorted by the keys, so a filter on the first key skips most of each.
     """
 
     def __init__(
@@ -49,7 +50,8 @@ class KeyedTable:
     def compact(self, min_writes: int = 2) -> None:
         """Fold the table into one snapshot if it is spread over ``min_writes`` or more writes."""
         if len(self._live_commits()) >= min_writes:
-            snapshot = self.read().withColumn("present", F.lit(True))
+            snapshot = self.read().sortWithinPartitions(*self.keys)
+            snapshot = snapshot.withColumn("present", F.lit(True))
             self._folder.add(partial(write_parquet, snapshot), None, REPLACE)
 
     def exists(self) -> bool:

@@ -1,7 +1,7 @@
 """The tables that the jobs fill: the store of minute totals, the archive and the quarantine."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from typing import Protocol
 
@@ -104,7 +104,7 @@ class CatalogStore(_ExternalStore):
 
 def parquet_store(spark: SparkSession, path: str) -> DatedTable:
     """The store as Parquet, sorted by ``order_date``. A replayed batch adds nothing to it."""
-    return DatedTable(spark, path, STORED_MINUTE, "order_date")
+    return DatedTable(spark, path, STORED_MINUTE, "order_date", compact_after=200)
 
 
 def open_store(
@@ -123,14 +123,17 @@ def open_archive(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, ARCHIVED_PURCHASE, "transaction_time", sort_appends=False)
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """All purchases of an archive, or of a plain table named ``*.parquet``; it must exist."""
+def read_archive(spark: SparkSession, path: str, days: Collection[str] | None = None) -> DataFrame:
+    """The purchases of an archive, or of a plain table named ``*.parquet``; it must exist.
+
+    Naming the ``days`` that are needed lets an archive skip the others.
+    """
     if is_plain_table(path):
         return ParquetTable(spark, path, ARCHIVED_PURCHASE).read()
     archive = open_archive(spark, path)
     if not archive.exists():
         raise FileNotFoundError(f"there is no archive at {path}")
-    return archive.read()
+    return archive.read() if days is None else archive.read_days(days)
 
 
 def open_quarantine(spark: SparkSession, path: str) -> DatedTable:

@@ -49,8 +49,8 @@ class SpreadTable(ParquetTable):
     a table is dealt out over the cores. A large one is read as it is, without a shuffle.
     """
 
-    _SMALLEST_SPLIT = 4 << 20
-    _SMALLEST_SHARE = 100 << 10
+    smallest_split = 4 << 20
+    smallest_share = 100 << 10
 
     def read(self) -> DataFrame:
         return self._spread(super().read())
@@ -60,6 +60,6 @@ class SpreadTable(ParquetTable):
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         size = Folder(self._spark, self.path).size()
-        splits = size // self._SMALLEST_SPLIT + 1
-        tasks = min(size // self._SMALLEST_SHARE, self._spark.sparkContext.defaultParallelism)
+        splits = size // self.smallest_split + 1
+        tasks = min(size // self.smallest_share, self._spark.sparkContext.defaultParallelism)
         return rows.repartition(tasks) if tasks >= 2 * splits else rows

@@ -1,16 +1,18 @@
 """The whole flow: order lines to the raw topic, to the topic of totals, to the store."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.batch.publishing import publish_order_lines
 from tillstream.operators.revisions import current_minutes
 from tillstream.sources.dated import DatedTable
 from tillstream.sources.stores import Store, open_quarantine, parquet_store
 from tillstream.sources.topics import FolderTopic, Topic
 from tillstream.streaming.loader import start_loader
+from tillstream.streaming.publisher import start_publisher
 from tillstream.streaming.runner import running
 from tillstream.streaming.totals import start_minute_totals
 
@@ -19,45 +21,50 @@ _WATCH_SECONDS = 1
 
 @dataclass(frozen=True)
 class SalesFlow:
-    """The main job and the loader, joined by the topic of totals, each with its own checkpoint."""
+    """The main job and the loader, joined by the topic of totals, each with its own checkpoint.
+
+    Given a stream of ``order_lines``, a third job publishes them to the raw topic.
+    """
 
     raw: Topic
     totals: Topic
     store: Store
     quarantine: DatedTable
     checkpoints: str
+    order_lines: DataFrame | None = None
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, raw: Topic | None = None) -> "SalesFlow":
-        """Keep everything in one shared folder, apart from a ``raw`` topic that exists already."""
-        return cls(
-            raw=raw or FolderTopic(spark, f"{folder}/raw"),
+    def in_folder(cls, spark: SparkSession, folder: str, **elsewhere: object) -> "SalesFlow":
+        """Keep everything in one shared folder, apart from the parts that are given by name."""
+        flow = cls(
+            raw=FolderTopic(spark, f"{folder}/raw"),
             totals=FolderTopic(spark, f"{folder}/totals"),
             store=parquet_store(spark, f"{folder}/store"),
             quarantine=open_quarantine(spark, f"{folder}/quarantine"),
             checkpoints=f"{folder}/checkpoints",
         )
+        return replace(flow, **elsewhere)
 
-    def catch_up(self, order_lines: DataFrame | None = None) -> None:
-        """Publish any ``order_lines``, then carry all waiting messages through to the store."""
-        if order_lines is not None:
-            publish_order_lines(order_lines, self.raw)
-        self._start_totals().awaitTermination()
-        self._start_loader().awaitTermination()
+    def catch_up(self) -> None:
+        """Carry whatever is waiting through to the store, one job after the other."""
+        for query in self._start_jobs(every=None):
+            query.awaitTermination()
 
     def run(self, every: str) -> None:
-        """Run both streams side by side until one is stopped or fails; then stop the other too."""
-        with running(self._start_totals(every)) as totals, running(self._start_loader(every)) as load:
-            while not any(query.awaitTermination(_WATCH_SECONDS) for query in (totals, load)):
+        """Run the jobs side by side until one is stopped or fails; then stop the others too."""
+        with ExitStack() as started:
+            queries = [started.enter_context(running(query)) for query in self._start_jobs(every)]
+            while not any(query.awaitTermination(_WATCH_SECONDS) for query in queries):
                 pass
 
     def current_minutes(self) -> DataFrame:
         """The current revision of every stored minute."""
         return current_minutes(self.store.read())
 
-    def _start_totals(self, every: str | None = None) -> StreamingQuery:
-        return start_minute_totals(self.raw, self.totals, f"{self.checkpoints}/totals", every=every)
-
-    def _start_loader(self, every: str | None = None) -> StreamingQuery:
-        checkpoint = f"{self.checkpoints}/loader"
-        return start_loader(self.totals, self.store, self.quarantine, checkpoint, every=every)
+    def _start_jobs(self, every: str | None) -> Iterator[StreamingQuery]:
+        folder = self.checkpoints
+        if self.order_lines is not None:
+            yield start_publisher(self.order_lines, self.raw, f"{folder}/publisher", every=every)
+        yield start_minute_totals(self.raw, self.totals, f"{folder}/totals", every=every)
+        tables = self.store, self.quarantine
+        yield start_loader(self.totals, *tables, f"{folder}/loader", every=every)

@@ -5,22 +5,20 @@ a key's past in one task; a dated table instead lets ordinary joins and aggregat
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import DAY, period_number
+from tillstream.functions.clock import DAY, period_number, plus_seconds
 from tillstream.scaling.joins import join_lookup
 from tillstream.sources.dated import DatedTable
 from tillstream.sources.scratch import materialize
 
 
-class History(DatedTable):
-    """The rows of all batches so far, kept beside the stream's checkpoint.
+class History:
+    """The rows of all batches so far, in a ``table`` beside the stream's checkpoint.
 
-    Two rows bear on each other if they share ``keys`` and lie within ``span`` seconds. A day is
-    rewritten into fewer files once ``compact_after`` batches have added to it.
+    Two rows bear on each other if they share ``keys`` and lie within ``span`` seconds.
     """
 
     def __init__(
@@ -33,37 +31,33 @@ class History(DatedTable):
     ):
         if not 0 < span <= DAY:
             raise ValueError(f"the span must be from one second to one day, not {span} seconds")
-        spark, path = stream.sparkSession, f"{checkpoint}/history"
-        super().__init__(spark, path, stream.schema, "transaction_time", sort_appends=False)
         self._keys = list(keys)
         self._span = span
-        self._compact_after = compact_after
+        self.table = DatedTable(
+            stream.sparkSession,
+            f"{checkpoint}/history",
+            stream.schema,
+            "transaction_time",
+            sort_appends=False,
+            compact_after=compact_after,
+        )
 
     def in_context(self, batch: DataFrame, label: str) -> DataFrame:
         """Record a batch; return its rows, marked ``is_new``, and earlier rows that bear on them.
 
-        Only the days around the batch are scanned, and only matching rows go any further.
+        Only the days that the batch reaches into are scanned, and only matching rows go further.
         """
-        self.compact(min_writes=self._compact_after)
-        self.append(batch, label)
-        new = self.rows_written(label).withColumn("is_new", F.lit(True))
-        folders = self._earlier_folders(label)
-        if not folders:
+        self.table.append(batch, label)
+        new = self.table.rows_written(label).withColumn("is_new", F.lit(True))
+        if self.table.is_first_write(label):
             return new
-        slot = period_number(self.time_column, self._span)
-        near = new.select(*self._keys, F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"))
-        earlier = self._folder.read(folders, self.schema).withColumn("slot", slot)
-        related = join_lookup(earlier, materialize(near.distinct()), near.columns, "left_semi")
+        slot = period_number("transaction_time", self._span)
+        slots = F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot")
+        near = materialize(new.select(*self._keys, slots).distinct())
+        earlier = self.table.read_days(self._days_reached(new), before=label)
+        related = join_lookup(earlier.withColumn("slot", slot), near, near.columns, "left_semi")
         return new.unionByName(related.drop("slot").withColumn("is_new", F.lit(False)))
 
-    def _earlier_folders(self, label: str) -> list[str]:
-        """What earlier batches wrote on the days of this one and on the days next to them."""
-        own = self._folder.find(label)
-        days = {near for day in self._days(own) for near in _with_neighbours(day)}
-        return self._day_folders([c for c in self._folder.commits() if c < own], days)
-
-
-def _with_neighbours(day: str) -> list[str]:
-    one_day = timedelta(days=1)
-    middle = min(max(date.fromisoformat(day), date.min + one_day), date.max - one_day)
-    return [near.isoformat() for near in (middle - one_day, middle, middle + one_day)]
+    def _days_reached(self, rows: DataFrame) -> list[str]:
+        reach = [plus_seconds("transaction_time", shift) for shift in (-self._span, 0, self._span)]
+        return self.table.days_of(rows.select(F.explode(F.array(*reach)).alias("transaction_time")))

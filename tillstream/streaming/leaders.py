@@ -1,6 +1,6 @@
 """Minute totals with the minute's most ordered product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -47,7 +47,7 @@ def start_top_product_totals(
 
 
 def _revised_minutes(changes: DataFrame, leaders: DataFrame) -> DataFrame:
-    def standing(orders: str, product: str):
+    def standing(orders: str, product: str) -> Column:
         rank = F.struct((-F.col(orders)).alias("rank"), F.col(product).alias("product_id"))
         return F.when(F.col(product).isNotNull(), rank)
 
@@ -55,9 +55,9 @@ def _revised_minutes(changes: DataFrame, leaders: DataFrame) -> DataFrame:
         *[F.max(F.when(F.col("is_total"), F.col(name))).alias(name) for name in _MEASURES],
         F.min(standing("total_orders", "product_id")).alias("challenger"),
     )
-    holders = leaders.select("window_start", standing("top_orders", "top_product_id").alias("holder"))
+    holder = standing("top_orders", "top_product_id").alias("holder")
     leader = F.least("challenger", "holder")
-    return minutes.join(holders, "window_start", "left").select(
+    return minutes.join(leaders.select("window_start", holder), "window_start", "left").select(
         "window_start",
         *_MEASURES,
         leader["product_id"].alias("top_product_id"),

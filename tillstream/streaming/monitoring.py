@@ -14,7 +14,7 @@ from pyspark.sql.streaming.listener import (
 
 from tillstream.operators.quality import feed_health
 from tillstream.sources.topics import Topic
-from tillstream.streaming.runner import publishing_to, start_writing
+from tillstream.streaming.runner import start_publishing
 
 _log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ def start_feed_health(
     source: Topic, output: Topic, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Publish a raw topic's volume and failed checks per hour of arrival, as they change."""
-    return start_writing(feed_health(source.stream()), publishing_to(output), checkpoint, every)
+    return start_publishing(feed_health(source.stream()), output, checkpoint, every)
 
 
 @contextmanager
@@ -51,6 +51,8 @@ class _ProgressLog(StreamingQueryListener):
             batch.batchDuration,
             sum(operator.numRowsUpdated for operator in batch.stateOperators),
         )
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+            _log.warning("stream %s dropped at least %d rows as late", batch.id, dropped)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         if event.exception:

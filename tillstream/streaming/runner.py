@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.messages import encode_rows
-from tillstream.session import session_settings
+from tillstream.session import session_defaults
 from tillstream.sources.scratch import scratch_scope
 from tillstream.sources.topics import Topic
 
 # Takes a micro-batch and its label, and returns False if it had already written that label.
 BatchWriter = Callable[[DataFrame, str], bool]
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_FEWEST_STATE_PARTITIONS = 8
 _STATE_ON_DISK = {
-    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting state rows costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
@@ -47,10 +49,8 @@ def start_writing(
             # State is saved only when a batch is computed, so a skipped one must still run.
             batch.write.format("noop").mode("append").save()
 
-    spark = stream.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    use_disk = large_state and spark.conf.get(_PROVIDER, None) is None
-    with session_settings(spark, _STATE_ON_DISK if use_disk else {}):
+    with session_defaults(stream.sparkSession, _STATE_ON_DISK if large_state else {}):
         return (
             stream.writeStream.foreachBatch(write_batch)
             .outputMode(output_mode)
@@ -59,9 +59,31 @@ def start_writing(
         )
 
 
-def publishing_to(output: Topic) -> BatchWriter:
-    """A writer that publishes every row of a batch as one JSON message."""
-    return lambda rows, label: output.publish(encode_rows(rows), label)
+def start_publishing(
+    stream: DataFrame,
+    output: Topic,
+    checkpoint: str,
+    every: str | None = None,
+    *,
+    large_state: bool = False,
+    output_mode: str = "update",
+) -> StreamingQuery:
+    """Publish every row of each micro-batch as one JSON message.
+
+    Every state partition writes a file per batch, however little it holds. So unless the session
+    has chosen a shuffle width, a small state gets one partition per core, up to Spark's usual 200.
+    """
+
+    def publish(rows: DataFrame, label: str) -> bool:
+        return output.publish(encode_rows(rows), label)
+
+    spark = stream.sparkSession
+    cores = max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
+    one_per_core = {} if large_state else {"spark.sql.shuffle.partitions": str(min(cores, 200))}
+    with session_defaults(spark, one_per_core):
+        return start_writing(
+            stream, publish, checkpoint, every, large_state=large_state, output_mode=output_mode
+        )
 
 
 @contextmanager

@@ -29,7 +29,7 @@ SESSION = record(
 
 def open_sessions(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``start_sessions`` keeps current."""
-    return KeyedTable(spark, path, SESSION, ["user_id", "session_start", "session_end"])
+    return KeyedTable(spark, path, SESSION, ["session_end", "user_id", "session_start"])
 
 
 def start_sessions(

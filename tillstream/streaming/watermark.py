@@ -11,7 +11,7 @@ from tillstream.operators.purchases import valid_purchases
 from tillstream.operators.totals import window_totals
 from tillstream.sources.files import write_parquet
 from tillstream.sources.topics import Topic
-from tillstream.streaming.runner import publishing_to, start_writing
+from tillstream.streaming.runner import start_publishing
 
 _log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def start_bounded_totals(
     sales = not_from_the_future(valid_purchases(purchases))
     totals = window_totals(sales.withWatermark("transaction_time", lateness))
     mode = "append" if final_only else "update"
-    return start_writing(totals, publishing_to(output), checkpoint, every, output_mode=mode)
+    return start_publishing(totals, output, checkpoint, every, output_mode=mode)
 
 
 def report_late_rows(purchases: DataFrame, totals: DataFrame, path: str) -> int:
