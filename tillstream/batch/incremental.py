@@ -9,8 +9,8 @@ from pyspark.sql.types import DoubleType, LongType, TimestampType
 from tillstream.operators.purchases import valid_purchases
 from tillstream.operators.totals import window_totals
 from tillstream.schemas import record
-from tillstream.session import cached
 from tillstream.sources.dated import DatedTable
+from tillstream.sources.scratch import materialize
 
 MINUTE_SALES = record(
     window_start=TimestampType(),
@@ -40,7 +40,8 @@ def merge_new_arrivals(
     """Add the sales that arrived since the last run and ``before`` a moment, or all there are.
 
     Progress is the label of the write itself, so totals and progress can never disagree, and a
-    finished run that is repeated finds nothing to do.
+    finished run that is repeated finds nothing to do. While the archive is still being filled, pass
+    a moment before which it is complete.
     """
     table.create()
     since = processed_before(table)
@@ -50,19 +51,23 @@ def merge_new_arrivals(
     if before is None or (since is not None and before <= since):
         return
 
+    minutes = window_totals(valid_purchases(purchases).where(F.col("received_at") < before))
+    if since is not None:
+        minutes = _plus_stored_days(materialize(minutes), table)
+    table.replace_days(minutes, before.astimezone(UTC).strftime(_PROGRESS_LABEL))
+
+
+def _plus_stored_days(added: DataFrame, table: DatedTable) -> DataFrame:
     sales, orders = F.sum("total_sales"), F.sum("total_orders")
-    arrived = valid_purchases(purchases).where(F.col("received_at") < before)
-    with cached(window_totals(arrived)) as added:
-        merged = (
-            added.unionByName(table.read_days(table.days_of(added)))
-            .groupBy("window_start")
-            .agg(
-                sales.alias("total_sales"),
-                orders.alias("total_orders"),
-                (sales / orders).alias("avg_order_value"),
-            )
+    return (
+        added.unionByName(table.read_days(table.days_of(added)))
+        .groupBy("window_start")
+        .agg(
+            sales.alias("total_sales"),
+            orders.alias("total_orders"),
+            (sales / orders).alias("avg_order_value"),
         )
-        table.replace_days(merged, before.astimezone(UTC).strftime(_PROGRESS_LABEL))
+    )
 
 
 def _just_after_last_arrival(purchases: DataFrame) -> datetime | None:

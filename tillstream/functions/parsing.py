@@ -49,8 +49,8 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_count(text: Column, quoted: Column) -> Column:
-    """Read a count, rounded down. A fraction or exponent is allowed only if it was not quoted."""
-    rounded = F.floor(text.try_cast("decimal(38,18)")).try_cast("long")
+    """Read an integer, or cut the fraction off a number that is neither quoted nor negative."""
+    rounded = text.try_cast("decimal(38,18)").try_cast("long")
     return F.when(_spells(text, _INTEGER), text.try_cast("long")).when(
-        _spells(text, _NUMBER), F.when(~quoted, rounded)
+        parse_number(text) >= 0, F.when(~quoted, rounded)
     )

@@ -1,14 +1,15 @@
 """Purchase messages: writing them, reading them, and telling sales from rejects."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillstream.functions.checks import first_failure, is_valid_purchase, purchase_checks
 from tillstream.functions.clock import SECOND, period_start, utc_text
-from tillstream.functions.documents import is_json_object
+from tillstream.functions.documents import is_json_object, parse_outline
 from tillstream.functions.parsing import parse_event_time
 from tillstream.operators.messages import unpack
 from tillstream.operators.staging import with_computed_once
@@ -49,6 +50,20 @@ def decode_purchases(messages: DataFrame) -> DataFrame:
     )
 
 
+def blank_overflows(decoded: DataFrame) -> DataFrame:
+    """Null the amounts that were too large for a double, rather than sent as ``Infinity``.
+
+    The checks refuse both, so only readers of unchecked amounts need this.
+    """
+
+    def amount(name: str) -> Column:
+        outline = parse_outline(F.col("value").cast("string"))
+        is_bare_word = F.try_variant_get(outline, f"$.{name}", "double") == 0
+        return F.when(F.abs(name) != math.inf, F.col(name)).when(is_bare_word, F.col(name))
+
+    return decoded.withColumns({name: amount(name) for name in ("price", "total_amount")})
+
+
 def valid_purchases(
     purchases: DataFrame, accepted: Sequence[str] = ACCEPTED_PAYMENT_TYPES
 ) -> DataFrame:

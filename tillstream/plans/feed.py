@@ -8,7 +8,12 @@ from tillstream.batch.upkeep import merge_into_archive, reload_rejected_totals
 from tillstream.functions.parsing import utf8_text
 from tillstream.operators.conform import conform_totals
 from tillstream.operators.messages import first_messages, rejected, unpack
-from tillstream.operators.purchases import classify_messages, decode_purchases, unpack_purchases
+from tillstream.operators.purchases import (
+    blank_overflows,
+    classify_messages,
+    decode_purchases,
+    unpack_purchases,
+)
 from tillstream.plans import inputs
 from tillstream.schemas import MINUTE_TOTALS, PURCHASE_FIELDS
 from tillstream.sources.scratch import scratch_folder
@@ -32,7 +37,7 @@ FROM priced_lines
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message as a typed purchase, unchecked; what cannot be read is null."""
-    purchases = decode_purchases(inputs.raw_topic(spark, data_dir).read())
+    purchases = blank_overflows(decode_purchases(inputs.raw_topic(spark, data_dir).read()))
     return purchases.select("message_id", *PURCHASE_FIELDS)
 
 

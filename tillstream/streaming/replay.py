@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.functions.clock import MINUTE, period_number
 from tillstream.sources.files import Folder, write_parquet
 from tillstream.sources.tables import ParquetTable
 from tillstream.streaming.runner import running
@@ -17,8 +18,9 @@ WITHOUT_PAUSE = "0 seconds"
 def even_cuts(rows: DataFrame, deliveries: int) -> list[datetime]:
     """Moments that divide rows by arrival into deliveries of about equal size."""
     shares = [number / deliveries for number in range(1, deliveries)]
-    arrivals = rows.select(F.unix_seconds("received_at").alias("second"))
-    return [datetime.fromtimestamp(s, UTC) for s in arrivals.approxQuantile("second", shares, 0.01)]
+    minutes = rows.groupBy(period_number("received_at", MINUTE).alias("minute")).count()
+    (cuts,) = minutes.agg(F.percentile("minute", [0.0, *shares], F.col("count"))).first()
+    return [datetime.fromtimestamp(minute * MINUTE, UTC) for minute in (cuts or [])[1:]]
 
 
 class Replay:
