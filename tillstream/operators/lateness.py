@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import MINUTE, micros_between, period_number, utc_date
@@ -72,21 +72,26 @@ def loss_by_limit(sales: DataFrame, limits: Sequence[int] = LATENESS_LIMITS) ->
         "total_amount",
     )
     closings = materialize(_closing_arrivals(rows, limits))
-    too_late = {limit: F.col("arrival") > F.col(f"closed_{limit}") for limit in limits}
-    exceeded = F.array_compact(F.array(*[F.when(too_late[limit], limit) for limit in limits]))
-    lost = (
+
+    def loss(limit: int) -> Column:
+        lost = F.when(F.col("arrival") > F.col(f"closed_{limit}"), F.col("total_amount"))
+        return F.struct(F.lit(limit), F.count(lost), F.sum(lost))
+
+    minutes = (
         join_lookup(rows.drop("transaction_time"), closings, ["minute_end"])
-        .where(too_late[min(limits)])
-        .select(F.explode(exceeded).alias("limit_seconds"), "minute_end", "total_amount")
+        .where(F.col("arrival") > F.col(f"closed_{min(limits)}"))
+        .groupBy("minute_end")
+        .agg(F.array(*map(loss, limits)).alias("losses"))
+        .select(F.inline("losses").alias("limit_seconds", "orders", "sales"))
     )
     every_limit = sales.sparkSession.tvf.explode(F.lit(list(limits))).toDF("limit_seconds")
     return (
-        lost.unionByName(every_limit, allowMissingColumns=True)
+        minutes.unionByName(every_limit, allowMissingColumns=True)
         .groupBy("limit_seconds")
         .agg(
-            F.count("total_amount").alias("lost_orders"),
-            F.zeroifnull(F.sum("total_amount")).alias("lost_sales"),
-            F.count_distinct("minute_end").alias("minutes_affected"),
+            F.zeroifnull(F.sum("orders")).alias("lost_orders"),
+            F.zeroifnull(F.sum("sales")).alias("lost_sales"),
+            F.count_if(F.col("orders") > 0).alias("minutes_affected"),
         )
     )
 

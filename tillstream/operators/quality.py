@@ -130,7 +130,8 @@ def correct_payment_types(
 ) -> DataFrame:
     """The purchases that only a misspelt payment type keeps from being sales, spelt rightly."""
     variants = unaccepted_payment_types(purchases, accepted).select("payment_type", "likely_type")
-    corrections = materialize(variants.dropna())
+    # Filtering only afterwards keeps Spark from moving the folding down to every single row.
+    corrections = materialize(variants).dropna()
     misspelt = join_lookup(
         purchases.where(is_valid_apart_from_payment()), corrections, ["payment_type"]
     )

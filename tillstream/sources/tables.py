@@ -5,6 +5,8 @@ from pyspark.sql.types import StructType
 
 from tillstream.sources.files import Folder
 
+_BATCH_BYTES_PER_CORE = 1 << 30
+
 
 def is_plain_table(path: str) -> bool:
     """Whether a path is named like a table that some other tool wrote: ``*.parquet``."""
@@ -27,10 +29,17 @@ class ParquetTable:
         return self._spark.read.schema(self._schema).parquet(self.path).select(*self._schema.names)
 
     def stream(self) -> DataFrame:
-        """The files as a stream, oldest first, including those that appear later."""
+        """The files as a stream, oldest first, including those that appear later.
+
+        Unless ``files_per_batch`` is set, a batch takes up to a gigabyte per core, so that a long
+        backlog is worked off in steps whose progress is saved.
+        """
         reader = self._spark.readStream.schema(self._schema)
         if self._files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
+        else:
+            cores = self._spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
         return reader.parquet(self._stream_path()).select(*self._schema.names)
 
     def _stream_path(self) -> str:

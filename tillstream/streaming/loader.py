@@ -1,5 +1,7 @@
 """Loading topics into tables. Messages that cannot be loaded go to a quarantine."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +16,8 @@ from tillstream.sources.stores import Store
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import BatchWriter, start_writing
 
+_log = logging.getLogger(__name__)
+
 
 def quarantining(write: BatchWriter, quarantine: DatedTable) -> BatchWriter:
     """Split classified batches between ``write`` and the quarantine, parsing each only once."""
@@ -21,7 +25,10 @@ def quarantining(write: BatchWriter, quarantine: DatedTable) -> BatchWriter:
     def split(batch: DataFrame, label: str) -> bool:
         with cached(without_passed_bytes(batch)) as classified:
             is_new = write(passed(classified), label)
-            quarantine.append(rejected(classified), label)
+            rejects = rejected(classified)
+            if reject_count := rejects.count():
+                quarantine.append(rejects, label)
+                _log.info("batch %s: %d messages are in quarantine", label, reject_count)
         return is_new
 
     return split
