@@ -75,6 +75,10 @@ def test_the_three_stages_run_one_by_one(run, tmp_path, store, topic):
     run("load @totals @store --quarantine @quarantine --checkpoint @second")
     assert tuples(store.read()) == [(at("00:05:00"), 7.5, 1, 7.5, "7")]
 
+    run("restore @first @restored")
+    original, restored = (json.loads(topic(n).read().first().value) for n in ("totals", "restored"))
+    assert restored | {"units": 3} == original
+
 
 def test_new_order_lines_are_published_once(run, tmp_path, topic):
     write_table(tmp_path, "lines", [purchase()], ORDER_LINE)
@@ -153,6 +157,25 @@ def test_lines_of_text_are_sent_and_upserted(run, tmp_path, store):
     assert tuples(store.read().select("total_orders")) == [(3,)]
 
 
+@pytest.mark.parametrize("command", ["sql @typo 1", "preview @typo", "merge @typo @archive"])
+def test_a_mistyped_path_is_not_read_as_empty(run, command):
+    with pytest.raises(SystemExit, match="nothing at .*typo"):
+        run(command)
+
+
+def test_a_day_that_is_not_over_cannot_be_resent(run):
+    with pytest.raises(SystemExit, match="not over"):
+        run("resend @quarantine @raw 9999-01-01")
+
+
+@pytest.mark.usefixtures("raw")
+def test_a_stream_has_logged_its_last_batch_when_its_command_ends(run, caplog):
+    with caplog.at_level("INFO", "tillstream"):
+        run("totals @raw @output --checkpoint @checkpoint")
+    assert "batch 0: 8 rows" in caplog.text
+    assert "stopped" in caplog.text
+
+
 def test_a_report_runs_in_the_session_that_is_there(spark, awkward_dir, capsys):
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tehran"}):
         main(["report", "minute_sales", awkward_dir, "--rows", "1000"])

@@ -27,6 +27,7 @@ STATEMENTS = {
     sales.incremental_minute_sales: sales.INCREMENTAL_TOTALS_SQL,
     sales.minute_sales_series: sales.MINUTE_SERIES_SQL,
     sales.sales_spikes: sales.SPIKES_SQL,
+    sales.stream_sales_spikes: sales.SPIKES_SQL,
     sales.sales_gaps: sales.GAPS_SQL,
     sales.sales_cube: sales.SALES_CUBE_SQL,
     sales.payment_mix_hourly: sales.PAYMENT_MIX_SQL,
@@ -53,6 +54,7 @@ STATEMENTS = {
     loading.stream_archive_transactions: loading.ARCHIVED_COUNTS_SQL,
     recovery.stream_minute_sales_restart: recovery.RESUMED_TOTALS_SQL,
     recovery.stream_load_aggregates_restart: loading.LOADED_REVISIONS_SQL,
+    recovery.restore_totals_from_checkpoint: feed.FEED_TOTALS_SQL,
     live_buyers.stream_user_totals: live_buyers.BUYER_TOTALS_SQL,
     live_buyers.stream_user_sessions: live_buyers.SESSIONS_SQL,
     live_buyers.stream_velocity_alerts: live_buyers.VELOCITY_ALERTS_SQL,

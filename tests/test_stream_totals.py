@@ -14,6 +14,7 @@ from tillstream.plans import live_totals
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import totals
 from tillstream.streaming.leaders import start_top_product_totals
+from tillstream.streaming.spikes import open_spikes, start_spike_alerts
 from tillstream.streaming.watermark import report_late_rows, start_bounded_totals
 
 pytestmark = pytest.mark.usefixtures("narrow_streams")
@@ -121,6 +122,22 @@ def test_the_top_product_follows_the_counts_across_batches(arrivals, output):
         forget_last_batch(arrivals.checkpoint)
 
 
+def test_late_sales_raise_one_spike_and_withdraw_another(spark, arrivals, tmp_path):
+    table = open_spikes(spark, str(tmp_path / "spikes"))
+    job = partial(start_spike_alerts, arrivals.stream(), table, arrivals.checkpoint)
+
+    def spikes_after(time: str | None, orders: int) -> list[tuple]:
+        arrivals.deliver([purchase(time)] * orders, job)
+        return tuples(table.read().select("window_start", "baseline_orders"))
+
+    assert spikes_after("00:30:00", 5) == [(at("00:30:00"), 0.0)]
+    assert spikes_after(None, 9) == [(at("00:30:00"), 0.0)]
+    late = (at("2023-12-31 23:30:00"), 0.0)
+    assert spikes_after("2023-12-31 23:30:00", 100) == [late]
+    forget_last_batch(arrivals.checkpoint)
+    assert spikes_after("01:30:00", 5) == [late, (at("01:30:00"), 5 / 60)]
+
+
 def test_copies_are_recognised_across_restarts(arrivals, output):
     job = partial(totals.start_deduplicated_totals, arrivals.stream(), output, arrivals.checkpoint)
     free = purchase(user_id=None, price=0.0)

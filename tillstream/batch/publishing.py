@@ -1,13 +1,13 @@
 """Bounded jobs that send messages to a topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.messages import encode_rows
 from tillstream.operators.purchases import decode_purchases, encode_purchases, price_order_lines
 from tillstream.operators.quality import correct_payment_types
 from tillstream.operators.totals import feed_totals
-from tillstream.schemas import PURCHASE_FIELDS
+from tillstream.schemas import MINUTE_TOTALS, PURCHASE_FIELDS, record
 from tillstream.session import cached
 from tillstream.sources.topics import Topic
 
@@ -22,6 +22,21 @@ def backfill_totals(source: Topic, output: Topic, label: str | None = None) -> N
     output.publish(encode_rows(feed_totals(source.read())), label)
 
 
+def republish_totals(
+    spark: SparkSession, checkpoint: str, output: Topic, label: str | None = None
+) -> None:
+    """Send every minute's running totals from the main job's checkpoint, which is only read.
+
+    This restores a lost topic of totals or store even after the raw messages have expired.
+    """
+    state = spark.read.load(checkpoint, "statestore")
+    # The job's own aggregates come first. Names would not do, as extra ones may also be "sum".
+    saved = record(**{f"at_{n}": f.dataType for n, f in enumerate(state.schema["value"].dataType)})
+    sales, orders, product = (F.col("value").cast(saved)[name] for name in saved.names[:3])
+    minutes = state.select("key.window.start", sales, orders, sales / orders, product)
+    output.publish(encode_rows(minutes.toDF(*MINUTE_TOTALS.names)), label)
+
+
 def resend_corrected(rejects: DataFrame, topic: Topic, label: str | None = None) -> None:
     """Send quarantined purchases again whose only fault is a misspelt payment type, corrected.
 

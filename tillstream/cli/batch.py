@@ -3,10 +3,10 @@
 from argparse import Namespace
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.batch import incremental, publishing, upkeep
-from tillstream.cli.common import Commands, add_command, configured_store
+from tillstream.cli.common import Commands, add_command, configured_store, existing
 from tillstream.operators.messages import last_published
 from tillstream.schemas import MINUTE_TOTALS, ORDER_LINE
 from tillstream.sources.stores import open_archive, open_quarantine, parquet_store, read_archive
@@ -33,6 +33,8 @@ def add_commands(commands: Commands) -> None:
     parser = add_command(commands, "backfill", _backfill, source=_RAW, output="the topic of totals")
     parser.add_argument("--label", help=_ONCE)
 
+    add_command(commands, "restore", _restore, checkpoint="the main job's", output="a topic")
+
     parser = add_command(commands, "resend", _resend, quarantine="its folder", topic=_RAW)
     parser.add_argument("day", **day)
 
@@ -59,6 +61,12 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _rejects_of_day(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.day >= datetime.now(UTC).date():
+        raise SystemExit(f"{args.day} is not over yet, and each day is taken only once")
+    return open_quarantine(spark, existing(spark, args.quarantine)).read_days([str(args.day)])
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Price order lines and publish them as purchase messages."""
     lines = spark.read.load(args.lines, args.format, ORDER_LINE, header=True, mode="FAILFAST")
@@ -72,19 +80,24 @@ def _send(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Reprocess a whole raw topic and publish one final message per minute."""
-    source, output = open_topic(spark, args.source), open_topic(spark, args.output)
-    publishing.backfill_totals(source, output, args.label)
+    source = open_topic(spark, existing(spark, args.source))
+    publishing.backfill_totals(source, open_topic(spark, args.output), args.label)
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Publish every minute's totals again from the main job's checkpoint."""
+    publishing.republish_totals(spark, args.checkpoint, open_topic(spark, args.output))
 
 
 def _resend(spark: SparkSession, args: Namespace) -> None:
     """Correct and resend the purchases quarantined on a past day for a misspelt payment type."""
-    rejects = open_quarantine(spark, args.quarantine).read_days([args.day.isoformat()])
+    rejects = _rejects_of_day(spark, args)
     publishing.resend_corrected(rejects, open_topic(spark, args.topic), f"corrected-{args.day}")
 
 
 def _reload(spark: SparkSession, args: Namespace) -> None:
     """Store the totals quarantined on a past day only for the spelling of their time."""
-    rejects = open_quarantine(spark, args.quarantine).read_days([args.day.isoformat()])
+    rejects = _rejects_of_day(spark, args)
     store = configured_store(spark, args.store)
     upkeep.reload_rejected_totals(rejects, store, f"reloaded-{args.day}")
 
@@ -97,22 +110,23 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Keep only current revisions in the store, and print the folders that may then be removed."""
-    store = parquet_store(spark, args.store)
+    store = parquet_store(spark, existing(spark, args.store))
     upkeep.drop_superseded_revisions(store)
     print(*store.superseded(), sep="\n")
 
 
 def _compact_archive(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the archive into few sorted files, and print the folders that may then be removed."""
-    archive = open_archive(spark, args.archive)
+    archive = open_archive(spark, existing(spark, args.archive))
     archive.compact()
     print(*archive.superseded(), sep="\n")
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Insert the sales of a raw topic that the archive lacks."""
-    messages, archive = open_topic(spark, args.source).read(), open_archive(spark, args.archive)
-    print(f"{upkeep.merge_into_archive(messages, archive).count()} sales inserted")
+    messages = open_topic(spark, existing(spark, args.source)).read()
+    inserted = upkeep.merge_into_archive(messages, open_archive(spark, args.archive))
+    print(f"{inserted.count()} sales inserted")
 
 
 def _extend(spark: SparkSession, args: Namespace) -> None:
@@ -123,6 +137,7 @@ def _extend(spark: SparkSession, args: Namespace) -> None:
 
 def _late(spark: SparkSession, args: Namespace) -> None:
     """Report exactly which sales a job with a limit on lateness has dropped."""
-    counted = last_published(open_topic(spark, args.totals).read(), MINUTE_TOTALS, ["window_start"])
+    published = open_topic(spark, existing(spark, args.totals)).read()
+    counted = last_published(published, MINUTE_TOTALS, ["window_start"])
     dropped = report_late_rows(read_archive(spark, args.archive), counted, args.report)
     print(f"{dropped} sales dropped")

@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import SparkSession
 
+from tillstream.sources.files import Folder
 from tillstream.sources.stores import Store, open_store
 
 _STORE_SETTINGS = "spark.tillstream.store."
@@ -28,6 +29,14 @@ def add_command(
     return parser
 
 
+def existing(spark: SparkSession, location: str) -> str:
+    """Refuse a path at which there is nothing, since it would silently read as empty."""
+    is_path = not location.startswith(("kafka:", "jdbc:", "table:"))
+    if is_path and not Folder(spark, location).exists():
+        raise SystemExit(f"there is nothing at {location}")
+    return location
+
+
 def configured_store(spark: SparkSession, location: str) -> Store:
     """Open a store with options from the session, which keeps passwords off the command line."""
     options = {

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream import plans
 from tillstream.batch.incremental import open_minute_table
-from tillstream.cli.common import Commands, add_command, configured_store
+from tillstream.cli.common import Commands, add_command, configured_store, existing
 from tillstream.cli.streams import TRACKED_TABLES
 from tillstream.operators.messages import first_messages
 from tillstream.operators.revisions import register_views
@@ -75,18 +75,19 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Show the first messages of a topic."""
-    first_messages(open_topic(spark, args.topic).read(), args.rows).show(args.rows, truncate=False)
+    topic = open_topic(spark, existing(spark, args.topic))
+    first_messages(topic.read(), args.rows).show(args.rows, truncate=False)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Query the store through the views stored_minutes and current_minutes."""
-    register_views(configured_store(spark, args.store).read())
+    register_views(configured_store(spark, existing(spark, args.store)).read())
     _deliver(spark.sql(args.statement), args)
 
 
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Show or export the current rows of a table that one of the jobs keeps."""
-    _deliver(_TABLES[args.kind](spark, args.table).read(), args)
+    _deliver(_TABLES[args.kind](spark, existing(spark, args.table)).read(), args)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:

@@ -20,6 +20,7 @@ from tillstream.streaming.leaders import start_top_product_totals
 from tillstream.streaming.monitoring import logging_progress, start_feed_health
 from tillstream.streaming.publisher import start_publisher
 from tillstream.streaming.rollups import open_rollups, start_rolling_up_loader
+from tillstream.streaming.spikes import open_spikes, start_spike_alerts
 from tillstream.streaming.watermark import start_bounded_totals
 
 # The tables that ``track`` can keep current: how to open each, and how to start its stream.
@@ -28,6 +29,7 @@ TRACKED_TABLES = {
     "sessions": (sessions.open_sessions, sessions.start_sessions),
     "alerts": (velocity.open_alerts, velocity.start_velocity_alerts),
     "retries": (retries.open_refusals, retries.start_retry_matching),
+    "spikes": (open_spikes, start_spike_alerts),
 }
 
 _RAW = "the topic of purchase messages"
@@ -215,7 +217,7 @@ def _feed_health(spark: SparkSession, args: Namespace) -> None:
 
 
 def _track(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table of buyer totals, sessions, velocity alerts or payment retries current."""
+    """Keep buyer totals, sessions, velocity alerts, payment retries or spikes in a table."""
     open_table, start = TRACKED_TABLES[args.kind]
     _run(start, args, _purchases(spark, args), open_table(spark, args.table))
 

@@ -1,4 +1,7 @@
-"""Time series over minutes. Sales are reduced to minutes first, and windows then run per day."""
+"""Time series over minutes. Windows run per day, so a long history spreads over the cluster.
+
+``minutes`` is a table of ``window_start``, ``total_orders`` and ``total_sales``.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,17 +21,14 @@ def _day_of(minute: Column) -> Column:
     return F.floor(minute / _MINUTES_PER_DAY)
 
 
-def _minutes_by_day(sales: DataFrame, lookback: int) -> DataFrame:
-    """Totals per ``minute``, listed under its own ``day`` and under days that look back to it."""
-    minutes = sales.groupBy(period_number("transaction_time", MINUTE).alias("minute")).agg(
-        F.count("*").alias("total_orders"), F.sum("total_amount").alias("total_sales")
-    )
-    minute = F.col("minute")
-    days = F.sequence(_day_of(minute), _day_of(minute + lookback))
-    return minutes.withColumn("day", F.explode(days))
+def _minutes_by_day(minutes: DataFrame, lookback: int) -> DataFrame:
+    """Each numbered ``minute``, listed under its own ``day`` and days that look back to it."""
+    minute = period_number("window_start", MINUTE)
+    day = F.explode(F.sequence(_day_of(minute), _day_of(minute + lookback)))
+    return minutes.select(minute.alias("minute"), day.alias("day"), "total_orders", "total_sales")
 
 
-def gap_free_series(sales: DataFrame, moving_minutes: int = 15) -> DataFrame:
+def gap_free_series(minutes: DataFrame, moving_minutes: int = 15) -> DataFrame:
     """Every minute of every day with a sale, with the day's sales so far and a moving average."""
     by_day = Window.partitionBy("day").orderBy("minute")
     minute, midnight = F.col("minute"), F.col("day") * _MINUTES_PER_DAY
@@ -41,7 +41,7 @@ def gap_free_series(sales: DataFrame, moving_minutes: int = 15) -> DataFrame:
     fill_to = F.when(own, following - 1).otherwise(minute)
     is_source = F.col("filled") == minute
     filled = (
-        _minutes_by_day(sales, moving_minutes - 1)
+        _minutes_by_day(minutes, moving_minutes - 1)
         .withColumn("span", F.sequence(fill_from, fill_to))
         .withColumn("filled", F.explode("span"))
         .select(
@@ -62,13 +62,13 @@ def gap_free_series(sales: DataFrame, moving_minutes: int = 15) -> DataFrame:
 
 
 def spikes(
-    sales: DataFrame, baseline_minutes: int = 60, factor: int = 3, min_orders: int = 5
+    minutes: DataFrame, baseline_minutes: int = 60, factor: int = 3, min_orders: int = 5
 ) -> DataFrame:
     """Minutes with more than ``factor`` times the mean orders of the minutes before them."""
     before = Window.partitionBy("day").orderBy("minute").rangeBetween(-baseline_minutes, -1)
     orders, earlier = F.col("total_orders"), F.col("earlier_orders")
     return (
-        _minutes_by_day(sales, baseline_minutes)
+        _minutes_by_day(minutes, baseline_minutes)
         .withColumn("earlier_orders", F.coalesce(F.sum(orders).over(before), F.lit(0)))
         .where(F.col("day") == _day_of(F.col("minute")))
         .where((orders >= min_orders) & (orders * baseline_minutes > earlier * factor))

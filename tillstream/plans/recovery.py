@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.batch.publishing import republish_totals
 from tillstream.operators.conform import conform_totals
 from tillstream.operators.messages import last_published, unpack
 from tillstream.plans import inputs
@@ -54,6 +55,16 @@ FROM feed_sales GROUP BY 1
 """
 
 
+def restore_totals_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job, then fill a new topic from its checkpoint alone; return that topic."""
+    folder = scratch_folder(spark, "restore-drill")
+    lost, restored = FolderTopic(spark, f"{folder}/lost"), FolderTopic(spark, f"{folder}/restored")
+    checkpoint = f"{folder}/checkpoint"
+    start_minute_totals(inputs.raw_topic(spark, data_dir), lost, checkpoint).awaitTermination()
+    republish_totals(spark, checkpoint, restored)
+    return unpack(restored.read(), MINUTE_TOTALS).select(*MINUTE_TOTALS.names)
+
+
 def stream_load_aggregates_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime = LOADER_STOPS_AT
 ) -> DataFrame:

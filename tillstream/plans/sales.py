@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.batch.incremental import describe_growth, merge_new_arrivals, open_minute_table
 from tillstream.operators import breakdowns, series
-from tillstream.operators.totals import minute_totals
+from tillstream.operators.totals import minute_totals, window_totals
 from tillstream.plans import inputs
 from tillstream.schemas import PURCHASE_FIELDS
 from tillstream.sources.scratch import scratch_folder
+from tillstream.streaming.spikes import open_spikes, start_spike_alerts
 
 
 def minute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ FROM sales GROUP BY 1
 
 def minute_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free minute series for charts, with sales so far that day and a moving average."""
-    return series.gap_free_series(inputs.archived_sales(spark, data_dir))
+    return series.gap_free_series(window_totals(inputs.archived_sales(spark, data_dir)))
 
 
 MINUTE_SERIES_SQL = f"""
@@ -84,7 +85,16 @@ FROM filled
 
 def sales_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes whose order count jumps far above the level of the hour before."""
-    return series.spikes(inputs.archived_sales(spark, data_dir))
+    return series.spikes(window_totals(inputs.archived_sales(spark, data_dir)))
+
+
+def stream_sales_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes whose order count jumps, kept current as purchases arrive."""
+    folder = scratch_folder(spark, "spikes")
+    table = open_spikes(spark, f"{folder}/table")
+    purchases = inputs.purchase_stream(spark, data_dir)
+    start_spike_alerts(purchases, table, f"{folder}/checkpoint").awaitTermination()
+    return table.read()
 
 
 SPIKES_SQL = f"""

@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Event
+from uuid import UUID
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
@@ -18,6 +20,8 @@ from tillstream.streaming.runner import start_publishing
 
 _log = logging.getLogger(__name__)
 
+_LAST_EVENTS_SECONDS = 10
+
 
 def start_feed_health(
     source: Topic, output: Topic, checkpoint: str, *, every: str | None = None
@@ -33,12 +37,19 @@ def logging_progress(spark: SparkSession) -> Iterator[None]:
     spark.streams.addListener(listener)
     try:
         yield
+        # Events arrive after the fact, so a process that ended now would lose the last of them.
+        for ended in listener.ended.values():
+            ended.wait(_LAST_EVENTS_SECONDS)
     finally:
         spark.streams.removeListener(listener)
 
 
 class _ProgressLog(StreamingQueryListener):
+    def __init__(self) -> None:
+        self.ended: dict[UUID, Event] = {}
+
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        self.ended[event.runId] = Event()
         _log.info("stream %s started", event.id)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
@@ -59,3 +70,4 @@ class _ProgressLog(StreamingQueryListener):
             _log.error("stream %s failed: %s", event.id, event.exception)
         else:
             _log.info("stream %s stopped", event.id)
+        self.ended.get(event.runId, Event()).set()

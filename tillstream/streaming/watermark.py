@@ -28,6 +28,8 @@ def start_bounded_totals(
     """Publish minute totals, and forget a minute once event time is ``lateness`` past its end.
 
     Rows stamped in the future are left out, so that one fast clock cannot close everyone's minutes.
+    Spark's event time starts in 1970, so earlier minutes are closed from the outset.
+
     With ``final_only``, each minute is published just once, when it closes, so that plain sums over
     the topic or the store are true.
     """
