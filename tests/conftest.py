@@ -2,7 +2,9 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -43,6 +45,18 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("awkward"), size=900)
 
 
+@pytest.fixture(scope="session")
+def scattered_dir(awkward_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The awkward rows, with each table as a folder of three files that are in no time order."""
+    folder = tmp_path_factory.mktemp("scattered")
+    for source in Path(awkward_dir).glob("*.parquet"):
+        rows, table = pq.read_table(source), folder / source.name
+        table.mkdir()
+        for part in range(3):
+            pq.write_table(rows[part::3], table / f"part-{part}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All five tables without a row."""

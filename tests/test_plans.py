@@ -20,6 +20,7 @@ from tillstream.plans import (
     store,
 )
 from tillstream.schemas import MINUTE_TOTALS, PURCHASE_FIELDS
+from tillstream.sources import tables
 
 STATEMENTS = {
     sales.minute_sales: sales.MINUTE_SALES_SQL,
@@ -104,6 +105,20 @@ PLANS_WITH_LOOKUPS = [
     products.product_groups,
 ]
 
+PLANS_INDIFFERENT_TO_BATCHING = [
+    sales.stream_sales_spikes,
+    live_totals.stream_top_product,
+    live_totals.stream_sliding_sales,
+    live_totals.stream_dedup_sales,
+    live_totals.stream_revision_log,
+    loading.order_lines_to_store,
+    loading.stream_upsert_store,
+    loading.stream_store_rollup,
+    loading.stream_archive_transactions,
+    recovery.stream_minute_sales_restart,
+    recovery.stream_load_aggregates_restart,
+]
+
 # Reports that have one row per field, limit or hour, whatever the input is.
 FIXED_ROW_COUNTS = {
     "forecast_hourly_orders": 168,
@@ -126,6 +141,13 @@ def test_result_is_the_same_when_lookups_are_too_large_to_broadcast(spark, awkwa
     assert_same_rows(plan(spark, awkward_dir), run_sql(STATEMENTS[plan], awkward_dir))
 
 
+@pytest.mark.usefixtures("narrow_streams")
+@pytest.mark.parametrize("plan", PLANS_INDIFFERENT_TO_BATCHING)
+def test_result_is_the_same_when_each_file_fills_a_batch(spark, scattered_dir, monkeypatch, plan):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    assert_same_rows(plan(spark, scattered_dir), run_sql(STATEMENTS[plan], scattered_dir))
+
+
 @pytest.mark.usefixtures("narrow_streams")
 @pytest.mark.parametrize("name", list(available_plans()))
 def test_plan_copes_with_empty_tables(spark, empty_dir, name):

@@ -13,8 +13,8 @@ from tillstream.sources.topics import ExportedTopic
 SECOND_RUN_STARTS = datetime(2024, 3, 1, 20, 1, 30, tzinfo=UTC)
 
 
-def _archive(spark: SparkSession, data_dir: str) -> ParquetTable:
-    return ParquetTable(spark, f"{data_dir}/transactions.parquet", ARCHIVED_PURCHASE)
+def _archive(spark: SparkSession, data_dir: str, files: int | None = None) -> ParquetTable:
+    return ParquetTable(spark, f"{data_dir}/transactions.parquet", ARCHIVED_PURCHASE, files)
 
 
 def archived_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +27,11 @@ def archived_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_purchases(archived_purchases(spark, data_dir))
 
 
-def purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_stream(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The archive of purchases as a stream."""
-    return _archive(spark, data_dir).stream()
+    return _archive(spark, data_dir, files_per_batch).stream()
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> SpreadTable:

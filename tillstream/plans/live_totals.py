@@ -13,6 +13,7 @@ from tillstream.operators.totals import window_totals
 from tillstream.plans import inputs
 from tillstream.schemas import MINUTE_TOTALS
 from tillstream.sources.scratch import scratch_folder
+from tillstream.sources.tables import ALL_FILES
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import totals
 from tillstream.streaming.leaders import start_top_product_totals
@@ -154,7 +155,8 @@ FROM eligible GROUP BY 1
 def stream_final_minute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each minute once, two minutes after its end; return every message published."""
     output, checkpoint = _output_and_checkpoint(spark)
-    purchases = inputs.purchase_stream(spark, data_dir)
+    # In one batch, since the archive's files need not be in order of arrival.
+    purchases = inputs.purchase_stream(spark, data_dir, ALL_FILES)
     start_bounded_totals(purchases, output, checkpoint, final_only=True).awaitTermination()
     return unpack(output.read().select("value"), _MINUTE).drop("value")
 

@@ -16,6 +16,7 @@ from tillstream.plans import inputs
 from tillstream.schemas import MINUTE_TOTALS
 from tillstream.sources.scratch import scratch_folder
 from tillstream.sources.stores import open_quarantine, parquet_store
+from tillstream.sources.tables import ALL_FILES
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming.loader import quarantining, start_loader
 from tillstream.streaming.runner import BatchWriter, start_writing
@@ -70,7 +71,7 @@ def stream_load_aggregates_restart(
 ) -> DataFrame:
     """Interrupt the loader at its worst moment and resume it; return the store."""
     folder = scratch_folder(spark, "loader-drill")
-    source, checkpoint = FolderTopic(spark, f"{folder}/totals"), f"{folder}/checkpoint"
+    source, checkpoint = FolderTopic(spark, f"{folder}/totals", ALL_FILES), f"{folder}/checkpoint"
     store = parquet_store(spark, f"{folder}/store")
     quarantine = open_quarantine(spark, f"{folder}/quarantine")
     messages = inputs.totals_topic(spark, data_dir).read()

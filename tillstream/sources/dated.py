@@ -118,16 +118,18 @@ class DatedTable:
         live = self._live(self._folder.commits())
         return self._folder.unused({commit for commits in live.values() for commit in commits})
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        """Give a quiet day one sorted file, and split a busy day over many tasks."""
+        return rows.hint("rebalance", "day").sortWithinPartitions("day", self.time_column)
+
     def _write(
         self, rows: DataFrame, label: str | None, mode: str, days: Collection[str] = ()
     ) -> bool:
         def write(path: str) -> None:
             dated = rows.to(self.schema).withColumn("day", utc_date(self.time_column))
-            if mode == REPLACE or self._sort_appends:
-                # A quiet day gets one sorted file, and a busy day is split over many tasks.
-                dated = dated.hint("rebalance", "day").sortWithinPartitions("day", self.time_column)
+            is_sorted = mode == REPLACE or self._sort_appends
             with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-                write_parquet(dated, path, ["day"])
+                write_parquet(self._sorted(dated) if is_sorted else dated, path, ["day"])
             for day in days:
                 Folder(self._spark, path).make(f"day={day}")
 

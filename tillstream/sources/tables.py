@@ -5,7 +5,9 @@ from pyspark.sql.types import StructType
 
 from tillstream.sources.files import Folder
 
-_BATCH_BYTES_PER_CORE = 1 << 30
+BATCH_BYTES_PER_CORE = 1 << 30
+# As ``files_per_batch``, makes one batch of whatever is waiting.
+ALL_FILES = 2**31 - 1
 
 
 def is_plain_table(path: str) -> bool:
@@ -39,7 +41,7 @@ class ParquetTable:
             reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
         else:
             cores = self._spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
         return reader.parquet(self._stream_path()).select(*self._schema.names)
 
     def _stream_path(self) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import MINUTE, period_number
 from tillstream.sources.files import Folder, write_parquet
-from tillstream.sources.tables import ParquetTable
+from tillstream.sources.tables import ALL_FILES, ParquetTable
 from tillstream.streaming.runner import running
 
 WITHOUT_PAUSE = "0 seconds"
@@ -36,7 +36,9 @@ class Replay:
         self._deliveries = [f"delivery_no={number + 1}" for number in range(len(cuts) + 1)]
         write_parquet(numbered, f"{folder}/waiting", ["delivery_no"])
         self._folder.make("delivered")
-        self._delivered = ParquetTable(rows.sparkSession, f"{folder}/delivered", numbered.schema)
+        self._delivered = ParquetTable(
+            rows.sparkSession, f"{folder}/delivered", numbered.schema, ALL_FILES
+        )
 
     def stream(self) -> DataFrame:
         """The stream on which the deliveries arrive."""
