@@ -17,7 +17,7 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session that retries failed tasks. Its zone is not UTC, as that may not matter."""
+    """A local session that retries failed tasks, in a zone that no result may depend on."""
     session = (
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")

@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.clock import utc_date
 from tillstream.functions.parsing import parse_event_time
 from tillstream.operators.conform import conform_totals
 from tillstream.operators.duplicates import missing_from
@@ -63,5 +64,7 @@ def merge_into_archive(messages: DataFrame, archive: DatedTable) -> DataFrame:
     offered = materialize(sales.select(*ARCHIVED_PURCHASE.names))
     held = valid_purchases(archive.read_days(archive.days_of(offered)))
     label = f"merge-{uuid4().hex}"
-    archive.append(missing_from(offered, held), label)
+    # The comparison scatters each day over all tasks, which would make many small files.
+    missing = missing_from(offered, held).withColumn("day", utc_date("transaction_time"))
+    archive.append(missing.hint("rebalance", "day"), label)
     return archive.rows_written(label)

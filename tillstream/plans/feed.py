@@ -65,8 +65,8 @@ FROM feed_sales GROUP BY 1
 
 def topic_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five messages of each topic, to see that data flows."""
-    raw = first_messages(inputs.raw_topic(spark, data_dir).read())
-    totals = first_messages(inputs.totals_topic(spark, data_dir).read())
+    raw = first_messages(inputs.raw_topic(spark, data_dir).read(spread=False))
+    totals = first_messages(inputs.totals_topic(spark, data_dir).read(spread=False))
     return raw.select(F.lit("raw_messages").alias("topic"), "*").union(
         totals.select(F.lit("agg_messages"), "*")
     )

@@ -63,8 +63,10 @@ class SpreadTable(ParquetTable):
     smallest_split = 4 << 20
     smallest_share = 100 << 10
 
-    def read(self) -> DataFrame:
-        return self._spread(super().read())
+    def read(self, spread: bool = True) -> DataFrame:
+        """All rows. Turn off ``spread`` for work that is cheap per row."""
+        rows = super().read()
+        return self._spread(rows) if spread else rows
 
     def stream(self) -> DataFrame:
         return self._spread(super().stream())
