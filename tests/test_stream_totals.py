@@ -14,6 +14,7 @@ from tillstream.plans import live_totals
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import totals
 from tillstream.streaming.leaders import start_top_product_totals
+from tillstream.streaming.runner import small_state
 from tillstream.streaming.spikes import open_spikes, start_spike_alerts
 from tillstream.streaming.watermark import report_late_rows, start_bounded_totals
 
@@ -90,6 +91,16 @@ def test_a_replayed_batch_is_neither_published_nor_counted_twice(main_job, outpu
     assert output.minutes("total_orders", "top_product_id") == [("00:00", 2, 7)]
 
 
+def test_a_small_state_gets_a_partition_per_core_unless_the_session_chose(spark):
+    setting = "spark.sql.shuffle.partitions"
+    with small_state(spark):
+        assert spark.conf.get(setting) == "2"
+    spark.conf.unset(setting)
+    with small_state(spark):
+        assert 8 <= int(spark.conf.get(setting)) <= max(spark.sparkContext.defaultParallelism, 8)
+    assert spark.conf.get(setting, None) is None
+
+
 def test_the_starting_position_is_kept_across_restarts(main_job, output):
     main_job(sale("00:00:10", 10.0), only_new=True)
     assert output.news() == []

@@ -1,9 +1,9 @@
 """Starting streams whose micro-batches are written by a function."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.messages import encode_rows
@@ -68,24 +68,27 @@ def start_publishing(
     large_state: bool = False,
     output_mode: str = "update",
 ) -> StreamingQuery:
-    """Publish every row of each micro-batch as one JSON message.
-
-    Every state partition writes a file per batch, however little it holds. So unless the session
-    has chosen a shuffle width, a small state gets one partition per core, up to Spark's usual 200.
-    """
+    """Publish every row of each micro-batch of a stateful stream as one JSON message."""
 
     def publish(rows: DataFrame, label: str) -> bool:
         return output.publish(encode_rows(rows), label)
 
-    spark = stream.sparkSession
-    cores = max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
-    one_per_core = {} if large_state else {"spark.sql.shuffle.partitions": str(min(cores, 200))}
-    with session_defaults(spark, one_per_core):
+    with nullcontext() if large_state else small_state(stream.sparkSession):
         return start_writing(
             stream, publish, checkpoint, every, large_state=large_state, output_mode=output_mode
         )
 
 
+def small_state(spark: SparkSession) -> AbstractContextManager:
+    """A block in which to start a stream whose state grows with the calendar, not with the data.
+
+    Every state partition writes a file per batch, however little it holds. So unless the session
+    has chosen a shuffle width, there is one partition per core, up to Spark's usual 200.
+    """
+    cores = max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
+    return session_defaults(spark, {"spark.sql.shuffle.partitions": str(min(cores, 200))})
+
+
 @contextmanager
 def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Stop a query when the block ends, however it ends."""

@@ -11,7 +11,7 @@ from tillstream.operators.series import spikes
 from tillstream.operators.totals import window_totals
 from tillstream.schemas import record
 from tillstream.sources.keyed import KeyedTable
-from tillstream.streaming.runner import start_writing
+from tillstream.streaming.runner import small_state, start_writing
 
 SPIKE = record(
     window_start=TimestampType(),
@@ -51,4 +51,5 @@ def start_spike_alerts(
         table.upsert(found, label, retired=table.read().where(start >= earliest))
         return is_new
 
-    return start_writing(totals, revise, checkpoint, every)
+    with small_state(totals.sparkSession):
+        return start_writing(totals, revise, checkpoint, every)
