@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_data_folder
-from tillstream.scaling.joins import BROADCAST_ROWS_SETTING
+from tillstream.scaling.joins import BROADCAST_BYTES_SETTING
 from tillstream.session import session_settings
 
 pytest.register_assert_rewrite("tests.compare")
@@ -72,7 +72,7 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def without_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make every lookup count as too large to broadcast."""
-    settings = {BROADCAST_ROWS_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
         yield
 

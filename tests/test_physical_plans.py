@@ -9,7 +9,7 @@ from tests.builders import instant
 from tillstream.operators.conform import loadable_totals
 from tillstream.operators.totals import feed_totals
 from tillstream.plans import buyers, inputs, products, quality, sales, store
-from tillstream.scaling.joins import BROADCAST_ROWS_SETTING, join_lookup
+from tillstream.scaling.joins import BROADCAST_BYTES_SETTING, join_lookup
 from tillstream.session import session_settings
 from tillstream.sources.tables import SpreadTable
 
@@ -78,10 +78,19 @@ def test_a_range_scan_skips_other_days(spark, awkward_dir, explained):
     assert re.search(r"PushedFilters: .*LessThan\(order_date", plan)
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_within_its_limit(spark, explained, limit, join):
-    with session_settings(spark, {BROADCAST_ROWS_SETTING: str(limit)}):
-        assert join in steps(explained(join_lookup(spark.range(100), spark.range(10), ["id"])))
+@pytest.mark.parametrize(
+    ("rows", "value", "join"),
+    [
+        (10, "'short'", "BroadcastHashJoin"),
+        (10, "repeat('long', 500)", "SortMergeJoin"),
+        (10, "map('key', array(struct(repeat('long', 500))))", "SortMergeJoin"),
+        (1_000, "0", "SortMergeJoin"),
+    ],
+)
+def test_a_lookup_is_broadcast_only_within_its_limit(spark, explained, rows, value, join):
+    lookup = spark.range(rows).withColumn("value", F.expr(value))
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "10000"}):
+        assert join in steps(explained(join_lookup(spark.range(100), lookup, ["id"])))
 
 
 def test_only_a_table_that_would_leave_cores_idle_is_spread(spark, tmp_path, explained):

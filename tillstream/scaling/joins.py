@@ -4,9 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-BROADCAST_ROWS_SETTING = "spark.tillstream.broadcastRows"
-_DEFAULT_BROADCAST_ROWS = 1_000_000
+from tillstream.functions.names import named, plain_columns, spare_name
+
+BROADCAST_BYTES_SETTING = "spark.tillstream.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 64 << 20
+# What a hash table spends on each row, and a row on each value besides the value's own bytes.
+_ROW_BYTES = 40
+_VALUE_BYTES = 8
 
 # A key is hot if it holds one in this many rows, and is then spread over this many lanes.
 _HOT_ONE_IN = 1_000
@@ -22,20 +28,51 @@ def join_lookup(
 ) -> DataFrame:
     """An inner, left or semi join that never sends all rows of one key to one task.
 
-    A lookup of narrow rows is broadcast if it has at most ``spark.tillstream.broadcastRows`` of
-    them. A larger one is shuffled, with the hot keys of ``rows`` salted. The lookup is counted
-    unless ``lookup_rows`` bounds its size, so it should be materialized.
+    A lookup is broadcast if it takes at most ``spark.tillstream.broadcastBytes`` of memory. A
+    larger one is shuffled, with the hot keys of ``rows`` salted. The lookup is measured unless
+    ``lookup_rows`` bounds its length and its columns have a fixed width, so it should be
+    materialized.
     """
-    limit = rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS))
-    if (lookup.count() if lookup_rows is None else lookup_rows) <= int(limit):
+    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+    if _table_bytes(lookup, lookup_rows) <= int(limit):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    lanes = F.when(_is_hot(rows, keys), _LANES).otherwise(1)
+    lane, lanes = spare_name(rows, "lane"), F.when(_is_hot(rows, keys), _LANES).otherwise(1)
     # The partition number parts even identical rows, and is the same when a task is run again.
-    salt = F.hash(F.spark_partition_id(), *rows.columns)
-    salted = rows.withColumn("_lane", F.pmod(salt, lanes))
-    copies = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return salted.join(copies.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+    salt = F.hash(F.spark_partition_id(), *plain_columns(rows))
+    salted = rows.withColumn(lane, F.pmod(salt, lanes))
+    copies = lookup.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return salted.join(copies.hint("merge"), [*keys, lane], how).drop(lane)
+
+
+def _table_bytes(table: DataFrame, row_bound: int | None) -> int:
+    """The memory that a table needs as a hash table."""
+    per_row = _ROW_BYTES + _VALUE_BYTES * len(table.columns)
+    varying = _varying_bytes(F.struct(*map(named, table.columns)), table.schema)
+    if varying is None:
+        return per_row * (table.count() if row_bound is None else row_bound)
+    return table.agg(F.sum(varying + per_row)).first()[0] or 0
+
+
+def _varying_bytes(value: Column, kind: DataType) -> Column | None:
+    """The bytes that a value takes beyond its fixed place in a row; None if there are none."""
+    if isinstance(kind, StructType):
+        parts = [_varying_bytes(value[field.name], field.dataType) for field in kind]
+        parts = [part for part in parts if part is not None]
+        return sum(parts[1:], parts[0]) if parts else None
+    if isinstance(kind, MapType):
+        entries = ArrayType(StructType().add("key", kind.keyType).add("value", kind.valueType))
+        return _varying_bytes(F.map_entries(value), entries)
+    if isinstance(kind, ArrayType):
+
+        def add(size: Column, item: Column) -> Column:
+            own = _varying_bytes(item, kind.elementType)
+            return size + _VALUE_BYTES + (0 if own is None else own)
+
+        return F.coalesce(F.aggregate(value, F.lit(0).cast("long"), add), F.lit(0))
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+    return None
 
 
 def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
