@@ -4,10 +4,20 @@ import json
 
 import pytest
 
-from tests.builders import as_json, at, messages, purchase, totals_message, write_table
+from tests.builders import (
+    as_json,
+    at,
+    frame,
+    messages,
+    numbered,
+    purchase,
+    totals_message,
+    write_table,
+)
 from tests.compare import tuples
 from tillstream.cli import build_parser, main
-from tillstream.schemas import ORDER_LINE
+from tillstream.operators.messages import last_published
+from tillstream.schemas import MESSAGE, MINUTE_TOTALS, ORDER_LINE
 from tillstream.session import session_settings
 from tillstream.sources.stores import open_archive, parquet_store
 from tillstream.sources.topics import FolderTopic
@@ -104,6 +114,19 @@ def test_publishing_streams(run, topic, command, key, values):
     assert sorted(json.loads(row.value)[key] for row in topic("output").read().collect()) == values
 
 
+@pytest.mark.parametrize("command", [["bounded-totals"], ["distinct-totals", "--horizon", "1 hour"]])
+def test_a_watermark_drops_nothing_of_a_send_that_exceeds_a_batch(spark, run, topic, command):
+    times = [f"0{hour}:00:00" for hour in range(6)] * 6
+    sent = [
+        {"value": as_json(purchase(time, order_id=number)), "received_at": at(time)}
+        for number, time in enumerate(times)
+    ]
+    topic("raw").publish(frame(spark, numbered(sent), MESSAGE).repartitionByRange(6, "message_id"))
+    run(f"{command[0]} @raw @output --checkpoint @checkpoint --files-per-batch 1", *command[1:])
+    minutes = last_published(topic("output").read(), MINUTE_TOTALS, ["window_start"])
+    assert tuples(minutes.select("total_orders")) == [(6,)] * 6
+
+
 @pytest.mark.usefixtures("raw")
 @pytest.mark.parametrize(
     ("kind", "column", "value"),

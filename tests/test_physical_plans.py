@@ -11,7 +11,6 @@ from tillstream.operators.totals import feed_totals
 from tillstream.plans import buyers, inputs, products, quality, sales, store
 from tillstream.scaling.joins import BROADCAST_BYTES_SETTING, join_lookup
 from tillstream.session import session_settings
-from tillstream.sources.tables import SpreadTable
 
 
 @pytest.fixture
@@ -93,13 +92,5 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, explained, rows, val
         assert join in steps(explained(join_lookup(spark.range(100), lookup, ["id"])))
 
 
-def test_only_a_table_that_would_leave_cores_idle_is_spread(spark, tmp_path, explained):
-    if spark.sparkContext.defaultParallelism < 2:
-        pytest.skip("needs two cores")
-    rows = spark.range(0, 50_000, 1, 1).select(F.xxhash64("id").alias("noise"))
-    rows.write.parquet(str(tmp_path / "table"))
-    table = SpreadTable(spark, str(tmp_path / "table"), rows.schema)
-    assert "Exchange" in steps(explained(table.read()))
-    assert table.read().exceptAll(rows).isEmpty()
-    table.smallest_split = 1_000
-    assert "Exchange" not in steps(explained(table.read()))
+def test_a_table_is_read_without_a_shuffle(spark, shop_dir, explained):
+    assert "Exchange" not in steps(explained(inputs.raw_topic(spark, shop_dir).read()))

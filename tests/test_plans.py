@@ -1,6 +1,7 @@
 """Every plan whose result SQL can state, against that SQL."""
 
 import json
+from functools import partial
 
 import pytest
 
@@ -9,6 +10,7 @@ from tillstream.cli.inspection import available_plans
 from tillstream.plans import (
     buyers,
     feed,
+    inputs,
     live_buyers,
     live_totals,
     loading,
@@ -20,7 +22,9 @@ from tillstream.plans import (
     store,
 )
 from tillstream.schemas import MINUTE_TOTALS, PURCHASE_FIELDS
-from tillstream.sources import tables
+from tillstream.sources.tables import ParquetTable
+from tillstream.sources.topics import ExportedTopic, FolderTopic
+from tillstream.streaming import flow
 
 STATEMENTS = {
     sales.minute_sales: sales.MINUTE_SALES_SQL,
@@ -144,7 +148,10 @@ def test_result_is_the_same_when_lookups_are_too_large_to_broadcast(spark, awkwa
 @pytest.mark.usefixtures("narrow_streams")
 @pytest.mark.parametrize("plan", PLANS_INDIFFERENT_TO_BATCHING)
 def test_result_is_the_same_when_each_file_fills_a_batch(spark, scattered_dir, monkeypatch, plan):
-    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(inputs, "ParquetTable", partial(ParquetTable, files_per_batch=1))
+    monkeypatch.setattr(inputs, "ExportedTopic", partial(ExportedTopic, files_per_batch=1))
+    for module in (flow, recovery):
+        monkeypatch.setattr(module, "FolderTopic", partial(FolderTopic, files_per_batch=1))
     assert_same_rows(plan(spark, scattered_dir), run_sql(STATEMENTS[plan], scattered_dir))
 
 

@@ -1,16 +1,20 @@
 """Streams of totals, batch by batch. Every batch runs in a newly started query."""
 
 import json
+import os
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import CARD, archive, as_json, at, messages, purchase
-from tests.compare import records, run_sql, tuples
+from tests.compare import assert_same_rows, records, run_sql, tuples
 from tests.streams import Arrivals, forget_last_batch
+from tillstream.functions.clock import DAY
 from tillstream.operators.messages import last_published
+from tillstream.operators.totals import feed_totals
 from tillstream.plans import live_totals
+from tillstream.schemas import MINUTE_TOTALS
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import totals
 from tillstream.streaming.leaders import start_top_product_totals
@@ -91,6 +95,17 @@ def test_a_replayed_batch_is_neither_published_nor_counted_twice(main_job, outpu
     assert output.minutes("total_orders", "top_product_id") == [("00:00", 2, 7)]
 
 
+def test_a_send_whose_files_are_a_month_old_is_counted(spark, main_job, output, tmp_path):
+    main_job(sale("00:00:10", 10.0))
+    source, seen = FolderTopic(spark, str(tmp_path / "raw")), {*tmp_path.glob("raw/**/*")}
+    source.publish(messages(spark, map(as_json, [sale("00:00:20", 5.0), sale("00:07:00", 1.0)])))
+    for file in {*tmp_path.glob("raw/**/*")} - seen:
+        os.utime(file, (file.stat().st_mtime - 30 * DAY,) * 2)
+    main_job()
+    streamed = last_published(output.read(), MINUTE_TOTALS, ["window_start"])
+    assert_same_rows(streamed, feed_totals(source.read()))
+
+
 def test_a_small_state_gets_a_partition_per_core_unless_the_session_chose(spark):
     setting = "spark.sql.shuffle.partitions"
     with small_state(spark):
@@ -202,7 +217,7 @@ def test_final_minutes_are_published_once_when_they_close(arrivals, output):
 
 
 def test_a_replay_with_limited_lateness_drops_only_late_rows(spark, data_dir):
-    minutes = records(live_totals.stream_watermarked_sales(spark, data_dir, deliveries=5))
+    minutes = records(live_totals.stream_watermarked_sales(spark, data_dir, 3 * DAY))
     counted = {minute["window_start"]: minute for minute in minutes}
     limits = records(run_sql(live_totals.WATERMARK_BOUNDS_SQL, data_dir))
     for allowed in limits:
@@ -211,3 +226,17 @@ def test_a_replay_with_limited_lateness_drops_only_late_rows(spark, data_dir):
         assert allowed["least_sales"] - 1e-3 < minute["total_sales"] < allowed["most_sales"] + 1e-3
     assert counted == {}
     assert sum(m["total_orders"] for m in minutes) < sum(m["most_orders"] for m in limits)
+
+
+def test_each_sale_is_published_once_reported_late_or_still_open(spark, data_dir, tmp_path):
+    closed = records(live_totals.stream_final_minute_sales(spark, data_dir, 3 * DAY, str(tmp_path)))
+    late, still_open = (records(spark.read.parquet(str(tmp_path / n))) for n in ("late", "open"))
+    counted = {minute["window_start"]: minute["total_orders"] for minute in closed + still_open}
+    dropped = {minute["window_start"]: minute["dropped_orders"] for minute in late}
+    assert len(counted) == len(closed) + len(still_open)
+    assert late and 1 <= len(still_open) <= 3
+    for allowed in records(run_sql(live_totals.WATERMARK_BOUNDS_SQL, data_dir)):
+        orders = counted.pop(allowed["window_start"], 0)
+        assert allowed["least_orders"] <= orders
+        assert orders + dropped.pop(allowed["window_start"], 0) == allowed["most_orders"]
+    assert counted == dropped == {}

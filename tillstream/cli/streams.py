@@ -35,6 +35,7 @@ TRACKED_TABLES = {
 _RAW = "the topic of purchase messages"
 _TOTALS = "the topic of totals"
 _LINES = "a folder in which Parquet files of order lines arrive"
+_STEPS = "work off a folder's backlog in steps; jobs that forget their past take whole sends"
 
 
 def add_commands(commands: Commands) -> None:
@@ -92,7 +93,7 @@ def add_commands(commands: Commands) -> None:
 def _add_stream(commands: Commands, name: str, run: Callable, **places: str) -> ArgumentParser:
     parser = add_command(commands, name, _logged(run), **places)
     parser.add_argument("--checkpoint", required=True, help="a shared folder for the progress")
-    parser.add_argument("--files-per-batch", type=int, help="limit the batches of a folder topic")
+    parser.add_argument("--files-per-batch", type=int, help=_STEPS)
     _add_pace(parser)
     return parser
 
@@ -130,6 +131,11 @@ def _publish(start: Callable, spark: SparkSession, args: Namespace, **options: o
     _run(start, args, _purchases(spark, args), open_topic(spark, args.output), **options)
 
 
+def _whole_sends(args: Namespace) -> Namespace:
+    """Files overlap in time, so a watermark would drop rows of a send that is cut into batches."""
+    return Namespace(**vars(args) | {"files_per_batch": None})
+
+
 def _flow(spark: SparkSession, args: Namespace) -> None:
     """Run the main job and the loader together, from raw messages to the store."""
     openers = {
@@ -187,7 +193,8 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 
 def _bounded_totals(spark: SparkSession, args: Namespace) -> None:
     """Publish minute totals with a limit on lateness."""
-    _publish(start_bounded_totals, spark, args, lateness=args.lateness, final_only=args.final_only)
+    options = {"lateness": args.lateness, "final_only": args.final_only}
+    _publish(start_bounded_totals, spark, _whole_sends(args), **options)
 
 
 def _sliding_totals(spark: SparkSession, args: Namespace) -> None:
@@ -198,6 +205,7 @@ def _sliding_totals(spark: SparkSession, args: Namespace) -> None:
 
 def _distinct_totals(spark: SparkSession, args: Namespace) -> None:
     """Publish minute totals that count a re-sent purchase once."""
+    args = _whole_sends(args) if args.horizon else args
     _publish(totals.start_deduplicated_totals, spark, args, horizon=args.horizon)
 
 

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators.purchases import valid_purchases
 from tillstream.schemas import ARCHIVED_PURCHASE, ORDER_LINE, STORED_MINUTE
-from tillstream.sources.tables import ParquetTable, SpreadTable
+from tillstream.sources.tables import ParquetTable
 from tillstream.sources.topics import ExportedTopic
 
 # Where plans that run twice divide the feed: inside a minute, so that one minute spans both runs.
 SECOND_RUN_STARTS = datetime(2024, 3, 1, 20, 1, 30, tzinfo=UTC)
 
 
-def _archive(spark: SparkSession, data_dir: str, files: int | None = None) -> ParquetTable:
-    return ParquetTable(spark, f"{data_dir}/transactions.parquet", ARCHIVED_PURCHASE, files)
+def _archive(spark: SparkSession, data_dir: str) -> ParquetTable:
+    return ParquetTable(spark, f"{data_dir}/transactions.parquet", ARCHIVED_PURCHASE)
 
 
 def archived_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,16 +27,14 @@ def archived_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_purchases(archived_purchases(spark, data_dir))
 
 
-def purchase_stream(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
+def purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of purchases as a stream."""
-    return _archive(spark, data_dir, files_per_batch).stream()
+    return _archive(spark, data_dir).stream()
 
 
-def order_lines(spark: SparkSession, data_dir: str) -> SpreadTable:
+def order_lines(spark: SparkSession, data_dir: str) -> ParquetTable:
     """Purchases that have not been published yet."""
-    return SpreadTable(spark, f"{data_dir}/order_lines.parquet", ORDER_LINE)
+    return ParquetTable(spark, f"{data_dir}/order_lines.parquet", ORDER_LINE)
 
 
 def stored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.clock import DAY
 from tillstream.operators.messages import last_published, unpack
 from tillstream.operators.purchases import decode_purchases, valid_purchases
 from tillstream.operators.quality import feed_health
@@ -13,14 +14,12 @@ from tillstream.operators.totals import window_totals
 from tillstream.plans import inputs
 from tillstream.schemas import MINUTE_TOTALS
 from tillstream.sources.scratch import scratch_folder
-from tillstream.sources.tables import ALL_FILES
 from tillstream.sources.topics import FolderTopic
-from tillstream.streaming import totals
+from tillstream.streaming import totals, watermark
 from tillstream.streaming.leaders import start_top_product_totals
 from tillstream.streaming.monitoring import start_feed_health
-from tillstream.streaming.replay import WITHOUT_PAUSE, Replay, even_cuts
+from tillstream.streaming.replay import WITHOUT_PAUSE, Replay, deliveries_at, deliveries_every
 from tillstream.streaming.runner import running, start_publishing
-from tillstream.streaming.watermark import report_late_rows, start_bounded_totals
 
 WEEKLY_DELIVERIES = (
     datetime(2024, 2, 23, 20, 1, 30, tzinfo=UTC),
@@ -37,9 +36,18 @@ def _output_and_checkpoint(spark: SparkSession) -> tuple[FolderTopic, str]:
     return FolderTopic(spark, f"{folder}/topic"), f"{folder}/checkpoint"
 
 
-def _replay(purchases: DataFrame, cuts: Sequence[datetime]) -> Replay:
+def _replay(purchases: DataFrame, delivery_no: Column) -> Replay:
     needed = ["received_at", "transaction_time", "price", "total_amount", "payment_type"]
-    return Replay(purchases.select(*needed), cuts, scratch_folder(purchases.sparkSession, "replay"))
+    folder = scratch_folder(purchases.sparkSession, "replay")
+    return Replay(purchases.select(*needed), delivery_no, folder)
+
+
+def _replay_with_watermark(purchases: DataFrame, seconds: int, final_only: bool) -> DataFrame:
+    output, checkpoint = _output_and_checkpoint(purchases.sparkSession)
+    replay = _replay(purchases, deliveries_every(seconds))
+    options = {"every": WITHOUT_PAUSE, "final_only": final_only}
+    replay.feed(watermark.start_bounded_totals(replay.stream(), output, checkpoint, **options))
+    return output.read()
 
 
 def stream_minute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +86,7 @@ def stream_revision_log(
 ) -> DataFrame:
     """Replay the archive in deliveries, and return every revision published after each of them."""
     output, checkpoint = _output_and_checkpoint(spark)
-    replay = _replay(inputs.archived_purchases(spark, data_dir), cuts)
+    replay = _replay(inputs.archived_purchases(spark, data_dir), deliveries_at(cuts))
     newest_delivery = F.max("delivery_no").alias("delivery_no")
     revisions = window_totals(valid_purchases(replay.stream()), extra=[newest_delivery])
     replay.feed(start_publishing(revisions, output, checkpoint, WITHOUT_PAUSE))
@@ -123,14 +131,15 @@ FROM counted GROUP BY 1
 """
 
 
-def stream_watermarked_sales(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Replay the archive in arrival order with two minutes of lateness; report the losses."""
-    output, checkpoint = _output_and_checkpoint(spark)
+def stream_watermarked_sales(
+    spark: SparkSession, data_dir: str, delivery_seconds: int = DAY, report: str | None = None
+) -> DataFrame:
+    """Replay the archive by spans of arrival time with two minutes of lateness; report losses."""
     purchases = inputs.archived_purchases(spark, data_dir)
-    replay = _replay(purchases, even_cuts(purchases, deliveries))
-    replay.feed(start_bounded_totals(replay.stream(), output, checkpoint, every=WITHOUT_PAUSE))
-    minutes = last_published(output.read(), _MINUTE, ["window_start"])
-    report_late_rows(purchases, minutes, f"{scratch_folder(spark, 'late')}/report")
+    published = _replay_with_watermark(purchases, delivery_seconds, final_only=False)
+    minutes = last_published(published, _MINUTE, ["window_start"])
+    folder = report or scratch_folder(spark, "report")
+    watermark.report_late_rows(purchases, minutes, f"{folder}/late")
     return minutes
 
 
@@ -152,20 +161,31 @@ FROM eligible GROUP BY 1
 """
 
 
-def stream_final_minute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each minute once, two minutes after its end; return every message published."""
-    output, checkpoint = _output_and_checkpoint(spark)
-    # In one batch, since the archive's files need not be in order of arrival.
-    purchases = inputs.purchase_stream(spark, data_dir, ALL_FILES)
-    start_bounded_totals(purchases, output, checkpoint, final_only=True).awaitTermination()
-    return unpack(output.read().select("value"), _MINUTE).drop("value")
+def stream_final_minute_sales(
+    spark: SparkSession, data_dir: str, delivery_seconds: int = DAY, report: str | None = None
+) -> DataFrame:
+    """Publish each minute once, when a replay closes it; report late sales and open minutes."""
+    purchases = inputs.archived_purchases(spark, data_dir)
+    published = _replay_with_watermark(purchases, delivery_seconds, final_only=True)
+    minutes = unpack(published.select("value"), _MINUTE).drop("value")
+    watermark.report_unpublished(purchases, minutes, report or scratch_folder(spark, "report"))
+    return minutes
 
 
+# With one delivery a day, a sale is late if the sales of earlier days have closed its minute.
 CLOSED_MINUTES_SQL = f"""
-WITH {inputs.ARCHIVE_SQL}
-SELECT date_trunc('minute', transaction_time) AS window_start, {inputs.SALES_MEASURES_SQL}
-FROM sales WHERE transaction_time <= received_at GROUP BY 1
-QUALIFY window_start + INTERVAL 3 MINUTE <= max(max(transaction_time)) OVER ()
+WITH {inputs.ARCHIVE_SQL},
+delivered AS (
+    SELECT total_amount, date_trunc('minute', transaction_time) AS window_start,
+        window_start + INTERVAL 3 MINUTE AS closing_time, max(transaction_time) OVER () AS newest,
+        max(transaction_time) OVER earlier_days AS newest_before
+    FROM sales WHERE transaction_time <= received_at
+    WINDOW earlier_days AS (
+        ORDER BY received_at::DATE RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+)
+SELECT window_start, {inputs.SALES_MEASURES_SQL}
+FROM delivered WHERE closing_time <= newest AND (closing_time <= newest_before) IS NOT TRUE
+GROUP BY 1
 """
 
 

@@ -5,9 +5,8 @@ from pyspark.sql.types import StructType
 
 from tillstream.sources.files import Folder
 
-BATCH_BYTES_PER_CORE = 1 << 30
-# As ``files_per_batch``, makes one batch of whatever is waiting.
-ALL_FILES = 2**31 - 1
+# Spark would skip files that appear with a week-old time stamp, as moved or restored ones do.
+_ANY_AGE = "3650000d"
 
 
 def is_plain_table(path: str) -> bool:
@@ -31,17 +30,15 @@ class ParquetTable:
         return self._spark.read.schema(self._schema).parquet(self.path).select(*self._schema.names)
 
     def stream(self) -> DataFrame:
-        """The files as a stream, oldest first, including those that appear later.
+        """The files as a stream, including those that appear later, however old they are.
 
-        Unless ``files_per_batch`` is set, a batch takes up to a gigabyte per core, so that a long
-        backlog is worked off in steps whose progress is saved.
+        A batch takes all files that are waiting. ``files_per_batch`` works off a long backlog in
+        steps whose progress is saved. Files may overlap in time, so it must not be set for a job
+        with a watermark, which would take the later files' rows for late.
         """
-        reader = self._spark.readStream.schema(self._schema)
+        reader = self._spark.readStream.schema(self._schema).option("maxFileAge", _ANY_AGE)
         if self._files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
-        else:
-            cores = self._spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
         return reader.parquet(self._stream_path()).select(*self._schema.names)
 
     def _stream_path(self) -> str:
@@ -51,28 +48,3 @@ class ParquetTable:
             return self.path
         parent, name = location.path.rsplit("/", 1)
         return f"{parent}/{{{name}}}"
-
-
-class SpreadTable(ParquetTable):
-    """A table whose rows take far longer to process than to read, as JSON does.
-
-    Spark gives a task at least a few megabytes, so a small table would leave most cores idle. Such
-    a table is dealt out over the cores. A large one is read as it is, without a shuffle.
-    """
-
-    smallest_split = 4 << 20
-    smallest_share = 100 << 10
-
-    def read(self, spread: bool = True) -> DataFrame:
-        """All rows. Turn off ``spread`` for work that is cheap per row."""
-        rows = super().read()
-        return self._spread(rows) if spread else rows
-
-    def stream(self) -> DataFrame:
-        return self._spread(super().stream())
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        size = Folder(self._spark, self.path).size()
-        splits = size // self.smallest_split + 1
-        tasks = min(size // self.smallest_share, self._spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks) if tasks >= 2 * splits else rows

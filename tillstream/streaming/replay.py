@@ -1,44 +1,42 @@
 """Replaying an archive to a running stream in the order in which it arrived."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.clock import MINUTE, period_number
+from tillstream.functions.clock import period_number
 from tillstream.sources.files import Folder, write_parquet
-from tillstream.sources.tables import ALL_FILES, ParquetTable
+from tillstream.sources.tables import ParquetTable
 from tillstream.streaming.runner import running
 
 WITHOUT_PAUSE = "0 seconds"
 
 
-def even_cuts(rows: DataFrame, deliveries: int) -> list[datetime]:
-    """Moments that divide rows by arrival into deliveries of about equal size."""
-    shares = [number / deliveries for number in range(1, deliveries)]
-    minutes = rows.groupBy(period_number("received_at", MINUTE).alias("minute")).count()
-    (cuts,) = minutes.agg(F.percentile("minute", [0.0, *shares], F.col("count"))).first()
-    return [datetime.fromtimestamp(minute * MINUTE, UTC) for minute in (cuts or [])[1:]]
+def deliveries_at(cuts: Sequence[datetime]) -> Column:
+    """Number deliveries from 1, with a new one beginning at each of the moments."""
+    return sum(((F.col("received_at") >= cut).cast("int") for cut in cuts), F.lit(1))
+
+
+def deliveries_every(seconds: int) -> Column:
+    """One delivery per span of arrival time, as a job with that trigger would have seen them."""
+    return period_number("received_at", seconds)
 
 
 class Replay:
-    """Rows split by ``received_at`` into deliveries, each of which becomes one micro-batch.
+    """Rows split into deliveries, each of which becomes one micro-batch.
 
-    A new delivery begins at each of the ``cuts``. Rows carry their ``delivery_no``, from 1.
+    Rows carry their ``delivery_no``, and deliveries are made in the order of their numbers.
     """
 
-    def __init__(self, rows: DataFrame, cuts: Sequence[datetime], folder: str):
-        passed_cuts = [(F.col("received_at") >= cut).cast("int") for cut in cuts]
-        numbered = rows.withColumn("delivery_no", sum(passed_cuts, F.lit(1)))
+    def __init__(self, rows: DataFrame, delivery_no: Column, folder: str):
+        numbered = rows.withColumn("delivery_no", delivery_no)
         self._folder = Folder(rows.sparkSession, folder)
-        self._deliveries = [f"delivery_no={number + 1}" for number in range(len(cuts) + 1)]
         write_parquet(numbered, f"{folder}/waiting", ["delivery_no"])
         self._folder.make("delivered")
-        self._delivered = ParquetTable(
-            rows.sparkSession, f"{folder}/delivered", numbered.schema, ALL_FILES
-        )
+        self._delivered = ParquetTable(rows.sparkSession, f"{folder}/delivered", numbered.schema)
 
     def stream(self) -> DataFrame:
         """The stream on which the deliveries arrive."""
@@ -47,7 +45,7 @@ class Replay:
     def feed(self, query: StreamingQuery) -> None:
         """Hand over one delivery at a time to a running query on ``stream``, then stop it."""
         with running(query):
-            for name in self._deliveries:
-                if self._folder.exists(f"waiting/{name}"):
-                    self._folder.rename(f"waiting/{name}", f"delivered/{name}")
-                    query.processAllAvailable()
+            for number in sorted(self._folder.partitions("delivery_no", "waiting"), key=int):
+                name = f"delivery_no={number}"
+                self._folder.rename(f"waiting/{name}", f"delivered/{name}")
+                query.processAllAvailable()

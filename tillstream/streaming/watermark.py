@@ -1,11 +1,13 @@
 """Minute totals with a limit on lateness, so that the job's state stops growing."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.functions.clock import MINUTE, period_start, plus_seconds
 from tillstream.operators.lateness import dropped_as_late, not_from_the_future
 from tillstream.operators.purchases import valid_purchases
 from tillstream.operators.totals import window_totals
@@ -13,16 +15,25 @@ from tillstream.sources.files import write_parquet
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import start_publishing
 
+LATENESS = "2 minutes"
+
 _log = logging.getLogger(__name__)
 
 
+class Unpublished(NamedTuple):
+    """What a job that publishes only closed minutes has left out so far."""
+
+    dropped_orders: int
+    open_minutes: int
+
+
 def start_bounded_totals(
     purchases: DataFrame,
     output: Topic,
     checkpoint: str,
     *,
     every: str | None = None,
-    lateness: str = "2 minutes",
+    lateness: str = LATENESS,
     final_only: bool = False,
 ) -> StreamingQuery:
     """Publish minute totals, and forget a minute once event time is ``lateness`` past its end.
@@ -52,3 +63,22 @@ def report_late_rows(purchases: DataFrame, totals: DataFrame, path: str) -> int:
     level = logging.WARNING if dropped else logging.INFO
     _log.log(level, "%d sales were dropped as late; see %s", dropped, path)
     return dropped
+
+
+def report_unpublished(
+    purchases: DataFrame, closed: DataFrame, folder: str, lateness: str = LATENESS
+) -> Unpublished:
+    """Account for every sale that the ``closed`` minutes lack.
+
+    The folder gets the table ``late`` of ``report_late_rows``, and the table ``open`` with the
+    totals so far of the minutes that are still to be published.
+    """
+    sales = not_from_the_future(valid_purchases(purchases))
+    watermark = sales.agg(F.max("transaction_time") - F.lit(lateness).cast("interval")).scalar()
+    is_open = plus_seconds(period_start("transaction_time", MINUTE), MINUTE) > watermark
+    pending, path = window_totals(sales.where(is_open)), f"{folder}/open"
+    write_parquet(pending, path)
+    open_minutes = purchases.sparkSession.read.schema(pending.schema).parquet(path).count()
+    _log.info("%d minutes are still open; see %s", open_minutes, path)
+    dropped = report_late_rows(sales.where(~is_open), closed, f"{folder}/late")
+    return Unpublished(dropped, open_minutes)
