@@ -13,8 +13,9 @@ from tests.builders import archive, instant, purchase, revision, revisions
 from tests.compare import tuples
 from tillstream.schemas import STORED_MINUTE
 from tillstream.session import session_settings
-from tillstream.sources.commits import REPLACE, CommitFolder
+from tillstream.sources.commits import APPEND, REPLACE, Commit, CommitFolder
 from tillstream.sources.dated import DatedTable
+from tillstream.sources.files import Folder
 from tillstream.sources.keyed import KeyedTable
 from tillstream.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillstream.sources.stores import open_archive, open_store, parquet_store, read_archive
@@ -131,6 +132,29 @@ def test_a_table_can_compact_itself_between_appends(spark, tmp_path):
     assert tuples(table.read_days(["2024-01-01"], before="c")) == [MONDAY] * 2
 
 
+def test_a_long_past_costs_an_append_or_a_read_nothing(spark, tmp_path, monkeypatch):
+    list_folder, listed = Folder.partitions, []
+
+    def counting(folder: Folder, *arguments: str) -> list[str]:
+        listed.append(list_folder(folder, *arguments))
+        return listed[-1]
+
+    def folders_and_entries_after(writes: int) -> tuple[int, int]:
+        path = tmp_path / str(writes)
+        for number in range(1, writes + 1):
+            commit = Commit(number, APPEND if number % 100 else REPLACE, "")
+            (path / commit.folder / "day=2024-01-01").mkdir(parents=True)
+        parquet_store(spark, str(path)).append(revisions(spark, MONDAY), "first")
+        listed.clear()
+        for label in ("second", "first"):
+            parquet_store(spark, str(path)).append(revisions(spark, TUESDAY), label)
+        assert tuples(parquet_store(spark, str(path)).read()) == [MONDAY, TUESDAY]
+        return len(listed), max(map(len, listed))
+
+    monkeypatch.setattr(Folder, "partitions", counting)
+    assert folders_and_entries_after(10_000) == folders_and_entries_after(200)
+
+
 def test_a_busy_day_is_split_into_sorted_files(spark, store):
     time = F.timestamp_seconds(F.pmod(F.hash("id"), F.lit(86_400)))
     measures = {name: F.col("id") for name in STORED_MINUTE.names}
@@ -169,6 +193,24 @@ def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, tmp_path):
     assert len(table.superseded()) == 2
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    def rows(start: int, end: int, seed: int):
+        return spark.range(start, end, 1, 1).withColumn("value", F.xxhash64("id", F.lit(seed)))
+
+    table = KeyedTable(spark, str(tmp_path), rows(0, 0, 0).schema, ["id"], compact_after=3)
+    table.upsert(rows(0, 20_000, 0))
+    first_files = set(table.read().inputFiles())
+    for step in range(6):
+        table.upsert(rows(step, step + 1, 1), retired=rows(19_999 - step, 20_000, 0))
+    assert first_files < set(table.read().inputFiles()) and table.superseded()
+    assert tuples(table.read()) == tuples(rows(0, 6, 1).union(rows(6, 19_994, 0)))
+
+    table.upsert(rows(0, 19_994, 2))
+    table.compact()
+    assert not first_files & set(table.read().inputFiles())
+    assert tuples(table.read()) == tuples(rows(0, 19_994, 2))
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):
     lasting = local(scratch_folder(spark, "lasting"))
     with scratch_scope():

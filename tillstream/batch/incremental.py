@@ -30,8 +30,8 @@ def open_minute_table(spark: SparkSession, path: str) -> DatedTable:
 
 def processed_before(table: DatedTable) -> datetime | None:
     """The moment before which all arrivals are in the table; None before the first run."""
-    labels = table.labels()
-    return datetime.strptime(labels[-1], _PROGRESS_LABEL).replace(tzinfo=UTC) if labels else None
+    label = table.last_label()
+    return datetime.strptime(label, _PROGRESS_LABEL).replace(tzinfo=UTC) if label else None
 
 
 def merge_new_arrivals(

@@ -4,10 +4,14 @@ Spark may run a micro-batch twice, and a job may die in the middle of a write. S
 to a hidden folder that is then renamed to ``commit=<number>-<mode>-<label>``. Readers see all of
 it or none, and a second write with the same label is skipped. Nothing is ever overwritten or
 deleted. One job at a time may write to a folder, and renames must be atomic, as for checkpoints.
+
+Commits lie in ``page=<number>`` folders, so that a job which runs for ever lists only recent ones.
 """
 
 import re
-from collections.abc import Callable, Collection, Sequence
+import zlib
+from collections.abc import Callable, Collection, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +20,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillstream.sources.files import Folder, hidden_name
 
+PAGE_FIELD = StructField("page", StringType())
 COMMIT_FIELD = StructField("commit", StringType())
+PAGE_COMMITS = 200
 APPEND = "append"
 REPLACE = "replace"
 
@@ -28,6 +34,12 @@ class Commit(NamedTuple):
     mode: str
     label: str
 
+    @classmethod
+    def named(cls, name: str) -> "Commit":
+        """The commit that has this ``name``."""
+        number, mode, label = name.split("-", 2)
+        return cls(int(number), mode, label)
+
     @property
     def name(self) -> str:
         """The value of the ``commit`` column. Names sort in the order they were written."""
@@ -36,7 +48,8 @@ class Commit(NamedTuple):
     @property
     def folder(self) -> str:
         """The sub-folder that holds the commit's files."""
-        return f"{COMMIT_FIELD.name}={self.name}"
+        page = (self.number - 1) // PAGE_COMMITS
+        return f"{PAGE_FIELD.name}={page:08d}/{COMMIT_FIELD.name}={self.name}"
 
 
 class CommitFolder(Folder):
@@ -46,40 +59,49 @@ class CommitFolder(Folder):
         super().__init__(spark, path)
         self._spark = spark
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        names = (name.split("-", 2) for name in self.partitions(COMMIT_FIELD.name))
-        return [Commit(int(number), mode, label) for number, mode, label in names]
+    def newest_first(self, below: float = float("inf")) -> Iterator[Commit]:
+        """The finished writes with lower numbers. A page is listed only when it is reached."""
+        for page in reversed(self.partitions(PAGE_FIELD.name)):
+            if int(page) * PAGE_COMMITS + 1 < below:
+                names = self.partitions(COMMIT_FIELD.name, f"{PAGE_FIELD.name}={page}")
+                yield from (c for c in map(Commit.named, reversed(names)) if c.number < below)
+
+    def newest(self) -> Commit | None:
+        """The last finished write, if there is one."""
+        return next(self.newest_first(), None)
 
     def find(self, label: str) -> Commit:
         """The write that carries a label."""
-        return {commit.label: commit for commit in self.commits()}[label]
+        for commit in self.newest_first():
+            if commit.label == label:
+                return commit
+        raise KeyError(f"{self.path} has no write labelled {label}")
 
     def add(self, write: Callable[[str], None], label: str | None, mode: str = APPEND) -> bool:
         """Let ``write`` fill a new folder and publish it; False if the label was already used."""
-        if label is not None and not re.fullmatch(r"[\w.-]+", label, re.ASCII):
+        if label is not None and not re.fullmatch(r"\w[\w.-]*", label, re.ASCII):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        earlier = self.commits()
-        if any(commit.label == label for commit in earlier):
+        earlier = self._newest_with_label_noted()
+        if label is not None and self.exists(_label_note(label)):
             return False
         pending = hidden_name()
         write(f"{self.path}/{pending}")
-        current = self.commits()
-        if mode == REPLACE and current[-1:] != earlier[-1:]:
+        current = self._newest_with_label_noted()
+        if mode != APPEND and current != earlier:
             raise RuntimeError(f"another job wrote to {self.path} meanwhile; nothing was replaced")
-        number = current[-1].number + 1 if current else 1
-        self.rename(pending, Commit(number, mode, label or "").folder)
+        commit = Commit(current.number + 1 if current else 1, mode, label or "")
+        self.make(commit.folder.rpartition("/")[0])
+        self.rename(pending, commit.folder)
         return True
 
     def unused(self, live: Collection[Commit]) -> list[str]:
-        """Paths of the commits that are not ``live`` and are safe to remove.
+        """Paths of the commits that are not ``live`` and are safe to remove, oldest first.
 
         The newest commit and the newest labelled one stay: they guard numbering and replays.
         """
-        commits = self.commits()
-        labelled = [commit for commit in commits if commit.label]
-        kept = {*live, *commits[-1:], *labelled[-1:]}
-        return [f"{self.path}/{commit.folder}" for commit in commits if commit not in kept]
+        commits = list(self.newest_first())
+        kept = {*live, *commits[:1], *islice((commit for commit in commits if commit.label), 1)}
+        return [f"{self.path}/{commit.folder}" for commit in commits[::-1] if commit not in kept]
 
     def read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """Read sub-folders as one table of the given columns, which may include ``commit``."""
@@ -88,3 +110,14 @@ class CommitFolder(Folder):
             return self._spark.range(0).select(*nulls).limit(0)
         reader = self._spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{name}" for name in folders]).select(*schema.names)
+
+    def _newest_with_label_noted(self) -> Commit | None:
+        """Each write notes the label of the one before it, so that none has to be searched for."""
+        newest = self.newest()
+        if newest and newest.label:
+            self.make(_label_note(newest.label))
+        return newest
+
+
+def _label_note(label: str) -> str:
+    return f"_labels/{zlib.crc32(label.encode()) % 256:02x}/{label}"

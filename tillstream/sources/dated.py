@@ -1,7 +1,9 @@
 """A Parquet table laid out by UTC day and sorted by time."""
 
-from collections.abc import Collection, Sequence
+import json
+from collections.abc import Collection
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from tillstream.functions.clock import utc_date
 from tillstream.session import session_settings
-from tillstream.sources.commits import APPEND, REPLACE, Commit, CommitFolder
+from tillstream.sources.commits import APPEND, PAGE_COMMITS, REPLACE, Commit, CommitFolder
 from tillstream.sources.files import Folder, write_parquet
 
 _WRITE_SETTINGS = {
@@ -26,8 +28,8 @@ class DatedTable:
     Writes take an optional ``label`` and return False, changing nothing, if it was used before.
     A DataFrame that was read keeps showing the same rows whatever is written afterwards.
 
-    Turn off ``sort_appends`` for bulky rows that arrive roughly in time order. They are then
-    written without a shuffle, and only sorted when their days are replaced or compacted. With
+    Turn off ``shuffle_appends`` for bulky rows that arrive roughly in time order. They are then
+    written without a shuffle, as one sorted file per task and day until it is compacted. With
     ``compact_after``, a day is rewritten into fewer files once that many writes have added to it.
     """
 
@@ -38,16 +40,16 @@ class DatedTable:
         schema: StructType,
         time_column: str,
         *,
-        sort_appends: bool = True,
+        shuffle_appends: bool = True,
         compact_after: int | None = None,
     ):
         self.schema = schema
         self.time_column = time_column
-        self._sort_appends = sort_appends
+        self._shuffle_appends = shuffle_appends
         self._compact_after = compact_after
         self._spark = spark
         self._folder = CommitFolder(spark, path)
-        self._days_by_commit: dict[Commit, list[str]] = {}
+        self._days = lru_cache(2 * PAGE_COMMITS)(self._list_days)
 
     def create(self) -> None:
         """Create the table if it is missing. An existing one is kept, if its columns match."""
@@ -58,7 +60,8 @@ class DatedTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add rows."""
-        if self._compact_after and label not in self.labels():
+        newest = self._folder.newest()
+        if self._compact_after and newest and newest.label != label:
             self.compact(min_writes=self._compact_after)
         return self._write(rows, label, APPEND)
 
@@ -70,14 +73,13 @@ class DatedTable:
 
     def compact(self, min_writes: int = 2) -> None:
         """Rewrite the days that are scattered over ``min_writes`` or more writes."""
-        live = self._live(self._folder.commits())
-        scattered = [day for day, commits in live.items() if len(commits) >= min_writes]
+        scattered = [day for day, commits in self._live().items() if len(commits) >= min_writes]
         if scattered:
             self.replace_days(self.read_days(scattered))
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return bool(self._folder.commits())
+        return self._folder.newest() is not None
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -91,10 +93,18 @@ class DatedTable:
 
     def read_days(self, days: Collection[str], before: str | None = None) -> DataFrame:
         """Rows of the given days, as they are now or were ``before`` the write with that label."""
-        commits = self._folder.commits()
-        if before is not None:
-            commits = commits[: commits.index(self._folder.find(before))]
-        return self._folder.read(self._day_folders(commits, days), self.schema)
+        live = self._live() if before is None else self._live(self._folder.find(before).number)
+        wanted = {day: live[day] for day in live.keys() & days}
+        return self._folder.read([folder for _, _, folder in _day_folders(wanted)], self.schema)
+
+    def days(self) -> list[str]:
+        """The days that were ever written to, in order."""
+        return sorted(self._live())
+
+    def parts(self) -> dict[tuple[str, int], str]:
+        """The folders that make up the table now, by their day and the number of their write."""
+        folders = _day_folders(self._live())
+        return {(day, c.number): f"{self._folder.path}/{name}" for day, c, name in folders}
 
     def rows_written(self, label: str) -> DataFrame:
         """The rows of one write."""
@@ -109,59 +119,72 @@ class DatedTable:
         days = rows.select(utc_date(self.time_column).alias("day")).distinct()
         return [row.day for row in days.select(F.col("day").cast("string")).collect()]
 
-    def labels(self) -> list[str]:
-        """The labels that writes have used, oldest first."""
-        return [commit.label for commit in self._folder.commits() if commit.label]
+    def last_label(self) -> str | None:
+        """The label that was used most recently, if any was."""
+        return next((commit.label for commit in self._folder.newest_first() if commit.label), None)
 
     def superseded(self) -> list[str]:
         """Folders that ``read`` no longer uses, for a retention job to clear away."""
-        live = self._live(self._folder.commits())
-        return self._folder.unused({commit for commits in live.values() for commit in commits})
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        """Give a quiet day one sorted file, and split a busy day over many tasks."""
-        return rows.hint("rebalance", "day").sortWithinPartitions("day", self.time_column)
+        return self._folder.unused({commit for _, commit, _ in _day_folders(self._live())})
 
     def _write(
         self, rows: DataFrame, label: str | None, mode: str, days: Collection[str] = ()
     ) -> bool:
         def write(path: str) -> None:
             dated = rows.to(self.schema).withColumn("day", utc_date(self.time_column))
-            is_sorted = mode == REPLACE or self._sort_appends
+            if mode == REPLACE or self._shuffle_appends:
+                # Give a quiet day one file, and split a busy day over many tasks.
+                dated = dated.hint("rebalance", "day")
             with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-                write_parquet(self._sorted(dated) if is_sorted else dated, path, ["day"])
+                write_parquet(dated.sortWithinPartitions("day", self.time_column), path, ["day"])
             for day in days:
                 Folder(self._spark, path).make(f"day={day}")
 
+        newest = self._folder.newest()
+        if newest and newest.number % PAGE_COMMITS == 0:
+            self._folder.remember(_live_note(newest), json.dumps(self._live(newest.number + 1)))
         return self._folder.add(write, label, mode)
 
-    def _days(self, commit: Commit) -> list[str]:
-        if commit not in self._days_by_commit:
-            self._days_by_commit[commit] = self._folder.partitions("day", commit.folder)
-        return self._days_by_commit[commit]
+    def _list_days(self, commit: Commit) -> list[str]:
+        return self._folder.partitions("day", commit.folder)
 
-    def _live(self, commits: Sequence[Commit]) -> dict[str, list[Commit]]:
-        """Each day's commits, from the last one that replaced the day onwards."""
+    def _live(self, below: float = float("inf")) -> dict[str, list[Commit]]:
+        """Each day's commits, from the last one that replaced the day onwards.
+
+        Only the commits since the last note are visited.
+        """
         live: dict[str, list[Commit]] = {}
-        for commit in commits:
+        recent = []
+        for commit in self._folder.newest_first(below):
+            if commit.number % PAGE_COMMITS == 0 and self._folder.exists(_live_note(commit)):
+                noted = json.loads(self._folder.text(_live_note(commit)))
+                live = {day: [Commit(*entry) for entry in noted[day]] for day in noted}
+                break
+            recent.append(commit)
+        for commit in reversed(recent):
             for day in self._days(commit):
                 if commit.mode == REPLACE or day not in live:
                     live[day] = []
                 live[day].append(commit)
         return live
 
-    def _day_folders(
-        self, commits: Sequence[Commit], days: Collection[str] | None = None
-    ) -> list[str]:
-        live = self._live(commits)
-        wanted = sorted(live if days is None else live.keys() & days)
-        return [f"{commit.folder}/day={day}" for day in wanted for commit in live[day]]
-
     def _with_day(self) -> DataFrame:
-        commits = self._folder.commits()
-        if any(commit.mode == REPLACE for commit in commits[1:]):
-            folders = self._day_folders(commits)
-        else:
-            folders = [commit.folder for commit in commits]
+        """A commit whose days are all live is read as one folder, which is quicker."""
+        by_commit: dict[Commit, list[str]] = {}
+        for _, commit, name in _day_folders(self._live()):
+            by_commit.setdefault(commit, []).append(name)
+        folders = []
+        for commit, names in by_commit.items():
+            is_whole = len(names) > 1 and len(names) == len(self._days(commit))
+            folders += [commit.folder] if is_whole else names
         schema = StructType([*self.schema, StructField("day", DateType())])
         return self._folder.read(folders, schema)
+
+
+def _live_note(commit: Commit) -> str:
+    """The last commit of each page gets this file, which names the live commits up to itself."""
+    return f"{commit.folder}/_live.json"
+
+
+def _day_folders(live: dict[str, list[Commit]]) -> list[tuple[str, Commit, str]]:
+    return [(day, c, f"{c.folder}/day={day}") for day in sorted(live) for c in live[day]]

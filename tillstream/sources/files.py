@@ -48,9 +48,9 @@ class Folder:
         """Whether the name is a plain file."""
         return self._files.isFile(self._at(name))
 
-    def size(self) -> int:
-        """The bytes of all files at or below the path; 0 if there is nothing."""
-        return self._files.getContentSummary(self._at("")).getLength() if self.exists() else 0
+    def size(self, name: str) -> int:
+        """The bytes of all files at or below a name."""
+        return self._files.getContentSummary(self._at(name)).getLength()
 
     def partitions(self, column: str, name: str = "") -> list[str]:
         """The sorted values of the ``column=value`` folders inside a folder, if it exists."""
@@ -70,11 +70,15 @@ class Folder:
         if self.exists(target) or not self._files.rename(self._at(source), self._at(target)):
             raise OSError(f"cannot rename {source} to {target} in {self.path}")
 
+    def text(self, name: str) -> str:
+        """The content of a short text file."""
+        with closing(self._files.open(self._at(name))) as reader:
+            return bytes(self._apache.commons.io.IOUtils.toByteArray(reader)).decode()
+
     def remember(self, name: str, text: str) -> str:
         """Save a short text unless one was saved under that name before; return the saved one."""
         if self.exists(name):
-            with closing(self._files.open(self._at(name))) as reader:
-                return bytes(self._apache.commons.io.IOUtils.toByteArray(reader)).decode()
+            return self.text(name)
         pending = hidden_name()
         with closing(self._files.create(self._at(pending), False)) as writer:
             writer.write(text.encode())

@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from tillstream.sources.commits import APPEND, COMMIT_FIELD, REPLACE, Commit, CommitFolder
+from tillstream.sources.commits import APPEND, COMMIT_FIELD, Commit, CommitFolder
 from tillstream.sources.files import write_parquet
 
+# A commit of the mode "since<number>" stands in for all earlier ones from that number on.
+_FOLDED = "since"
+
 
 class KeyedTable:
     """Upserts write only the changed rows, and readers keep the newest version of each key.
 
-    A micro-batch therefore costs as much as its changes, however large the table is. After every
-    ``compact_after`` upserts the changes are folded into one snapshot, which keeps reads cheap.
-    Its files are sorted by the keys, so a filter on the first key skips most of each.
+    A micro-batch therefore costs as much as its changes, however large the table is. When more
+    than ``compact_after`` writes are live, the recent ones are folded into one, which keeps reads
+    cheap. Files are sorted by the keys, so a filter on the first key skips most of each.
     """
 
     def __init__(
@@ -43,20 +46,29 @@ class KeyedTable:
         if retired is not None:
             removals = retired.select(*self.keys, F.lit(False).alias("present"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        is_new = self._folder.add(partial(write_parquet, changes), label, APPEND)
+        is_new = self._write(changes, label, APPEND)
         self.compact(min_writes=self.compact_after + 1)
         return is_new
 
     def compact(self, min_writes: int = 2) -> None:
-        """Fold the table into one snapshot if it is spread over ``min_writes`` or more writes."""
-        if len(self._live_commits()) >= min_writes:
-            snapshot = self.read().sortWithinPartitions(*self.keys)
-            snapshot = snapshot.withColumn("present", F.lit(True))
-            self._folder.add(partial(write_parquet, snapshot), None, REPLACE)
+        """Fold writes together if the table is spread over ``min_writes`` or more of them.
+
+        An old write is left alone until the later ones have reached half its size.
+        """
+        live = self._live_commits()
+        if len(live) < max(min_writes, 2):
+            return
+        sizes, kept = [self._folder.size(commit.folder) for commit in live], 0
+        while kept < min_writes // 2 and sizes[kept] > 2 * sum(sizes[kept + 1 :]):
+            kept += 1
+        if len(live) - kept > 1:
+            # A removal must be remembered as long as an older write may hold the key.
+            folded = self._newest(self._changes(live[kept:])).where(F.col("present") | (kept > 0))
+            self._write(folded, None, f"{_FOLDED}{live[kept - 1].number + 1 if kept else 1}")
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return bool(self._folder.commits())
+        return self._folder.newest() is not None
 
     def read(self, choose_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows.
@@ -69,10 +81,7 @@ class KeyedTable:
         if choose_keys is not None:
             changes = choose_keys(changes)
         if len(commits) > 1:
-            values = [name for name in self.schema.names if name not in self.keys]
-            newest = F.max_by(F.struct("present", *values), F.struct("commit", "present"))
-            changes = changes.groupBy(*self.keys).agg(newest.alias("newest"))
-            changes = changes.select(*self.keys, "newest.*")
+            changes = self._newest(changes)
         return changes.where("present").select(*self.schema.names)
 
     def rows_written(self, label: str) -> DataFrame:
@@ -84,10 +93,22 @@ class KeyedTable:
         """Folders that ``read`` no longer uses, for a retention job to clear away."""
         return self._folder.unused(self._live_commits())
 
+    def _write(self, changes: DataFrame, label: str | None, mode: str) -> bool:
+        in_order = changes.sortWithinPartitions(*self.keys)
+        return self._folder.add(partial(write_parquet, in_order), label, mode)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        values = [name for name in self.schema.names if name not in self.keys]
+        newest = F.max_by(F.struct("present", *values), F.struct("commit", "present"))
+        return changes.groupBy(*self.keys).agg(newest.alias("row")).select(*self.keys, "row.*")
+
     def _live_commits(self) -> list[Commit]:
-        commits = self._folder.commits()
-        snapshots = [index for index, commit in enumerate(commits) if commit.mode == REPLACE]
-        return commits[snapshots[-1] :] if snapshots else commits
+        live, older = [], self._folder.newest_first()
+        while commit := next(older, None):
+            live.append(commit)
+            if commit.mode != APPEND:
+                older = self._folder.newest_first(below=int(commit.mode.removeprefix(_FOLDED)))
+        return live[::-1]
 
     def _changes(self, commits: list[Commit]) -> DataFrame:
         schema = StructType([*self.schema, StructField("present", BooleanType()), COMMIT_FIELD])

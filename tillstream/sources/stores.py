@@ -120,7 +120,7 @@ def open_store(
 
 def open_archive(spark: SparkSession, path: str) -> DatedTable:
     """Decoded purchases, laid out by the day on which they were made."""
-    return DatedTable(spark, path, ARCHIVED_PURCHASE, "transaction_time", sort_appends=False)
+    return DatedTable(spark, path, ARCHIVED_PURCHASE, "transaction_time", shuffle_appends=False)
 
 
 def read_archive(spark: SparkSession, path: str, days: Collection[str] | None = None) -> DataFrame:
@@ -138,4 +138,4 @@ def read_archive(spark: SparkSession, path: str, days: Collection[str] | None =
 
 def open_quarantine(spark: SparkSession, path: str) -> DatedTable:
     """Refused messages with their reason and original bytes, laid out by day of arrival."""
-    return DatedTable(spark, path, REJECTED_MESSAGE, "received_at")
+    return DatedTable(spark, path, REJECTED_MESSAGE, "received_at", compact_after=200)

@@ -5,6 +5,7 @@ unchanged on any of them.
 """
 
 from collections.abc import Mapping
+from itertools import takewhile
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillstream.schemas import MESSAGE
-from tillstream.sources.commits import COMMIT_FIELD, CommitFolder
+from tillstream.sources.commits import COMMIT_FIELD, PAGE_FIELD, CommitFolder
 from tillstream.sources.files import Folder, write_parquet
 from tillstream.sources.tables import ParquetTable, is_plain_table
 
@@ -82,7 +83,7 @@ class FolderTopic:
     apart, and ``message_id`` the messages of one send.
     """
 
-    _SCHEMA = StructType([*MESSAGE, COMMIT_FIELD])
+    _SCHEMA = StructType([*MESSAGE, PAGE_FIELD, COMMIT_FIELD])
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
         self._spark = spark
@@ -91,13 +92,13 @@ class FolderTopic:
 
     def position(self) -> str:
         """A marker for the present end of the topic."""
-        commits = self._folder.commits()
-        return commits[-1].name if commits else ""
+        newest = self._folder.newest()
+        return newest.name if newest else ""
 
     def read(self, after: str = "") -> DataFrame:
         """All messages, or only those sent since ``position`` returned ``after``."""
-        folders = [commit.folder for commit in self._folder.commits() if commit.name > after]
-        return self._folder.read(folders, MESSAGE)
+        sends = takewhile(lambda commit: commit.name > after, self._folder.newest_first())
+        return self._folder.read(sorted(commit.folder for commit in sends), MESSAGE)
 
     def stream(self, after: str = "") -> DataFrame:
         self._folder.make()
