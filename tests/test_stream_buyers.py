@@ -69,6 +69,13 @@ def test_a_late_purchase_joins_two_sessions(spark, tmp_path):
     assert tuples(job.table.read()) == [joined, (1000, at("02:30:01"), at("02:30:01"), 1, 10.0)]
 
 
+def test_sessions_between_two_new_purchases_are_not_rewritten(spark, tmp_path):
+    job = Job(spark, tmp_path, "sessions")
+    job.deliver(*(purchase(f"0{hour}:00:00") for hour in range(1, 9)))
+    written = job.deliver(purchase("01:29:59"), purchase("08:10:00"))
+    assert tuples(written.select("session_start")) == [(at("01:00:00"),), (at("08:00:00"),)]
+
+
 def test_a_late_purchase_revises_only_the_alerts_of_the_minute_after_it(spark, tmp_path):
     job = Job(spark, tmp_path, "alerts")
     burst = [purchase("00:00:01")] * 4 + [purchase("00:00:29"), purchase("00:00:30")]

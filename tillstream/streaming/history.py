@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import DAY, period_number, plus_seconds
 from tillstream.scaling.joins import join_lookup
+from tillstream.scaling.ranges import TimeRanges
 from tillstream.sources.dated import DatedTable
 from tillstream.sources.scratch import materialize
 
@@ -38,14 +39,14 @@ class History:
             f"{checkpoint}/history",
             stream.schema,
             "transaction_time",
-            sort_appends=False,
+            shuffle_appends=False,
             compact_after=compact_after,
         )
 
     def in_context(self, batch: DataFrame, label: str) -> DataFrame:
         """Record a batch; return its rows, marked ``is_new``, and earlier rows that bear on them.
 
-        Only the days that the batch reaches into are scanned, and only matching rows go further.
+        Files are sorted by time, and only the stretches that the batch reaches into are read.
         """
         self.table.append(batch, label)
         new = self.table.rows_written(label).withColumn("is_new", F.lit(True))
@@ -55,6 +56,8 @@ class History:
         slots = F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot")
         near = materialize(new.select(*self._keys, slots).distinct())
         earlier = self.table.read_days(self._days_reached(new), before=label)
+        times = TimeRanges(new, "transaction_time", self._span)
+        earlier = earlier.where(times.touch("transaction_time"))
         related = join_lookup(earlier.withColumn("slot", slot), near, near.columns, "left_semi")
         return new.unionByName(related.drop("slot").withColumn("is_new", F.lit(False)))
 

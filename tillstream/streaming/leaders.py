@@ -9,8 +9,10 @@ from tillstream.functions.clock import MINUTE, period_start
 from tillstream.operators.messages import encode_rows
 from tillstream.operators.purchases import valid_purchases
 from tillstream.operators.totals import sales_measures
+from tillstream.scaling.ranges import TimeRanges
 from tillstream.schemas import MINUTE_TOTALS
 from tillstream.sources.keyed import KeyedTable
+from tillstream.sources.scratch import materialize
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import start_writing
 
@@ -39,14 +41,14 @@ def start_top_product_totals(
     )
 
     def publish(changes: DataFrame, label: str) -> bool:
-        is_new = leaders.upsert(_revised_minutes(changes, leaders.read()), label)
+        is_new = leaders.upsert(_revised_minutes(changes, leaders), label)
         output.publish(encode_rows(leaders.rows_written(label).drop("top_orders")), label)
         return is_new
 
     return start_writing(counts, publish, checkpoint, every, large_state=True)
 
 
-def _revised_minutes(changes: DataFrame, leaders: DataFrame) -> DataFrame:
+def _revised_minutes(changes: DataFrame, table: KeyedTable) -> DataFrame:
     def standing(orders: str, product: str) -> Column:
         rank = F.struct((-F.col(orders)).alias("rank"), F.col(product).alias("product_id"))
         return F.when(F.col(product).isNotNull(), rank)
@@ -55,6 +57,12 @@ def _revised_minutes(changes: DataFrame, leaders: DataFrame) -> DataFrame:
         *[F.max(F.when(F.col("is_total"), F.col(name))).alias(name) for name in _MEASURES],
         F.min(standing("total_orders", "product_id")).alias("challenger"),
     )
+    if table.exists():
+        minutes = materialize(minutes)
+        touched = TimeRanges(minutes, "window_start").touch("window_start")
+        leaders = table.read(lambda stored: stored.where(touched))
+    else:
+        leaders = table.read()
     holder = standing("top_orders", "top_product_id").alias("holder")
     leader = F.least("challenger", "holder")
     return minutes.join(leaders.select("window_start", holder), "window_start", "left").select(

@@ -4,15 +4,16 @@ Spark's session windows need a watermark, or else write every session again afte
 the table of sessions is itself the state: a batch is merged with the stored sessions near it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampType
 
-from tillstream.functions.clock import plus_seconds
+from tillstream.functions.clock import period_number, plus_seconds
 from tillstream.operators.purchases import valid_purchases, with_buyer
 from tillstream.operators.sessions import IDLE_SECONDS, join_sessions, session_pieces
 from tillstream.scaling.joins import join_lookup
+from tillstream.scaling.ranges import TimeRanges
 from tillstream.schemas import record
 from tillstream.sources.keyed import KeyedTable
 from tillstream.sources.scratch import materialize
@@ -56,17 +57,21 @@ def start_sessions(
 
 
 def _sessions_near(table: KeyedTable, pieces: DataFrame, idle_seconds: int) -> DataFrame:
-    """The stored sessions that new pieces could touch. Files with only older ones are skipped."""
+    """The stored sessions that new pieces extend. Files with only other times are skipped."""
     start, end = F.col("session_start"), F.col("session_end")
-    reach = pieces.groupBy("user_id").agg(
-        plus_seconds(F.min(start), -idle_seconds).alias("since"),
-        plus_seconds(F.max(end), idle_seconds).alias("until"),
-    )
-    buyer_count, earliest = reach.agg(F.count("*"), F.unix_micros(F.min("since"))).first()
+
+    def slots(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(*(period_number(time, idle_seconds) for time in (first, last))))
+
+    since, until = plus_seconds(start, -idle_seconds), plus_seconds(end, idle_seconds)
+    reach = pieces.select("user_id", since.alias("since"), until.alias("until"))
+    reach = reach.withColumn("slot", slots(F.col("since"), F.col("until")))
+    # A piece is shorter than the idle time.
+    times = TimeRanges(pieces, start, 2 * idle_seconds)
 
     def within_reach(sessions: DataFrame) -> DataFrame:
-        recent = sessions.where(end >= F.timestamp_micros(F.lit(earliest).cast("long")))
-        joined = join_lookup(recent, reach, ["user_id"], lookup_rows=buyer_count)
+        near = sessions.where(times.touch("session_start", "session_end"))
+        joined = join_lookup(near.withColumn("slot", slots(start, end)), reach, ["user_id", "slot"])
         return joined.where((end >= F.col("since")) & (start <= F.col("until")))
 
-    return table.read(within_reach)
+    return table.read(within_reach).distinct()
