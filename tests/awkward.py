@@ -58,7 +58,7 @@ _TOTALS_CHANGES = [
 
 
 def write_data_folder(folder: Path, size: int, seed: int = 1) -> str:
-    """Write the five tables with about ``size`` rows each; with 0 they are empty."""
+    """Write the seven tables with about ``size`` rows each; with 0 they are empty."""
     random = Random(seed)
     archived = purchases(random, size)
     sent = _renumbered(archived[: size // 4] + purchases(random, size))
@@ -68,6 +68,8 @@ def write_data_folder(folder: Path, size: int, seed: int = 1) -> str:
     write_table(folder, "order_lines", lines, ORDER_LINE)
     write_table(folder, "agg_messages", numbered(_totals(random) for _ in range(size)), MESSAGE)
     write_table(folder, "stored_minutes", (_stored(random) for _ in range(size)), STORED_MINUTE)
+    write_table(folder, "past_transactions", purchases(random, size), ARCHIVED_PURCHASE)
+    write_table(folder, "past_minutes", (_stored(random) for _ in range(size)), STORED_MINUTE)
     return str(folder)
 
 

@@ -7,7 +7,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("transactions", "raw_messages", "order_lines", "agg_messages", "stored_minutes")
+TABLES = (
+    "transactions",
+    "raw_messages",
+    "order_lines",
+    "agg_messages",
+    "stored_minutes",
+    "past_transactions",
+    "past_minutes",
+)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -15,7 +23,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+            if name in sql:
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE TABLE {name} AS SELECT * FROM '{files}'")
         return pa.table(database.sql(sql))

@@ -36,6 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
     """Three weeks of a shop's feed."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -59,7 +61,7 @@ def scattered_dir(awkward_dir: str, tmp_path_factory: pytest.TempPathFactory) ->
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """All five tables without a row."""
+    """All tables without a row."""
     return write_data_folder(tmp_path_factory.mktemp("empty"), size=0)
 
 

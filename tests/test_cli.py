@@ -143,13 +143,14 @@ def test_tracked_tables_can_be_exported(spark, run, tmp_path, kind, column, valu
     assert tuples(spark.read.parquet(str(tmp_path / "export")).select(column)) == [(value,)]
 
 
-@pytest.mark.usefixtures("raw")
-def test_the_archive_is_filled_repaired_and_used(spark, run, tmp_path, store):
+def test_the_archive_is_filled_repaired_and_used(spark, run, raw, tmp_path, store):
+    never_retried = {"message_id": 9, "value": as_json(purchase("00:00:15", payment_type="pos"))}
+    raw.publish(frame(spark, numbered([never_retried]), MESSAGE))
     run("archive @raw @archive --quarantine @quarantine --checkpoint @checkpoint")
     assert "malformed" in run("show @quarantine --kind quarantine")
     run("backfill @raw @totals")
     for _ in range(2):
-        run(f"resend @quarantine @raw {ARRIVAL_DAY}")
+        run(f"resend @quarantine @raw {ARRIVAL_DAY} --archive @archive")
     assert run("merge @raw @archive") == "1 sales inserted\n"
     run("compact-archive @archive")
     assert len(open_archive(spark, str(tmp_path / "archive")).read().inputFiles()) == 1
@@ -188,7 +189,7 @@ def test_a_mistyped_path_is_not_read_as_empty(run, command):
 
 def test_a_day_that_is_not_over_cannot_be_resent(run):
     with pytest.raises(SystemExit, match="not over"):
-        run("resend @quarantine @raw 9999-01-01")
+        run("resend @quarantine @raw 9999-01-01 --archive @archive")
 
 
 @pytest.mark.usefixtures("raw")
@@ -203,3 +204,37 @@ def test_a_report_runs_in_the_session_that_is_there(spark, awkward_dir, capsys):
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tehran"}):
         main(["report", "minute_sales", awkward_dir, "--rows", "1000"])
     assert "|2024-02-20 00:00:00|" in capsys.readouterr().out
+
+
+def test_a_report_takes_its_plans_parameters(spark, run, tmp_path, awkward_dir):
+    run(f"report store_range_scan {awkward_dir} --start 2024-02-14 --end 2024-02-15 --save @rows")
+    days = {time.date() for time, *_ in tuples(spark.read.parquet(str(tmp_path / "rows")))}
+    assert days == {at("2024-02-14").date()}
+
+
+def test_other_payment_types_reach_the_archive_and_a_rebuild(spark, run, topic, store):
+    sent = [purchase(), purchase("00:07:00", payment_type="cash")]
+    topic("raw").publish(messages(spark, map(as_json, sent)))
+    run("archive @raw @archive --quarantine @quarantine --checkpoint @checkpoint --accepted cash")
+    run("rebuild @store @archive 2024-01-01 2024-01-01 --accepted cash", "--length", "5 minutes")
+    assert tuples(store.read()) == [(at("00:05:00"), 10.0, 1, 10.0, "7")]
+
+    run("migrate @store @totals table:moved --quarantine @quarantine --checkpoint @migration")
+    assert tuples(spark.table("moved")) == tuples(store.read())
+    run("expire @store @hours 2024-01-02")
+    assert store.read().isEmpty() and "|10.0" in run("sql @hours", "FROM stored_minutes")
+
+
+def test_sketches_and_samples_are_kept_where_asked(spark, run, tmp_path, awkward_dir):
+    run(f"sketch {awkward_dir}/transactions.parquet @sketches")
+    run(f"sample {awkward_dir}/transactions.parquet @sample --fraction 1")
+    hours, sample = (spark.read.parquet(str(tmp_path / name)) for name in ("sketches", "sample"))
+    buyers = hours.selectExpr("hll_sketch_estimate(hll_union_agg(sketch))")
+    assert tuples(buyers) == tuples(sample.selectExpr("count(DISTINCT user_id)"))
+
+
+def test_a_preview_stops_after_enough_messages(spark, run, raw, tmp_path):
+    # A file that is corrupt on purpose fails any read that gets as far as it.
+    (next(tmp_path.glob("raw/*/commit=*")) / "last.parquet").write_bytes(b"junk")
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert run("preview @raw --rows 2").count("2024-06-01") == 2

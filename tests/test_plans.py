@@ -53,6 +53,7 @@ STATEMENTS = {
     live_totals.stream_feed_health: quality.FEED_HEALTH_SQL,
     loading.stream_load_aggregates: loading.LOADED_REVISIONS_SQL,
     loading.stream_feed_to_store: loading.STORED_FEED_TOTALS_SQL,
+    loading.backfill_then_go_live: loading.BACKFILLED_WINDOWS_SQL,
     loading.order_lines_to_store: loading.STORED_LINE_TOTALS_SQL,
     loading.stream_upsert_store: loading.UPSERTED_STORE_SQL,
     loading.stream_store_rollup: loading.LOADED_ROLLUP_SQL,
@@ -60,6 +61,7 @@ STATEMENTS = {
     recovery.stream_minute_sales_restart: recovery.RESUMED_TOTALS_SQL,
     recovery.stream_load_aggregates_restart: loading.LOADED_REVISIONS_SQL,
     recovery.restore_totals_from_checkpoint: feed.FEED_TOTALS_SQL,
+    recovery.migrate_store_to_catalog: recovery.MIGRATED_STORE_SQL,
     live_buyers.stream_user_totals: live_buyers.BUYER_TOTALS_SQL,
     live_buyers.stream_user_sessions: live_buyers.SESSIONS_SQL,
     live_buyers.stream_velocity_alerts: live_buyers.VELOCITY_ALERTS_SQL,
@@ -67,6 +69,7 @@ STATEMENTS = {
     store.store_range_scan: store.STORED_RANGE_SQL,
     store.compact_store: store.COMPACTED_STORE_SQL,
     store.rebuild_store_days: store.REBUILT_STORE_SQL,
+    store.expire_store_minutes: store.EXPIRED_STORE_SQL,
     store.store_rollup: store.STORE_ROLLUP_SQL,
     store.store_overcount_audit: store.OVERCOUNT_AUDIT_SQL,
     store.store_archive_audit: store.ARCHIVE_AUDIT_SQL,

@@ -1,15 +1,31 @@
 """The streams that fill tables, across restarts and replays. The junk messages are made up."""
 
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
 
-from tests.builders import as_json, at, messages, purchase, revision, revisions, totals_message
+from tests.builders import (
+    archive,
+    as_json,
+    at,
+    messages,
+    purchase,
+    revision,
+    revisions,
+    totals_message,
+)
 from tests.compare import tuples
 from tests.streams import forget_last_batch
-from tillstream.operators.revisions import current_minutes, roll_up
+from tillstream.batch.publishing import republish_totals
+from tillstream.operators.revisions import (
+    audit_against_sales,
+    audit_overcount,
+    current_minutes,
+    roll_up,
+)
 from tillstream.sources.stores import open_archive, open_quarantine, open_store, parquet_store
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming.flow import SalesFlow
@@ -49,11 +65,12 @@ def test_the_loader_keeps_equal_messages_but_not_replayed_ones(
     assert tuples(quarantine.read().select("value", "reason")) == [(b"\xffjunk", "malformed_json")]
 
 
-def test_a_replay_into_a_catalog_table_leaves_current_minutes_true(spark, tmp_path, load_and_crash):
+def test_a_replay_into_a_catalog_table_adds_no_row(spark, tmp_path, load_and_crash):
     store = open_store(spark, "table:loaded_minutes", {"path": str(tmp_path / "store")})
     load_and_crash(start_loader, store, totals_message(total_orders=1))
     assert store.read().count() == 1
     load_and_crash(start_loader, store, totals_message())
+    assert spark.sql("SELECT * FROM loaded_minutes").count() == 2
     assert tuples(current_minutes(store.read())) == [USUAL_ROW]
 
 
@@ -78,6 +95,23 @@ def test_rollups_follow_revisions_and_keep_the_rest_of_their_week(spark, tmp_pat
     assert tuples(rollups.read()) == tuples(roll_up(store.read()))
 
 
+def test_an_absurd_count_is_reported_and_stops_nothing(spark, tmp_path, load_and_crash, caplog):
+    store = parquet_store(spark, str(tmp_path / "store"))
+    rollups = open_rollups(spark, str(tmp_path / "rollups"))
+    load = partial(load_and_crash, partial(start_rolling_up_loader, rollups=rollups), store)
+    absurd = totals_message(window_start="2024-01-01 05:00:00", total_orders=2**63 - 1)
+    load(totals_message(), absurd, absurd)
+    load(totals_message(window_start="2024-01-02 00:00:00"))
+    days = rollups.read().where("grain = 'day'").select("period_start", "total_orders")
+    assert tuples(days) == [(at("2024-01-01"), None), (at("2024-01-02"), 2)]
+    assert "the day from 2024-01-01 00:00:00 has too many orders" in caplog.text
+
+    overcount = audit_overcount(store.read()).select("naive_orders", "current_orders")
+    assert tuples(overcount) == [(None, None), (2, 2)]
+    against_sales = audit_against_sales(store.read(), archive(spark, []))
+    assert tuples(against_sales.select("store_orders")) == [(None,), (2,)]
+
+
 def test_the_archiver_writes_every_message_once(spark, tmp_path, quarantine, load_and_crash):
     table = open_archive(spark, str(tmp_path / "archive"))
     load_and_crash(start_archiver, table, as_json(purchase()), as_json(purchase(None)), b"junk")
@@ -86,6 +120,23 @@ def test_the_archiver_writes_every_message_once(spark, tmp_path, quarantine, loa
     assert tuples(quarantine.read().select("reason")) == [("bad_time",), ("malformed",)]
 
 
+@pytest.mark.parametrize(("start", "orders"), [("only_new", [1]), ("backfill", [2, 3])])
+def test_a_flow_with_its_own_rules_starts_at_the_end(spark, tmp_path, start, orders):
+    choices = {start: True, "accepted": ["cash"], "length": "5 minutes"}
+    flow = SalesFlow.in_folder(spark, str(tmp_path), **choices)
+    for times in (["00:05:00", "00:06:00"], ["00:09:59"]):
+        sent = [purchase(), *(purchase(time, payment_type="cash") for time in times)]
+        flow.raw.publish(messages(spark, map(as_json, sent)))
+        flow.catch_up()
+    forget_last_batch(f"{flow.checkpoints}/totals")
+    flow.catch_up()
+    assert tuples(flow.store.read()) == [revision("00:05:00", n, 10.0 * n) for n in orders]
+
+    restored = FolderTopic(spark, str(tmp_path / "restored"))
+    republish_totals(spark, f"{flow.checkpoints}/totals", restored)
+    assert json.loads(restored.read().first().value)["total_orders"] == orders[-1]
+
+
 def test_a_running_flow_carries_new_messages_through_until_one_stream_stops(spark, tmp_path):
     flow = SalesFlow.in_folder(spark, str(tmp_path))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import CARD, archive, as_json, at, messages, purchase
 from tests.compare import assert_same_rows, records, run_sql, tuples
 from tests.streams import Arrivals, forget_last_batch
+from tillstream.batch.publishing import republish_totals
 from tillstream.functions.clock import DAY
 from tillstream.operators.messages import last_published
 from tillstream.operators.totals import feed_totals
@@ -205,6 +206,13 @@ def test_a_limit_on_lateness_frees_state_and_reports_its_losses(spark, arrivals,
     assert tuples(spark.read.parquet(report)) == [(at("00:00:00"), 2, 20.0)]
 
 
+def test_totals_are_restored_only_from_the_main_job(spark, arrivals, output):
+    job = partial(start_bounded_totals, arrivals.stream(), output, arrivals.checkpoint)
+    arrivals.deliver([purchase()], job)
+    with pytest.raises(ValueError, match="not a checkpoint of the main job"):
+        republish_totals(spark, arrivals.checkpoint, output)
+
+
 def test_final_minutes_are_published_once_when_they_close(arrivals, output):
     job = partial(start_bounded_totals, arrivals.stream(), output, arrivals.checkpoint)
     job = partial(job, final_only=True)

@@ -1,5 +1,6 @@
 """Dated and keyed tables, the stores, and scratch space."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -56,6 +57,21 @@ def test_every_store_keeps_all_rows_and_scans_a_half_open_range(spark, any_store
     assert tuples(any_store.scan(instant("2024-01-02"), instant("2024-01-03 12:00"))) == [TUESDAY]
 
 
+def test_a_catalog_store_prunes_by_day_and_follows_compaction(spark, tmp_path, capsys):
+    path = str(tmp_path / "it's here")
+    store = open_store(spark, "table:shop.minutes", {"path": path})
+    store.create()
+    for label in ("a", "b", "b"):
+        store.append(revisions(spark, MONDAY, TUESDAY), label)
+    parquet_store(spark, path).compact()
+    open_store(spark, "table:shop.minutes", {"path": path}).append(revisions(spark, WEDNESDAY))
+    assert tuples(spark.sql("FROM shop.minutes")) == [MONDAY, MONDAY, TUESDAY, TUESDAY, WEDNESDAY]
+    assert spark.sql("SHOW PARTITIONS shop.minutes_by_day").count() == 3
+
+    store.scan(instant("2024-01-02"), instant("2024-01-02 12:00")).explain("formatted")
+    assert re.search(r"PartitionFilters: .*day#\d+ >= 2024-01-02", capsys.readouterr().out)
+
+
 def test_a_folder_cannot_be_reused_for_other_columns(spark, tmp_path):
     parquet_store(spark, str(tmp_path)).create()
     with pytest.raises(ValueError, match="holds"):

@@ -1,17 +1,34 @@
 """Scheduled and repair jobs: each does its work once, however often it is run."""
 
 import unicodedata
+from collections import Counter
 from datetime import date
 
 import pytest
 
-from tests.builders import archive, as_json, at, instant, messages, purchase, revision, revisions
+from tests.builders import (
+    archive,
+    as_json,
+    at,
+    instant,
+    messages,
+    purchase,
+    revision,
+    revisions,
+    totals_message,
+)
 from tests.compare import assert_same_rows, records, run_sql, tuples
+from tillstream.batch import upkeep
 from tillstream.batch.incremental import merge_new_arrivals, open_minute_table, processed_before
+from tillstream.batch.publishing import resend_corrected
 from tillstream.batch.upkeep import drop_superseded_revisions, merge_into_archive, rebuild_days
+from tillstream.operators.conform import conform_totals
+from tillstream.operators.messages import rejected
+from tillstream.operators.purchases import classify_messages, decode_purchases
 from tillstream.plans import feed, quality
 from tillstream.schemas import ACCEPTED_PAYMENT_TYPES
 from tillstream.sources.stores import open_archive, parquet_store
+from tillstream.sources.topics import FolderTopic
 
 
 def test_scheduled_runs_take_each_arrival_once(spark, tmp_path):
@@ -48,6 +65,24 @@ def test_compacting_the_store_keeps_the_revision_with_most_orders(spark, tmp_pat
         assert tuples(store.read()) == [current]
 
 
+def test_expiry_loses_nothing_when_it_is_interrupted_or_repeated(spark, tmp_path, monkeypatch):
+    store, hourly = (parquet_store(spark, str(tmp_path / name)) for name in ("store", "hours"))
+    old = [revision("00:01:00"), revision("00:01:00", 2, 30.0), revision("00:59:00")]
+    recent = [revision("2024-01-03 00:00:00")] * 2
+    store.append(revisions(spark, *old, revision("2024-01-02 05:30:00"), *recent))
+    with monkeypatch.context() as crash, pytest.raises(TypeError):
+        crash.setattr(store, "replace_days", None)
+        upkeep.expire_minutes(store, hourly, date(2024, 1, 2))
+    for day in (2, 3, 3):
+        assert upkeep.expire_minutes(store, hourly, date(2024, 1, day)) == []
+    hours = [revision("00:00:00", 3, 40.0, None), revision("2024-01-02 05:00:00", product=None)]
+    assert (tuples(hourly.read()), tuples(store.read())) == (hours, recent)
+
+    store.append(revisions(spark, old[0]))
+    assert upkeep.expire_minutes(store, hourly, date(2024, 1, 3)) == ["2024-01-01"]
+    assert (tuples(hourly.read()), tuples(store.read())) == (hours, [old[0], *recent])
+
+
 def test_merging_inserts_each_missing_purchase_once(spark, tmp_path):
     table = open_archive(spark, str(tmp_path))
     held, missing = purchase(user_id=None), purchase()
@@ -77,9 +112,26 @@ def test_misspelt_payment_types_are_recognised(spark, data_dir):
 
 
 def test_only_purchases_with_a_mere_misspelling_are_resent(spark, data_dir):
-    refused = records(run_sql(feed.REFUSED_PAYMENTS_SQL, data_dir))
+    refused = records(run_sql(feed.LOST_PAYMENTS_SQL, data_dir))
     corrected = [row | {"payment_type": likely_type(row["payment_type"])} for row in refused]
-    expected = [row for row in corrected if row["payment_type"]]
-    resent = records(feed.resend_corrected_rejects(spark, data_dir))
+    expected = {tuple(row.values()) for row in corrected if row["payment_type"]}
+    resent = tuples(feed.resend_corrected_rejects(spark, data_dir))
     assert 0 < len(expected) < len(refused)
-    assert sorted(resent, key=repr) == sorted(expected, key=repr)
+    assert Counter(resent) == Counter(expected)
+
+
+def test_a_purchase_that_was_retried_is_not_resent(spark, tmp_path):
+    times = ["00:00:00", "00:00:00", "00:00:01", "00:05:01"]
+    refused = messages(spark, [as_json(purchase(time, payment_type="pos")) for time in times])
+    topic, retry = FolderTopic(spark, str(tmp_path)), archive(spark, [purchase("00:05:01")])
+    resend_corrected(rejected(classify_messages(refused)), retry, topic)
+    resent = decode_purchases(topic.read()).select("transaction_time", "payment_type")
+    assert tuples(resent) == [(at("00:00:00"), "POS"), (at("00:05:01"), "POS")]
+
+
+def test_totals_with_a_bare_date_stay_in_quarantine(spark, tmp_path):
+    sent = [totals_message(window_start=f"2024-02-10{time}") for time in ("", "T03:31:00+03:30")]
+    refused = rejected(conform_totals(messages(spark, sent)))
+    store = parquet_store(spark, str(tmp_path))
+    upkeep.reload_rejected_totals(refused, store, "reloaded")
+    assert tuples(store.read().select("order_date")) == [(at("2024-02-10 00:01:00"),)]

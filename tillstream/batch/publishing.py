@@ -1,15 +1,32 @@
 """Bounded jobs that send messages to a topic."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.messages import encode_rows
 from tillstream.operators.purchases import decode_purchases, encode_purchases, price_order_lines
 from tillstream.operators.quality import correct_payment_types
+from tillstream.operators.retries import without_retried
 from tillstream.operators.totals import feed_totals
-from tillstream.schemas import MINUTE_TOTALS, PURCHASE_FIELDS, record
+from tillstream.schemas import (
+    ACCEPTED_PAYMENT_TYPES,
+    ARCHIVED_PURCHASE,
+    MINUTE_TOTALS,
+    PURCHASE_FIELDS,
+    record,
+)
 from tillstream.session import cached
 from tillstream.sources.topics import Topic
+from tillstream.streaming.backfill import open_backlog, plus_backlog
+
+# How the main job's state begins: the window as its key, then its own three aggregates.
+_MAIN_JOB_STATE = re.compile(
+    r"struct<key:struct<window:struct<start:timestamp,end:timestamp>>,"
+    r"value:struct<sum:double,count:bigint,min:int[,>]"
+)
 
 
 def publish_order_lines(lines: DataFrame, topic: Topic, label: str | None = None) -> None:
@@ -17,9 +34,15 @@ def publish_order_lines(lines: DataFrame, topic: Topic, label: str | None = None
     topic.publish(encode_purchases(price_order_lines(lines)), label)
 
 
-def backfill_totals(source: Topic, output: Topic, label: str | None = None) -> None:
-    """Reprocess a whole raw topic and send one final message per minute."""
-    output.publish(encode_rows(feed_totals(source.read())), label)
+def backfill_totals(
+    source: Topic,
+    output: Topic,
+    label: str | None = None,
+    length: str = "1 minute",
+    accepted: Sequence[str] = ACCEPTED_PAYMENT_TYPES,
+) -> None:
+    """Reprocess a whole raw topic and send one final message per minute or other window."""
+    output.publish(encode_rows(feed_totals(source.read(), length, accepted)), label)
 
 
 def republish_totals(
@@ -30,18 +53,27 @@ def republish_totals(
     This restores a lost topic of totals or store even after the raw messages have expired.
     """
     state = spark.read.load(checkpoint, "statestore")
-    # The job's own aggregates come first. Names would not do, as extra ones may also be "sum".
+    if not _MAIN_JOB_STATE.match(state.schema.simpleString()):
+        raise ValueError(f"{checkpoint} is not a checkpoint of the main job")
+    # Names would not do, as extra aggregates may also be called "sum".
     saved = record(**{f"at_{n}": f.dataType for n, f in enumerate(state.schema["value"].dataType)})
     sales, orders, product = (F.col("value").cast(saved)[name] for name in saved.names[:3])
     minutes = state.select("key.window.start", sales, orders, sales / orders, product)
-    output.publish(encode_rows(minutes.toDF(*MINUTE_TOTALS.names)), label)
+    minutes, backlog = minutes.toDF(*MINUTE_TOTALS.names), open_backlog(spark, checkpoint)
+    minutes = plus_backlog(minutes, backlog) if backlog.exists() else minutes
+    output.publish(encode_rows(minutes), label)
 
 
-def resend_corrected(rejects: DataFrame, topic: Topic, label: str | None = None) -> None:
+def resend_corrected(
+    rejects: DataFrame, purchases: DataFrame, topic: Topic, label: str | None = None
+) -> None:
     """Send quarantined purchases again whose only fault is a misspelt payment type, corrected.
 
-    Pass each stretch of the quarantine once, or under the same ``label``, so none is sent twice.
+    A purchase that was refused in several copies is sent once, and one that its buyer has already
+    retried with success among ``purchases`` is not sent at all. Pass each stretch of the quarantine
+    once, or under the same ``label``.
     """
-    refused = decode_purchases(rejects.where(F.col("reason") == "bad_payment"))
-    with cached(refused.select(*PURCHASE_FIELDS)) as purchases:
-        topic.publish(encode_purchases(correct_payment_types(purchases)), label)
+    decoded = decode_purchases(rejects.where(F.col("reason") == "bad_payment"))
+    with cached(decoded.select(*ARCHIVED_PURCHASE.names)) as refused:
+        lost = without_retried(refused, purchases).select(*PURCHASE_FIELDS)
+        topic.publish(encode_purchases(correct_payment_types(lost).distinct()), label)

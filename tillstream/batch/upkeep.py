@@ -1,5 +1,7 @@
 """Repairs of the store and the archive. Running any of them twice changes nothing more."""
 
+import math
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 from uuid import uuid4
 
@@ -7,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import utc_date
-from tillstream.functions.parsing import parse_event_time
+from tillstream.functions.parsing import parse_clock_time
 from tillstream.operators.conform import conform_totals
 from tillstream.operators.duplicates import missing_from
 from tillstream.operators.messages import passed
 from tillstream.operators.purchases import decode_purchases, valid_purchases
-from tillstream.operators.revisions import current_minutes
-from tillstream.operators.totals import minute_totals
-from tillstream.schemas import ARCHIVED_PURCHASE
+from tillstream.operators.revisions import current_minutes, hourly_revisions
+from tillstream.operators.totals import as_stored, minute_totals
+from tillstream.schemas import ACCEPTED_PAYMENT_TYPES, ARCHIVED_PURCHASE
 from tillstream.sources.dated import DatedTable
 from tillstream.sources.scratch import materialize
 from tillstream.sources.stores import Store
@@ -28,10 +30,11 @@ def drop_superseded_revisions(store: DatedTable) -> None:
 def reload_rejected_totals(rejects: DataFrame, store: Store, label: str) -> None:
     """Store the quarantined totals whose only fault is a readable time in another spelling.
 
-    A publisher that runs outside UTC, for example, writes an offset that the loader refuses.
+    A publisher that runs outside UTC, for example, writes an offset that the loader refuses. A date
+    without a time of day could mean any minute, so it stays in quarantine.
     """
     mistimed = rejects.where(F.col("reason") == "bad_timestamp").drop("reason")
-    store.append(passed(conform_totals(mistimed, parse_event_time)), label)
+    store.append(passed(conform_totals(mistimed, parse_clock_time)), label)
 
 
 def day_range(first_day: date, last_day: date) -> list[str]:
@@ -41,18 +44,44 @@ def day_range(first_day: date, last_day: date) -> list[str]:
     return [str(first_day + timedelta(days=n)) for n in range((last_day - first_day).days + 1)]
 
 
-def rebuild_days(store: DatedTable, purchases: DataFrame, first_day: date, last_day: date) -> None:
+def rebuild_days(
+    store: DatedTable,
+    purchases: DataFrame,
+    first_day: date,
+    last_day: date,
+    length: str = "1 minute",
+    accepted: Sequence[str] = ACCEPTED_PAYMENT_TYPES,
+) -> None:
     """Recompute a range of UTC days, both included, from archived purchases.
 
-    All days change at once. One without any sale ends up empty.
+    All days change at once. One without any sale ends up empty. Pass the window ``length``, which
+    must divide a day, and the ``accepted`` payment types that the store was loaded with.
     """
     in_range = F.col("transaction_time").between(
         datetime.combine(first_day, time.min, UTC), datetime.combine(last_day, time.max, UTC)
     )
-    minutes = minute_totals(valid_purchases(purchases).where(in_range)).withColumns(
-        {"order_date": F.col("window_start"), "top_product": F.col("top_product_id").cast("string")}
-    )
-    store.replace_days(minutes, days=day_range(first_day, last_day))
+    minutes = minute_totals(valid_purchases(purchases, accepted).where(in_range), length)
+    store.replace_days(as_stored(minutes), days=day_range(first_day, last_day))
+
+
+def expire_minutes(store: DatedTable, hourly: DatedTable, first_kept_day: date) -> list[str]:
+    """Replace the store's revisions before a UTC day by rows of ``hourly`` totals.
+
+    The hours are written before the minutes go, so an interrupted run can simply be repeated.
+    Revisions that arrive after their day has expired cannot be added to its hours without counting
+    twice. Such a day stays in the store until it is rebuilt, and is returned.
+    """
+    days = [day for day in store.days() if day < str(first_kept_day)]
+    hours = materialize(hourly_revisions(store.read_days(days)))
+    days = set(hourly.days_of(hours))
+    orders = F.coalesce(F.col("total_orders").cast("double"), F.lit(math.inf))
+    known = hourly.read_days(days).select("order_date", orders.alias("known"))
+    compared = known.join(hours.select("order_date", orders.alias("now")), "order_date", "left")
+    held_back = hourly.days_of(compared.where("now IS NULL OR now < known"))
+    if expiring := sorted(days.difference(held_back)):
+        hourly.replace_days(hours.where(utc_date("order_date").cast("string").isin(expiring)))
+        store.replace_days(hours.limit(0), days=expiring)
+    return sorted(held_back)
 
 
 def merge_into_archive(messages: DataFrame, archive: DatedTable) -> DataFrame:

@@ -5,9 +5,17 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.batch import incremental, publishing, upkeep
-from tillstream.cli.common import Commands, add_command, configured_store, existing
+from tillstream.batch import incremental, publishing, summaries, upkeep
+from tillstream.cli.common import (
+    Commands,
+    add_command,
+    add_window_choices,
+    configured_store,
+    existing,
+    moment,
+)
 from tillstream.operators.messages import last_published
+from tillstream.operators.purchases import valid_purchases
 from tillstream.schemas import MINUTE_TOTALS, ORDER_LINE
 from tillstream.sources.stores import open_archive, open_quarantine, parquet_store, read_archive
 from tillstream.sources.topics import open_topic
@@ -32,11 +40,13 @@ def add_commands(commands: Commands) -> None:
 
     parser = add_command(commands, "backfill", _backfill, source=_RAW, output="the topic of totals")
     parser.add_argument("--label", help=_ONCE)
+    add_window_choices(parser)
 
     add_command(commands, "restore", _restore, checkpoint="the main job's", output="a topic")
 
     parser = add_command(commands, "resend", _resend, quarantine="its folder", topic=_RAW)
     parser.add_argument("day", **day)
+    parser.add_argument("--archive", required=True, help=f"{_ARCHIVE}, to find retried ones in")
 
     parser = add_command(commands, "reload", _reload, quarantine="its folder", store="the store")
     parser.add_argument("day", **day)
@@ -44,23 +54,26 @@ def add_commands(commands: Commands) -> None:
     parser = add_command(commands, "rebuild", _rebuild, store=_STORE, archive=_ARCHIVE)
     parser.add_argument("first_day", **day)
     parser.add_argument("last_day", **day)
+    add_window_choices(parser)
+
+    parser = add_command(commands, "expire", _expire, store=_STORE, hourly="the folder for hours")
+    parser.add_argument("first_kept_day", **day)
+
+    add_command(commands, "sketch", _sketch, archive=_ARCHIVE, output="a new folder")
+    parser = add_command(commands, "sample", _sample, archive=_ARCHIVE, output="a new folder")
+    parser.add_argument("--fraction", type=float, default=0.1, help="the share of sales to take")
 
     add_command(commands, "compact", _compact, store=_STORE)
     add_command(commands, "compact-archive", _compact_archive, archive="the archive's folder")
     add_command(commands, "merge", _merge, source=_RAW, archive="the archive's folder")
 
     parser = add_command(commands, "extend", _extend, archive=_ARCHIVE, table="the table's folder")
-    parser.add_argument("--before", type=_moment, help="a time up to which arrivals are complete")
+    parser.add_argument("--before", type=moment, help="a time up to which arrivals are complete")
 
     parser = add_command(commands, "late", _late, archive=_ARCHIVE, totals="the topic of totals")
     parser.add_argument("report", help="a new folder for the losses of each minute")
 
 
-def _moment(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-
-
 def _rejects_of_day(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.day >= datetime.now(UTC).date():
         raise SystemExit(f"{args.day} is not over yet, and each day is taken only once")
@@ -81,7 +94,8 @@ def _send(spark: SparkSession, args: Namespace) -> None:
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Reprocess a whole raw topic and publish one final message per minute."""
     source = open_topic(spark, existing(spark, args.source))
-    publishing.backfill_totals(source, open_topic(spark, args.output), args.label)
+    output = open_topic(spark, args.output)
+    publishing.backfill_totals(source, output, args.label, args.length, args.accepted)
 
 
 def _restore(spark: SparkSession, args: Namespace) -> None:
@@ -92,7 +106,8 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
 def _resend(spark: SparkSession, args: Namespace) -> None:
     """Correct and resend the purchases quarantined on a past day for a misspelt payment type."""
     rejects = _rejects_of_day(spark, args)
-    publishing.resend_corrected(rejects, open_topic(spark, args.topic), f"corrected-{args.day}")
+    sales, topic = read_archive(spark, args.archive), open_topic(spark, args.topic)
+    publishing.resend_corrected(rejects, sales, topic, f"corrected-{args.day}")
 
 
 def _reload(spark: SparkSession, args: Namespace) -> None:
@@ -104,8 +119,29 @@ def _reload(spark: SparkSession, args: Namespace) -> None:
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Recompute a range of days of the store from the archive."""
-    purchases = read_archive(spark, args.archive, upkeep.day_range(args.first_day, args.last_day))
-    upkeep.rebuild_days(parquet_store(spark, args.store), purchases, args.first_day, args.last_day)
+    store, days = parquet_store(spark, args.store), (args.first_day, args.last_day)
+    purchases = read_archive(spark, args.archive, upkeep.day_range(*days))
+    upkeep.rebuild_days(store, purchases, *days, args.length, args.accepted)
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Replace old minutes by hourly totals, and print the folders that may then be removed."""
+    store = parquet_store(spark, existing(spark, args.store))
+    held_back = upkeep.expire_minutes(store, parquet_store(spark, args.hourly), args.first_kept_day)
+    print(*store.superseded(), sep="\n")
+    if held_back:
+        raise SystemExit(f"revised after they expired, so rebuild them: {', '.join(held_back)}")
+
+
+def _sketch(spark: SparkSession, args: Namespace) -> None:
+    """Write hourly sketches of buyers, from which any period's distinct buyers can be estimated."""
+    summaries.write_buyer_sketches(valid_purchases(read_archive(spark, args.archive)), args.output)
+
+
+def _sample(spark: SparkSession, args: Namespace) -> None:
+    """Write a repeatable sample of the archived sales."""
+    sales = valid_purchases(read_archive(spark, args.archive))
+    summaries.write_sample(sales, args.output, args.fraction)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:

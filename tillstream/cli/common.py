@@ -2,10 +2,12 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from datetime import UTC, datetime
 from typing import Protocol
 
 from pyspark.sql import SparkSession
 
+from tillstream.schemas import ACCEPTED_PAYMENT_TYPES
 from tillstream.sources.files import Folder
 from tillstream.sources.stores import Store, open_store
 
@@ -29,6 +31,25 @@ def add_command(
     return parser
 
 
+def add_accepted(parser: ArgumentParser) -> None:
+    """Let the user choose which payment types make a sale."""
+    parser.add_argument(
+        "--accepted", nargs="+", default=ACCEPTED_PAYMENT_TYPES, help="payment types to count"
+    )
+
+
+def add_window_choices(parser: ArgumentParser, length: str = "1 minute") -> None:
+    """Let the user choose what is totalled, and per which window."""
+    parser.add_argument("--length", default=length, help="the length of a window")
+    add_accepted(parser)
+
+
+def moment(text: str) -> datetime:
+    """An ISO date or time, which is UTC unless it names a zone."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
 def existing(spark: SparkSession, location: str) -> str:
     """Refuse a path at which there is nothing, since it would silently read as empty."""
     is_path = not location.startswith(("kafka:", "jdbc:", "table:"))

@@ -4,15 +4,16 @@ import importlib
 import inspect
 import pkgutil
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream import plans
 from tillstream.batch.incremental import open_minute_table
-from tillstream.cli.common import Commands, add_command, configured_store, existing
+from tillstream.cli.common import Commands, add_command, configured_store, existing, moment
 from tillstream.cli.streams import TRACKED_TABLES
-from tillstream.operators.messages import first_messages
+from tillstream.operators.messages import some_messages
 from tillstream.operators.revisions import register_views
 from tillstream.sources.stores import open_archive, open_quarantine
 from tillstream.sources.topics import open_topic
@@ -27,6 +28,15 @@ _TABLES = {
     "scored": open_scored_purchases,
     **{kind: open_table for kind, (open_table, _) in TRACKED_TABLES.items()},
 }
+# How to read a plan's parameters from the command line, by their types.
+_PARAMETER_TYPES = {
+    datetime: {"type": moment},
+    date: {"type": date.fromisoformat},
+    int: {"type": int},
+    float: {"type": float},
+    Sequence[datetime]: {"type": moment, "nargs": "+"},
+    Sequence[str]: {"nargs": "+"},
+}
 
 
 def available_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -56,8 +66,21 @@ def add_commands(commands: Commands) -> None:
     for name, plan in available_plans().items():
         parser = reports.add_parser(name, help=plan.__doc__, description=plan.__doc__)
         parser.set_defaults(plan=plan)
-        parser.add_argument("data_dir", help="the folder with the shop's five Parquet tables")
+        parser.add_argument("data_dir", help="the folder with the shop's Parquet tables")
         _add_result_options(parser)
+        for parameter in _parameters(plan):
+            if parameter.name != "rows":
+                parser.add_argument(
+                    f"--{parameter.name.replace('_', '-')}",
+                    default=parameter.default,
+                    help="by default %(default)s",
+                    **_PARAMETER_TYPES.get(parameter.annotation, {}),
+                )
+
+
+def _parameters(plan: Callable) -> list[inspect.Parameter]:
+    """What a plan takes besides the session and the data folder."""
+    return list(inspect.signature(plan).parameters.values())[2:]
 
 
 def _add_result_options(parser: ArgumentParser) -> None:
@@ -74,9 +97,9 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
-    """Show the first messages of a topic."""
+    """Show a few messages of a topic, without reading the rest."""
     topic = open_topic(spark, existing(spark, args.topic))
-    first_messages(topic.read(), args.rows).show(args.rows, truncate=False)
+    some_messages(topic.read(), args.rows).show(args.rows, truncate=False)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -92,4 +115,5 @@ def _show(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made plan over a data folder."""
-    _deliver(args.plan(spark, args.data_dir), args)
+    chosen = {parameter.name: getattr(args, parameter.name) for parameter in _parameters(args.plan)}
+    _deliver(args.plan(spark, args.data_dir, **chosen), args)

@@ -7,10 +7,17 @@ from functools import partial, wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.cli.common import Commands, add_command, configured_store
+from tillstream.cli.common import (
+    Commands,
+    add_accepted,
+    add_command,
+    add_window_choices,
+    configured_store,
+    existing,
+)
 from tillstream.models.anomalies import BuyingHabits
 from tillstream.operators.purchases import decode_purchases, valid_purchases
-from tillstream.schemas import ACCEPTED_PAYMENT_TYPES, ORDER_LINE
+from tillstream.schemas import ORDER_LINE
 from tillstream.sources.stores import open_archive, open_quarantine, parquet_store, read_archive
 from tillstream.sources.tables import ParquetTable
 from tillstream.sources.topics import Topic, open_topic
@@ -42,29 +49,35 @@ def add_commands(commands: Commands) -> None:
     """Add one sub-command per stream."""
     stream = partial(_add_stream, commands)
     publishing = partial(stream, source=_RAW, output="the topic to publish to")
-    accepted = {"nargs": "+", "default": ACCEPTED_PAYMENT_TYPES, "help": "payment types to count"}
+    only_new = {"action": "store_true", "help": "start at the end of the raw topic"}
 
     parser = add_command(commands, "flow", _logged(_flow), folder="for topics, tables and progress")
     parser.add_argument("--order-lines", help=f"{_LINES}, to publish them too")
     parser.add_argument("--raw", help=f"{_RAW}, if it lies outside the folder")
     parser.add_argument("--totals", help=f"{_TOTALS}, if it lies outside the folder")
     parser.add_argument("--store", help="the store, if it lies outside the folder")
+    start = parser.add_mutually_exclusive_group()
+    start.add_argument("--only-new", **only_new)
+    start.add_argument("--backfill", action="store_true", help="total the backlog in one batch")
+    add_window_choices(parser)
     _add_pace(parser)
 
     stream("publish-new", _publish_new, lines=_LINES, topic=_RAW)
 
     parser = publishing("totals", _totals)
-    parser.add_argument("--only-new", action="store_true", help="start at the end of the topic")
-    parser.add_argument("--length", default="1 minute", help="the length of a window")
-    parser.add_argument("--accepted", **accepted)
+    parser.add_argument("--only-new", **only_new)
+    add_window_choices(parser)
     parser.add_argument("--extra", nargs="+", default=[], help="such as 'sum(quantity) AS units'")
 
     to_folder = partial(stream, source=_TOTALS, store="the store's folder")
+    archiver = stream("archive", _archive, source=_RAW, archive="the archive's folder")
+    add_accepted(archiver)
     for parser in (
+        archiver,
+        stream("migrate", _migrate, old_store="the store to copy", source=_TOTALS, store="the new"),
         stream("load", _load, source=_TOTALS, store="the store"),
         to_folder("upsert", _upsert),
         to_folder("roll-up", _roll_up, rollups="the folder for hourly, daily and weekly sales"),
-        stream("archive", _archive, source=_RAW, archive="the archive's folder"),
     ):
         parser.add_argument("--quarantine", required=True, help="the folder for refused messages")
 
@@ -73,14 +86,13 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--final-only", action="store_true", help="publish each minute just once")
 
     parser = publishing("sliding-totals", _sliding_totals)
-    parser.add_argument("--length", default="5 minutes", help="the length of a window")
+    add_window_choices(parser, "5 minutes")
     parser.add_argument("--step", default="1 minute", help="the time between two windows")
-    parser.add_argument("--accepted", **accepted)
 
     parser = publishing("distinct-totals", _distinct_totals)
     parser.add_argument("--horizon", help="forget a purchase this long after it arrived")
 
-    publishing("top-product", _top_product)
+    add_accepted(publishing("top-product", _top_product))
     publishing("buyer-estimates", _buyer_estimates)
     publishing("feed-health", _feed_health)
 
@@ -146,7 +158,8 @@ def _flow(spark: SparkSession, args: Namespace) -> None:
     }
     given = {name: getattr(args, name) for name in openers}
     elsewhere = {name: openers[name](spark, place) for name, place in given.items() if place}
-    flow = SalesFlow.in_folder(spark, args.folder, **elsewhere)
+    choices = {name: getattr(args, name) for name in ("accepted", "length", "only_new", "backfill")}
+    flow = SalesFlow.in_folder(spark, args.folder, **elsewhere, **choices)
     if args.every:
         flow.run(args.every)
     else:
@@ -172,6 +185,13 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     _run(loader.start_loader, args, _source(spark, args), *tables)
 
 
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Copy a store into a new one, such as table:shop.minutes, and go on loading that."""
+    old_rows = configured_store(spark, existing(spark, args.old_store)).read()
+    tables = configured_store(spark, args.store), open_quarantine(spark, args.quarantine)
+    _run(loader.start_migrated_loader, args, old_rows, _source(spark, args), *tables)
+
+
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Load minute totals so that the store keeps one row per minute."""
     tables = parquet_store(spark, args.store), open_quarantine(spark, args.quarantine)
@@ -188,7 +208,7 @@ def _roll_up(spark: SparkSession, args: Namespace) -> None:
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Split raw messages into an archive of sales and a quarantine."""
     tables = open_archive(spark, args.archive), open_quarantine(spark, args.quarantine)
-    _run(loader.start_archiver, args, _source(spark, args), *tables)
+    _run(loader.start_archiver, args, _source(spark, args), *tables, accepted=args.accepted)
 
 
 def _bounded_totals(spark: SparkSession, args: Namespace) -> None:
@@ -211,7 +231,7 @@ def _distinct_totals(spark: SparkSession, args: Namespace) -> None:
 
 def _top_product(spark: SparkSession, args: Namespace) -> None:
     """Publish minute totals with each minute's most ordered product."""
-    _publish(start_top_product_totals, spark, args)
+    _publish(start_top_product_totals, spark, args, accepted=args.accepted)
 
 
 def _buyer_estimates(spark: SparkSession, args: Namespace) -> None:

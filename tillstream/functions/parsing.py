@@ -35,6 +35,11 @@ def parse_event_time(text: Column) -> Column:
     return zoned.try_cast("timestamp")
 
 
+def parse_clock_time(text: Column) -> Column:
+    """Like ``parse_event_time``, but a date alone, which names no minute, is unreadable."""
+    return F.when(~_spells(text, _DATE), parse_event_time(text))
+
+
 def parse_window_start(text: Column) -> Column:
     """Read ``Y-M-DTh:m:s.fZ`` or ``Y-M-D h:m:s`` as a UTC instant."""
     zoned = F.when(_spells(text, _ISO_WINDOW_START), text).when(

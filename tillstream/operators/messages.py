@@ -43,6 +43,11 @@ def first_messages(messages: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
+def some_messages(messages: DataFrame, count: int = 5) -> DataFrame:
+    """Any few messages with their readable text. Reading stops as soon as there are enough."""
+    return messages.limit(count).select(*ARRIVAL_ORDER, utf8_text(F.col("value")).alias("value"))
+
+
 def rejected(classified: DataFrame) -> DataFrame:
     """The classified messages that have a ``reason``, with their original bytes."""
     return classified.where(F.col("reason").isNotNull()).select(*REJECTED_MESSAGE.names)

@@ -7,6 +7,7 @@ from tillstream.functions.checks import is_valid_apart_from_payment, is_valid_pu
 from tillstream.functions.clock import period_number, plus_seconds
 from tillstream.operators.purchases import with_buyer, with_product
 from tillstream.scaling.joins import join_lookup
+from tillstream.scaling.ranges import TimeRanges
 from tillstream.schemas import ARRIVAL_ORDER
 from tillstream.sources.scratch import materialize
 
@@ -42,6 +43,15 @@ def match_retries(
     )
 
 
+def without_retried(refused: DataFrame, purchases: DataFrame, span: int = 300) -> DataFrame:
+    """The refused purchases for which ``match_retries`` finds no sale among ``purchases``."""
+    near = TimeRanges(refused, "transaction_time", span).touch("transaction_time")
+    sales = payment_attempts(purchases.where(near)).where("paid")
+    attempts = payment_attempts(refused).union(sales).withColumn("involved", F.lit(True))
+    retried = materialize(_next_sales(_moments(attempts), span).select(*_MOMENT_KEYS))
+    return join_lookup(refused, retried, _MOMENT_KEYS, "anti").select(*refused.columns)
+
+
 def _moments(attempts: DataFrame) -> DataFrame:
     """Per buyer, product and time: the first sale, and whether anything was refused."""
     paid = F.col("paid")

@@ -53,10 +53,18 @@ def _current_totals() -> Column:
     return F.max(F.struct("total_orders", "total_sales")).alias("current")
 
 
+def _sum_of_counts(counts: Column) -> Column:
+    """Messages may claim any count, so their sum is null rather than fatal beyond ``bigint``."""
+    return F.sum(counts.cast("decimal(38)")).try_cast("long")
+
+
 def roll_up(revisions: DataFrame) -> DataFrame:
-    """Sales per hour, day and week, counting only the current revision of each minute."""
+    """Sales per hour, day and week, counting only the current revision of each minute.
+
+    A period with more orders than a ``bigint`` holds has null orders and a null average.
+    """
     minutes = revisions.groupBy("order_date").agg(_current_totals())
-    sales, orders = F.sum("current.total_sales"), F.sum("current.total_orders")
+    sales, orders = F.sum("current.total_sales"), _sum_of_counts(F.col("current.total_orders"))
     return (
         minutes.select(reporting_periods("order_date"), "current")
         .groupBy("grain", "period_start")
@@ -69,6 +77,13 @@ def roll_up(revisions: DataFrame) -> DataFrame:
     )
 
 
+def hourly_revisions(revisions: DataFrame) -> DataFrame:
+    """The hours of ``roll_up`` in the five stored columns, without a product."""
+    hours = roll_up(revisions).where(F.col("grain") == "hour")
+    stored = {"order_date": F.col("period_start"), "top_product": F.lit(None).cast("string")}
+    return hours.withColumns(stored).select(*STORED_FIELDS)
+
+
 def audit_overcount(revisions: DataFrame) -> DataFrame:
     """Per day: plain sums against sums of current revisions, repeats, and wrong averages."""
     copies, orders, sales = F.col("copies"), F.col("total_orders"), F.col("total_sales")
@@ -80,7 +95,7 @@ def audit_overcount(revisions: DataFrame) -> DataFrame:
         F.sum(copies).alias("stored_rows"),
         F.count("*").alias("distinct_rows"),
         F.sum(sales * copies).alias("naive_sales"),
-        F.sum(orders * copies).alias("naive_orders"),
+        F.sum(orders.cast("decimal(19)") * copies).alias("naive_orders"),
         F.sum(F.when(has_bad_average, copies).otherwise(0)).alias("bad_average_rows"),
         _current_totals(),
     )
@@ -89,9 +104,9 @@ def audit_overcount(revisions: DataFrame) -> DataFrame:
         F.sum("distinct_rows").alias("distinct_rows"),
         F.count("*").alias("minute_count"),
         F.sum("naive_sales").alias("naive_sales"),
-        F.sum("naive_orders").alias("naive_orders"),
+        _sum_of_counts(F.col("naive_orders")).alias("naive_orders"),
         F.sum("current.total_sales").alias("current_sales"),
-        F.sum("current.total_orders").alias("current_orders"),
+        _sum_of_counts(F.col("current.total_orders")).alias("current_orders"),
         F.sum("bad_average_rows").alias("bad_average_rows"),
     )
 
@@ -130,7 +145,7 @@ def audit_against_sales(revisions: DataFrame, sales: DataFrame) -> DataFrame:
         stored.join(recomputed, "order_date", "full")
         .groupBy(utc_date("order_date").alias("sale_date"))
         .agg(
-            F.sum(F.zeroifnull(stored_orders)).alias("store_orders"),
+            _sum_of_counts(F.zeroifnull(stored_orders)).alias("store_orders"),
             F.sum(F.zeroifnull(orders)).alias("archive_orders"),
             *[F.count_if(fault).alias(name) for name, fault in faults.items()],
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.purchases import decode_purchases, valid_purchases
-from tillstream.schemas import ACCEPTED_PAYMENT_TYPES
+from tillstream.schemas import ACCEPTED_PAYMENT_TYPES, STORED_FIELDS
 
 
 def sales_measures() -> list[Column]:
@@ -49,6 +49,13 @@ def minute_totals(
     return window_totals(sales, length, extra=[F.min("product_id").alias("top_product_id"), *extra])
 
 
+def as_stored(totals: DataFrame) -> DataFrame:
+    """Minute totals in the five columns of the store."""
+    product = F.col("top_product_id").cast("string")
+    renamed = totals.withColumns({"order_date": F.col("window_start"), "top_product": product})
+    return renamed.select(*STORED_FIELDS)
+
+
 def feed_totals(
     messages: DataFrame,
     length: str = "1 minute",

@@ -1,6 +1,6 @@
 """Ready-made jobs and reports, each a function of ``(spark, data_dir)``.
 
-``data_dir`` holds the shop's five Parquet tables. A plan never changes them: whatever it writes
+``data_dir`` holds the shop's seven Parquet tables. A plan never changes them: whatever it writes
 goes to a scratch folder under ``spark.checkpoint.dir``. Beside most plans stands a ``*_SQL``
 constant that states the same result in DuckDB's SQL, which the tests compare it with.
 """

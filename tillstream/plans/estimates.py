@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.batch.summaries import write_buyer_sketches, write_sample
 from tillstream.operators import sketches
-from tillstream.operators.purchases import with_buyer
 from tillstream.plans import inputs
-from tillstream.sources.scratch import materialize
+from tillstream.sources.scratch import scratch_folder
 
 
-def approx_buyers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_buyers_rollup(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Write one sketch of buyers per hour, and count hours, days and weeks from those alone."""
-    sales = with_buyer(inputs.archived_sales(spark, data_dir))
-    written = materialize(sketches.hourly_buyer_sketches(sales))
+    path = keep or f"{scratch_folder(spark, 'sketches')}/hours"
+    written = write_buyer_sketches(inputs.archived_sales(spark, data_dir), path)
     return sketches.roll_up_sketches(written)
 
 
@@ -49,10 +49,12 @@ FROM sales WHERE product_id IS NOT NULL GROUP BY 1, 2
 """
 
 
-def sampled_daily_sales(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
+def sampled_daily_sales(
+    spark: SparkSession, data_dir: str, fraction: float = 0.1, keep: str | None = None
+) -> DataFrame:
     """Write a repeatable sample of the sales, and estimate each day's sales from it."""
     sales = inputs.archived_sales(spark, data_dir)
-    written = materialize(sketches.draw_sample(sales, fraction))
+    written = write_sample(sales, keep or f"{scratch_folder(spark, 'sample')}/sales", fraction)
     return sketches.estimate_daily_sales(sales, written, fraction)
 
 

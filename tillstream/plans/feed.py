@@ -7,7 +7,13 @@ from tillstream.batch.publishing import backfill_totals, publish_order_lines, re
 from tillstream.batch.upkeep import merge_into_archive, reload_rejected_totals
 from tillstream.functions.parsing import utf8_text
 from tillstream.operators.conform import conform_totals
-from tillstream.operators.messages import first_messages, rejected, unpack
+from tillstream.operators.messages import (
+    first_messages,
+    passed,
+    rejected,
+    unpack,
+    without_passed_bytes,
+)
 from tillstream.operators.purchases import (
     blank_overflows,
     classify_messages,
@@ -16,6 +22,7 @@ from tillstream.operators.purchases import (
 )
 from tillstream.plans import inputs
 from tillstream.schemas import MINUTE_TOTALS, PURCHASE_FIELDS
+from tillstream.session import cached
 from tillstream.sources.scratch import scratch_folder
 from tillstream.sources.stores import open_archive, open_quarantine, parquet_store
 from tillstream.sources.topics import FolderTopic
@@ -111,17 +118,22 @@ FROM feed WHERE NOT is_sale
 
 def resend_corrected_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win back sales quarantined for a misspelt payment type; return the purchases sent again."""
-    rejects = _quarantined(classify_messages(inputs.raw_topic(spark, data_dir).read()))
     topic = FolderTopic(spark, scratch_folder(spark, "raw-topic"))
-    resend_corrected(rejects, topic)
+    messages = classify_messages(inputs.raw_topic(spark, data_dir).read())
+    with cached(without_passed_bytes(messages)) as classified:
+        resend_corrected(_quarantined(classified), passed(classified), topic)
     return decode_purchases(topic.read()).select(*PURCHASE_FIELDS)
 
 
-# The purchases that would be sales but for their payment type, before any correction.
-REFUSED_PAYMENTS_SQL = f"""
+# The purchases that would be sales but for their payment type and were not retried with success.
+LOST_PAYMENTS_SQL = f"""
 WITH {inputs.FEED_SQL}
 SELECT {inputs.PURCHASE_FIELDS_SQL}
-FROM feed WHERE price_ok AND total_ok AND time_ok AND NOT payment_ok
+FROM feed ANTI JOIN feed_sales AS retry
+    ON retry.user_id = feed.user_id AND retry.product_id = feed.product_id
+    AND retry.transaction_time > feed.transaction_time
+    AND retry.transaction_time <= feed.transaction_time + INTERVAL 300 SECOND
+WHERE price_ok AND total_ok AND time_ok AND NOT payment_ok
 """
 
 
@@ -150,7 +162,7 @@ RELOADED_TOTALS_SQL = f"""
 WITH {inputs.TOTALS_TOPIC_SQL},
 mistimed AS (
     SELECT *, sent_start AS sent_time, {inputs.TIME_PARTS_SQL}
-    FROM judged_totals WHERE reason = 'bad_timestamp'
+    FROM judged_totals WHERE reason = 'bad_timestamp' AND sent_start LIKE '%:%'
 ),
 retimed AS (
     SELECT date_trunc('second', {inputs.EVENT_TIME_SQL}) AS order_date,

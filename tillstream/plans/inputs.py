@@ -42,6 +42,17 @@ def stored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ParquetTable(spark, f"{data_dir}/stored_minutes.parquet", STORED_MINUTE).read()
 
 
+def past_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales of an earlier archive."""
+    path = f"{data_dir}/past_transactions.parquet"
+    return valid_purchases(ParquetTable(spark, path, ARCHIVED_PURCHASE).read())
+
+
+def past_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store that was loaded from the same feed as the earlier archive."""
+    return ParquetTable(spark, f"{data_dir}/past_minutes.parquet", STORED_MINUTE).read()
+
+
 def raw_topic(spark: SparkSession, data_dir: str) -> ExportedTopic:
     """The topic of purchase messages."""
     return ExportedTopic(spark, f"{data_dir}/raw_messages.parquet")

@@ -1,11 +1,15 @@
 """The streams that fill tables, run over a whole topic. Each returns what it stored."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import utc_date
 from tillstream.operators.revisions import current_minutes, upsert_outcomes
 from tillstream.plans import inputs
+from tillstream.schemas import ACCEPTED_PAYMENT_TYPES
 from tillstream.sources.scratch import scratch_folder
 from tillstream.sources.stores import open_archive, open_quarantine, parquet_store
 from tillstream.streaming.flow import SalesFlow
@@ -45,6 +49,35 @@ FROM feed_sales GROUP BY 1
 """
 
 
+def backfill_then_go_live(
+    spark: SparkSession,
+    data_dir: str,
+    live_from: datetime = inputs.SECOND_RUN_STARTS,
+    length: str = "5 minutes",
+    accepted: Sequence[str] = (*ACCEPTED_PAYMENT_TYPES, "voucher"),
+) -> DataFrame:
+    """Backfill the store, then stream the later messages; say how many orders were backfilled."""
+    choices = {"length": length, "accepted": accepted, "backfill": True}
+    flow = SalesFlow.in_folder(spark, scratch_folder(spark, "flow"), **choices)
+    messages = inputs.raw_topic(spark, data_dir).read()
+    for arrived in (F.col("received_at") < live_from, F.col("received_at") >= live_from):
+        flow.raw.publish(messages.where(arrived))
+        flow.catch_up()
+    backlog = flow.backlog_totals(spark).select("window_start", "total_orders")
+    backlog = backlog.toDF("order_date", "backlog_orders")
+    return flow.current_minutes().join(backlog, "order_date", "left").fillna({"backlog_orders": 0})
+
+
+BACKFILLED_WINDOWS_SQL = f"""
+WITH {inputs.FEED_SQL}
+SELECT time_bucket(INTERVAL 5 MINUTE, transaction_time) AS order_date, {inputs.SALES_MEASURES_SQL},
+    min(product_id)::VARCHAR AS top_product,
+    count(*) FILTER (received_at < TIMESTAMP '2024-03-01 20:01:30') AS backlog_orders
+FROM feed WHERE price_ok AND total_ok AND time_ok AND (payment_ok OR payment_type = 'voucher')
+GROUP BY 1
+"""
+
+
 def order_lines_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the order lines, total them and load the totals; return the current minutes."""
     lines = inputs.order_lines(spark, data_dir).stream()
@@ -104,7 +137,7 @@ LOADED_ROLLUP_SQL = f"""
 WITH {inputs.TOTALS_TOPIC_SQL},
 minutes AS (SELECT * FROM loadable QUALIFY row_number() OVER ({inputs.BEST_REVISION_FIRST_SQL}) = 1)
 SELECT grain, date_trunc(grain, order_date) AS period_start, count(*) AS minute_count,
-    sum(total_sales) AS total_sales, sum(total_orders)::BIGINT AS total_orders,
+    sum(total_sales) AS total_sales, try_cast(sum(total_orders) AS BIGINT) AS total_orders,
     sum(total_sales) / nullif(sum(total_orders), 0) AS avg_order_value
 FROM (SELECT *, unnest(['hour', 'day', 'week']) AS grain FROM minutes) GROUP BY 1, 2
 """

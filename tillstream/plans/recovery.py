@@ -4,6 +4,7 @@ Run them on a new cluster or file system before trusting it with the real checkp
 """
 
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,14 @@ from tillstream.operators.messages import last_published, unpack
 from tillstream.plans import inputs
 from tillstream.schemas import MINUTE_TOTALS
 from tillstream.sources.scratch import scratch_folder
-from tillstream.sources.stores import open_quarantine, parquet_store
+from tillstream.sources.stores import CatalogStore, open_quarantine, parquet_store
 from tillstream.sources.topics import FolderTopic
-from tillstream.streaming.loader import quarantining, start_loader
+from tillstream.streaming.loader import (
+    copy_store,
+    quarantining,
+    start_loader,
+    start_migrated_loader,
+)
 from tillstream.streaming.runner import BatchWriter, start_writing
 from tillstream.streaming.totals import start_minute_totals
 
@@ -84,6 +90,28 @@ def stream_load_aggregates_restart(
     return store.read()
 
 
+def migrate_store_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the store into the catalog and load the topic, interrupted once; read it with SQL."""
+    folder, database = scratch_folder(spark, "migration-drill"), f"drill_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION :path", {"path": f"{folder}/database"})
+    store, checkpoint = CatalogStore(spark, f"{database}.stored_minutes"), f"{folder}/checkpoint"
+    quarantine = open_quarantine(spark, f"{folder}/quarantine")
+    old_rows = inputs.stored_revisions(spark, data_dir)
+    source = inputs.totals_topic(spark, data_dir)
+
+    copy_store(old_rows, store)
+    load = quarantining(store.append, quarantine)
+    _interrupt_after_write(conform_totals(source.stream()), load, checkpoint)
+    start_migrated_loader(old_rows, source, store, quarantine, checkpoint).awaitTermination()
+    return spark.sql(f"SELECT * FROM {database}.stored_minutes")
+
+
+MIGRATED_STORE_SQL = f"""
+WITH {inputs.STORE_SQL}, {inputs.TOTALS_TOPIC_SQL}
+SELECT * FROM store UNION ALL SELECT * EXCLUDE (message_id, received_at) FROM loadable
+"""
+
+
 def _interrupt_after_write(stream: DataFrame, write: BatchWriter, checkpoint: str) -> None:
     """Write the waiting batch, then fail the stream before it can record that progress."""
 

@@ -3,8 +3,9 @@
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstream.batch.upkeep import rebuild_days
+from tillstream.batch.upkeep import expire_minutes, rebuild_days
 from tillstream.operators import revisions
 from tillstream.plans import inputs
 from tillstream.sources.dated import DatedTable
@@ -77,6 +78,28 @@ FROM sales WHERE sale_date BETWEEN '2024-02-20' AND '2024-02-25' GROUP BY 1
 """
 
 
+def expire_store_minutes(
+    spark: SparkSession, data_dir: str, first_kept_day: date = date(2024, 2, 8)
+) -> DataFrame:
+    """Turn the old minutes of a copy of the store into hourly totals; return both tables' rows."""
+    store = _working_copy(spark, data_dir)
+    hourly = parquet_store(spark, scratch_folder(spark, "hours"))
+    expire_minutes(store, hourly, first_kept_day)
+    hours = hourly.read().select(F.lit("hour").alias("grain"), "*")
+    return hours.union(store.read().select(F.lit("minute"), "*"))
+
+
+EXPIRED_STORE_SQL = f"""
+WITH {inputs.STORE_SQL}
+SELECT 'hour' AS grain, date_trunc('hour', order_date) AS order_date,
+    sum(total_sales) AS total_sales, try_cast(sum(total_orders) AS BIGINT) AS total_orders,
+    sum(total_sales) / nullif(try_cast(sum(total_orders) AS BIGINT), 0) AS avg_order_value,
+    NULL::VARCHAR AS top_product
+FROM current_store WHERE order_date < '2024-02-08' GROUP BY 2
+UNION ALL SELECT 'minute', * FROM store WHERE order_date >= '2024-02-08'
+"""
+
+
 def store_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly, daily and weekly sales from the store, without superseded revisions."""
     return revisions.roll_up(inputs.stored_revisions(spark, data_dir))
@@ -116,13 +139,14 @@ FROM marked GROUP BY 1
 
 
 def store_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the store against the archive day by day, to choose the days to rebuild."""
-    stored = inputs.stored_revisions(spark, data_dir)
-    return revisions.audit_against_sales(stored, inputs.archived_sales(spark, data_dir))
+    """Check the earlier store against its archive day by day, to choose the days to rebuild."""
+    stored = inputs.past_revisions(spark, data_dir)
+    return revisions.audit_against_sales(stored, inputs.past_sales(spark, data_dir))
 
 
 ARCHIVE_AUDIT_SQL = f"""
-WITH {inputs.STORE_SQL}, {inputs.ARCHIVE_SQL},
+WITH stored_minutes AS (FROM past_minutes), transactions AS (FROM past_transactions),
+{inputs.STORE_SQL}, {inputs.ARCHIVE_SQL},
 recomputed AS (
     SELECT date_trunc('minute', transaction_time) AS order_date,
         count(*) AS orders, sum(total_amount) AS amount

@@ -26,7 +26,7 @@ def join_lookup(
     how: str = "inner",
     lookup_rows: int | None = None,
 ) -> DataFrame:
-    """An inner, left or semi join that never sends all rows of one key to one task.
+    """An inner, left, semi or anti join that never sends all rows of one key to one task.
 
     A lookup is broadcast if it takes at most ``spark.tillstream.broadcastBytes`` of memory. A
     larger one is shuffled, with the hot keys of ``rows`` salted. The lookup is measured unless

@@ -87,9 +87,7 @@ class DatedTable:
 
     def scan(self, start: datetime, end: datetime) -> DataFrame:
         """Rows from ``start`` up to but excluding ``end``. Other days' files are not opened."""
-        first, last, time = F.lit(start), F.lit(end), F.col(self.time_column)
-        days = self._with_day().where(F.col("day").between(utc_date(first), utc_date(last)))
-        return days.where((time >= first) & (time < last)).drop("day")
+        return within(self._with_day(), self.time_column, start, end)
 
     def read_days(self, days: Collection[str], before: str | None = None) -> DataFrame:
         """Rows of the given days, as they are now or were ``before`` the write with that label."""
@@ -181,6 +179,13 @@ class DatedTable:
         return self._folder.read(folders, schema)
 
 
+def within(dated: DataFrame, time_column: str, start: datetime, end: datetime) -> DataFrame:
+    """The rows of a half-open range of time, found by their ``day`` column, which is dropped."""
+    first, last, time = F.lit(start), F.lit(end), F.col(time_column)
+    days = dated.where(F.col("day").between(utc_date(first), utc_date(last)))
+    return days.where((time >= first) & (time < last)).drop("day")
+
+
 def _live_note(commit: Commit) -> str:
     """The last commit of each page gets this file, which names the live commits up to itself."""
     return f"{commit.folder}/_live.json"

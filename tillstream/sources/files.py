@@ -19,6 +19,12 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
         rows.write.partitionBy(*partition_by).parquet(path)
 
 
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder and return them as read from there."""
+    write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def hidden_name() -> str:
     """A unique name for unfinished output, which Spark's readers skip."""
     return f"_pending-{uuid4().hex}"

@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.sources.files import TemporaryFolder, write_parquet
+from tillstream.sources.files import TemporaryFolder, save_table
 
 _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
@@ -49,7 +49,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives lost executors, and leaves later steps with true size
     statistics, column pruning and a cheap ``count``.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return save_table(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")

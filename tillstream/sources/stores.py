@@ -1,15 +1,18 @@
 """The tables that the jobs fill: the store of minute totals, the archive and the quarantine."""
 
-from abc import ABC, abstractmethod
+import re
 from collections.abc import Collection, Mapping
 from datetime import datetime
+from functools import cached_property
 from typing import Protocol
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.schemas import ARCHIVED_PURCHASE, REJECTED_MESSAGE, STORED_FIELDS, STORED_MINUTE
-from tillstream.sources.dated import DatedTable
+from tillstream.sources.dated import DatedTable, within
+from tillstream.sources.files import Folder
 from tillstream.sources.tables import ParquetTable, is_plain_table
 
 
@@ -29,77 +32,110 @@ class Store(Protocol):
         """Rows from ``start`` up to but excluding ``end``."""
 
 
-class _ExternalStore(ABC):
-    """A store that another system keeps.
+class JdbcStore:
+    """The store as a table of an SQL database. Needs that database's JDBC jar.
+
+    ``options`` go to Spark's JDBC source: ``dbtable``, credentials, ``createTableOptions`` for the
+    table's engine and sort key, ``numPartitions`` to limit connections, and so on.
 
     It does not remember labels, so a replayed batch is appended again. Readers of current
     revisions do not notice such repeats.
     """
 
-    def __init__(self, spark: SparkSession, options: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
         self._spark = spark
-        self._options = dict(options)
+        self._options = {"url": url, "dbtable": "stored_minutes", **(options or {})}
 
     def create(self) -> None:
         no_rows = self._spark.createDataFrame([], STORED_MINUTE)
-        self._save(no_rows.write.mode("ignore").options(**self._options))
+        no_rows.write.save(format="jdbc", mode="ignore", **self._options)
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         in_order = rows.select(*STORED_FIELDS).sortWithinPartitions("order_date")
-        self._save(in_order.write.mode("append").options(**self._options))
+        in_order.write.save(format="jdbc", mode="append", **self._options)
         return True
 
     def read(self) -> DataFrame:
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED_MINUTE]
-        return self._load().select(*columns)
+        return self._spark.read.load(format="jdbc", **self._options).select(*columns)
 
     def scan(self, start: datetime, end: datetime) -> DataFrame:
         return self.read().where((F.col("order_date") >= start) & (F.col("order_date") < end))
 
-    @abstractmethod
-    def _load(self) -> DataFrame:
-        """The table as the other system presents it."""
 
-    @abstractmethod
-    def _save(self, writer: DataFrameWriter) -> None:
-        """Point a writer at the table and run it."""
+class CatalogStore:
+    """The Parquet store in Spark's catalog, where any SQL client finds it as ``[database.]name``.
 
+    That name shows the five columns. Behind it stands the external table ``<name>_by_day``, whose
+    partitions are the store's time-sorted folders, so a replayed batch adds nothing. A filter on
+    ``order_date`` reads no other day's rows, and one on that table's ``day`` opens no other day's
+    files. The rows lie in the database's folder unless a ``path`` is given.
+    """
 
-class JdbcStore(_ExternalStore):
-    """The store as a table of an SQL database. Needs that database's JDBC jar.
+    def __init__(self, spark: SparkSession, name: str, path: str | None = None):
+        if not re.fullmatch(r"(\w+\.)?\w+", name, re.ASCII):
+            raise ValueError(f"not a plain table name: {name!r}")
+        self._spark = spark
+        self._name = name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+        self._by_day = f"{self._name}_by_day"
+        self._path = path
 
-    ``options`` go to Spark's JDBC source: ``dbtable``, credentials, ``createTableOptions`` for the
-    table's engine and sort key, ``numPartitions`` to limit connections, and so on.
-    """
+    def create(self) -> None:
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name.partition('.')[0]}")
+        self._files.create()
+        self._spark.sql(f"""
+            CREATE TABLE IF NOT EXISTS {self._by_day} ({STORED_MINUTE.toDDL()}) USING parquet
+            PARTITIONED BY (day DATE, write_no BIGINT) LOCATION {_quoted(self._location)}
+        """)
+        columns = ", ".join(STORED_FIELDS)
+        self._spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {self._name} AS SELECT {columns} FROM {self._by_day}"
+        )
 
-    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
-        super().__init__(spark, {"url": url, "dbtable": "stored_minutes", **(options or {})})
+    def append(self, rows: DataFrame, label: str | None = None) -> bool:
+        is_new = self._files.append(rows, label)
+        self._register_partitions()
+        return is_new
+
+    def read(self) -> DataFrame:
+        return self._spark.table(self._name)
 
-    def _load(self) -> DataFrame:
-        return self._spark.read.load(format="jdbc", **self._options)
+    def scan(self, start: datetime, end: datetime) -> DataFrame:
+        return within(self._spark.table(self._by_day), "order_date", start, end).drop("write_no")
 
-    def _save(self, writer: DataFrameWriter) -> None:
-        writer.save(format="jdbc")
+    @cached_property
+    def _location(self) -> str:
+        database, table = self._name.split(".")
+        default = f"{self._spark.catalog.getDatabase(database).locationUri}/{table}"
+        return Folder(self._spark, self._path or unquote(default)).path
 
+    @cached_property
+    def _files(self) -> DatedTable:
+        return parquet_store(self._spark, self._location)
 
-class CatalogStore(_ExternalStore):
-    """The store as a table of Spark's catalog, where any SQL client finds it by name.
+    @cached_property
+    def _registered(self) -> set[tuple[str, int]]:
+        listed = self._spark.sql(f"SHOW PARTITIONS {self._by_day}").collect()
+        values = (re.findall("=([^/]+)", name) for (name,) in listed)
+        return {(day, int(number)) for day, number in values}
 
-    ``options`` go to the table, for example ``path``; ``format`` is Parquet unless given.
-    """
+    def _register_partitions(self) -> None:
+        """Bring the catalog up to the folders, also after a crash. No file is touched."""
 
-    def __init__(self, spark: SparkSession, name: str, options: Mapping[str, str] | None = None):
-        super().__init__(spark, options or {})
-        self._name = name
-        self._format = self._options.pop("format", "parquet")
+        def partition(part: tuple[str, int]) -> str:
+            return "PARTITION (day = '{}', write_no = {})".format(*part)
+
+        parts, alter = self._files.parts(), f"ALTER TABLE {self._by_day}"
+        if new := parts.keys() - self._registered:
+            located = " ".join(f"{partition(part)} LOCATION {_quoted(parts[part])}" for part in new)
+            self._spark.sql(f"{alter} ADD IF NOT EXISTS {located}")
+        if compacted := self._registered - parts.keys():
+            self._spark.sql(f"{alter} DROP IF EXISTS {', '.join(map(partition, compacted))}")
+        self._registered = set(parts)
 
-    def _load(self) -> DataFrame:
-        # A stream appends through a session of its own, so this one's file listing may be stale.
-        self._spark.catalog.refreshTable(self._name)
-        return self._spark.table(self._name)
 
-    def _save(self, writer: DataFrameWriter) -> None:
-        writer.saveAsTable(self._name, self._format)
+def _quoted(text: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
 
 
 def parquet_store(spark: SparkSession, path: str) -> DatedTable:
@@ -114,7 +150,7 @@ def open_store(
     if location.startswith("jdbc:"):
         return JdbcStore(spark, location, options)
     if location.startswith("table:"):
-        return CatalogStore(spark, location.removeprefix("table:"), options)
+        return CatalogStore(spark, location.removeprefix("table:"), (options or {}).get("path"))
     return parquet_store(spark, location)
 
 

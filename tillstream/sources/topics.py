@@ -32,6 +32,9 @@ class Topic(Protocol):
     def stream_new(self, checkpoint: str) -> DataFrame:
         """A stream of the messages that arrive after the job at ``checkpoint`` first started."""
 
+    def read_backlog(self, checkpoint: str) -> DataFrame:
+        """Exactly the messages that ``stream_new`` leaves out."""
+
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
         """Send the ``value`` of each row; False if the topic knows ``label`` and skipped them."""
 
@@ -62,6 +65,9 @@ class KafkaTopic:
         # The connector saves the starting offsets in the query's checkpoint by itself.
         return self._load(self._spark.readStream, startingOffsets="latest")
 
+    def read_backlog(self, checkpoint: str) -> DataFrame:
+        raise ValueError(f"{self._name} has no fixed end to backfill to; stream all of it")
+
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
         writer = messages.select("value").write.format(self._CONNECTOR).mode("append")
         writer.options(**self._options, topic=self._name).save()
@@ -105,8 +111,12 @@ class FolderTopic:
         return self._files.stream().where(F.col("commit") > after).select(*MESSAGE.names)
 
     def stream_new(self, checkpoint: str) -> DataFrame:
-        start = Folder(self._spark, checkpoint).remember("starting-position", self.position())
-        return self.stream(after=start)
+        return self.stream(after=self._starting_position(checkpoint))
+
+    def read_backlog(self, checkpoint: str) -> DataFrame:
+        start = self._starting_position(checkpoint)
+        sends = [commit for commit in self._folder.newest_first() if commit.name <= start]
+        return self._folder.read(sorted(commit.folder for commit in sends), MESSAGE)
 
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
         stamps = {
@@ -118,6 +128,9 @@ class FolderTopic:
         sent = stamped.select(*MESSAGE.names)
         return self._folder.add(lambda path: write_parquet(sent, path), label)
 
+    def _starting_position(self, checkpoint: str) -> str:
+        return Folder(self._spark, checkpoint).remember("starting-position", self.position())
+
 
 class ExportedTopic(ParquetTable):
     """A topic's messages in a plain Parquet table, for replay. It cannot be written to."""
@@ -128,6 +141,9 @@ class ExportedTopic(ParquetTable):
     def stream_new(self, checkpoint: str) -> DataFrame:
         raise ValueError(f"{self.path} is an export and gets no new messages")
 
+    def read_backlog(self, checkpoint: str) -> DataFrame:
+        raise ValueError(f"{self.path} is an export, so there is nothing to go live on")
+
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
         raise ValueError(f"{self.path} is an export and cannot be published to")
 

@@ -1,6 +1,6 @@
 """The whole flow: order lines to the raw topic, to the topic of totals, to the store."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.revisions import current_minutes
+from tillstream.schemas import ACCEPTED_PAYMENT_TYPES
 from tillstream.sources.dated import DatedTable
 from tillstream.sources.stores import Store, open_quarantine, parquet_store
 from tillstream.sources.topics import FolderTopic, Topic
+from tillstream.streaming.backfill import open_backlog, start_backfilled_totals
 from tillstream.streaming.loader import start_loader
 from tillstream.streaming.publisher import start_publisher
 from tillstream.streaming.runner import running
@@ -24,6 +26,10 @@ class SalesFlow:
     """The main job and the loader, joined by the topic of totals, each with its own checkpoint.
 
     Given a stream of ``order_lines``, a third job publishes them to the raw topic.
+
+    The flow totals the ``accepted`` payment types in windows of the given ``length``. It starts at
+    the raw topic's oldest message, or with ``only_new`` at its end. With ``backfill`` it starts at
+    the end too, after one batch run has totalled the earlier messages into the store.
     """
 
     raw: Topic
@@ -32,9 +38,13 @@ class SalesFlow:
     quarantine: DatedTable
     checkpoints: str
     order_lines: DataFrame | None = None
+    accepted: Sequence[str] = ACCEPTED_PAYMENT_TYPES
+    length: str = "1 minute"
+    only_new: bool = False
+    backfill: bool = False
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, **elsewhere: object) -> "SalesFlow":
+    def in_folder(cls, spark: SparkSession, folder: str, **choices: object) -> "SalesFlow":
         """Keep everything in one shared folder, apart from the parts that are given by name."""
         flow = cls(
             raw=FolderTopic(spark, f"{folder}/raw"),
@@ -43,7 +53,7 @@ class SalesFlow:
             quarantine=open_quarantine(spark, f"{folder}/quarantine"),
             checkpoints=f"{folder}/checkpoints",
         )
-        return replace(flow, **elsewhere)
+        return replace(flow, **choices)
 
     def catch_up(self) -> None:
         """Carry whatever is waiting through to the store, one job after the other."""
@@ -61,10 +71,22 @@ class SalesFlow:
         """The current revision of every stored minute."""
         return current_minutes(self.store.read())
 
+    def backlog_totals(self, spark: SparkSession) -> DataFrame:
+        """The totals that the backfill stored."""
+        return open_backlog(spark, f"{self.checkpoints}/totals").read()
+
     def _start_jobs(self, every: str | None) -> Iterator[StreamingQuery]:
         folder = self.checkpoints
+        main, options = f"{folder}/totals", {"length": self.length, "accepted": self.accepted}
         if self.order_lines is not None:
+            if self.only_new:
+                # This fixes the starting position, so that the flow's own lines count as new.
+                self.raw.stream_new(main)
             yield start_publisher(self.order_lines, self.raw, f"{folder}/publisher", every=every)
-        yield start_minute_totals(self.raw, self.totals, f"{folder}/totals", every=every)
+        topics = self.raw, self.totals
+        if self.backfill:
+            yield start_backfilled_totals(*topics, self.store, main, every=every, **options)
+        else:
+            yield start_minute_totals(*topics, main, every=every, only_new=self.only_new, **options)
         tables = self.store, self.quarantine
         yield start_loader(self.totals, *tables, f"{folder}/loader", every=every)

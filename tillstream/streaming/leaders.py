@@ -1,5 +1,7 @@
 """Minute totals with the minute's most ordered product."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from tillstream.operators.messages import encode_rows
 from tillstream.operators.purchases import valid_purchases
 from tillstream.operators.totals import sales_measures
 from tillstream.scaling.ranges import TimeRanges
-from tillstream.schemas import MINUTE_TOTALS
+from tillstream.schemas import ACCEPTED_PAYMENT_TYPES, MINUTE_TOTALS
 from tillstream.sources.keyed import KeyedTable
 from tillstream.sources.scratch import materialize
 from tillstream.sources.topics import Topic
@@ -21,7 +23,12 @@ _MEASURES = ("total_sales", "total_orders", "avg_order_value")
 
 
 def start_top_product_totals(
-    purchases: DataFrame, output: Topic, checkpoint: str, *, every: str | None = None
+    purchases: DataFrame,
+    output: Topic,
+    checkpoint: str,
+    *,
+    every: str | None = None,
+    accepted: Sequence[str] = ACCEPTED_PAYMENT_TYPES,
 ) -> StreamingQuery:
     """Publish minute totals whose product is the most ordered one, ties to the lowest id.
 
@@ -32,7 +39,7 @@ def start_top_product_totals(
         purchases.sparkSession, f"{checkpoint}/leaders", _LEADERS, ["window_start"]
     )
     counts = (
-        valid_purchases(purchases)
+        valid_purchases(purchases, accepted)
         .withColumn("window_start", period_start("transaction_time", MINUTE))
         .groupingSets(
             [["window_start", "product_id"], ["window_start"]], "window_start", "product_id"

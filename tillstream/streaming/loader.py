@@ -1,6 +1,7 @@
 """Loading topics into tables. Messages that cannot be loaded go to a quarantine."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +10,7 @@ from tillstream.operators.conform import conform_totals
 from tillstream.operators.messages import passed, rejected, without_passed_bytes
 from tillstream.operators.purchases import classify_messages
 from tillstream.operators.revisions import current_minutes
-from tillstream.schemas import STORED_FIELDS
+from tillstream.schemas import ACCEPTED_PAYMENT_TYPES, STORED_FIELDS
 from tillstream.session import cached
 from tillstream.sources.dated import DatedTable
 from tillstream.sources.stores import Store
@@ -49,6 +50,26 @@ def start_loader(
     return start_writing(conform_totals(source.stream()), write, checkpoint, every)
 
 
+def start_migrated_loader(
+    old_rows: DataFrame,
+    source: Topic,
+    store: Store,
+    quarantine: DatedTable,
+    checkpoint: str,
+    *,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Copy an old store's rows into a new one, once however often this runs, and go on loading."""
+    copy_store(old_rows, store)
+    return start_loader(source, store, quarantine, checkpoint, every=every)
+
+
+def copy_store(old_rows: DataFrame, store: Store) -> None:
+    """Create a store if it is missing, and give it an old store's rows unless it has them."""
+    store.create()
+    store.append(old_rows, "copy-of-old-store")
+
+
 def start_upserting_loader(
     source: Topic,
     store: DatedTable,
@@ -77,9 +98,10 @@ def start_archiver(
     checkpoint: str,
     *,
     every: str | None = None,
+    accepted: Sequence[str] = ACCEPTED_PAYMENT_TYPES,
 ) -> StreamingQuery:
     """Write every raw message exactly once: to the archive if it is a sale, else to quarantine."""
     archive.create()
     quarantine.create()
     write = quarantining(archive.append, quarantine)
-    return start_writing(classify_messages(source.stream()), write, checkpoint, every)
+    return start_writing(classify_messages(source.stream(), accepted), write, checkpoint, every)

@@ -1,11 +1,13 @@
 """Hourly, daily and weekly sales that stay current while the store is loaded."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from tillstream.functions.clock import DAY, WEEK, period_start, plus_seconds
+from tillstream.functions.clock import DAY, WEEK, period_start, plus_seconds, utc_text
 from tillstream.operators.conform import conform_totals
 from tillstream.operators.revisions import roll_up
 from tillstream.schemas import record
@@ -24,6 +26,8 @@ ROLLUP = record(
     avg_order_value=DoubleType(),
 )
 
+_log = logging.getLogger(__name__)
+
 
 def open_rollups(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``start_rolling_up_loader`` keeps current."""
@@ -39,12 +43,18 @@ def start_rolling_up_loader(
     rollups: KeyedTable,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Load the store, and after each batch recompute the ``rollups`` of the weeks it touched."""
+    """Load the store, and after each batch recompute the ``rollups`` of the weeks it touched.
+
+    A period whose messages claim more orders than can be counted is logged, and the job goes on.
+    """
 
     def load(revisions: DataFrame, label: str) -> bool:
         is_new = store.append(revisions, label)
         weeks = store.read_days(store.days_of(_whole_weeks(revisions)))
         rollups.upsert(roll_up(weeks), label)
+        overflowed = rollups.rows_written(label).where(F.col("total_orders").isNull())
+        for grain, start in overflowed.select("grain", utc_text("period_start")).collect():
+            _log.warning("the %s from %s has too many orders to count", grain, start)
         return is_new
 
     store.create()

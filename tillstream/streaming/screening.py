@@ -18,7 +18,7 @@ SCORED_PURCHASE = StructType([*ARCHIVED_PURCHASE, *_VERDICT])
 
 def open_scored_purchases(spark: SparkSession, path: str) -> DatedTable:
     """The table that ``start_screening`` fills, laid out by day of arrival."""
-    return DatedTable(spark, path, SCORED_PURCHASE, "received_at", sort_appends=False)
+    return DatedTable(spark, path, SCORED_PURCHASE, "received_at", shuffle_appends=False)
 
 
 def start_screening(

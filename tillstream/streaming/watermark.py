@@ -11,7 +11,7 @@ from tillstream.functions.clock import MINUTE, period_start, plus_seconds
 from tillstream.operators.lateness import dropped_as_late, not_from_the_future
 from tillstream.operators.purchases import valid_purchases
 from tillstream.operators.totals import window_totals
-from tillstream.sources.files import write_parquet
+from tillstream.sources.files import save_table
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import start_publishing
 
@@ -56,10 +56,8 @@ def report_late_rows(purchases: DataFrame, totals: DataFrame, path: str) -> int:
     Spark's own counter of dropped rows is taken after pre-aggregation, so it counts partial
     minutes rather than sales. This comparison with the purchases that were streamed is exact.
     """
-    losses = dropped_as_late(valid_purchases(purchases), totals)
-    write_parquet(losses, path)
-    written = purchases.sparkSession.read.schema(losses.schema).parquet(path)
-    dropped = written.agg(F.sum("dropped_orders")).first()[0] or 0
+    losses = save_table(dropped_as_late(valid_purchases(purchases), totals), path)
+    dropped = losses.agg(F.sum("dropped_orders")).first()[0] or 0
     level = logging.WARNING if dropped else logging.INFO
     _log.log(level, "%d sales were dropped as late; see %s", dropped, path)
     return dropped
@@ -76,9 +74,7 @@ def report_unpublished(
     sales = not_from_the_future(valid_purchases(purchases))
     watermark = sales.agg(F.max("transaction_time") - F.lit(lateness).cast("interval")).scalar()
     is_open = plus_seconds(period_start("transaction_time", MINUTE), MINUTE) > watermark
-    pending, path = window_totals(sales.where(is_open)), f"{folder}/open"
-    write_parquet(pending, path)
-    open_minutes = purchases.sparkSession.read.schema(pending.schema).parquet(path).count()
-    _log.info("%d minutes are still open; see %s", open_minutes, path)
+    open_minutes = save_table(window_totals(sales.where(is_open)), f"{folder}/open").count()
+    _log.info("%d minutes are still open; see %s/open", open_minutes, folder)
     dropped = report_late_rows(sales.where(~is_open), closed, f"{folder}/late")
     return Unpublished(dropped, open_minutes)
