@@ -55,6 +55,20 @@ def test_repeat_scores_rank_buyers_and_match_the_share_who_return(spark, shop_di
     assert buyers.score.mean() == pytest.approx(buyers.bought.mean(), abs=0.1)
 
 
+@pytest.mark.parametrize("hot_buyer", [False, True])
+def test_repeat_scores_hold_when_one_minute_has_a_third_of_all_sales(spark, shop_dir, hot_buyer):
+    def a_third_become(name: str, value: object):
+        return F.when(F.hash("message_id", F.lit(name)) % 3 == 0, value).otherwise(F.col(name))
+
+    peak = a_third_become("transaction_time", instant("2024-02-29 10:00:00"))
+    sales = inputs.archived_sales(spark, shop_dir).withColumn("transaction_time", peak)
+    sales = sales.withColumn("user_id", a_third_become("user_id", -1)) if hot_buyer else sales
+    buyers = table(score_repeat_buyers(sales, CUTOFF))
+    returned, away = buyers.score[buyers.bought].values, buyers.score[~buyers.bought].values
+    assert (returned[:, None] > away).mean() > 0.8
+    assert buyers.score.mean() == pytest.approx(buyers.bought.mean(), abs=0.12)
+
+
 @pytest.mark.parametrize(
     ("model", "outcome"), [(forecast_orders, "actual_orders"), (score_repeat_buyers, "bought")]
 )
@@ -106,6 +120,12 @@ def test_recommendations_beat_the_most_popular_products(spark, shop_dir):
     assert hits > 1.5 * plain_hits
 
 
+def test_picks_are_the_same_when_the_rules_need_many_tiles(spark, awkward_dir, monkeypatch):
+    whole = tuples(predictions.recommend_products(spark, awkward_dir))
+    monkeypatch.setattr("tillstream.models.recommend.RULES_PER_TILE", 100)
+    assert tuples(predictions.recommend_products(spark, awkward_dir)) == whole
+
+
 def test_a_buyer_gets_all_other_products_when_there_are_few(spark):
     bought = [(1, 10), (1, 20), (1, 30), (2, 10), (2, 10), (3, 20), (None, 40), (4, None)]
     sales = archive(spark, [purchase(user_id=user, product_id=item) for user, item in bought])

@@ -1,26 +1,30 @@
-"""Product recommendations from what other buyers tried around the same time.
+"""Product recommendations from what other buyers order on the same day.
 
-Two products are companions when buyers tend to buy them for the first time close together. Only
-neighbouring purchases are compared, so learning is linear in the sales, and no step scores every
-product for every buyer.
+Every pair of products in every basket counts, and every product is scored for every buyer; only the
+final picks are limited. Scoring runs in tiles of some buyers and some products, so the rules need
+not fit on one machine, and nothing but each tile's best picks is shuffled afterwards.
 """
 
-import math
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.operators.baskets import daily_baskets
 from tillstream.operators.purchases import with_buyer, with_product
+from tillstream.scaling.cooccurrence import Cooccurrence
 from tillstream.scaling.joins import join_lookup
 from tillstream.scaling.running import total, with_preceding
 from tillstream.sources.scratch import materialize
 
-# How many of a buyer's following first purchases count as close to one.
-_REACH = 3
-# Imagined further sightings of each product, which keep a rare product's rules modest.
-_PRIOR_SIGHTINGS = 30
-# The share of a product's sightings below which a companion is taken for chance.
-_MIN_CONFIDENCE = 0.01
+# Imagined further baskets of each product, which keep a rare product's rules modest.
+_PRIOR_BASKETS = 10
+# About how many rules, and how many products owned by its buyers, a tile holds.
+RULES_PER_TILE = 4_000_000
+OWNED_PER_TILE = 2_000_000
 
 
 def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
@@ -29,11 +33,8 @@ def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
     A product scores the summed confidence of the rules that lead to it from the buyer's products.
     Ties, and all products that no rule leads to, are ranked by their number of buyers.
     """
-    owned = materialize(
-        with_buyer(with_product(sales))
-        .groupBy("user_id", "product_id")
-        .agg(F.min("transaction_time").alias("first_bought"))
-    )
+    sales = with_buyer(with_product(sales))
+    owned = materialize(sales.select("user_id", "product_id").distinct())
     popularity = materialize(_popularity(owned))
     product_count = popularity.count()
 
@@ -41,69 +42,68 @@ def recommend(sales: DataFrame, count: int = 10) -> DataFrame:
         return join_lookup(rows, popularity, [key], lookup_rows=product_count)
 
     # From here on, products go by their rank in popularity.
-    owned = with_rank(owned, "product_id").drop("product_id")
-    rules = _companion_rules(owned)
-    candidates = _best_suggestions(owned, rules, popularity, count).unionByName(
-        _most_popular_unowned(owned, count).where(F.col("rank") <= product_count)
-    )
-    by_buyer = candidates.repartition("user_id").groupBy("user_id", "rank")
-    picks = _best(by_buyer.agg(F.max("score").alias("score")), count)
-    return with_rank(picks.drop("score"), "rank").select("user_id", "pick_rank", "product_id")
+    ranked_sales = with_rank(sales, "product_id").withColumn("product_id", F.col("rank"))
+    rules = materialize(_companion_rules(ranked_sales))
+    candidates = _best_per_tile(with_rank(owned, "product_id"), rules, product_count, count)
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "rank")
+    picks = candidates.withColumn("pick_rank", F.row_number().over(best_first))
+    picks = with_rank(picks.where(F.col("pick_rank") <= count), "rank")
+    return picks.select("user_id", "pick_rank", "product_id")
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
-    """Each product's ``rank`` by its number of buyers, from 1."""
+    """Each product's ``rank`` by its number of buyers, from 0."""
     buyers = owned.groupBy("product_id").count()
     ranked = with_preceding(buyers, [F.desc("count"), "product_id"], better=total(F.lit(1)))
-    return ranked.select("product_id", (F.col("better") + 1).cast("int").alias("rank"))
-
-
-def _companion_rules(owned: DataFrame) -> DataFrame:
-    """The ``confidence`` with which a product's first purchase comes close to a companion's."""
-    in_order = Window.partitionBy("user_id").orderBy("first_bought", "rank")
-    following = F.array(*[F.lead("rank", step + 1).over(in_order) for step in range(_REACH)])
-    both_ways = F.array(
-        F.struct("rank", "companion"),
-        F.struct(F.col("companion").alias("rank"), F.col("rank").alias("companion")),
-    )
-    sightings = (
-        owned.withColumn("following", following)
-        .withColumn("companion", F.explode("following"))
-        .where(F.col("companion").isNotNull())
-        .select(F.inline(both_ways))
-        .groupBy("rank", "companion")
-        .count()
+    return ranked.select("product_id", F.col("better").cast("int").alias("rank"))
+
+
+def _companion_rules(sales: DataFrame) -> DataFrame:
+    """The ``confidence`` that a basket with one product also holds a ``companion``."""
+    pairs = Cooccurrence(materialize(daily_baskets(sales)), needed=1).pairs()
+    both_ways = [
+        F.struct(
+            F.col(f"product_{one}").alias("rank"),
+            F.col(f"product_{other}").alias("companion"),
+            (F.col("baskets") / (F.col(f"baskets_{one}") + _PRIOR_BASKETS)).alias("confidence"),
+        )
+        for one, other in ("ab", "ba")
+    ]
+    return pairs.select(F.inline(F.array(*both_ways)))
+
+
+def _best_per_tile(owned: DataFrame, rules: DataFrame, products: int, count: int) -> DataFrame:
+    """Each buyer's best unowned products on each ``shelf`` of the catalogue."""
+    shelves = rules.count() // RULES_PER_TILE + 1
+    lanes = max(owned.count() // OWNED_PER_TILE, owned.sparkSession.sparkContext.defaultParallelism)
+
+    def score(buyers: pa.Table, shelf_rules: pa.Table) -> pa.Table:
+        companions = pc.list_flatten(shelf_rules["companions"]).to_numpy() // shelves
+        confidences = pc.list_flatten(shelf_rules["confidences"]).to_numpy()
+        ends = pc.list_value_length(shelf_rules["companions"]).to_numpy().cumsum()
+        rules_of = dict(zip(shelf_rules["rank"].to_pylist(), pairwise([0, *ends])))
+        picks = []
+        for buyer in buyers.to_pylist():
+            scores = np.zeros(len(range(buyer["shelf"], products, shelves)))
+            for rank in buyer["owned"]:
+                start, end = rules_of.get(rank, (0, 0))
+                scores[companions[start:end]] += confidences[start:end]
+                if rank % shelves == buyer["shelf"]:
+                    scores[rank // shelves] = -np.inf
+            for _ in range(min(count, np.count_nonzero(scores >= 0))):
+                best = scores.argmax()
+                picks.append((buyer["user_id"], best * shelves + buyer["shelf"], scores[best]))
+                scores[best] = -np.inf
+        fields = {"user_id": pa.int32(), "rank": pa.int32(), "score": pa.float64()}
+        return pa.Table.from_struct_array(pa.array(picks, pa.struct(fields)))
+
+    baskets = owned.groupBy("user_id").agg(F.sort_array(F.collect_list("rank")).alias("owned"))
+    baskets = baskets.withColumn("lane", F.pmod(F.hash("user_id"), F.lit(lanes)))
+    baskets = baskets.withColumn("shelf", F.explode(F.sequence(F.lit(0), F.lit(shelves - 1))))
+    shelved = rules.groupBy((F.col("companion") % shelves).alias("shelf"), "rank").agg(
+        F.collect_list("companion").alias("companions"),
+        F.collect_list("confidence").alias("confidences"),
     )
-    of_product = F.sum("count").over(Window.partitionBy("rank")) + _PRIOR_SIGHTINGS
-    rules = sightings.select("rank", "companion", (F.col("count") / of_product).alias("confidence"))
-    return rules.where(F.col("confidence") >= _MIN_CONFIDENCE)
-
-
-def _best(scored: DataFrame, count: int) -> DataFrame:
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "rank")
-    ranked = scored.withColumn("pick_rank", F.row_number().over(best_first))
-    return ranked.where(F.col("pick_rank") <= count)
-
-
-def _best_suggestions(
-    owned: DataFrame, rules: DataFrame, products: DataFrame, count: int
-) -> DataFrame:
-    """Each buyer's highest-scoring products among those that a rule leads to."""
-    # Owning a product rules it out, whatever else speaks for it.
-    vetoes = products.select("rank", F.col("rank").alias("companion"), F.lit(-math.inf))
-    rules = materialize(rules.union(vetoes))
-    # Partitioned by buyer beforehand, the many rows that the rules fan out to are never shuffled.
-    scored = (
-        join_lookup(owned.select("user_id", "rank").repartition("user_id"), rules, ["rank"])
-        .groupBy("user_id", F.col("companion").alias("rank"))
-        .agg(F.sum("confidence").alias("score"))
-    )
-    return _best(scored.where(F.col("score") > 0), count).drop("pick_rank")
-
-
-def _most_popular_unowned(owned: DataFrame, count: int) -> DataFrame:
-    """Each buyer's first ``count`` ranks that they do not own, with a score of 0."""
-    ranks = owned.groupBy("user_id").agg(F.collect_list("rank").alias("owned"))
-    unowned = F.array_except(F.sequence(F.lit(1), F.size("owned") + count), "owned")
-    first = F.explode(F.slice(unowned, 1, count))
-    return ranks.select("user_id", first.alias("rank"), F.lit(0.0).alias("score"))
+    shelved = shelved.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    tiles = baskets.groupBy("lane", "shelf").cogroup(shelved.groupBy("lane", "shelf"))
+    return tiles.applyInArrow(score, "user_id int, rank int, score double")

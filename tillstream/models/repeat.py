@@ -7,73 +7,100 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import DAY, MICROS_PER_SECOND, micros_between
+from tillstream.functions.clock import (
+    DAY,
+    MICROS_PER_SECOND,
+    MINUTE,
+    micros_between,
+    period_number,
+)
 from tillstream.operators.purchases import with_buyer
 from tillstream.sources.scratch import materialize
 
+# The model learns from this many earlier days on which the same question could have been asked.
+_ORIGINS = 3
+# A minute is a one-off peak with this many times the orders of an ordinary busy one.
+_PEAK_FACTOR = 20
+# What an order in such a peak counts for, against one that followed the buyer's own rhythm.
+_PEAK_WEIGHT = 0.5
+
 
 def score_repeat_buyers(sales: DataFrame, cutoff: datetime, horizon_days: int = 7) -> DataFrame:
     """Score each buyer known at ``cutoff`` by the chance of a purchase within ``horizon_days``.
 
-    A logistic regression learns the same question one horizon earlier, where history already has
-    the answer. ``bought`` says what really happened and takes no part in the score.
+    A logistic regression learns the same question as of several earlier days, for which history
+    already has the answer. One-off traffic peaks pull in buyers whatever their habits are, so the
+    model sees none of their orders. Each such order stands for an average chance instead, and is
+    blended in by its share. ``bought`` says what really happened and takes no part in the score.
     """
+    sales = with_buyer(sales)
     day = F.floor(micros_between(F.lit(cutoff), "transaction_time") / (DAY * MICROS_PER_SECOND))
+    in_peak = _in_peak(sales.where(F.col("transaction_time") < cutoff))
+    origins = [_as_seen_on(-horizon_days - back, horizon_days) for back in range(_ORIGINS)]
     buyers = materialize(
-        with_buyer(sales)
-        .groupBy("user_id", day.alias("day"))
-        .agg(F.count("*").alias("orders"))
+        sales.groupBy("user_id", day.alias("day"))
+        .agg(F.count_if(~in_peak).alias("orders"), F.count_if(in_peak).alias("peak_orders"))
         .groupBy("user_id")
         .agg(
-            _as_seen_on(-horizon_days, horizon_days).alias("earlier"),
+            F.array(*origins).alias("earlier"),
             _as_seen_on(0, horizon_days).alias("now"),
+            F.sum("peak_orders").alias("peak_orders"),
         )
-        .where(F.col("now.past_orders") > 0)
+        .withColumn("past_orders", F.col("now.orders") + F.col("peak_orders"))
+        .where(F.col("past_orders") > 0)
     )
-    training = buyers.select("earlier.*").where(F.col("past_orders") > 0)
-    present = buyers.select("user_id", "now.*")
+    training = buyers.select(F.inline("earlier")).where(F.col("orders") > 0)
+    training = training.withColumn("label", F.col("bought").cast("double"))
+    present = buyers.select("user_id", "past_orders", "peak_orders", "now.*")
 
-    known_earlier = F.col("earlier.past_orders") > 0
-    history_days, returned, stayed_away = buyers.agg(
-        F.percentile("now.age_days", 0.99),
-        F.count_if(known_earlier & F.col("earlier.bought")),
-        F.count_if(known_earlier & ~F.col("earlier.bought")),
-    ).first()
-    if returned and stayed_away:
-        examples = training.select(
-            _features(history_days - horizon_days).alias("features"),
-            F.col("bought").cast("double").alias("label"),
-        )
-        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
-        scored = model.transform(present.withColumn("features", _features(history_days)))
-        score = vector_to_array(F.col("probability"))[1]
+    (history_days,) = present.agg(F.percentile("age_days", 0.99)).first()
+    (usual,) = training.agg(F.avg("label")).first()
+    if usual is not None and 0 < usual < 1:
+        features = _features(history_days)
+        learner = LogisticRegression(regParam=1e-3, tol=1e-4)
+        model = learner.fit(training.withColumn("features", features))
+        scored = model.transform(present.withColumn("features", features))
+        by_rhythm = vector_to_array(F.col("probability"))[1]
     else:
         # Nothing to learn from yet: assume that buyers keep their present rate of buying days.
         daily_chance = F.col("active_days") / (F.col("age_days") + 1)
-        scored, score = present, 1 - F.pow(1 - daily_chance, horizon_days)
+        scored, by_rhythm, usual = present, 1 - F.pow(1 - daily_chance, horizon_days), 0.5
+
+    by_peaks, weight = 1 - F.pow(1 - usual, "peak_orders"), _PEAK_WEIGHT * F.col("peak_orders")
+    score = (by_rhythm * F.col("orders") + by_peaks * weight) / (F.col("orders") + weight)
     return scored.select("user_id", "past_orders", score.alias("score"), "bought")
 
 
+def _in_peak(history: DataFrame) -> Column:
+    """A test for the peak minutes of a history, which are fewer than one in a hundred."""
+    minute = period_number("transaction_time", MINUTE)
+    minutes = history.groupBy(minute.alias("minute")).count()
+    busy = minutes.agg(F.percentile("count", 0.99)).scalar()
+    peaks = minutes.where(F.col("count") > _PEAK_FACTOR * busy).collect()
+    return minute.isin([peak.minute for peak in peaks])
+
+
 def _as_seen_on(today: int, horizon_days: int) -> Column:
     """Aggregate a buyer's days before ``today``, and whether they ``bought`` in the days after."""
-    day = F.col("day")
+    day = F.when(F.col("orders") > 0, F.col("day"))
     past_day = F.when(day < today, day)
     return F.struct(
-        F.sum(F.when(day < today, F.col("orders")).otherwise(0)).alias("past_orders"),
+        F.lit(today).alias("today"),
+        F.sum(F.when(day < today, F.col("orders")).otherwise(0)).alias("orders"),
         F.count(past_day).alias("active_days"),
-        (today - F.max(past_day)).alias("idle_days"),
-        (today - F.min(past_day)).alias("age_days"),
-        F.bool_or(day.between(today, today + horizon_days - 1)).alias("bought"),
+        F.coalesce(today - F.max(past_day), F.lit(1)).alias("idle_days"),
+        F.coalesce(today - F.min(past_day), F.lit(1)).alias("age_days"),
+        (F.count_if(day.between(today, today + horizon_days - 1)) > 0).alias("bought"),
     )
 
 
 def _features(history_days: float) -> Column:
     """Weekly rates rather than counts, so that a shorter history trains for a longer one."""
-    weeks = max(history_days, 1) / 7
+    weeks = F.greatest(history_days + F.col("today"), F.lit(1)) / 7
     return array_to_vector(
         F.array(
             F.log1p(F.col("active_days") / weeks),
-            F.log1p(F.col("past_orders") / weeks),
+            F.log1p(F.col("orders") / weeks),
             F.log("idle_days"),
         )
     )
