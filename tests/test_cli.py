@@ -114,7 +114,7 @@ def test_publishing_streams(run, topic, command, key, values):
     assert sorted(json.loads(row.value)[key] for row in topic("output").read().collect()) == values
 
 
-@pytest.mark.parametrize("command", [["bounded-totals"], ["distinct-totals", "--horizon", "1 hour"]])
+@pytest.mark.parametrize("command", [["bounded-totals"], ["distinct-totals", "--horizon=1 hour"]])
 def test_a_watermark_drops_nothing_of_a_send_that_exceeds_a_batch(spark, run, topic, command):
     times = [f"0{hour}:00:00" for hour in range(6)] * 6
     sent = [

@@ -66,7 +66,9 @@ def test_messages_are_parsed_once_and_in_the_jvm(spark, awkward_dir, explained,
 )
 def test_rows_are_aggregated_before_their_first_shuffle(spark, awkward_dir, explained, report):
     found = steps(explained(report(spark, awkward_dir)))
-    assert found[found.index("Exchange") - 1].endswith("Aggregate")
+    # The greatest count, and then the greatest of its sales, cannot be packed into one number.
+    kind = "SortAggregate" if report is store.store_rollup else "HashAggregate"
+    assert found[found.index("Exchange") - 1] == kind
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(found)
 
 

@@ -10,7 +10,7 @@ from tests.builders import CARD, at, frame, numbered, purchase, write_table
 from tests.compare import assert_same_rows, run_sql, tuples
 from tillstream.functions.clock import HOUR
 from tillstream.operators.messages import last_published
-from tillstream.plans import live_buyers
+from tillstream.plans.live_buyers import SESSIONS_SQL, VELOCITY_ALERTS_SQL
 from tillstream.scaling.ranges import TimeRanges
 from tillstream.schemas import ARCHIVED_PURCHASE, MINUTE_TOTALS
 from tillstream.session import session_settings
@@ -76,8 +76,8 @@ def replay_at_level_cost(spark, tmp_path, monkeypatch):
 @pytest.mark.parametrize(
     ("open_table", "start", "reader", "sql"),
     [
-        (open_sessions, start_sessions, (KeyedTable, "read"), live_buyers.SESSIONS_SQL),
-        (open_alerts, start_velocity_alerts, (History, "in_context"), live_buyers.VELOCITY_ALERTS_SQL),
+        (open_sessions, start_sessions, (KeyedTable, "read"), SESSIONS_SQL),
+        (open_alerts, start_velocity_alerts, (History, "in_context"), VELOCITY_ALERTS_SQL),
     ],
     ids=["sessions", "history"],
 )

@@ -4,6 +4,8 @@ Everything here counts from the epoch instead of calling zone-aware functions, s
 depend on the session's time zone.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,6 +63,14 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def time_then_id(time: Column | str, number: str = "message_id") -> Column:
+    """One number that orders rows by a time and then by a ``bigint``.
+
+    An aggregate can keep it in a hash table, whereas a struct of both makes Spark sort its input.
+    """
+    return F.unix_micros(time).cast("decimal(19)") * F.lit(Decimal(2**64)) + F.col(number)
+
+
 def reporting_periods(time: Column | str) -> Column:
     """Generate a ``grain`` and ``period_start`` row for the hour, day and week of ``time``."""
     periods = [

@@ -7,12 +7,12 @@ are the same purchase only if all eight fields are equal, null equal to null.
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import MICROS_PER_SECOND, micros_between
+from tillstream.functions.clock import MICROS_PER_SECOND, micros_between, time_then_id
 from tillstream.scaling.joins import join_lookup
-from tillstream.schemas import ARCHIVED_PURCHASE, ARRIVAL_ORDER, PURCHASE_FIELDS
+from tillstream.schemas import ARCHIVED_PURCHASE, PURCHASE_FIELDS
 from tillstream.sources.scratch import materialize
 
 RESEND_HORIZONS = (1, 10, 60, 600, 3600, 86400)
@@ -23,10 +23,14 @@ def earliest_copies(purchases: DataFrame) -> DataFrame:
 
     This is an aggregate rather than a window, so copies collapse before the shuffle.
     """
-    grouped = purchases.groupBy(*PURCHASE_FIELDS).agg(
-        F.min(F.struct(*ARRIVAL_ORDER)).alias("arrival"), F.count("*").alias("copies")
-    )
-    return grouped.select("*", "arrival.*").select(*ARCHIVED_PURCHASE.names, "copies")
+    copies = F.count("*").alias("copies")
+    grouped = purchases.groupBy(*PURCHASE_FIELDS).agg(*_first_arrival(), copies)
+    return grouped.select(*ARCHIVED_PURCHASE.names, "copies")
+
+
+def _first_arrival() -> list[Column]:
+    first_id = F.min_by("message_id", time_then_id("received_at"))
+    return [first_id.alias("message_id"), F.min("received_at").alias("received_at")]
 
 
 def distinct_purchases(stream: DataFrame, horizon: str | None = None) -> DataFrame:
@@ -89,12 +93,11 @@ def missing_from(purchases: DataFrame, archive: DataFrame) -> DataFrame:
     Both sides go through one aggregate, which shuffles each once and is indifferent to a purchase
     that was sent millions of times.
     """
-    offered = purchases.select(*PURCHASE_FIELDS, F.struct(*ARRIVAL_ORDER).alias("arrival"))
+    offered = purchases.select(*ARCHIVED_PURCHASE.names)
     both = offered.unionByName(archive.select(*PURCHASE_FIELDS), allowMissingColumns=True)
-    grouped = both.groupBy(*PURCHASE_FIELDS).agg(
-        F.min("arrival").alias("earliest"), F.bool_or(F.col("arrival").isNull()).alias("held")
-    )
-    return grouped.where(~F.col("held")).select("*", "earliest.*").select(*ARCHIVED_PURCHASE.names)
+    held = F.bool_or(F.col("received_at").isNull()).alias("held")
+    grouped = both.groupBy(*PURCHASE_FIELDS).agg(*_first_arrival(), held)
+    return grouped.where(~F.col("held")).select(*ARCHIVED_PURCHASE.names)
 
 
 def reused_order_ids(purchases: DataFrame) -> DataFrame:

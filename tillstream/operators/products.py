@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import DAY, MINUTE, period_number, period_start, utc_date
+from tillstream.functions.clock import (
+    DAY,
+    MINUTE,
+    period_number,
+    period_start,
+    time_then_id,
+    utc_date,
+)
 from tillstream.operators.purchases import with_product
 from tillstream.scaling.running import total, with_preceding
 from tillstream.sources.scratch import materialize
@@ -72,15 +79,15 @@ def rank_by_revenue(sales: DataFrame) -> DataFrame:
 
 def price_bars(sales: DataFrame) -> DataFrame:
     """Opening, closing, lowest, highest and unit-weighted price per product and day."""
-    quote = F.struct("transaction_time", "message_id", "price")
+    order = time_then_id("transaction_time")
     units = F.sum("quantity")
     return (
         with_product(sales)
         .where(F.col("quantity") > 0)
         .groupBy("product_id", utc_date("transaction_time").alias("sale_date"))
         .agg(
-            F.min(quote)["price"].alias("open_price"),
-            F.max(quote)["price"].alias("close_price"),
+            F.min_by("price", order).alias("open_price"),
+            F.max_by("price", order).alias("close_price"),
             F.min("price").alias("low_price"),
             F.max("price").alias("high_price"),
             units.alias("units"),

@@ -71,7 +71,9 @@ class Cooccurrence:
         found, set_size = pairs, 2
         # A set one larger would have set_size + 1 frequent subsets in the last pass.
         while (pair_count := pairs.count()) > set_size:
-            remaining = materialize(_extend(remaining, pairs, pair_count))
+            tiles = _whole(remaining, ["shared"])
+            tiles = tiles.union(_strips(remaining)) if self._any_wide else tiles
+            remaining = materialize(_extend(tiles, pairs, pair_count))
             pairs = materialize(self._count_pairs(remaining, self._needed, by=["shared"]))
             found, set_size = found.unionByName(pairs), set_size + 1
         members = F.concat("shared", F.array("product_a", "product_b"))
@@ -143,14 +145,34 @@ def _tiled(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
             F.slice("products", "column", TILE_WIDTH).alias("right"),
         )
     )
+    return _dealt_out(tiles, by)
+
+
+def _strips(baskets: DataFrame) -> DataFrame:
+    """Cut each wide basket into ``left`` runs, with the products from there on as ``right``."""
+    width = F.size("products")
+    strips = (
+        baskets.where(width > TILE_WIDTH)
+        .withColumn("row", F.explode(F.sequence(F.lit(1), width, F.lit(TILE_WIDTH))))
+        .select(
+            "shared",
+            "baskets",
+            F.slice("products", "row", TILE_WIDTH).alias("left"),
+            F.slice("products", "row", width).alias("right"),
+        )
+    )
+    return _dealt_out(strips, ["shared"])
+
+
+def _dealt_out(tiles: DataFrame, by: Sequence[str]) -> DataFrame:
     # Tiles are small in bytes but heavy in work, so the number of tasks is not left to Spark.
-    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Tiles over like products meet in a task, which adds them up; the hash parts a crowd of them.
     corner = [F.col("left")[0], F.col("right")[0]]
     return tiles.repartitionByRange(tasks, *by, *corner, F.hash("left", "right"))
 
 
-def _extend(baskets: DataFrame, pairs: DataFrame, pair_count: int) -> DataFrame:
+def _extend(tiles: DataFrame, pairs: DataFrame, pair_count: int) -> DataFrame:
     """Move one product into ``shared``, keep its frequent partners, and merge equal baskets."""
     keys = ["shared", "product_a"]
     partners = (
@@ -158,12 +180,12 @@ def _extend(baskets: DataFrame, pairs: DataFrame, pair_count: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list("product_b")).alias("partners"))
         .where(F.size("partners") > 1)
     )
-    choices = baskets.where(F.size("products") > 2).withColumn("product_a", F.explode("products"))
+    choices = tiles.where(F.size("right") > 2).withColumn("product_a", F.explode("left"))
     return (
         join_lookup(choices, partners, keys, lookup_rows=pair_count)
         .groupBy(
             F.array_append("shared", F.col("product_a")).alias("shared"),
-            F.array_intersect("partners", "products").alias("products"),
+            F.array_intersect("partners", "right").alias("products"),
         )
         .agg(F.sum("baskets").alias("baskets"))
         .where(F.size("products") > 1)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
 
+from tillstream.functions.clock import time_then_id
 from tillstream.operators.purchases import valid_purchases, with_buyer
-from tillstream.schemas import record
+from tillstream.schemas import ACCEPTED_PAYMENT_TYPES, record
 from tillstream.sources.keyed import KeyedTable
 from tillstream.streaming.runner import start_writing
 
@@ -30,7 +31,9 @@ def start_buyer_totals(
     purchases: DataFrame, table: KeyedTable, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the totals and the latest purchase, by event time, of each buyer a batch touched."""
-    latest = F.max(F.struct("transaction_time", "message_id", "product_id", "payment_type"))
+    # The payment type is kept as a number, since text in the state would rule out hashing.
+    order, types = time_then_id("transaction_time"), F.lit(list(ACCEPTED_PAYMENT_TYPES))
+    last_type = F.max_by(F.array_position(types, F.col("payment_type")), order)
     buyers = (
         with_buyer(valid_purchases(purchases))
         .groupBy("user_id")
@@ -38,9 +41,9 @@ def start_buyer_totals(
             F.count("*").alias("total_orders"),
             F.sum("total_amount").alias("total_sales"),
             F.min("transaction_time").alias("first_time"),
-            latest["transaction_time"].alias("last_time"),
-            latest["product_id"].alias("last_product_id"),
-            latest["payment_type"].alias("last_payment_type"),
+            F.max("transaction_time").alias("last_time"),
+            F.max_by("product_id", order).alias("last_product_id"),
+            types[last_type - 1].alias("last_payment_type"),
         )
     )
     return start_writing(buyers, table.upsert, checkpoint, every, large_state=True)
