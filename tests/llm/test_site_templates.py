@@ -29,6 +29,10 @@ LAYOUTS = {
     "cryptic": """<div class=k1>{menu}</div><div class=k2><h1>{title}</h1><div class=k3>{body}
         <div class=k4><h5>Our partners</h5><p>{teaser}</p></div><div class=k7>{menu}</div></div>
         <div class=k5>{comments}</div></div><div class=k6>{advert}</div>""",
+    "flat": """{menu}<h1>{title}</h1>{body}<p>{terms}</p>""",
+    "boxed": """<div class=box>{menu}</div><div class=box><h2>Weather</h2><p>{advert}</div>
+        <div class="box c4ad1"><header><h1>{title}</h1></header>{body}</div>
+        <div class=box>{comments}</div>""",
     "tabular": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td><p>{advert}
         <tr><td>{terms}</table></form>""",
 }
@@ -114,6 +118,8 @@ def test_odd_markup_and_rows(spark):
         "<p>in<b>line</b><br>and <a href=x>link</a><!-- <p>no --><p>next<script>x": "inline and link\n\nnext",
         "<p>seen <span hidden>unseen</span><svg><text>drawn</text></svg>it<div hidden>no</div>": "seen it",
         "<article><ul><li>one<li>two</ul><table><tr><td>a<td>b</table><pre> x\n y": "one\n\ntwo\n\na\n\nb\n\nx y",
+        "one<br>line<br> <BR/>two": "one line\n\ntwo",
+        "<div><h1>Head</h1><p>Lead<div><p>The long body</div></div>": "Head\n\nLead\n\nThe long body",
         "<p>&#" + "9" * 5_000 + ";": "\ufffd",
         "<div>" * 20_000 + "deep": "deep",
         "<p>word" * 20_000: "\n\n".join(["word"] * 20_000),

@@ -14,7 +14,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_JOINT = re.compile(r"\d{0,9}(?:[-_]+|$)|(?<=[a-z])(?=[A-Z][a-z])")
 _SERIAL_NUMBER = re.compile(r"\d{3,}|(?<=[-_])\d+")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -108,7 +108,7 @@ def parse_page(html: str) -> Page:
         at, (slash, tag, attributes) = markup.end(), markup.groups("")
         tag = tag.lower()
         if tag == "br":
-            reader.add_text(" ")
+            reader.break_line()
         elif slash or tag == "hr":
             reader.close(tag)
         elif tag and tag not in _VOID and tag not in ("html", "head", "body"):
@@ -136,14 +136,23 @@ class _Reader:
         self._current = self.page.elements[0]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
+        self._line_is_empty = True
         self._in_link = False
         self._link_chars = 0
 
     def add_text(self, raw: str) -> None:
         if raw:
             self._pieces.append(_decoded(raw))
+            self._line_is_empty &= raw.isspace()
             self._link_chars += len(self._pieces[-1].strip()) if self._in_link else 0
 
+    def break_line(self) -> None:
+        """One break is white space within a text, while an empty line ends it."""
+        if self._line_is_empty:
+            self.end_text()
+        self._pieces.append(" ")
+        self._line_is_empty = True
+
     def end_text(self) -> None:
         if content := " ".join("".join(self._pieces).split()):
             prose_chars = max(len(content) - self._link_chars, 0)
@@ -195,7 +204,7 @@ def _describe(attributes: str) -> tuple[str, frozenset[str]]:
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
     # Classes such as "has-sidebar" and "tag-cookies" do not say what the element is.
     telling = (name for name in names if not re.match("(has|with|no|tag|category)-", name))
-    hints = {part.lower() for name in telling for part in _NAME_PART.findall(name)}
+    hints = {part.lower() for name in telling for part in _NAME_JOINT.split(name)}
     hints = hints & _FURNITURE_NAMES | values.keys() & {"href", "hidden"}
     if _UNSEEN_STYLE.search(values.get("style", "")):
         hints.add("hidden")
@@ -213,9 +222,9 @@ def _settle_roles(elements: list[Element]) -> None:
         parent.link_chars += element.link_chars
         parent.links += element.links
     for element in elements[1:]:
-        # Nameless boxes are told apart by what they begin with.
-        label = element.name or ("" if element.tag in _PROSE else f">{element.first_child}")
-        element.role = _hash(f"{element.tag} {label}", element.parent.role)
+        # Boxes of one name, or of none, are told apart by what they begin with.
+        beginning = "" if element.tag in _PROSE else element.first_child
+        element.role = _hash(f"{element.tag} {element.name} {beginning}", element.parent.role)
         element.furniture = element.parent.furniture or _is_furniture(element, body)
     alike = Counter((element.parent, element.role) for element in elements)
     for element in elements[1:]:
@@ -228,8 +237,9 @@ def _is_furniture(element: Element, body: Element) -> bool:
     marks = element.hints - {"href"} | _FURNITURE & {element.tag}
     if not marks or element.tag == "main":
         return False
-    if marks == {"header"} and (element.tag == "h1" or element.parent.tag in ("article", "main")):
-        return False
+    if marks == {"header"} and element.parent is not body and element.links <= 1:
+        # An article's own header holds its headline.
+        return not (element.has_article or element.parent.tag == "article")
     # Some sites wrap the whole page in a form, or in a box named after its sidebar.
     may_wrap = element.tag not in _FURNITURE - {"form"} and not marks & {"hidden", *_COMMENT_NAMES}
     return not (may_wrap and element.has_article and 2 * element.prose_chars > body.prose_chars)

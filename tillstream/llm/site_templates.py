@@ -39,6 +39,8 @@ _BODY = 0
 
 # Fixed text amid changing prose may be chance, unless this many pages agree.
 _CONVINCING_PAGES = 8
+# Copies of one article differ by fewer characters than this.
+_EDIT_CHARS = 300
 # How much more a slot counts if it is marked as an article, and if it is no list of records.
 _PREFERENCE = 3
 
@@ -195,7 +197,8 @@ def _is_boilerplate(slot: dict, recurring_chars: int, pages: int) -> bool:
     """Whether a slot's recurring text is the template's, and not that of copies of one article."""
     if recurring_chars >= slot["prose_chars"]:
         return not slot["is_article"]
-    return pages >= _CONVINCING_PAGES and 2 * recurring_chars <= slot["prose_chars"]
+    changing = slot["prose_chars"] - recurring_chars
+    return pages >= _CONVINCING_PAGES and changing >= min(recurring_chars, _EDIT_CHARS * pages)
 
 
 class _Match(NamedTuple):
@@ -240,26 +243,34 @@ def _article(page: Page, template: list[dict]) -> str:
         # A site of nothing but copies of one page has no slots, so it is judged without template.
         matched, values = {}, readable
 
-    roots = _main_slots(page, values, matched)
     labelled = {text.element.slot for text in readable if text.token in matched}
-    inside: set[Element] = set()
-    for element in page.elements:
-        if element in roots or element.parent in inside and not _is_inset(element, labelled):
-            inside.add(element)
 
-    chosen = [text for text in values if text.element in inside]
-    if chosen and not any(text.element.tag == "h1" for text in chosen):
-        above = [text for text in values if text.place < chosen[0].place]
-        chosen = [text for text in above if text.element.tag == "h1"][-1:] + chosen
+    def values_in(roots: set[Element]) -> list[Text]:
+        inside = set(roots)
+        for element in page.elements:
+            if element.parent in inside and not _is_inset(element, labelled):
+                inside.add(element)
+        return [text for text in values if text.element in inside]
+
+    main = _main_slot(page, values, matched)
+    chosen = values_in({main} | {e for e in page.elements if _continues(e, main)} - labelled)
+    headlines = [text for text in values if text.element.tag == "h1"]
+    above = [text for text in headlines if chosen and text.place < chosen[0].place]
+    if above and set(headlines).isdisjoint(chosen):
+        # What stands between a headline and the body that shares its box is the article's lead.
+        headline, box = above[-1], above[-1].element.slot
+        lead = values_in({box}) if box is main.parent and box.parent else [headline]
+        chosen = [text for text in lead if headline.place <= text.place < chosen[0].place] + chosen
     return "\n\n".join(text.content for text in chosen)
 
 
-def _main_slots(page: Page, values: list[Text], matched: dict[int, _Match]) -> set[Element]:
-    """The weightiest slot, or the article around it, with those siblings that continue it."""
+def _main_slot(page: Page, values: list[Text], matched: dict[int, _Match]) -> Element:
+    """The weightiest slot, or the article around it."""
     own: dict[Element, int] = defaultdict(int)
     for text in values:
         own[text.element.slot] += text.prose_chars
-    headed = {text.element.slot for text in values if text.element.tag == "h1"}
+    headlines = [at for at, text in enumerate(values) if text.element.tag == "h1"]
+    headed = {text.element.slot for at in headlines for text in values[at : at + 2]}
 
     def weight(slot: Element) -> float:
         usual, repeats = matched.get(slot.role, (own[slot], False))
@@ -270,10 +281,17 @@ def _main_slots(page: Page, values: list[Text], matched: dict[int, _Match]) -> s
     around = best
     while around and around.tag != "article":
         around = around.parent
-    best = around or best
-    if best.name or best.tag in ("section", "article"):
-        return {e for e in page.elements if e.parent is best.parent and e.role == best.role}
-    return {best}
+    return around or best
+
+
+def _continues(element: Element, main: Element) -> bool:
+    """Whether an element is a sibling of the main slot that holds another part of the article."""
+    if element.parent is not main.parent or (element.tag, element.name) != (main.tag, main.name):
+        return False
+    if element.link_chars > element.prose_chars:
+        return False
+    in_parts = bool(main.name) or main.tag in ("section", "article")
+    return in_parts and element.first_child in (main.first_child, "p", "h1", "h2")
 
 
 def _is_inset(element: Element, labelled: set[Element]) -> bool:
