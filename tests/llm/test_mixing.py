@@ -3,10 +3,11 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, split_words, with_extras
 from tillstream.llm import plans
-from tillstream.llm.mixing import Mix, mix_documents, plan_mix, rotating_schedule
+from tillstream.llm.mixing import Mix, mix_documents, plan_mix, rotating_schedule, with_stored_order
 
 
 def schedule(spark, **curves):
@@ -69,6 +70,15 @@ def test_each_stretch_of_training_follows_the_schedule(spark):
     assert [row.epoch for row in mixed if row.source == "late"] == [0] * 200 + [1] * 100
 
 
+def test_a_stored_order_survives_being_read_back(spark, tmp_path):
+    rows = spark.range(0, 90, 1, 3).withColumn("_file", F.expr("sequence(0, id * id)"))
+    rows.write.parquet(str(tmp_path / "mix"))
+    for source in (spark.read.parquet(str(tmp_path / "mix")), rows):
+        numbered = with_stored_order(source)
+        assert numbered.columns == ["id", "_file", "sequence_no"]
+        assert numbered.where("id = sequence_no").count() == 90
+
+
 def test_a_budget_beyond_all_supply_takes_every_epoch(spark):
     docs = documents(spark, [(1, "a b", None, "x"), (2, "c", None, "y")])
     plan = plan_mix(docs, schedule(spark, x=[1, 1], y=[9, 9]), Mix(budget=10, max_epochs=2))

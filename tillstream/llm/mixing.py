@@ -14,6 +14,7 @@ summed in blocks, so it may be as long as the corpus.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,6 +100,24 @@ def mix_documents(docs: DataFrame, schedule: DataFrame, mix: Mix = Mix()) -> Dat
     return draws.drop(positions).orderBy("position", document).drop(document)
 
 
+def with_stored_order(docs: DataFrame, output_col: str = "sequence_no") -> DataFrame:
+    """Number the rows of a stored mix from 0, in the order in which they were written.
+
+    Spark reads files in no particular order, so a later step needs this to keep the curriculum.
+    Rows that do not come straight from Parquet files are first written as they stand.
+    """
+    file, row, before = (spare_name(docs, stem) for stem in ("file", "row", "before"))
+    try:
+        origin = docs.metadataColumn("_metadata")
+        placed = docs.withColumns({file: origin["file_path"], row: origin["row_index"]})
+    except AnalysisException:
+        return with_stored_order(materialize(docs), output_col)
+    files = placed.groupBy(file).agg((F.max(row) + 1).alias("rows"))
+    starts = with_preceding(files, [file], **{before: total(F.col("rows"))}).drop("rows")
+    numbered = join_lookup(placed, materialize(starts), [file])
+    return numbered.withColumn(output_col, F.col(before) + F.col(row)).drop(file, row, before)
+
+
 def _sizes(docs: DataFrame, mix: Mix) -> DataFrame:
     """The source is wrapped in a struct, ``origin``, so that a null one can be joined on."""
     return materialize(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.names import named
 from tillstream.llm.columns import WORD, bind, text_or_empty, with_fields, words
-from tillstream.sources.files import write_parquet
+from tillstream.sources.files import save_table
 
 WINDOW_WORDS = 8
 
@@ -92,8 +92,7 @@ def store_ledger(
 ) -> DataFrame:
     """Write each row's id, measurements and failure bits to a new folder, and return that table."""
     ledger = evaluate_rules(docs.select(named(id_col), named(text_col)), text_col).drop(text_col)
-    write_parquet(ledger, path)
-    return docs.sparkSession.read.schema(ledger.schema).parquet(path)
+    return save_table(ledger, path)
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
