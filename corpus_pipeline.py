@@ -4,11 +4,15 @@ Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns
 given, so a stage can be left out, or run again on the stored output of the one before it.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import bpe, jaccard, language, mixing, quality
 from tillstream.llm.plans import CURRICULUM, VOCABULARY_FILE, read_table
+from tillstream.session import build_session
+from tillstream.sources.files import write_parquet
 from tillstream.sources.scratch import materialize
 
 
@@ -36,10 +40,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, and whether they decode to its text. A null text has no ids."""
-    encoded = bpe.encode(docs, bpe.Vocabulary.load(VOCABULARY_FILE), round_trip=True)
+    """Each row's place in training, its token ids, and whether they decode to its text again.
+
+    A null text has no ids.
+    """
+    vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
+    encoded = bpe.encode(mixing.with_stored_order(docs), vocabulary, round_trip=True)
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "source", "n_tokens", "token_ids", exact.alias("round_trips"))
+    return encoded.select(
+        "doc_id", "source", "sequence_no", "n_tokens", "token_ids", exact.alias("round_trips")
+    )
 
 
 STAGES = [
@@ -63,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """Keep the given columns in a struct ``row``, where no operator's output can replace them."""
     return docs.select(F.struct("*").alias("row"), "text", *needed)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    write_parquet(run(build_session("corpus pipeline"), arguments.data_dir), arguments.output)
