@@ -38,10 +38,11 @@ def encoded(vocabulary, texts):
 
 
 TRICKY = [*" \n\t\r\x0b\x1c\x85\u00a0\u3000'sStrevmld1½.é\u0301中😀\x00", "'ll", "'re", "  ", " the"]
+TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY), max_size=14).map("".join)
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=14).map("".join), min_size=1, max_size=8))
+@given(st.lists(TRICKY_TEXTS, min_size=1, max_size=8))
 def test_every_kind_of_piece_boundary(vocabulary, expected_ids, texts):
     assert encoded(vocabulary, texts) == [expected_ids(text) for text in texts]
 
@@ -49,7 +50,8 @@ def test_every_kind_of_piece_boundary(vocabulary, expected_ids, texts):
 def test_pieces_of_every_bucket_and_beyond(vocabulary, expected_ids):
     draw = random.Random(1)
     lengths = [*range(1, 40), 63, 64, 65, 128, 129, 511, 512, 513, 20_000]
-    texts = ["".join(draw.choices(chars, k=n)) for n in lengths for chars in ("a", "thein", "=-", "é中")]
+    alphabets = ["a", "thein", "=-", "é中"]
+    texts = ["".join(draw.choices(alphabet, k=n)) for n in lengths for alphabet in alphabets]
     texts.append("<|endoftext|>")
     assert encoded(vocabulary, texts) == [expected_ids(text) for text in texts]
 
@@ -76,7 +78,8 @@ def test_odd_rows_round_trip(odd_docs, vocabulary, expected_ids, packed):
 def test_ids_that_stand_for_nothing_decode_to_null(spark, vocabulary, expected_ids):
     lists = [None, [None], [-1], [10**6], [], expected_ids("ok")]
     rows = spark.createDataFrame([(ids,) for ids in lists], "token_ids array<int>").coalesce(1)
-    assert [row.decoded for row in bpe.decode(rows, vocabulary).collect()] == [None] * 4 + [b"", b"ok"]
+    decoded = [row.decoded for row in bpe.decode(rows, vocabulary).collect()]
+    assert decoded == [None] * 4 + [b"", b"ok"]
     cut_off = spark.sql("SELECT X'010000' AS token_ids")
     assert bpe.decode(cut_off, vocabulary).first().decoded is None
 

@@ -69,7 +69,9 @@ def test_more_recall_and_depth_take_more_runs():
 
 
 def test_pairs_on_the_threshold_are_linked_and_those_just_below_are_not(spark):
-    texts = [" ".join(f"w{pair}_{at}" for at in range(n)) for pair in range(1_200) for n in (54, 44 - pair % 2)]
+    # One text of each pair has 50 shingles, and the other 40 or 39 of them.
+    lengths = [(pair, length) for pair in range(1_200) for length in (54, 44 - pair % 2)]
+    texts = [" ".join(f"w{pair}_{at}" for at in range(length)) for pair, length in lengths]
     rows = similarity_classes(documents(spark, enumerate(texts))).collect()
     linked = Counter(row.doc_id // 2 % 2 for row in rows if row.n_links)
     assert linked[0] >= 0.995 * 1_200 and linked[1] == 0

@@ -84,7 +84,8 @@ def test_the_grant_that_allows_least_rules(spark):
 
 def test_own_templates_need_a_cue(no_docs):
     own = [Template("House", "restricted", "For the eyes of staff members alone")]
-    assert declared(LicenseScanner(own, "staff"), "for the eyes of our staff members alone") == ["House"]
+    text = "for the eyes of our staff members alone"
+    assert declared(LicenseScanner(own, "staff"), text) == ["House"]
     assert scan_licenses(no_docs, templates=own, cues="staff").collect() == []
     with pytest.raises(ValueError, match="House"):
         LicenseScanner(own)

@@ -20,8 +20,8 @@ def reshared_targets(sizes):
     weights, targets = {source: at % 3 + 1 for at, source in enumerate(order)}, {}
     while True:
         rest = sum(sizes.values()) - sum(targets.values())
-        shares = {source: rest * weight / sum(weights.values()) for source, weight in weights.items()}
-        over = {source: 3 * sizes[source] for source in shares if shares[source] > 3 * sizes[source]}
+        shares = {name: rest * weights[name] / sum(weights.values()) for name in weights}
+        over = {name: 3 * sizes[name] for name in shares if shares[name] > 3 * sizes[name]}
         if not over:
             return targets | shares
         targets |= over
@@ -39,8 +39,10 @@ def check_plan(plan, rows):
     sizes = {source: sum(row.size for row in own) for source, own in by_source.items()}
     for source, target in reshared_targets(sizes).items():
         own = by_source[source]
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in own)
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1e-6
+        assert {row.source_size for row in own} == {sizes[source]}
+        assert all(row.target == pytest.approx(target) for row in own)
+        missed = abs(sum(row.taken for row in own) - target)
+        assert missed <= max(row.size for row in own) / 2 + 1e-6
 
 
 def test_the_corpus_mix_meets_its_targets(spark, corpus_dir, corpus):
@@ -49,7 +51,8 @@ def test_the_corpus_mix_meets_its_targets(spark, corpus_dir, corpus):
 
 
 def test_odd_rows_and_sources_that_run_out(spark, without_broadcast):
-    rows = [*ODD_ROWS, (20, None, None, "mute"), *[(30 + n, "w " * n, None, "Z") for n in range(99)]]
+    rows = [*ODD_ROWS, (20, None, None, "mute")]
+    rows += [(30 + n, "w " * n, None, "Z") for n in range(99)]
     docs = with_extras(documents(spark, rows), "size", "target", "document", "rank")
     curves = rotating_schedule(docs, plans.CURRICULUM)
     plan = plan_mix(docs, curves).collect()
@@ -58,14 +61,14 @@ def test_odd_rows_and_sources_that_run_out(spark, without_broadcast):
 
 
 def test_each_stretch_of_training_follows_the_schedule(spark):
-    rows = [(n, "one two three four", None, ("early", "late", "unlisted")[n % 3]) for n in range(600)]
+    rows = [(n, "a b c d", None, ("early", "late", "unlisted")[n % 3]) for n in range(600)]
     docs = with_extras(documents(spark, rows), "position", "_document", "positions")
     curves = schedule(spark, early=[1, 0, 0], late=[0, 1, 1], absent=[5, 5, 5])
     mixed = mix_documents(docs, curves, Mix(budget=2 / 3)).collect()
 
     quarters = [Counter(row.source for row in mixed[at : at + 100]) for at in range(0, 400, 100)]
     assert quarters == [{"early": 75, "late": 25}, {"early": 25, "late": 75}] + [{"late": 100}] * 2
-    assert len(mixed) == 400 and {(row["_document"], row.positions) for row in mixed} == {("mine",) * 2}
+    assert [(row["_document"], row.positions) for row in mixed] == [("mine", "mine")] * 400
     assert all(abs(row.position - (4 * at + 2)) <= 4 for at, row in enumerate(mixed))
     assert [row.epoch for row in mixed if row.source == "late"] == [0] * 200 + [1] * 100
 

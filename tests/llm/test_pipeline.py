@@ -28,7 +28,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert good.keys() - distinct.keys() == {202, 203} and 201 not in good
     assert distinct == Counter([*range(100, 140), 4, 4, None, 7])
     assert mixed.keys() <= distinct.keys() and max(mixed[n] for n in range(100, 140)) == 3
-    assert encoded == mixed and docs.where("NOT round_trips OR n_tokens != size(token_ids)").isEmpty()
+    assert encoded == mixed
+    assert docs.where("NOT round_trips OR n_tokens != size(token_ids)").isEmpty()
 
 
 def test_an_empty_corpus(spark, no_docs, tmp_path):
@@ -38,6 +39,8 @@ def test_an_empty_corpus(spark, no_docs, tmp_path):
 
 def test_the_whole_corpus_comes_out_without_copies(spark, corpus_dir, corpus):
     rows = corpus_pipeline.run(spark, corpus_dir).drop("token_ids").collect()
-    texts, draws = {doc["doc_id"]: doc["text"] for doc in corpus}, Counter(row.doc_id for row in rows)
+    assert sorted(row.sequence_no for row in rows) == [*range(len(rows))]
+    texts = {doc["doc_id"]: doc["text"] for doc in corpus}
+    draws = Counter(row.doc_id for row in rows)
     assert len(corpus) / 2 < len(draws) == len({texts[doc_id] for doc_id in draws})
     assert max(draws.values()) <= 3 and all(row.round_trips for row in rows)

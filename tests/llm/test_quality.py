@@ -44,7 +44,8 @@ def test_measures_of_repetitive_and_odd_texts(spark):
     rows = [*enumerate([*texts, "w " * 8, "w " * 9]), *ODD_ROWS]
     docs = with_extras(documents(spark, rows), "n_words", "_record", "failed_bits")
     ledger = quality.evaluate_rules(docs).collect()
-    assert [[row[name] for name in BASE_MEASURES] for row in ledger] == [measured(r[1]) for r in rows]
+    found = [[row[name] for name in BASE_MEASURES] for row in ledger]
+    assert found == [measured(row[1]) for row in rows]
     assert all(row.failed_bits & quality.BITS["too_few_words"] for row in ledger if not row.text)
     assert {row["_record"] for row in ledger} == {"mine"}
 
@@ -61,12 +62,13 @@ def test_policies_and_ablations_need_only_the_stored_ledger(spark, tmp_path):
     assert "text" not in ledger.columns
 
     def kept(policy):
-        return sorted(row.doc_id for row in quality.apply_policy(ledger, policy).collect() if row.kept)
+        judged = quality.apply_policy(ledger, policy).collect()
+        return sorted(row.doc_id for row in judged if row.kept)
 
     assert list(map(kept, quality.POLICIES)) == [[0, 1, 3], [1, 3], [3]]
     violated = quality.apply_policy(ledger).where("doc_id = 2").first().violated
     assert violated == ["too_few_words", "shouting"]
-    costs = {(row.policy_version, row.rule): tuple(row[2:]) for row in quality.ablate(ledger).collect()}
+    costs = {row[:2]: row[2:] for row in quality.ablate(ledger).collect()}
     assert len(costs) == sum(len(policy.rules) for policy in quality.POLICIES)
     assert costs[1, "too_few_words"] == (3, 230, 2, 6, 2, 6)
     assert costs[2, "too_few_words"] == (2, 140, 2, 6, 1, 5)

@@ -21,7 +21,7 @@ def keys(spark, count):
 
 def check_even(rows, shards):
     loads = Counter(row.shard for row in rows)
-    assert {loads[shard] for shard in range(shards)} <= {len(rows) // shards, -(-len(rows) // shards)}
+    assert {loads[shard] - len(rows) // shards for shard in range(shards)} <= {0, 1}
     slots = [(shard, slot) for shard in range(shards) for slot in range(loads[shard])]
     assert sorted((row.shard, row.slot) for row in rows) == slots
 
@@ -75,7 +75,8 @@ def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     write_shards(assign_shards(keys(spark, 300), 3), str(tmp_path / "out"))
     for shard in range(3):
         files = sorted((tmp_path / "out" / f"shard={shard}").glob("*.parquet"))
-        assert [s for file in files for s in pq.read_table(file)["slot"].to_pylist()] == [*range(100)]
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == [*range(100)]
 
 
 def test_the_corpus_shards(spark, corpus_dir, corpus):

@@ -21,8 +21,8 @@ LAYOUTS = {
         <header><h1>The Site</h1><nav>{menu}</nav></header><div class="cookie-notice">{advert}</div>
         <main><article><header><h1>{title}</h1></header><div class="body">{body}
         <div class="ad">{advert}</div></div><footer>Filed under {advert}</footer></article>
-        <section id="comments">{comments}<form><p>Say <textarea>it</textarea></form></section></main>
-        <aside><p>{advert}</aside><footer>© The Site</footer><script>a="<p>no</p>"</script>""",
+        <section id="comments">{comments}<form><p>Say <textarea>it</textarea></form></section>
+        </main><aside><p>{advert}</aside><footer>© Us</footer><script>a="<p>no</p>"</script>""",
     "nameless": """<div>{menu}</div><div><h3>Offers</h3><p>{advert}</p></div>
         <div><h2>{title}</h2>{body}<p>Thanks for reading.</p></div><div>{comments}</div>
         <div><h4>Terms</h4><p>{terms}</p></div>""",
@@ -46,12 +46,12 @@ def site_page(layout, number):
     """On the first page of a site, the advert and each comment are longer than the article."""
     lengths = [120] * (2 + number % 3) if number else [12, 3]
     blocks = [line(number, 4), *(line(100 * number + at + 50, n) for at, n in enumerate(lengths))]
-    comments = [f"<div><b>Kim</b><p>{line(-9 * number - n, 40)}</div>" for n in range(4 - number % 4)]
+    comments = [line(-9 * number - at, 40) for at in range(4 - number % 4)]
     markup = LAYOUTS[layout].format(
         menu=MENU,
         title=blocks[0],
         body="".join(f"<p>{block}</p>" for block in blocks[1:]),
-        comments="".join(comments),
+        comments="".join(f"<div><b>Kim</b><p>{comment}</div>" for comment in comments),
         advert=line(7_000 + number, 30),
         teaser=line(8_000 + number, 8),
         terms=line(1, 700),
@@ -78,7 +78,7 @@ def test_articles_come_out_of_every_layout(spark):
 
 
 def test_one_host_may_use_several_layouts(spark, without_broadcast):
-    rows = [("http://one.test/", *site_page(layout, n)[1:]) for layout in LAYOUTS for n in range(12)]
+    rows = [("http://one.test", *site_page(name, n)[1:]) for name in LAYOUTS for n in range(12)]
     check_extraction(pages(spark, rows))
 
 
@@ -115,17 +115,23 @@ def test_odd_markup_and_rows(spark):
         "plain  text\n": "plain text",
         "<nav>Menu</nav><footer>End</footer>": "",
         "<P title='a>b'>1 < 2 &amp;amp; &#x1F600;&nbsp;&eacute</P></div></p>": "1 < 2 &amp; 😀 é",
-        "<p>in<b>line</b><br>and <a href=x>link</a><!-- <p>no --><p>next<script>x": "inline and link\n\nnext",
-        "<p>seen <span hidden>unseen</span><svg><text>drawn</text></svg>it<div hidden>no</div>": "seen it",
-        "<article><ul><li>one<li>two</ul><table><tr><td>a<td>b</table><pre> x\n y": "one\n\ntwo\n\na\n\nb\n\nx y",
+        "<p>in<b>line</b><br>and <a href=x>link</a><!-- <p>no --><p>next<script>x": (
+            "inline and link\n\nnext"
+        ),
+        "<p>seen <span hidden>no</span><svg><text>no</text></svg>it<div hidden>no</div>": "seen it",
+        "<article><ul><li>one<li>two</ul><table><tr><td>a<td>b</table><pre> x\n y": (
+            "one\n\ntwo\n\na\n\nb\n\nx y"
+        ),
         "one<br>line<br> <BR/>two": "one line\n\ntwo",
-        "<div><h1>Head</h1><p>Lead<div><p>The long body</div></div>": "Head\n\nLead\n\nThe long body",
+        "<div><h1>Head</h1><p>Lead<div><p>The whole long body of this article": (
+            "Head\n\nLead\n\nThe whole long body of this article"
+        ),
         "<p>&#" + "9" * 5_000 + ";": "\ufffd",
         "<div>" * 20_000 + "deep": "deep",
         "<p>word" * 20_000: "\n\n".join(["word"] * 20_000),
     }
-    rows = [(url, *case) for url in (None, "no address", "http://odd.test") for case in cases.items()]
-    extracted = check_extraction(with_extras(pages(spark, rows), "text", "_host", "template", "token"))
+    rows = [(url, *case) for url in (None, "nowhere", "http://odd.test") for case in cases.items()]
+    extracted = check_extraction(with_extras(pages(spark, rows), "text", "_host", "template"))
     assert {(row["_host"], row.template) for row in extracted} == {("mine", "mine")}
 
 

@@ -25,7 +25,8 @@ def addresses(seed, count):
 
 def table(spark, rows):
     schema = pa.schema({"url": pa.string(), "blocked": pa.bool_()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
 def all_rules(examples):
@@ -58,8 +59,8 @@ def test_the_rules_are_those_that_counting_all_subsets_gives(mined):
 
 
 def test_the_surest_fitting_rule_judges_new_addresses(spark, mined):
-    result, rules = judge_urls(table(spark, addresses(2, 400)), mined), all_rules(addresses(1, 1_500))
-    rows = result.collect()
+    result = judge_urls(table(spark, addresses(2, 400)), mined)
+    rows, rules = result.collect(), all_rules(addresses(1, 1_500))
     assert "Python" not in physical_plan(result)
     assert sum((row.verdict == "block") == row.blocked for row in rows) >= 0.94 * 400
     for row in rows:
@@ -84,7 +85,7 @@ def test_listed_rules_and_odd_addresses(spark, mined, without_broadcast):
     }
     pages = with_extras(table(spark, [(url,) for url in [*cases] * 2]), "rule", "_url", "tokens")
     rows = judge_urls(pages, mined, plans.LISTED_RULES).collect()
-    assert len(rows) == 2 * len(cases) and {(row["_url"], row.tokens) for row in rows} == {("mine",) * 2}
+    assert [(row["_url"], row.tokens) for row in rows] == [("mine", "mine")] * 2 * len(cases)
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == cases
 
 
@@ -103,5 +104,6 @@ def test_empty_tables(spark):
 def test_every_page_gets_one_verdict(spark, corpus_dir):
     rows = plans.url_verdicts(spark, corpus_dir).collect()
     listed = {rule.host + rule.path: rule.verdict for rule in plans.LISTED_RULES}
-    assert len({row.page_id for row in rows}) == plans.read_table(spark, corpus_dir, "pages").count()
+    page_count = plans.read_table(spark, corpus_dir, "pages").count()
+    assert len({row.page_id for row in rows}) == len(rows) == page_count
     assert {(row.rule, row.verdict) for row in rows if row.rule} == set(listed.items())
