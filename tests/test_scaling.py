@@ -87,7 +87,9 @@ def test_percentiles_are_exact_for_clustered_tied_and_extreme_values(spark, sort
     assert tuples(exact_percentiles(rows, ["key"], "v", percents, sortable_rows)) == expected
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
+@pytest.mark.parametrize("last_step_edges", [0, 10_000])
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, monkeypatch, last_step_edges):
+    monkeypatch.setattr("tillstream.scaling.components._LAST_STEP_EDGES", last_step_edges)
     chain, hub, ring = range(-300, 0), range(1_000, 1_200), [7, 8, 2**31 - 1, 7]
     links = [*pairwise(chain), *((leaf, hub[-1]) for leaf in hub), *pairwise(ring), (8, 7)]
     labels = dict(tuples(connected_components(spark.createDataFrame(links, "a INT, b INT"))))

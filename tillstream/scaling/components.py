@@ -16,17 +16,24 @@ from pyspark.sql import functions as F
 from tillstream.scaling.joins import join_lookup
 from tillstream.sources.scratch import materialize
 
+# A contracted graph of at most so many edges is finished in one step.
+_LAST_STEP_EDGES = 10_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` of a table of two integer columns with a member of its ``component``."""
     edges = materialize(_undirected(links.toDF("left", "right")))
     steps: list[tuple[DataFrame, int]] = []
     while edge_count := edges.count():
-        merges, node_bound = materialize(_merges(edges, seed=len(steps))), 2 * edge_count
+        is_last = bool(steps) and edge_count <= _LAST_STEP_EDGES
+        merges = materialize(_merges(edges, len(steps), is_last))
+        node_bound = merges.count()
         steps.append((merges, node_bound))
+        if is_last:
+            break
         for end in ("left", "right"):
             edges = _relabel(edges, end, merges, node_bound)
-        edges = materialize(_undirected(edges))
+        edges = materialize(_undirected(edges).distinct())
 
     if not steps:
         return edges.toDF("node", "component")
@@ -38,14 +45,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = [F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")]
-    return edges.where(F.col("left") != F.col("right")).select(*ends).distinct()
+    return edges.where(F.col("left") != F.col("right")).select(*ends)
 
 
-def _merges(edges: DataFrame, seed: int) -> DataFrame:
+def _merges(edges: DataFrame, seed: int, is_last: bool) -> DataFrame:
     """For each node, the lowest-hashing node that any one batch of edges connects it to."""
 
     def local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in [pd.concat(batches)] if is_last else batches:
             ends = np.concatenate([batch["left"], batch["right"]])
             # The hash of a 64-bit integer is one to one, so it also tells the nodes apart.
             hashes = pd.util.hash_array(ends.astype(np.int64) ^ (seed << 48)).view(np.int64)
@@ -60,7 +67,11 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
             yield pd.DataFrame({"node": nodes, "root": nodes[root], "priority": priority[root]})
 
     node_type = edges.schema["left"].dataType.simpleString()
-    offers = edges.mapInPandas(local_roots, f"node {node_type}, root {node_type}, priority long")
+    schema = f"node {node_type}, root {node_type}, priority long"
+    if is_last:
+        roots = edges.coalesce(1).mapInPandas(local_roots, schema)
+        return roots.selectExpr("node", "root AS component")
+    offers = edges.mapInPandas(local_roots, schema)
     return offers.groupBy("node").agg(F.min_by("root", "priority").alias("component"))
 
 
