@@ -18,19 +18,21 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import flat_bytes, offsets_of
+from tillstream.llm.batches import flat_bytes, offsets_of, struct_array
+from tillstream.llm.columns import with_fields
 from tillstream.llm.shingles import SKETCH_TYPE, SKETCH_VALUES, component_roots
 from tillstream.scaling.joins import join_lookup
 from tillstream.sources.scratch import materialize
 
 # Buckets are counted after every so many splits.
 _LEVELS_PER_STEP = 3
+# The first runs suffice for paths of this length. More follow if any path gets longer.
+_EXPECTED_DEPTH = 12
 # A bucket is dense if its members' mean similarity is this share of the threshold.
 _DENSE_SHARE = 0.7
-_DENSITY_SAMPLES = 64
 
 
 @dataclass(frozen=True)
@@ -69,85 +71,78 @@ class Search:
 
 def candidate_links(sets: DataFrame, search: Search) -> DataFrame:
     """Links that connect the pairs worth comparing, in a stored table of ``node``, ``sketch``."""
-    leaves: list[tuple[DataFrame, DataFrame]] = []
-    done, depth = 0, 2 * _LEVELS_PER_STEP
+    sets = sets.select("node", "sketch")
+    links, done, depth = [], 0, _EXPECTED_DEPTH
     while (needed := search.runs_for(depth)) > done:
-        roots = F.explode(F.sequence(F.lit(done), F.lit(needed - 1)))
-        steps = list(_split(sets.withColumn("path", roots), sets, search))
-        leaves += steps
+        steps = list(_run(sets, range(done, needed), search))
+        links += steps
         done, depth = needed, max(depth, _LEVELS_PER_STEP * len(steps))
-    small, dense = (reduce(DataFrame.union, kind) for kind in zip(*leaves))
-    return _brute_force(small, sets, search.min_agreement()).union(dense)
+    return reduce(DataFrame.union, links)
 
 
-def _split(
-    members: DataFrame, sets: DataFrame, search: Search
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """For each step down, the members of small buckets and the stars that span dense ones."""
-    is_small = F.col("count") <= search.bucket_limit
+def _run(sets: DataFrame, runs: range, search: Search) -> Iterator[DataFrame]:
+    """Make several runs side by side, and yield the links that each step down finds."""
+    roots = sets.withColumn("path", F.explode(F.lit(list(runs))))
+    # Most paths end alone after the first step, so sketches are fetched only for the others.
+    members = _in_company(_descend(roots, search).drop("sketch")).join(sets, "node")
     is_dense = F.col("similarity") >= _DENSE_SHARE * search.threshold
     while True:
-        for _ in range(_LEVELS_PER_STEP):
-            members = _children(members, search)
-        members = members.select("path", "node")
-        shared = materialize(members.groupBy("path").count().where("count > 1"))
-        members = materialize(join_lookup(members, shared, ["path"]))
-
-        crowded = members.where(~is_small).select("path", "node")
-        sketches = sets.select("node", "sketch")
-        buckets = crowded.join(sketches, "node").groupBy("path")
-        buckets = materialize(buckets.agg(F.min("node").alias("hub"), _mean_similarity()))
-        stars = join_lookup(crowded, buckets.where(is_dense), ["path"]).select("node", "hub")
-        yield members.where(is_small), stars
-
-        sparse = buckets.where(~is_dense)
-        if not (sparse_count := sparse.count()):
+        members = materialize(members)
+        compared = materialize(_brute_force(members, search))
+        links = compared.select(F.inline("links"))
+        large = compared.where(F.col("count") > search.bucket_limit).drop("links", "count")
+        large_count, sparse_count = large.agg(F.count("*"), F.count_if(~is_dense)).first()
+        crowded = join_lookup(members, large, ["path"], lookup_rows=large_count)
+        yield links.union(crowded.where(is_dense).select("node", "hub"))
+        if not sparse_count:
             return
-        unsettled = join_lookup(crowded, sparse, ["path"], "semi", sparse_count)
-        members = unsettled.join(sketches, "node")
+        members = _in_company(_descend(crowded.where(~is_dense), search))
 
 
-def _children(members: DataFrame, search: Search) -> DataFrame:
+def _descend(members: DataFrame, search: Search) -> DataFrame:
     """Split each bucket on the samples that its path draws, alike for all its members."""
     always, one_more = divmod(1 / search.threshold, 1)
     draw = F.xxhash64("path", F.lit(search.seed))
     children = int(always) + (F.pmod(draw, F.lit(1 << 20)) < one_more * (1 << 20)).cast("int")
-    branched = members.withColumn("child", F.explode(F.sequence(F.lit(1), children)))
     sample = F.pmod(F.xxhash64(draw, "child"), F.lit(SKETCH_VALUES)).cast("int")
-    path = F.xxhash64("path", "child", _sketch_value(sample))
-    return branched.select("node", "sketch", path.alias("path"))
-
-
-def _sketch_value(sample: Column) -> Column:
-    return F.substring("sketch", sample * SKETCH_TYPE.itemsize + 1, SKETCH_TYPE.itemsize)
-
-
-def _mean_similarity() -> Column:
-    """Each sketch value gets a random sign. The signs cancel unless members share the value."""
-    size, squares = F.count("*").cast("double"), []
-    for sample in range(_DENSITY_SAMPLES):
-        sign = F.hash(_sketch_value(F.lit(sample))).bitwiseAND(2) - 1
-        squares.append(F.sum(sign) ** 2)
-    mean_square = F.aggregate(F.array(*squares), F.lit(0.0), lambda a, b: a + b) / len(squares)
-    return ((mean_square - size) / (size * (size - 1))).alias("similarity")
-
-
-def _brute_force(members: DataFrame, sets: DataFrame, min_agreement: int) -> DataFrame:
-    """Compare all sketches in each small bucket. Buckets of the same members are done once."""
-
-    def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            entries = batch["entries"].flatten()
-            nodes = entries.field("node").to_numpy()
-            values = flat_bytes(entries.field("sketch"))[0].view(SKETCH_TYPE)
-            values, hubs = values.reshape(-1, SKETCH_VALUES), nodes.copy()
-            for start, stop in pairwise(offsets_of(batch["entries"].value_lengths().to_numpy())):
-                equal = (values[start:stop, None] == values[start:stop]).sum(2, dtype=np.uint8)
-                hubs[start:stop] = nodes[start:stop][component_roots(equal >= min_agreement)]
-            yield pa.record_batch({"node": nodes[nodes != hubs], "hub": hubs[nodes != hubs]})
-
-    buckets = members.groupBy("path").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    buckets = buckets.groupBy("nodes").agg(F.min("path").alias("path"))
-    entries = buckets.select("path", F.explode("nodes").alias("node")).join(sets, "node")
-    listed = F.sort_array(F.collect_list(F.struct("node", "sketch"))).alias("entries")
-    return entries.groupBy("path").agg(listed).mapInArrow(span, "node long, hub long")
+    token = F.substring("sketch", sample * SKETCH_TYPE.itemsize + 1, SKETCH_TYPE.itemsize)
+    for _ in range(_LEVELS_PER_STEP):
+        members = members.withColumn("child", F.explode(F.sequence(F.lit(1), children)))
+        members = members.select("node", "sketch", F.xxhash64("path", "child", token).alias("path"))
+    return members
+
+
+def _in_company(members: DataFrame) -> DataFrame:
+    """The members that are not alone in their bucket, with its ``count``."""
+    shared = materialize(members.groupBy("path").count().where("count > 1"))
+    return join_lookup(members, shared, ["path"])
+
+
+def _brute_force(members: DataFrame, search: Search) -> DataFrame:
+    """Per bucket: ``links`` that span its agreeing sketches, their mean ``similarity``, a ``hub``.
+
+    Of a large bucket only a sample is compared. That serves to choose between splitting it and
+    linking all its members to the hub, neither of which leaves a member out.
+    """
+    min_agreement = search.min_agreement()
+
+    @F.arrow_udf("links array<struct<node: long, hub: long>>, similarity double, hub long")
+    def compare(buckets: pa.Array) -> pa.Array:
+        entries, offsets = buckets.flatten(), offsets_of(buckets.value_lengths().to_numpy())
+        nodes = entries.field("node").to_numpy()
+        values = flat_bytes(entries.field("sketch"))[0].view(SKETCH_TYPE).reshape(-1, SKETCH_VALUES)
+        hubs, similarity = nodes.copy(), np.zeros(len(buckets))
+        for bucket, (start, stop) in enumerate(pairwise(offsets.tolist())):
+            equal = (values[start:stop, None] == values[start:stop]).sum(2, dtype=np.uint8)
+            hubs[start:stop] = nodes[start:stop][component_roots(equal >= min_agreement)]
+            pairs = max(equal.size - len(equal), 1)
+            similarity[bucket] = (equal.sum() / SKETCH_VALUES - len(equal)) / pairs
+        tied = nodes != hubs
+        links = struct_array(node=nodes[tied], hub=hubs[tied])
+        links = pa.ListArray.from_arrays(offsets_of(tied)[offsets].astype(np.int32), links)
+        return struct_array(links=links, similarity=similarity, hub=nodes[offsets[:-1]])
+
+    compared = members.where(F.pmod(F.xxhash64("node", "path"), "count") < search.bucket_limit)
+    entries = F.sort_array(F.collect_list(F.struct("node", "sketch"))).alias("entries")
+    buckets = compared.groupBy("path", "count").agg(entries)
+    return with_fields(buckets, compare("entries")).drop("entries")

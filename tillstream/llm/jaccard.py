@@ -30,7 +30,8 @@ from tillstream.llm.shingles import (
 )
 from tillstream.scaling.components import connected_components
 from tillstream.scaling.joins import join_lookup
-from tillstream.sources.scratch import materialize
+from tillstream.sources.files import save_table
+from tillstream.sources.scratch import materialize, scratch_folder, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,13 @@ def _link(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
             map_texts(named(join.text_col), sketch, "binary").alias("sketch"),
         )
     )
-    texts = rows.groupBy("digest", "sketch").agg(
+    path = f"{scratch_folder(docs.sparkSession, 'classes')}/rows"
+    with scratch_scope():
+        return rows.select("id", "digest"), save_table(_classes(docs, rows, join), path)
+
+
+def _classes(docs: DataFrame, sketched: DataFrame, join: JaccardJoin) -> DataFrame:
+    texts = sketched.groupBy("digest", "sketch").agg(
         F.count("*").alias("copies"), F.min("id").alias("id")
     )
     # The numbering is written once, so a task that is run again later cannot change it.
@@ -128,10 +135,9 @@ def _link(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
     )
     first = F.min(F.struct(F.isnull("id").alias("nameless"), "id", "digest")).alias("first")
     classes = linked.groupBy("component").agg(first, F.sum("copies").alias("class_size"))
-    labelled = join_lookup(linked, materialize(classes), ["component"]).selectExpr(
+    return join_lookup(linked, materialize(classes), ["component"]).selectExpr(
         "digest", "first.id AS class_id", "n_links", "class_size", "digest = first.digest AS leads"
     )
-    return rows.select("id", "digest"), materialize(labelled)
 
 
 def _candidates(docs: DataFrame, grouped: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -150,35 +156,40 @@ def _candidates(docs: DataFrame, grouped: DataFrame, join: JaccardJoin) -> DataF
     return materialize(texts.select("node", "group", "copies", F.inline(F.array(sets))))
 
 
-def _check(members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Rows of a ``node``, a ``hub`` that it is connected to, and some of its ``partners``."""
-    blocks = F.ceil(
-        F.greatest(F.count("*") / join.block_texts, F.sum("size") / join.block_shingles)
-    ).alias("blocks")
+def _with_core(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Mark as ``core`` the members near the pivot, in each group that needs several blocks."""
     # The text with most copies is most likely the one that the others were derived from.
-    pivot = F.max(F.struct("copies", "shingles"))["shingles"].alias("pivot")
-    large = materialize(members.groupBy("group").agg(blocks).where("blocks > 1"))
-    pivots = join_lookup(members, large, ["group"], "semi").groupBy("group").agg(pivot)
+    large = members.groupBy("group").agg(F.max_by("node", "copies").alias("node"), _blocks(join))
+    large = materialize(large.where("blocks > 1").select("node"))
+    pivots = join_lookup(members, large, ["node"]).selectExpr("group", "shingles AS pivot")
     shared = F.size(F.array_intersect("shingles", "pivot"))
     close = shared / (F.col("size") + F.size("pivot") - shared) > (1 + join.search.threshold) / 2
     members = join_lookup(members, materialize(pivots), ["group"], "left")
-    members = members.withColumn("core", F.coalesce(close, F.lit(False))).drop("pivot")
+    return members.withColumn("core", F.coalesce(close, F.lit(False))).drop("pivot")
 
-    parts = members.groupBy("group", "core").agg(
-        F.struct(blocks, F.sum("copies").alias("copies"), F.min("node").alias("hub")).alias("part")
-    )
-    parts = parts.groupBy("group").agg(
-        F.max(F.when(F.col("core"), F.col("part"))).alias("inner"),
-        F.coalesce(F.max(F.when(~F.col("core"), F.col("part.blocks"))), F.lit(0)).alias("outer"),
-    )
-    members = join_lookup(members, materialize(parts), ["group"])
-    cores = members.where("core").select(
-        "node", "inner.hub", (F.col("inner.copies") - F.col("copies")).alias("partners")
+
+def _blocks(join: JaccardJoin, among: str = "true") -> Column:
+    """The aggregate number of blocks that some of a group's members fill."""
+    size = F.when(F.expr(among), F.col("size"))
+    filled = F.greatest(F.count(size) / join.block_texts, F.sum(size) / join.block_shingles)
+    return F.ceil(filled).alias("blocks")
+
+
+def _check(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Rows of a ``node``, a ``hub`` that it is connected to, and some of its ``partners``."""
+    members = _with_core(members, join)
+    layout = members.groupBy("group").agg(
+        _blocks(join, "core").alias("inner"),
+        _blocks(join, "NOT core").alias("outer"),
+        F.expr("sum(copies) FILTER (WHERE core) AS core_copies"),
+        F.expr("min(node) FILTER (WHERE core) AS hub"),
     )
+    members = join_lookup(members, materialize(layout), ["group"])
+    cores = members.where("core").selectExpr("node", "hub", "core_copies - copies AS partners")
 
     # Outer blocks are numbered from 0 up and meet all blocks. Those of the core are numbered from
     # -1 down and meet only outer ones.
-    draw, inner = F.xxhash64("node"), F.coalesce("inner.blocks", F.lit(0))
+    draw, inner = F.xxhash64("node"), F.col("inner")
     block = F.when(F.col("core"), -1 - F.pmod(draw, inner)).otherwise(F.pmod(draw, F.col("outer")))
     others = F.sequence(F.when(F.col("core"), 0).otherwise(-inner), F.col("outer") - 1)
     dealt = members.where(F.col("outer") > 0).withColumn("other", F.explode(others))
