@@ -164,17 +164,16 @@ def identify_languages(
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """Each language's distinct texts of lowest hash. Only hashes are shuffled to find them."""
-    drawn = labelled.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
-    chosen = drawn.select("lang", "draw").distinct()
-    # Choosing within lanes first keeps a language that dominates the corpus out of a single task.
-    for group in (["lang", F.pmod("draw", F.lit(256))], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
-        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= per_language)
-    chosen = materialize(chosen)
-    if chosen.where("rank = 1").count() > MAX_LANGUAGES:
+    """Each language's distinct texts of lowest hash. Hardly more than those are shuffled."""
+    drawn = labelled.where(F.col("text").rlike(r"\p{L}"))
+    drawn = drawn.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    share = (1.25 * per_language / F.approx_count_distinct("draw")).alias("share")
+    shares = materialize(drawn.groupBy("lang").agg(share))
+    if shares.count() > MAX_LANGUAGES:
         raise ValueError(f"the examples have more than {MAX_LANGUAGES} distinct labels")
-    return drawn.join(F.broadcast(chosen), ["lang", "draw"], "semi").distinct()
+    likely = drawn.join(F.broadcast(shares), "lang").where("draw <= share").distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return likely.withColumn("rank", rank).where(F.col("rank") <= per_language)
 
 
 def _count_grams(texts: pa.Array, classes: np.ndarray) -> tuple[_Vectors, np.ndarray]:
