@@ -84,7 +84,10 @@ def test_crowds_chains_and_shared_passages_in_small_buckets_and_tiles(spark):
     texts += [" ".join(chain[at : at + 104]) for at in range(0, 590, 10)]
     rows = list(enumerate(texts))
     join = JaccardJoin(Search(bucket_limit=20), block_texts=25)
-    assert found(similarity_classes(documents(spark, rows), join)) == all_pairs_classes(rows)
+    docs, expected = documents(spark, rows), all_pairs_classes(rows)
+    assert found(similarity_classes(docs, join)) == expected
+    kept = sorted(row.doc_id for row in drop_near_duplicates(docs, join).collect())
+    assert kept == sorted({class_id for _, class_id, _, _ in expected})
 
 
 def test_odd_rows_without_any_broadcast(odd_docs, without_broadcast):

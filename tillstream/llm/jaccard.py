@@ -5,8 +5,9 @@ be similar into groups, and each group is checked on the whole shingle sets, so
 estimate. A group is checked in tiles of bounded size, and a tile returns one row per member, with
 its number of links and one member that it is connected to. Pairs are never listed.
 
-The Jaccard distance is a metric. Texts within half the allowed distance of their group's pivot are
-thus all linked to each other, and a crowd of close copies costs one comparison per member.
+A crowd of near copies is first compared with its most central text, the pivot. Those that are
+linked to it form a core, which needs no further comparisons to be one class. If links are counted,
+the core reaches only half as far: the Jaccard distance is a metric, so all its texts are linked.
 """
 
 from dataclasses import dataclass
@@ -60,7 +61,7 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     blank texts have no words, so they form one class. Repeated rows are copies of each other. A
     class whose ids are all null has a null id. Other columns play no part.
     """
-    rows, linked = _link(docs, join)
+    rows, linked = _link(docs, join, core_from=(1 + join.search.threshold) / 2)
     return join_lookup(rows, linked, ["digest"], "left").select(
         F.col("id").alias(join.id_col),
         F.coalesce("class_id", "id").alias("class_id"),
@@ -71,7 +72,7 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Keep exactly one row of each class of ``similarity_classes``, one with the lowest id."""
-    rows, linked = _link(docs, join)
+    rows, linked = _link(docs, join, core_from=join.search.threshold)
     digest, verdict = spare_name(docs, "digest"), spare_name(docs, "verdict")
     leaders = join_lookup(rows, linked.where("leads"), ["digest"]).where("id <=> class_id")
     verdicts = linked.join(leaders.groupBy("digest").count(), "digest", "left")
@@ -91,8 +92,11 @@ def _digest(text_col: str) -> Column:
     return F.unhex(F.md5(text_or_empty(text_col)))
 
 
-def _link(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``id`` and ``digest``, and the class of each digest that has a link."""
+def _link(docs: DataFrame, join: JaccardJoin, core_from: float) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``id`` and ``digest``, and the class of each digest that has a link.
+
+    A core begins at the similarity ``core_from`` to its pivot, and counts as linked throughout.
+    """
 
     def sketch(texts: pa.Array) -> pa.Array:
         values = sketch_sets(join.shingles(texts), join.search.seed)
@@ -107,18 +111,22 @@ def _link(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
     )
     path = f"{scratch_folder(docs.sparkSession, 'classes')}/rows"
     with scratch_scope():
-        return rows.select("id", "digest"), save_table(_classes(docs, rows, join), path)
+        return rows.select("id", "digest"), save_table(_classes(docs, rows, join, core_from), path)
 
 
-def _classes(docs: DataFrame, sketched: DataFrame, join: JaccardJoin) -> DataFrame:
-    texts = sketched.groupBy("digest", "sketch").agg(
+def _classes(docs: DataFrame, rows: DataFrame, join: JaccardJoin, core_from: float) -> DataFrame:
+    texts = rows.groupBy("digest", "sketch").agg(
         F.count("*").alias("copies"), F.min("id").alias("id")
     )
     # The numbering is written once, so a task that is run again later cannot change it.
     texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
 
-    groups = connected_components(candidate_links(texts, join.search)).toDF("node", "group")
-    checked = materialize(_check(_candidates(docs, texts.join(groups, "node"), join), join))
+    links = candidate_links(texts, join.search)
+    groups = connected_components(links).toDF("node", "group")
+    # The nearer a text is to the middle of its group, the more paths lead it into company.
+    paths = links.groupBy("node").agg(F.count("*").alias("paths"))
+    members = _candidates(docs, texts.join(groups, "node").join(paths, "node", "left"), join)
+    checked = materialize(_check(_with_core(members, join, core_from), join))
     components = connected_components(checked.select("node", "hub"))
     partners = checked.groupBy("node").agg(F.sum("partners").alias("partners"))
     linked = materialize(
@@ -149,21 +157,20 @@ def _candidates(docs: DataFrame, grouped: DataFrame, join: JaccardJoin) -> DataF
         lists = pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), np.concatenate(sets))
         return struct_array(size=sizes, shingles=lists)
 
-    wanted = materialize(grouped.select("digest", "node", "group", "copies"))
+    wanted = materialize(grouped.select("digest", "node", "group", "copies", "paths"))
     texts = docs.select(_digest(join.text_col), text_or_empty(join.text_col)).toDF("digest", "text")
     texts = join_lookup(texts, wanted, ["digest"]).distinct()
     sets = map_texts(F.col("text"), shingle, "size long, shingles array<long>")
-    return materialize(texts.select("node", "group", "copies", F.inline(F.array(sets))))
+    return materialize(texts.select("node", "group", "copies", "paths", F.inline(F.array(sets))))
 
 
-def _with_core(members: DataFrame, join: JaccardJoin) -> DataFrame:
+def _with_core(members: DataFrame, join: JaccardJoin, core_from: float) -> DataFrame:
     """Mark as ``core`` the members near the pivot, in each group that needs several blocks."""
-    # The text with most copies is most likely the one that the others were derived from.
-    large = members.groupBy("group").agg(F.max_by("node", "copies").alias("node"), _blocks(join))
+    large = members.groupBy("group").agg(F.max_by("node", "paths").alias("node"), _blocks(join))
     large = materialize(large.where("blocks > 1").select("node"))
     pivots = join_lookup(members, large, ["node"]).selectExpr("group", "shingles AS pivot")
     shared = F.size(F.array_intersect("shingles", "pivot"))
-    close = shared / (F.col("size") + F.size("pivot") - shared) > (1 + join.search.threshold) / 2
+    close = shared / (F.col("size") + F.size("pivot") - shared) >= core_from
     members = join_lookup(members, materialize(pivots), ["group"], "left")
     return members.withColumn("core", F.coalesce(close, F.lit(False))).drop("pivot")
 
@@ -177,7 +184,6 @@ def _blocks(join: JaccardJoin, among: str = "true") -> Column:
 
 def _check(members: DataFrame, join: JaccardJoin) -> DataFrame:
     """Rows of a ``node``, a ``hub`` that it is connected to, and some of its ``partners``."""
-    members = _with_core(members, join)
     layout = members.groupBy("group").agg(
         _blocks(join, "core").alias("inner"),
         _blocks(join, "NOT core").alias("outer"),
