@@ -31,6 +31,11 @@ def subset_of(code):
     return int(64 * math.log(1 + code * (spread - 1) / fingerprints.TERM_CODES, spread))
 
 
+def entry(subset, codes):
+    digest = spark_hash(*(struct.pack("<i", code) for code in codes)) % 2**28
+    return f"{subset:02X}{min(len(codes), 15):X}{digest:07X}"
+
+
 def test_fingerprints_hash_the_sorted_terms_of_the_band(spark, corpus_dir, corpus):
     docs = plans.read_table(spark, corpus_dir, "documents")
     result = with_fingerprint(docs, build_lexicon(docs)).select("text", "fingerprint")
@@ -40,10 +45,7 @@ def test_fingerprints_hash_the_sorted_terms_of_the_band(spark, corpus_dir, corpu
     lexicon = {code for code, count in holders.items() if 10 <= len(corpus) / count <= 5_000}
     for text, fingerprint in result.collect():
         codes = sorted(codes_of(text) & lexicon)
-        entries = [
-            f"{subset:02X}{spark_hash(*(struct.pack('<i', code) for code in run)) >> 32:08X}"
-            for subset, run in groupby(codes, subset_of)
-        ]
+        entries = [entry(subset, list(run)) for subset, run in groupby(codes, subset_of)]
         assert fingerprint == " ".join(entries) if len(codes) >= 5 else fingerprint[:2] == "=="
 
 
@@ -60,7 +62,7 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     prints = with_fingerprint(documents(spark, enumerate(variants)), lexicon)
     scores = prints.select(likeness(F.col("fingerprint"), F.lit(prints.first().fingerprint)))
     same, reordered, cut, quarter, other = (row[0] for row in scores.collect())
-    assert 1 == same == reordered > cut > quarter > 0.15 > other
+    assert 1 == same == reordered > cut > quarter > 0.3 > other
 
 
 def test_odd_rows_are_equal_only_if_their_texts_are(odd_docs):

@@ -28,8 +28,11 @@ TERM_CODES = 1 << 24
 IDF_BAND = (math.log(10), math.log(5_000))
 # How many times larger the last subset is than the first.
 SUBSET_SPREAD = 1_000
-# Takes the place of a subset's two-digit number in the fingerprint of a text with too few terms.
-_WHOLE_TEXT = "=="
+# An entry has two hex digits for its subset, one for its number of terms, and seven for its hash.
+_ENTRY_DIGITS = 10
+_HASH_BITS = 28
+# Takes the place of those first three digits in the fingerprint of a text with too few terms.
+_WHOLE_TEXT = "==1"
 
 
 class Lexicon(NamedTuple):
@@ -67,7 +70,7 @@ def with_fingerprint(
 ) -> DataFrame:
     """Add, or replace, a column with the fingerprint of each whole text.
 
-    It lists the number and the hash of each subset in which the text has a term. A text with fewer
+    It has one entry, with a hash, for each subset in which the text has a term. A text with fewer
     than ``min_terms`` lexicon terms would match unrelated ones, so it is hashed as it stands and
     matches only its exact copies. Null counts as the empty text. Equal texts have equal
     fingerprints, and every row stays.
@@ -92,10 +95,18 @@ def with_fingerprint(
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The share of equal hashes among the subsets that either of two fingerprints has."""
+    """The share of their entries that two fingerprints have in common, from 0 to 1.
+
+    Any edit spoils the entries of many terms, so an entry weighs the inverse of its number of
+    terms. An edit of a given share then counts about the same in texts of every length.
+    """
+
+    def weight(entries: Column) -> Column:
+        terms = F.transform(entries, lambda entry: F.conv(entry.substr(3, 1), 16, 10).cast("int"))
+        return F.aggregate(terms, F.lit(0.0), lambda total, count: total + 1 / count)
+
     left, right = F.split(first, " "), F.split(second, " ")
-    used = F.array_distinct(F.transform(F.concat(left, right), lambda entry: entry.substr(1, 2)))
-    return F.size(F.array_intersect(left, right)) / F.size(used)
+    return 2 * weight(F.array_intersect(left, right)) / (weight(left) + weight(right))
 
 
 def _term_codes(text: Column, seed: int) -> Column:
@@ -120,8 +131,9 @@ def _subset_hashes(codes: Column, owners: Column) -> Column:
     def entries(starts: Column) -> Column:
         def entry(start: Column, run: Column) -> Column:
             length = F.coalesce(F.get(starts, run + 1), F.size(codes)) - start
-            digest = F.shiftrightunsigned(F.xxhash64(F.slice(codes, start + 1, length)), 32)
-            return F.lpad(F.hex(F.get(owners, start).cast("long") * 2**32 + digest), 10, "0")
+            label = F.get(owners, start).cast("long") * 16 + F.least(length, F.lit(15))
+            digest = F.xxhash64(F.slice(codes, start + 1, length)).bitwiseAND(2**_HASH_BITS - 1)
+            return F.lpad(F.hex(F.shiftleft(label, _HASH_BITS) + digest), _ENTRY_DIGITS, "0")
 
         return F.array_join(F.transform(starts, entry), " ")
 
