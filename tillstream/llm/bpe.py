@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding on padded matrices.
 
 Texts are cut into pieces by ``SPLIT_PATTERN``. The distinct pieces of a chunk of texts are put into
-buckets by length, and each bucket becomes a padded matrix of byte ids. In every round each row
+buckets by length, and each bucket becomes a padded matrix of byte ids. In every step each row
 merges its leftmost pair of lowest rank and closes the gap, and finished rows leave the matrix.
 Nothing is shuffled, and a task works on a few megabytes of text at a time.
 """

@@ -133,9 +133,10 @@ def _place(sizes: DataFrame, schedule: DataFrame, mix: Mix) -> DataFrame:
     """The positions of each distinct document."""
     curves, knots = _checked(schedule)
     sources = _demands(sizes, curves, knots, mix)
-    overall = sources.agg(*[F.sum(F.col("rates")[knot]) for knot in range(knots)]).first()
-    overall = [F.lit(rate or 0.0) for rate in overall]
     rates = [F.col("rates")[knot] for knot in range(knots)]
+    # Decimals add up to the same sum in any order.
+    overall = sources.agg(*[F.sum(rate.cast("decimal(28, 9)")) for rate in rates]).first()
+    overall = [F.lit(float(rate or 0)) for rate in overall]
 
     documents = sizes.groupBy("document", "origin", "size").agg(F.sum("size").alias("length"))
     order = [F.xxhash64("document", F.lit(mix.seed)), "document"]

@@ -66,7 +66,7 @@ def assign_shards(
         F.shiftrightunsigned(F.xxhash64(named(key_col)), 64 - RING_BITS).alias("point"),
         F.xxhash64(named(key_col), *plain_columns(rows)).alias("content"),
     )
-    # The stretch behind the last node leads round to the first one.
+    # The stretch behind the last node leads on to the first one.
     ends = [*(point + 1 for point in points), 1 << RING_BITS]
     placed = _look_up(hashed, "point", ends, arc=[*range(len(points)), 0])
     placed = placed.withColumn("lane", F.col("arc") * _LANES + F.pmod("content", F.lit(_LANES)))

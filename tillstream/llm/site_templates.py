@@ -89,6 +89,8 @@ def deduce_templates(
     classes = frequent.groupBy("host", "pages", "occurrences", "vector").agg(
         F.sort_array(F.collect_list(member)).alias("members")
     )
+    # A class without an element is only a passage that some articles share.
+    classes = classes.where(F.array_contains("members.is_text", 0))
     every_class = F.sort_array(F.collect_list(F.struct("members", "pages", "occurrences")))
     by_host = classes.groupBy("host").agg(every_class.alias("classes"))
     return materialize(by_host.select("host", nest("classes").alias("template")))
@@ -147,15 +149,13 @@ def _is_article(element: Element) -> bool:
 def _nest(classes: list[dict]) -> list[dict]:
     """Arrange a host's valid classes as a tree, from the body down.
 
-    A class without an element is only a passage that some articles share. One whose members hang in
-    several other classes does not nest, and is split into the parts that do. Each node lists its
-    ``tokens`` in their usual order, whether it ``repeats`` on a page, and the mean changing prose
-    of its slots.
+    A class whose members hang in several others does not nest, and is split into the parts that
+    do. Each node lists its ``tokens`` in their usual order, whether it ``repeats`` on a page, and
+    the mean changing prose of its slots.
     """
     members = {
         member["token"]: member | {"class": number, "pages": group["pages"]}
         for number, group in enumerate(classes)
-        if not all(member["is_text"] for member in group["members"])
         for member in group["members"]
     }
     texts = [m for m in members.values() if m["is_text"] and m["slot"] in members]
