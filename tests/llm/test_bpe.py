@@ -47,6 +47,11 @@ def test_every_kind_of_piece_boundary(vocabulary, expected_ids, texts):
     assert encoded(vocabulary, texts) == [expected_ids(text) for text in texts]
 
 
+def test_every_character_of_the_basic_plane(vocabulary, expected_ids):
+    texts = [f"{char}'s  {char}1" for char in map(chr, [*range(0xD800), *range(0xE000, 0x10000)])]
+    assert encoded(vocabulary, texts) == [expected_ids(text) for text in texts]
+
+
 def test_pieces_of_every_bucket_and_beyond(vocabulary, expected_ids):
     draw = random.Random(1)
     lengths = [*range(1, 40), 63, 64, 65, 128, 129, 511, 512, 513, 20_000]

@@ -7,11 +7,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_SURROGATES = slice(0xD800, 0xE000)
 
 
 def map_texts(
@@ -73,13 +73,19 @@ def code_points(data: np.ndarray) -> np.ndarray:
     return np.frombuffer(str(data.data, "utf-8").encode("utf-32-le"), np.uint32)
 
 
-def character_table(*classes: str) -> np.ndarray:
-    """For each code point, the number from 1 of the regex class that it is in, or else 0."""
+def character_offsets(data: np.ndarray) -> np.ndarray:
+    """Where each character of UTF-8 bytes starts, and where the last one ends."""
+    return np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+
+
+def character_table(*classes: Callable[[pa.Array], pa.Array]) -> np.ndarray:
+    """For each code point, the number from 1 of the test that it passes, or else 0."""
     table = np.zeros(sys.maxunicode + 1, np.uint8)
-    every = np.arange(len(table), dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    for number, members in enumerate(classes, 1):
-        for run in regex.finditer(f"{members}+", every):
-            table[run.start() : run.end()] = number
+    points = np.delete(np.arange(len(table), dtype="<u4"), _SURROGATES)
+    data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
+    characters = binary_array(data, character_offsets(data)).cast(pa.string())
+    for number, is_member in enumerate(classes, 1):
+        table[points[np.array(is_member(characters))]] = number
     return table
 
 

@@ -21,6 +21,7 @@ from tillstream.functions.names import named
 from tillstream.llm.batches import (
     GOLDEN_RATIO,
     binary_array,
+    character_offsets,
     character_table,
     code_points,
     flat_bytes,
@@ -34,7 +35,11 @@ from tillstream.llm.columns import with_fields
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The pattern's endings after an apostrophe, and its classes of characters.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-_CLASSES = (r"\p{White_Space}", r"\p{L}", r"\p{N}")
+_CLASSES = (
+    lambda characters: pc.match_substring_regex(characters, r"[\t-\r\x85\p{Z}]"),
+    pc.utf8_is_alpha,
+    pc.utf8_is_numeric,
+)
 _WHITE = 1
 
 # Pads a row, and ranks a pair that cannot merge behind all that can.
@@ -117,8 +122,7 @@ class Vocabulary:
 
     def _split(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The byte offsets of the matches of ``SPLIT_PATTERN``, found for all texts at once."""
-        chars = code_points(data)
-        places = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+        chars, places = code_points(data), character_offsets(data)
         border = np.zeros(len(places), bool)
         border[np.searchsorted(places, offsets)] = True
         kind = self._classes.take(chars)

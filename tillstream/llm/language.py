@@ -37,7 +37,7 @@ MAX_LANGUAGES = 500
 _FEATURE_BITS = 15
 _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_GRAM = 3
-_CLASSES = (r"\p{L}", r"\p{M}")
+_CLASSES = (pc.utf8_is_alpha, lambda characters: pc.match_substring_regex(characters, r"\p{M}"))
 _LETTER = 1
 _CLUSTERING_STEPS = 10
 
