@@ -66,7 +66,8 @@ def test_odd_rows(odd_docs):
 def test_without_examples_every_text_is_undetermined(no_docs, odd_docs):
     empty = fit_languages(no_docs)
     assert identify_languages(no_docs, empty).collect() == []
-    assert {row.lang_pred for row in identify_languages(odd_docs, empty).collect()} == {"und"}
+    for row in identify_languages(odd_docs, empty).collect():
+        assert row.lang_pred == "und" and row.rejected != any(map(str.isalpha, row.text or ""))
 
 
 def test_held_out_accuracy_on_the_corpus(spark, corpus_dir, corpus):

@@ -138,9 +138,10 @@ def identify_languages(
     """Add each whole text's nearest language ``lang_pred``, its cosine ``score`` and ``rejected``.
 
     A text is rejected if its cosine is less than ``min_closeness`` times the usual one for its
-    language and length. Of equally near languages the first by name wins. A null text, one without
-    a letter, and any text under a model without languages is ``und``, scores 0 and is rejected.
-    Every row stays, and columns named like the new ones are replaced. Nothing is shuffled.
+    language and length. Of equally near languages the first by name wins. A null text, or one
+    without a letter, is ``und``, scores 0 and is rejected. A model without languages calls other
+    texts ``und`` too, but has no ground to reject them. Every row stays, and columns named like the
+    new ones are replaced. Nothing is shuffled.
     """
     classes = character_table(*_CLASSES)
     names = pa.array([*model.languages, UNDETERMINED])
@@ -148,7 +149,7 @@ def identify_languages(
     def classify(texts: pa.Array) -> pa.Array:
         counts, has_letter = _count_grams(texts, classes)
         language, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
-        rejected = np.ones(len(texts), bool)
+        rejected = ~has_letter
         if model.languages:
             cosines = counts.weighted(model.idf).cosines(model.centroids)[has_letter]
             language[has_letter] = model.owns[cosines.argmax(axis=1)]
