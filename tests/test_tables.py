@@ -149,10 +149,11 @@ def test_a_table_can_compact_itself_between_appends(spark, tmp_path):
 
 
 def test_a_long_past_costs_an_append_or_a_read_nothing(spark, tmp_path, monkeypatch):
-    list_folder, listed = Folder.partitions, []
+    listed = []
 
-    def counting(folder: Folder, *arguments: str) -> list[str]:
-        listed.append(list_folder(folder, *arguments))
+    def counting(folder: Folder, column: str, name: str = "") -> list[str]:
+        entries = local(f"{folder.path}/{name}").glob(f"{column}=*")
+        listed.append(sorted(entry.name.partition("=")[2] for entry in entries))
         return listed[-1]
 
     def folders_and_entries_after(writes: int) -> tuple[int, int]:
