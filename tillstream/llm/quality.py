@@ -170,17 +170,28 @@ def _repeated_words(tokens: Column) -> Column:
     def wording(start: Column) -> Column:
         return F.concat_ws(" ", F.slice(tokens, start, WINDOW_WORDS))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(wording(start)))
     ordered = F.sort_array(
         F.transform(starts, lambda at: F.struct(wording(at).alias("wording"), at.alias("start")))
     )
     return (
         F.when(windows < 2, 0)
-        .when(F.size(F.array_distinct(hashes)) == windows, 0)
+        .when(F.size(F.array_distinct(_window_hashes(tokens))) == F.size(tokens), 0)
         .otherwise(bind(bind(ordered, _repeated_starts), _covered_words))
     )
 
 
+def _window_hashes(tokens: Column, width: int = WINDOW_WORDS) -> Column:
+    """A hash of the window from each word on, made from those of its two halves."""
+    if width == 1:
+        return tokens
+
+    def joined(halves: Column) -> Column:
+        second_halves = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, second_halves, lambda first, second: F.xxhash64(first, second))
+
+    return bind(_window_hashes(tokens, width // 2), joined)
+
+
 def _repeated_starts(ordered: Column) -> Column:
     def has_twin(window: Column, at: Column) -> Column:
         return window["wording"].isin(*[F.get(ordered, at + step)["wording"] for step in (-1, 1)])
