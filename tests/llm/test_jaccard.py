@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, split_words, with_extras
-from tillstream.llm import plans
+from tillstream.llm import jaccard, plans
 from tillstream.llm.chosen_path import Search
 from tillstream.llm.jaccard import JaccardJoin, drop_near_duplicates, similarity_classes
 from tillstream.llm.shingles import overlaps, shingle_sets, sketch_sets
@@ -90,6 +90,23 @@ def test_crowds_chains_and_shared_passages_in_small_buckets_and_tiles(spark):
     assert kept == sorted({class_id for _, class_id, _, _ in expected})
 
 
+def test_a_long_chain_and_a_close_crowd_are_not_compared_all_with_all(spark, monkeypatch):
+    compared, compare_tile = spark.sparkContext.accumulator(0), jaccard._compare_tile
+
+    def counting(tile, threshold):
+        compared.add(len(tile))
+        return compare_tile(tile, threshold)
+
+    monkeypatch.setattr(jaccard, "_compare_tile", counting)
+    chain, original = prose(3, 6_100).split(), prose(4, 400)
+    texts = [" ".join(chain[at : at + 104]) for at in range(0, 6_000, 10)]
+    texts += [edited(original, seed, 1) for seed in range(600)]
+    result = similarity_classes(documents(spark, enumerate(texts)), JaccardJoin(block_texts=20))
+    assert found(result.select("class_id", "n_links")) == {(0, 1): 2, (0, 2): 598, (600, 599): 600}
+    # Each group has 30 blocks. A text of the chain overlaps 18 others, and the crowd needs no tile.
+    assert 600 < compared.value <= 19 * 600
+
+
 def test_odd_rows_without_any_broadcast(odd_docs, without_broadcast):
     docs = with_extras(odd_docs, "digest", "node", "class_id")
     assert found(similarity_classes(docs)) == all_pairs_classes(ODD_ROWS)

@@ -70,7 +70,10 @@ class Search:
 
 
 def candidate_links(sets: DataFrame, search: Search) -> DataFrame:
-    """Links that connect the pairs worth comparing, in a stored table of ``node``, ``sketch``."""
+    """Search a stored table of ``node`` and ``sketch`` for the pairs that are worth comparing.
+
+    These are the nodes that have a row with the same ``path`` and ``hub``, which is one of them.
+    """
     sets = sets.select("node", "sketch")
     links, done, depth = [], 0, _EXPECTED_DEPTH
     while (needed := search.runs_for(depth)) > done:
@@ -89,11 +92,11 @@ def _run(sets: DataFrame, runs: range, search: Search) -> Iterator[DataFrame]:
     while True:
         members = materialize(members)
         compared = materialize(_brute_force(members, search))
-        links = compared.select(F.inline("links"))
+        links = compared.select("path", F.inline("links"))
         large = compared.where(F.col("count") > search.bucket_limit).drop("links", "count")
         large_count, sparse_count = large.agg(F.count("*"), F.count_if(~is_dense)).first()
         crowded = join_lookup(members, large, ["path"], lookup_rows=large_count)
-        yield links.union(crowded.where(is_dense).select("node", "hub"))
+        yield links.union(crowded.where(is_dense).select("path", "node", "hub"))
         if not sparse_count:
             return
         members = _in_company(_descend(crowded.where(~is_dense), search))
@@ -131,14 +134,14 @@ def _brute_force(members: DataFrame, search: Search) -> DataFrame:
         entries, offsets = buckets.flatten(), offsets_of(buckets.value_lengths().to_numpy())
         nodes = entries.field("node").to_numpy()
         values = flat_bytes(entries.field("sketch"))[0].view(SKETCH_TYPE).reshape(-1, SKETCH_VALUES)
-        hubs, similarity = nodes.copy(), np.zeros(len(buckets))
+        hubs, similarity = np.zeros(len(nodes), int), np.zeros(len(buckets))
         for bucket, (start, stop) in enumerate(pairwise(offsets.tolist())):
             equal = (values[start:stop, None] == values[start:stop]).sum(2, dtype=np.uint8)
-            hubs[start:stop] = nodes[start:stop][component_roots(equal >= min_agreement)]
+            hubs[start:stop] = start + component_roots(equal >= min_agreement)
             pairs = max(equal.size - len(equal), 1)
             similarity[bucket] = (equal.sum() / SKETCH_VALUES - len(equal)) / pairs
-        tied = nodes != hubs
-        links = struct_array(node=nodes[tied], hub=hubs[tied])
+        tied = np.bincount(hubs)[hubs] > 1
+        links = struct_array(node=nodes[tied], hub=nodes[hubs[tied]])
         links = pa.ListArray.from_arrays(offsets_of(tied)[offsets].astype(np.int32), links)
         return struct_array(links=links, similarity=similarity, hub=nodes[offsets[:-1]])
 

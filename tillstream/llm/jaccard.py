@@ -2,8 +2,9 @@
 
 Exact copies are first reduced to one text each. The chosen-path search then ties the texts that may
 be similar into groups, and each group is checked on the whole shingle sets, so no link rests on an
-estimate. A group is checked in tiles of bounded size, and a tile returns one row per member, with
-its number of links and one member that it is connected to. Pairs are never listed.
+estimate. A large group is cut into blocks, and a tile compares two of them. A text goes only to the
+tiles in which the search gave it company, so the cost of a long chain grows linearly. A tile
+returns one row per text, with its number of links and a text it is connected to, and never pairs.
 
 A crowd of near copies is first compared with its most central text, the pivot. Those that are
 linked to it form a core, which needs no further comparisons to be one class. If links are counted,
@@ -122,11 +123,11 @@ def _classes(docs: DataFrame, rows: DataFrame, join: JaccardJoin, core_from: flo
     texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
 
     links = candidate_links(texts, join.search)
-    groups = connected_components(links).toDF("node", "group")
+    groups = connected_components(links.select("node", "hub")).toDF("node", "group")
     # The nearer a text is to the middle of its group, the more paths lead it into company.
     paths = links.groupBy("node").agg(F.count("*").alias("paths"))
-    members = _candidates(docs, texts.join(groups, "node").join(paths, "node", "left"), join)
-    checked = materialize(_check(_with_core(members, join, core_from), join))
+    members = _candidates(docs, texts.join(groups, "node").join(paths, "node"), join)
+    checked = materialize(_check(_with_core(members, join, core_from), links, join))
     components = connected_components(checked.select("node", "hub"))
     partners = checked.groupBy("node").agg(F.sum("partners").alias("partners"))
     linked = materialize(
@@ -182,7 +183,7 @@ def _blocks(join: JaccardJoin, among: str = "true") -> Column:
     return F.ceil(filled).alias("blocks")
 
 
-def _check(members: DataFrame, join: JaccardJoin) -> DataFrame:
+def _check(members: DataFrame, links: DataFrame, join: JaccardJoin) -> DataFrame:
     """Rows of a ``node``, a ``hub`` that it is connected to, and some of its ``partners``."""
     layout = members.groupBy("group").agg(
         _blocks(join, "core").alias("inner"),
@@ -193,15 +194,19 @@ def _check(members: DataFrame, join: JaccardJoin) -> DataFrame:
     members = join_lookup(members, materialize(layout), ["group"])
     cores = members.where("core").selectExpr("node", "hub", "core_copies - copies AS partners")
 
-    # Outer blocks are numbered from 0 up and meet all blocks. Those of the core are numbered from
-    # -1 down and meet only outer ones.
-    draw, inner = F.xxhash64("node"), F.col("inner")
-    block = F.when(F.col("core"), -1 - F.pmod(draw, inner)).otherwise(F.pmod(draw, F.col("outer")))
-    others = F.sequence(F.when(F.col("core"), 0).otherwise(-inner), F.col("outer") - 1)
-    dealt = members.where(F.col("outer") > 0).withColumn("other", F.explode(others))
-    tiles = dealt.withColumns(
-        {"block": block, "low": F.least(block, "other"), "high": F.greatest(block, "other")}
-    ).select("group", "low", "high", "block", "node", "copies", "shingles")
+    # Outer blocks are numbered from 0 up, and those of the core from -1 down.
+    draw = F.xxhash64("node")
+    block = F.when(F.col("core"), -1 - F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer"))
+    members = members.withColumn("block", block)
+    met = _blocks_met(members.where(F.col("inner") + F.col("outer") > 1), links)
+    other = F.explode(F.coalesce("met", F.array("block")))
+    tiles = (
+        join_lookup(members, met, ["node"], "left")
+        .withColumn("other", other)
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .where(F.col("high") >= 0)
+        .select("group", "low", "high", "block", "node", "copies", "shingles")
+    )
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile.sort_by("block"), join.search.threshold)
@@ -210,6 +215,15 @@ def _check(members: DataFrame, join: JaccardJoin) -> DataFrame:
     return compared.union(cores)
 
 
+def _blocks_met(members: DataFrame, links: DataFrame) -> DataFrame:
+    """For each member, the blocks of all that it has ``met`` in a bucket."""
+    homes = materialize(members.select("node", "block"))
+    blocks = F.sort_array(F.collect_set("block")).alias("blocks")
+    buckets = materialize(join_lookup(links, homes, ["node"]).groupBy("path", "hub").agg(blocks))
+    met = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("met")
+    return materialize(join_lookup(links, buckets, ["path", "hub"]).groupBy("node").agg(met))
+
+
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Compare the low block's texts with the high block's, or a block's texts with each other."""
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
