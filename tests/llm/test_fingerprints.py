@@ -37,14 +37,14 @@ def entry(subset, codes):
 
 
 def test_fingerprints_hash_the_sorted_terms_of_the_band(spark, corpus_dir, corpus):
-    docs = plans.read_table(spark, corpus_dir, "documents")
-    result = with_fingerprint(docs, build_lexicon(docs)).select("text", "fingerprint")
+    result = plans.document_fingerprints(spark, corpus_dir)
     assert not re.search("Python|Exchange|AS _bitmap", physical_plan(result))
 
     holders = Counter(code for doc in corpus for code in codes_of(doc["text"]))
     lexicon = {code for code, count in holders.items() if 10 <= len(corpus) / count <= 5_000}
-    for text, fingerprint in result.collect():
-        codes = sorted(codes_of(text) & lexicon)
+    found = dict(result.collect())
+    for doc in corpus:
+        codes, fingerprint = sorted(codes_of(doc["text"]) & lexicon), found[doc["doc_id"]]
         entries = [entry(subset, list(run)) for subset, run in groupby(codes, subset_of)]
         assert fingerprint == " ".join(entries) if len(codes) >= 5 else fingerprint[:2] == "=="
 

@@ -9,6 +9,8 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, physical_plan, prose, split_words, with_extras
 from tillstream.llm import plans, quality
+from tillstream.llm.__main__ import main
+from tillstream.session import session_settings
 
 BASE_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -75,6 +77,14 @@ def test_policies_and_ablations_need_only_the_stored_ledger(spark, tmp_path):
     assert costs[2, "shouting"] == (2, 140, 2, 91, 1, 90)
 
 
+def test_ablations_can_be_saved_from_the_command_line(spark, corpus_dir, corpus, tmp_path):
+    with session_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        main(["quality_ablations", corpus_dir, str(tmp_path / "costs")])
+    costs = spark.read.parquet(str(tmp_path / "costs")).where("rule = 'too_few_words'").collect()
+    short = sum(len(split_words(doc["text"])) < 20 for doc in corpus)
+    assert [row.failed_docs for row in costs] == [short] * len(quality.POLICIES)
+
+
 def test_a_policy_must_name_known_rules():
     with pytest.raises(ValueError, match="rhymes"):
         quality.Policy(9, ("rhymes",))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm import bpe, jaccard, language, licenses, mixing, quality, sharding, url_rules
 from tillstream.llm.columns import text_or_empty, url_path
+from tillstream.llm.fingerprints import build_lexicon, with_fingerprint
 from tillstream.llm.site_templates import deduce_templates, extract_articles
 from tillstream.llm.url_rules import ALLOW, BLOCK, ListedRule
 from tillstream.scaling.joins import join_lookup
@@ -58,6 +59,12 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint under the lexicon of the whole corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    return with_fingerprint(docs, build_lexicon(docs)).select("doc_id", "fingerprint")
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, for five-word shingles and a Jaccard of 0.8."""
     return jaccard.similarity_classes(read_table(spark, data_dir, "documents"))
@@ -121,3 +128,8 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     first += ["base_failed", "kept"]
     return judged.select(*first, *[name for name in judged.columns if name not in first])
+
+
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents and words that each rule of each quality policy costs."""
+    return quality.ablate(quality.evaluate_rules(read_table(spark, data_dir, "documents")))
