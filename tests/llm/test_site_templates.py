@@ -122,6 +122,7 @@ def test_odd_markup_and_rows(spark):
         "<article><ul><li>one<li>two</ul><table><tr><td>a<td>b</table><pre> x\n y": (
             "one\n\ntwo\n\na\n\nb\n\nx y"
         ),
+        "<div><p>a<h2 class=part-header>b</h2><p>c<ol class=commentlist><li>no": "a\n\nb\n\nc",
         "one<br>line<br> <BR/>two": "one line\n\ntwo",
         "<div><h1>Head</h1><p>Lead<div><p>The whole long body of this article": (
             "Head\n\nLead\n\nThe whole long body of this article"

@@ -24,7 +24,8 @@ _UNREAD = frozenset(
     "script style title noscript template iframe svg canvas object audio video select textarea "
     "button".split()
 )
-_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | {"p"}
 _PROSE = _PARAGRAPHS | frozenset(
     "ul ol li dl dt dd blockquote pre figure figcaption table caption thead tbody tfoot tr hgroup "
     "details summary address".split()
@@ -43,14 +44,19 @@ _ENDED_BY = {
 } | dict.fromkeys(_PARAGRAPHS, _BLOCKS)
 
 # Words in a class, id or ARIA role by which sites mark adverts, comments and other furniture.
-_ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement sponsor sponsored promo".split())
-_COMMENT_NAMES = frozenset("comment comments reply replies respond discussion".split())
+_ADVERT_NAMES = frozenset(
+    "ad ads adbox adslot adsbygoogle advert adverts advertisement sponsor sponsored promo".split()
+)
+_COMMENT_NAMES = frozenset(
+    "comment comments commentlist reply replies respond responses discussion feedback".split()
+)
 _FURNITURE_NAMES = (_ADVERT_NAMES | _COMMENT_NAMES).union(
     """
-    nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar search
-    header masthead banner footer foot contentinfo copyright
+    nav navbar navigation topnav subnav menu menubar submenu breadcrumb breadcrumbs
+    pagination pager toolbar topbar search
+    header masthead banner footer foot contentinfo copyright colophon disclaimer
     sidebar side aside complementary widget related recommended popular trending tags
-    notice cookie cookies consent alert popup modal dialog newsletter subscribe signup login
+    notice cookie cookies consent gdpr alert popup modal dialog newsletter subscribe signup login
     share sharing social
     """.split()
 )
@@ -238,8 +244,8 @@ def _is_furniture(element: Element, body: Element) -> bool:
     if not marks or element.tag == "main":
         return False
     if marks == {"header"} and element.parent is not body and element.links <= 1:
-        # An article's own header holds its headline.
-        return not (element.has_article or element.parent.tag == "article")
+        # The header of an article, or of one of its sections, holds a heading.
+        return not (element.has_article or _HEADINGS & {element.tag, element.first_child})
     # Some sites wrap the whole page in a form, or in a box named after its sidebar.
     may_wrap = element.tag not in _FURNITURE - {"form"} and not marks & {"hidden", *_COMMENT_NAMES}
     return not (may_wrap and element.has_article and 2 * element.prose_chars > body.prose_chars)
