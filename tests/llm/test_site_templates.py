@@ -105,6 +105,13 @@ def test_copies_and_shared_lines_are_not_taken_for_the_template(spark):
     rows = [page(f"copies.{box}", box, line(1, 50), line(2, 50)) for box in ("article", "div")] * 20
     rows += [page("edits", "div", line(1, 50), line(2, 50), f"Edit {n}") for n in range(20)]
     rows += [page("quotes", "article", line(n, 50), *["A motto."] * (n % 2)) for n in range(40)]
+    # A third of one site and all of another are copies of the only article that has a list.
+    listing = f"<div><h1>Tips</h1><p>{line(1, 90)}<ul><li>First</ul></div>"
+    for n in range(30):
+        advert, other = f"<div class=k>{line(n, 5)}</div>", line(50 + n, 90)
+        copy = listing + advert, f"Tips\n\n{line(1, 90)}\n\nFirst"
+        own = f"<div><h1>{n}</h1><p>{other}</div>{advert}", f"{n}\n\n{other}"
+        rows += [("http://all/", *copy), ("http://some/", *(own if n % 3 else copy))]
     check_extraction(pages(spark, rows))
 
 

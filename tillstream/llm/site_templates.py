@@ -32,15 +32,15 @@ from tillstream.scaling.joins import join_lookup
 from tillstream.sources.scratch import materialize
 
 # What a page says about each of its tokens. The traits are the same on every page.
-_TRAITS = ("token", "parent", "is_text", "is_article")
+_TRAITS = ("token", "parent", "is_text", "is_article", "has_headline")
 _TALLIES = ("slot", "first_place", "occurrences", "prose_chars")
 _TOKENS = pa.list_(pa.struct(dict.fromkeys(_TRAITS + _TALLIES, pa.int64())))
 _BODY = 0
 
-# Fixed text amid changing prose may be chance, unless this many pages agree.
+# Fixed text amid changing prose may be chance, unless all such pages have it, and at least so many.
 _CONVINCING_PAGES = 8
-# Copies of one article differ by fewer characters than this.
-_EDIT_CHARS = 300
+# So much prose is more than a site's motto, or than the edits between copies of one article.
+_ARTICLE_CHARS = 300
 # How much more a slot counts if it is marked as an article, and if it is no list of records.
 _PREFERENCE = 3
 
@@ -77,6 +77,7 @@ def deduce_templates(
     )
     tokens = sightings.groupBy("host", *_TRAITS).agg(
         F.count("*").alias("pages"),
+        F.count_if(F.col("prose_chars") > 0).alias("filled"),
         F.sum(F.col("weight") * F.col("occurrences")).alias("vector"),
         F.min("slot").alias("slot"),
         *[F.sum(tally).alias(tally) for tally in _TALLIES[1:]],
@@ -85,7 +86,7 @@ def deduce_templates(
     hosts = tokens.where(F.col("token") == _BODY).selectExpr("host", "pages AS host_pages")
     frequent = join_lookup(tokens, hosts, ["host"]).where(f"pages >= {min_share} * host_pages")
 
-    member = F.struct("first_place", *_TRAITS, "slot", "prose_chars")
+    member = F.struct("first_place", *_TRAITS, "slot", "filled", "prose_chars")
     classes = frequent.groupBy("host", "pages", "occurrences", "vector").agg(
         F.sort_array(F.collect_list(member)).alias("members")
     )
@@ -130,12 +131,12 @@ def _tokens(page: Page) -> list[tuple[int, ...]]:
     firsts, occurrences, prose = {}, Counter(), Counter()
     for element in page.elements:
         parent = element.parent.role if element.parent else _BODY
-        traits = (parent, 0, int(_is_article(element)), element.slot.role, element.place)
-        firsts.setdefault(element.role, traits)
+        marks = int(_is_article(element)), int(element.first_child == "h1")
+        firsts.setdefault(element.role, (parent, 0, *marks, element.slot.role, element.place))
         occurrences[element.role] += 1
     for text in page.texts:
         token, slot = text.token, text.element.slot.role
-        firsts.setdefault(token, (text.element.role, 1, 0, slot, text.place))
+        firsts.setdefault(token, (text.element.role, 1, 0, 0, slot, text.place))
         occurrences[token] += 1
         prose[token] += text.prose_chars
         prose[slot] += text.prose_chars
@@ -195,10 +196,11 @@ def _nest(classes: list[dict]) -> list[dict]:
 
 def _is_boilerplate(slot: dict, recurring_chars: int, pages: int) -> bool:
     """Whether a slot's recurring text is the template's, and not that of copies of one article."""
-    if recurring_chars >= slot["prose_chars"]:
-        return not slot["is_article"]
-    changing = slot["prose_chars"] - recurring_chars
-    return pages >= _CONVINCING_PAGES and changing >= min(recurring_chars, _EDIT_CHARS * pages)
+    changing, much = slot["prose_chars"] - recurring_chars, _ARTICLE_CHARS * pages
+    if changing <= 0:
+        return not (slot["is_article"] or slot["has_headline"] and recurring_chars >= much)
+    is_everywhere = pages >= max(slot["filled"], _CONVINCING_PAGES)
+    return is_everywhere and changing >= min(recurring_chars, much)
 
 
 class _Match(NamedTuple):
