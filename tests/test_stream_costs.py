@@ -10,7 +10,7 @@ from tests.builders import CARD, at, frame, numbered, purchase, write_table
 from tests.compare import assert_same_rows, run_sql, tuples
 from tillstream.functions.clock import HOUR
 from tillstream.operators.messages import last_published
-from tillstream.plans.live_buyers import SESSIONS_SQL, VELOCITY_ALERTS_SQL
+from tillstream.plans.live_buyers import PAYMENT_RETRIES_SQL, SESSIONS_SQL, VELOCITY_ALERTS_SQL
 from tillstream.scaling.ranges import TimeRanges
 from tillstream.schemas import ARCHIVED_PURCHASE, MINUTE_TOTALS
 from tillstream.session import session_settings
@@ -19,17 +19,22 @@ from tillstream.sources.topics import FolderTopic
 from tillstream.streaming.history import History
 from tillstream.streaming.leaders import start_top_product_totals
 from tillstream.streaming.replay import WITHOUT_PAUSE, Replay, deliveries_every
+from tillstream.streaming.retries import open_refusals, start_retry_matching
 from tillstream.streaming.sessions import open_sessions, start_sessions
 from tillstream.streaming.velocity import open_alerts, start_velocity_alerts
 
 pytestmark = pytest.mark.usefixtures("narrow_streams")
 
 BATCHES = 20
-# Each hour brings a burst at its end, and one late sale for the burst of the hour before.
+# Each hour ends with a refusal and a burst, and brings a late sale for those of the hour before.
 PURCHASES = numbered(
-    purchase(time, user_id=buyer, payment_type=CARD, received_at=at(f"{hour:02}:59:59"))
+    purchase(time, user_id=buyer, payment_type=payment, received_at=at(f"{hour:02}:59:59"))
     for hour in range(1, BATCHES + 1)
-    for time in [f"{hour - 1:02}:59:20", *[f"{hour:02}:59:30"] * 5]
+    for time, payment in [
+        (f"{hour - 1:02}:59:20", CARD),
+        (f"{hour:02}:59:10", None),
+        *[(f"{hour:02}:59:30", CARD)] * 5,
+    ]
     for buyer in range(3)
 )
 
@@ -78,14 +83,16 @@ def replay_at_level_cost(spark, tmp_path, monkeypatch):
     [
         (open_sessions, start_sessions, (KeyedTable, "read"), SESSIONS_SQL),
         (open_alerts, start_velocity_alerts, (History, "in_context"), VELOCITY_ALERTS_SQL),
+        (open_refusals, start_retry_matching, (History, "in_context"), PAYMENT_RETRIES_SQL),
     ],
-    ids=["sessions", "history"],
+    ids=["sessions", "alerts", "retries"],
 )
 def test_buyer_streams(spark, tmp_path, replay_at_level_cost, open_table, start, reader, sql):
     table = open_table(spark, str(tmp_path / "table"))
     replay_at_level_cost(start, table, *reader)
     write_table(tmp_path, "transactions", PURCHASES, ARCHIVED_PURCHASE)
-    assert_same_rows(table.read(), run_sql(sql, str(tmp_path)))
+    expected = run_sql(sql, str(tmp_path))
+    assert_same_rows(table.read().select(*expected.column_names), expected)
 
 
 def test_top_products(spark, tmp_path, replay_at_level_cost):
