@@ -7,11 +7,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _SURROGATES = slice(0xD800, 0xE000)
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_texts(
@@ -20,7 +21,12 @@ def map_texts(
     """Apply a function to whole texts, about ``chunk_bytes`` of them at a time.
 
     The function sees null as the empty text, and bytes that are not UTF-8 as U+FFFD.
+
+    A task holds each Arrow batch several times over outside the heap, so a session that has not
+    chosen a limit for their bytes is given a small one.
     """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, "4m"))
 
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
