@@ -1,5 +1,6 @@
 """License declarations planted in made-up prose, and wordings that only look like them."""
 
+import random
 import textwrap
 
 import pytest
@@ -64,6 +65,15 @@ def test_a_notice_tells_its_span_and_differences(scanner):
     assert notice["bytes_saved"] > 0
 
 
+@pytest.mark.parametrize("notice", ["All rights reserved.", "Released under the MIT License."])
+def test_a_short_notice_is_found_in_prose_that_compresses_well(scanner, notice):
+    syllables = "th he in er an re on at en nd ti es or ed ing ly st sh ea ou".split()
+    for seed in range(400):
+        draw = random.Random(seed)
+        around = " ".join("".join(draw.choices(syllables, k=3)) for _ in range(seed % 40))
+        assert declared(scanner, f"{around}.\n{notice}") == [LINES[notice]], seed
+
+
 def test_no_notice_is_lost_in_a_long_run_of_them(scanner):
     assert declared(scanner, "\n".join([*LINES] * 25)) == [*LINES.values()] * 25
 

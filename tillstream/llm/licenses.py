@@ -53,6 +53,8 @@ _SPELLINGS = {
 }
 # A block reaches this many characters beyond its cues.
 _REACH = 300
+# The heart of a block reaches this many characters beyond its cues.
+_HEART_REACH = 25
 _LEVEL = 6
 
 
@@ -124,12 +126,10 @@ class LicenseScanner:
         """Confirm the winner that explains most words, then search on either side of it."""
         if not self._has_cue(text, tokens):
             return
-        words, confirmed = _normalised(tokens), []
-        for number, saved in self.rank(words):
-            length, match = len(self._wordings[number]), _align(self._wordings[number], words)
-            few = len(match.differences) <= min(0.45 * length, 3 + length / 10)
-            if few and not match.decisive and self._has_cue(text, tokens[match.start : match.end]):
-                confirmed.append((length - 2 * len(match.differences), -number, saved, match))
+        # Entropy coding can hide the few bytes that a short template saves in a long block. They
+        # show in the words next to the cues, which are too few to be coded that way.
+        confirmed = self._confirm(text, tokens, ranked_on=tokens)
+        confirmed = confirmed or self._confirm(text, tokens, ranked_on=self._heart(text, tokens))
         if not confirmed:
             return
         _, negated_number, saved, match = max(confirmed)
@@ -146,6 +146,21 @@ class LicenseScanner:
             }
         yield from self._search(text, tokens[match.end :])
 
+    def _confirm(self, text: str, tokens: list[re.Match], ranked_on: list[re.Match]) -> list[tuple]:
+        """The winners whose wording a block has: merit, negated number, saving and alignment."""
+        words, confirmed = _normalised(tokens), []
+        for number, saved in self.rank(_normalised(ranked_on)):
+            length, match = len(self._wordings[number]), _align(self._wordings[number], words)
+            few = len(match.differences) <= min(0.45 * length, 3 + length / 10)
+            if few and not match.decisive and self._has_cue(text, tokens[match.start : match.end]):
+                confirmed.append((length - 2 * len(match.differences), -number, saved, match))
+        return confirmed
+
+    def _heart(self, text: str, tokens: list[re.Match]) -> list[re.Match]:
+        cues = self.cues.finditer(text, tokens[0].start(), tokens[-1].end())
+        near = [range(cue.start() - _HEART_REACH, cue.end() + _HEART_REACH) for cue in cues]
+        return [token for token in tokens if any(token.start() in span for span in near)]
+
     def _has_cue(self, text: str, tokens: list[re.Match]) -> bool:
         return bool(tokens and self.cues.search(text, tokens[0].start(), tokens[-1].end()))
 
