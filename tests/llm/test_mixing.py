@@ -2,6 +2,8 @@
 
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +84,15 @@ def test_a_stored_order_survives_being_read_back(spark, tmp_path):
         assert numbered.where("id = sequence_no").count() == 90
 
 
+def test_a_stored_order_holds_beyond_a_hundred_thousand_files(spark, tmp_path):
+    written = [(9, 0), (20_000, 999), (20_000, 1_000), (99_999, 0), (100_000, 0)]
+    for at, (task, piece) in enumerate(written):
+        name = f"part-{task:05}-c0de-c{piece:03}.snappy.parquet"
+        pq.write_table(pa.table({"id": [2 * at, 2 * at + 1]}), tmp_path / name)
+    numbered = with_stored_order(spark.read.parquet(str(tmp_path)))
+    assert sorted(map(tuple, numbered.collect())) == [(n, n) for n in range(10)]
+
+
 def test_a_budget_beyond_all_supply_takes_every_epoch(spark):
     docs = documents(spark, [(1, "a b", None, "x"), (2, "c", None, "y")])
     plan = plan_mix(docs, schedule(spark, x=[1, 1], y=[9, 9]), Mix(budget=10, max_epochs=2))

@@ -113,11 +113,19 @@ def with_stored_order(docs: DataFrame, output_col: str = "sequence_no") -> DataF
     except AnalysisException:
         return with_stored_order(materialize(docs), output_col)
     files = placed.groupBy(file).agg((F.max(row) + 1).alias("rows"))
-    starts = with_preceding(files, [file], **{before: total(F.col("rows"))}).drop("rows")
+    order = _writing_order(F.col(file))
+    starts = with_preceding(files, order, **{before: total(F.col("rows"))}).drop("rows")
     numbered = join_lookup(placed, materialize(starts), [file])
     return numbered.withColumn(output_col, F.col(before) + F.col(row)).drop(file, row, before)
 
 
+def _writing_order(path: Column) -> list[Column]:
+    """Sort keys for files. Spark's numbers for tasks and their files outgrow their padding."""
+    patterns = r"/part-(\d+)[^/]*$", r"[-.]c(\d+)\.[^/]*$"
+    numbers = [F.regexp_extract(path, pattern, 1).try_cast("long") for pattern in patterns]
+    return [F.regexp_replace(path, "[^/]*$", ""), *numbers, path]
+
+
 def _sizes(docs: DataFrame, mix: Mix) -> DataFrame:
     """The source is wrapped in a struct, ``origin``, so that a null one can be joined on."""
     return materialize(

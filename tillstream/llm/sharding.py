@@ -93,7 +93,7 @@ def assign_shards(
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write assigned rows to a new folder, with a sub-folder per shard.
 
-    A large shard is written by many tasks. Its files, taken by name, hold the slots in order.
+    A large shard is written by many tasks. Its files, taken by number, hold the slots in order.
     """
     write_parquet(assigned.orderBy("shard", "slot"), path, partition_by=["shard"])
 
