@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -32,8 +33,8 @@ def table(spark, rows):
 def all_rules(examples):
     covered, right = Counter(), Counter()
     for url, bad in examples:
-        _, host, zone, topic = re.findall("[a-z]+", url)
-        tokens = [f"host:{host}", f"host:{zone}", f"path:{topic}"]
+        _, host, zone, *topics = re.findall("[a-z]+", url)
+        tokens = [f"host:{host}", f"host:{zone}", *(f"path:{topic}" for topic in topics)]
         for subset in (frozenset(c) for size in (1, 2, 3) for c in combinations(tokens, size)):
             covered[subset] += 1
             right[subset, "block" if bad else "allow"] += 1
@@ -92,7 +93,20 @@ def test_listed_rules_and_odd_addresses(spark, mined, without_broadcast):
 def test_long_frequent_addresses_do_not_explode(spark):
     path = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     rules = mine_rules(table(spark, [(f"http://x/{path}/{n}", True) for n in range(50)])).collect()
-    assert len(rules) == 10 and all(len(rule.tokens) == 1 for rule in rules)
+    assert len(rules) == 65 and all(len(rule.tokens) == 1 for rule in rules)
+
+
+def test_no_rule_is_lost_among_the_many_tokens_of_long_addresses(spark):
+    """Neither "a" nor "z" says anything about the label, but the two together decide it."""
+    draw, examples = random.Random(3), []
+    for number in range(300):
+        topics = draw.sample(string.ascii_lowercase, draw.randint(8, 18))
+        bad = ("a" in topics) == ("z" in topics)
+        examples.append((f"https://long.test/{'/'.join(topics)}/{number}", bad))
+    mined = mine_rules(table(spark, examples)).collect()
+    rules = {(frozenset(row.tokens), row.verdict): row.confidence for row in mined}
+    assert rules == all_rules(examples)
+    assert rules[frozenset({"path:a", "path:z"}), "block"] == 1
 
 
 def test_empty_tables(spark):

@@ -20,6 +20,7 @@ from tillstream.scaling.joins import join_lookup
 from tillstream.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
+_BLOCK_TOKENS = 3
 
 
 class ListedRule(NamedTuple):
@@ -48,46 +49,38 @@ def mine_rules(
     min_support: float = 0.001,
     min_examples: int = 10,
     min_confidence: float = 0.8,
-    tokens_per_example: int = 10,
+    max_tokens: int = 3,
 ) -> DataFrame:
     """Rules with their ``tokens``, index ``key``, ``verdict``, ``confidence`` and ``support``.
 
-    A rule must hold for ``min_support`` of the examples and for ``min_examples`` of them, and be
-    surer than every rule of the same verdict that needs only some of its tokens. An example takes
-    part with those ``tokens_per_example`` tokens that say most about the label, as a long address
-    would otherwise have more combinations than any machine can list.
+    These are all rules of up to ``max_tokens`` tokens that hold for ``min_support`` of the examples
+    and for ``min_examples`` of them, and are surer than every rule of the same verdict that needs
+    only some of their tokens. Every token of every example counts, however long the address is.
 
     Each distinct pair of address and label is one example, and rows with a null in either are
     ignored. Without examples there are no rules. The result is materialized.
     """
+    if max_tokens < 1:
+        raise ValueError("a rule needs a token")
     labelled = examples.select(named(url_col), named(blocked_col).cast("boolean"))
-    labelled = materialize(labelled.toDF("url", "bad").dropna().distinct())
-    total, blocked = labelled.agg(F.count("*"), F.count_if("bad")).first()
-    total, least = max(total, 1), max(min_support * total, min_examples)
-
-    sightings = labelled.select("url", "bad", F.explode(url_tokens(F.col("url"))).alias("token"))
-    surprise = F.abs(F.avg(F.col("bad").cast("int")) - blocked / total) * F.sqrt(F.count("*"))
-    tokens = sightings.groupBy("token").agg(F.count("*").alias("seen"), surprise.alias("surprise"))
+    label = F.when(F.col("bad"), BLOCK).otherwise(ALLOW).alias("label")
+    labelled = materialize(labelled.toDF("url", "bad").dropna().select("url", label).distinct())
+    total = max(labelled.count(), 1)
+    least = max(min_support * total, min_examples)
+
+    sightings = labelled.select("url", "label", F.explode(url_tokens(F.col("url"))).alias("token"))
+    is_pure = F.count_if(F.col("label") == BLOCK).isin(0, F.count("*"))
+    tokens = sightings.groupBy("token").agg(F.count("*").alias("seen"), is_pure.alias("pure"))
     tokens = materialize(tokens.where(F.col("seen") >= least))
+    baskets = materialize(_baskets(join_lookup(sightings, tokens, ["token"])))
 
-    telling = F.sort_array(F.collect_list(F.struct("surprise", "token")), asc=False)["token"]
-    label = F.when(F.col("bad"), BLOCK).otherwise(ALLOW)
-    baskets = join_lookup(sightings, tokens, ["token"]).groupBy("url", "bad")
-    baskets = materialize(
-        baskets.agg(F.array_append(F.slice(telling, 1, tokens_per_example), label).alias("items"))
-    )
-    miner = FPGrowth(
-        minSupport=min(max(least - 0.5, 0) / max(baskets.count(), 1), 1.0),
-        numPartitions=int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-    )
-    frequent = miner.fit(baskets).freqItemsets.where(F.col("freq") >= least)
-    rules = _confident(frequent, min_confidence).withColumn("support", F.col("freq") / total)
-
-    entries = join_lookup(rules.withColumn("token", F.explode("tokens")), tokens, ["token"])
-    indexed = entries.groupBy("tokens", "verdict", "confidence", "support").agg(
-        F.min(F.struct("seen", "token"))["token"].alias("key")
-    )
-    return materialize(_without_redundant(materialize(indexed)))
+    candidates = _frequent(materialize(_transactions(baskets, max_tokens)), least, max_tokens)
+    entries = join_lookup(candidates.withColumn("token", F.explode("tokens")), tokens, ["token"])
+    rarest = F.min(F.struct("seen", "token"))["token"].alias("key")
+    rules = _counted(materialize(entries.groupBy("tokens", "verdict").agg(rarest)), baskets)
+    rules = rules.where((F.col("right") >= least) & (F.col("confidence") >= min_confidence))
+    rules = materialize(rules.withColumn("support", F.col("right") / total).drop("right"))
+    return materialize(_without_redundant(rules))
 
 
 def judge_urls(
@@ -109,7 +102,8 @@ def judge_urls(
     """
     url, best = spare_name(pages, "url"), spare_name(pages, "best")
     distinct = pages.select(text_or_empty(url_col).alias("url")).distinct()
-    fitting = _fitting_rules(distinct.withColumn("tokens", url_tokens(F.col("url"))), mined)
+    baskets = distinct.withColumn("tokens", url_tokens(F.col("url")))
+    fitting = _fitting_rules(baskets, mined, "confidence", "support", "verdict")
     surest = materialize(fitting.groupBy("url").agg(F.max("rule").alias("rule"))).toDF(url, best)
     judged = join_lookup(pages.withColumn(url, text_or_empty(url_col)), surest, [url], "left")
 
@@ -128,32 +122,70 @@ def judge_urls(
     return with_fields(judged, bind(parts, decide)).drop(url, best)
 
 
-def _confident(frequent: DataFrame, min_confidence: float) -> DataFrame:
-    """Compare each frequent set that holds a label with the same set without it."""
+def _baskets(sightings: DataFrame) -> DataFrame:
+    """Each example's frequent ``tokens`` and its ``label``.
+
+    A token that always has the same label is a rule that no further token can make surer, so it
+    gets a basket of its own.
+    """
+    alone = sightings.where("pure").select(F.array("token").alias("tokens"), "label")
+    together = F.sort_array(F.collect_list("token")).alias("tokens")
+    mixed = sightings.where("NOT pure").groupBy("url", "label").agg(together)
+    return mixed.select("tokens", "label").union(alone)
+
+
+def _transactions(baskets: DataFrame, max_tokens: int) -> DataFrame:
+    """The ``items`` to mine: a label, with each choice of ``max_tokens`` blocks of its basket.
+
+    That is one transaction for a usual address. A long one would have more subsets than any machine
+    can list, but each subset that may be a rule lies within one of its transactions.
+    """
+    blocks = F.greatest(F.ceil(F.size("tokens") / _BLOCK_TOKENS).cast("int"), F.lit(max_tokens))
+    chosen = baskets.withColumns({"items": F.array("label"), "block": F.lit(-1)})
+    for lacking in range(max_tokens, 0, -1):
+        later = F.sequence(F.col("block") + 1, blocks - lacking)
+        chosen = chosen.withColumn("block", F.explode(later))
+        block = F.slice("tokens", F.col("block") * _BLOCK_TOKENS + 1, _BLOCK_TOKENS)
+        chosen = chosen.withColumn("items", F.concat("items", block))
+    return chosen.select("items")
+
+
+def _frequent(transactions: DataFrame, least: float, max_tokens: int) -> DataFrame:
+    """The ``tokens`` that FP-growth finds together with a ``verdict`` at least so often."""
+    miner = FPGrowth(
+        minSupport=min(max(least - 0.5, 0) / max(transactions.count(), 1), 1.0),
+        numPartitions=int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+    )
     labels = F.lit([ALLOW, BLOCK])
-    sets = materialize(
-        frequent.select(
-            F.sort_array(F.array_except("items", labels)).alias("tokens"),
-            F.get(F.array_intersect("items", labels), 0).alias("verdict"),
-            "freq",
-        )
+    sets = miner.fit(transactions).freqItemsets.select(
+        F.sort_array(F.array_except("items", labels)).alias("tokens"),
+        F.get(F.array_intersect("items", labels), 0).alias("verdict"),
     )
-    covered = sets.where("verdict IS NULL").selectExpr("tokens", "freq AS covered")
-    rules = sets.where("verdict IS NOT NULL").join(covered, "tokens")
-    rules = rules.withColumn("confidence", F.col("freq") / F.col("covered"))
-    return rules.where(F.col("confidence") >= min_confidence)
+    return materialize(sets.dropna().where(F.size("tokens").between(1, max_tokens)))
 
 
-def _without_redundant(rules: DataFrame) -> DataFrame:
-    outdone = _fitting_rules(rules.select("tokens", "verdict", "confidence"), rules).where(
-        "rule.verdict = verdict AND rule.confidence >= confidence AND rule.tokens != tokens"
+def _counted(rules: DataFrame, baskets: DataFrame) -> DataFrame:
+    """How often each rule is ``right``, and its ``confidence``, with no example counted twice."""
+    fitting = _fitting_rules(baskets.groupBy("tokens", "label").count(), rules, "verdict")
+    right = F.sum(F.when(F.col("label") == F.col("rule.verdict"), F.col("count")))
+    return fitting.groupBy("rule.tokens", "rule.verdict", "key").agg(
+        right.alias("right"), (right / F.sum("count")).alias("confidence")
     )
+
+
+def _without_redundant(rules: DataFrame) -> DataFrame:
+    """Compare each rule with the proper subsets of its tokens, which bit masks pick out."""
+    masks = F.explode(F.expr("sequence(1, shiftleft(1, size(tokens)) - 2)"))
+    part = F.filter("tokens", lambda _, at: F.getbit("mask", at) == 1)
+    parts = rules.where(F.size("tokens") > 1).withColumn("mask", masks).withColumn("part", part)
+    shorter = rules.selectExpr("tokens AS part", "verdict", "confidence AS rival")
+    outdone = join_lookup(parts, shorter, ["part", "verdict"]).where("rival >= confidence")
     return rules.join(outdone.select("tokens", "verdict"), ["tokens", "verdict"], "anti")
 
 
-def _fitting_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per basket of ``tokens`` and ``rule`` whose tokens it has."""
-    index = rules.selectExpr("key", "struct(confidence, support, verdict, tokens) AS rule")
+def _fitting_rules(baskets: DataFrame, rules: DataFrame, *fields: str) -> DataFrame:
+    """One row per basket of ``tokens`` and ``rule`` whose tokens it has, with some more fields."""
+    index = rules.select("key", F.struct(*fields, "tokens").alias("rule"))
     candidates = join_lookup(baskets.withColumn("key", F.explode("tokens")), index, ["key"])
     return candidates.where(F.forall("rule.tokens", lambda word: F.array_contains("tokens", word)))
 
