@@ -7,15 +7,16 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import prose, with_extras
+from tests.llm.corpus import with_extras
+from tests.llm.layouts import CLUTTERED, MENU, SCATTERED, filled, line
 from tillstream.llm import plans
 from tillstream.llm.markup import parse_page
 from tillstream.llm.site_templates import deduce_templates, extract_articles
 
-MENU = "<ul><li><a href='/'>Home</a><li><a href='/a'>About us</a><li><a href=/b>Shop</a></ul>"
 LAYOUTS = {
     "semantic": """<html><head><title>{title}</title><style>p{{}}</style></head><body>
         <header><h1>The Site</h1><nav>{menu}</nav></header><div class="cookie-notice">{advert}</div>
@@ -38,10 +39,6 @@ LAYOUTS = {
 }
 
 
-def line(seed, length):
-    return " ".join(prose(seed, length).split())
-
-
 def site_page(layout, number):
     """On the first page of a site, the advert and each comment are longer than the article."""
     lengths = [120] * (2 + number % 3) if number else [12, 3]
@@ -77,6 +74,12 @@ def test_articles_come_out_of_every_layout(spark):
     check_extraction(pages(spark, [site_page(layout, n) for layout in LAYOUTS for n in range(12)]))
 
 
+@pytest.mark.parametrize("layouts", [CLUTTERED, SCATTERED], ids=["cluttered", "scattered"])
+def test_misleading_layouts_add_nothing_and_lose_nothing(spark, layouts):
+    rows = [(f"http://{name}", *filled(layouts[name], n)) for name in layouts for n in range(30)]
+    check_extraction(pages(spark, rows))
+
+
 def test_one_host_may_use_several_layouts(spark, without_broadcast):
     rows = [("http://one.test", *site_page(name, n)[1:]) for name in LAYOUTS for n in range(12)]
     check_extraction(pages(spark, rows))

@@ -16,6 +16,11 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_JOINT = re.compile(r"\d{0,9}(?:[-_]+|$)|(?<=[a-z])(?=[A-Z][a-z])")
 _SERIAL_NUMBER = re.compile(r"\d{3,}|(?<=[-_])\d+")
+# Classes such as "has-sidebar", "tag-cookies" and "ad-free" do not say what the element is.
+_QUALIFIER = re.compile(
+    r"^(?:has|with|no|tag|category)-|-(?:open|closed|free|enabled|disabled)$|^content-sidebar-"
+)
+_NUMBER = re.compile(r"\d+")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML's elements by what they do: hold no readable text, hold a paragraph, give structure to
@@ -24,14 +29,14 @@ _UNREAD = frozenset(
     "script style title noscript template iframe svg canvas object audio video select textarea "
     "button".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = _HEADINGS | {"p"}
-_PROSE = _PARAGRAPHS | frozenset(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = HEADINGS | {"p"}
+PROSE = _PARAGRAPHS | frozenset(
     "ul ol li dl dt dd blockquote pre figure figcaption table caption thead tbody tfoot tr hgroup "
     "details summary address".split()
 )
 _FURNITURE = frozenset("nav menu header footer aside form dialog".split())
-_BLOCKS = _PROSE | _FURNITURE | frozenset("div section article main td th center fieldset".split())
+_BLOCKS = PROSE | _FURNITURE | frozenset("div section article main td th center fieldset".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose end tag may be left out, and the start tags that end them.
 _ENDED_BY = {
@@ -60,6 +65,9 @@ _FURNITURE_NAMES = (_ADVERT_NAMES | _COMMENT_NAMES).union(
     share sharing social
     """.split()
 )
+# Furniture that may also stand within a line, and furniture that may hold a whole article.
+_INLINE_NAMES = _ADVERT_NAMES | {"hidden", "share", "sharing"}
+_WRAPPER_NAMES = frozenset({"form", "widget"})
 
 
 @dataclass(eq=False, slots=True)
@@ -67,7 +75,8 @@ class Element:
     """A block element. Its ``role`` is a hash of the path that leads to it.
 
     ``slot`` is the nearest element, itself included, that divides the page instead of merely
-    shaping prose. The counts of characters and links cover everything inside the element.
+    shaping prose. The counts of characters and links cover everything inside the element, but
+    ``unmarked_chars`` and ``has_heading`` leave out what is marked as furniture in there.
     """
 
     tag: str
@@ -79,11 +88,17 @@ class Element:
     prose_chars: int = 0
     link_chars: int = 0
     links: int = 0
+    unmarked_chars: int = 0
+    has_heading: bool = False
     has_article: bool = False
     furniture: bool = False
     role: int = 0
     slot: "Element | None" = None
 
+    @property
+    def is_article(self) -> bool:
+        return self.tag in ("article", "main")
+
 
 class Text(NamedTuple):
     """The text between two block tags, with how much of it stands outside links."""
@@ -98,6 +113,14 @@ class Text(NamedTuple):
         """The same words in another role are another token."""
         return _hash(self.content, self.element.role)
 
+    @property
+    def opening(self) -> int | None:
+        """A token for the first word, with all numbers alike, where that word may be a label."""
+        element = self.element
+        if element.tag in PROSE and element.tag not in HEADINGS and not element.name:
+            return None
+        return _hash(_NUMBER.sub("0", self.content.partition(" ")[0]) + " ", element.role)
+
 
 class Page(NamedTuple):
     """Elements and texts, each in page order. The first element is the body."""
@@ -119,7 +142,9 @@ def parse_page(html: str) -> Page:
             reader.close(tag)
         elif tag and tag not in _VOID and tag not in ("html", "head", "body"):
             name, hints = _describe(attributes) if attributes else ("", frozenset())
-            if tag in _BLOCKS or not (tag in _UNREAD or hints & {"hidden", *_ADVERT_NAMES}):
+            # A custom element, such as <cookie-banner>, says in its tag what it is.
+            is_custom = "-" in tag and not _FURNITURE_NAMES.isdisjoint(tag.split("-"))
+            if tag in _BLOCKS or not (tag in _UNREAD or hints & _INLINE_NAMES or is_custom):
                 reader.open(tag, name, hints)
             elif tag not in unclosed and not attributes.endswith("/"):
                 if end := re.compile(rf"(?i)</{re.escape(tag)}\s*>").search(html, at):
@@ -208,8 +233,7 @@ def _describe(attributes: str) -> tuple[str, frozenset[str]]:
     """An element's first class or its id, without serial numbers, and the hints that it gives."""
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
-    # Classes such as "has-sidebar" and "tag-cookies" do not say what the element is.
-    telling = (name for name in names if not re.match("(has|with|no|tag|category)-", name))
+    telling = (name for name in names if not _QUALIFIER.search(name))
     hints = {part.lower() for name in telling for part in _NAME_JOINT.split(name)}
     hints = hints & _FURNITURE_NAMES | values.keys() & {"href", "hidden"}
     if _UNSEEN_STYLE.search(values.get("style", "")):
@@ -219,36 +243,52 @@ def _describe(attributes: str) -> tuple[str, frozenset[str]]:
 
 def _settle_roles(elements: list[Element]) -> None:
     body = elements[0].slot = elements[0]
+    for element in elements:
+        element.unmarked_chars = element.prose_chars
     for element in reversed(elements[1:]):
         parent = element.parent
-        element.has_article |= element.tag in ("h1", "article", "main")
+        element.has_article |= element.tag == "h1" or element.is_article
         parent.has_article |= element.has_article
         parent.first_child = element.tag
         parent.prose_chars += element.prose_chars
         parent.link_chars += element.link_chars
         parent.links += element.links
+        if not _marks(element):
+            parent.unmarked_chars += element.unmarked_chars
+            parent.has_heading |= element.has_heading or element.tag in HEADINGS
     for element in elements[1:]:
         # Boxes of one name, or of none, are told apart by what they begin with.
-        beginning = "" if element.tag in _PROSE else element.first_child
+        beginning = "" if element.tag in PROSE else element.first_child
         element.role = _hash(f"{element.tag} {element.name} {beginning}", element.parent.role)
         element.furniture = element.parent.furniture or _is_furniture(element, body)
     alike = Counter((element.parent, element.role) for element in elements)
     for element in elements[1:]:
         one_of_many = not element.first_child and alike[element.parent, element.role] > 1
-        element.slot = element.parent.slot if element.tag in _PROSE or one_of_many else element
+        element.slot = element.parent.slot if element.tag in PROSE or one_of_many else element
+
+
+def _marks(element: Element) -> frozenset[str]:
+    """The words by which an element calls itself furniture."""
+    if element.tag == "main":
+        return frozenset()
+    return element.hints - {"href"} | _FURNITURE & {element.tag}
 
 
 def _is_furniture(element: Element, body: Element) -> bool:
     """Whether the markup itself says that an element is no part of the article."""
-    marks = element.hints - {"href"} | _FURNITURE & {element.tag}
-    if not marks or element.tag == "main":
+    if not (marks := _marks(element)):
         return False
     if marks == {"header"} and element.parent is not body and element.links <= 1:
         # The header of an article, or of one of its sections, holds a heading.
-        return not (element.has_article or _HEADINGS & {element.tag, element.first_child})
+        return not (element.has_article or HEADINGS & {element.tag, element.first_child})
+    if element.tag in _FURNITURE - {"form"} or marks & {"hidden", *_COMMENT_NAMES}:
+        return True
     # Some sites wrap the whole page in a form, or in a box named after its sidebar.
-    may_wrap = element.tag not in _FURNITURE - {"form"} and not marks & {"hidden", *_COMMENT_NAMES}
-    return not (may_wrap and element.has_article and 2 * element.prose_chars > body.prose_chars)
+    if element.has_article and 2 * element.prose_chars > body.prose_chars:
+        return False
+    is_headed = element.has_article or element.has_heading and marks <= _WRAPPER_NAMES
+    is_alone = not body.has_heading and (element.has_article or not body.has_article)
+    return not (is_headed and is_alone and element.unmarked_chars > 5 * body.unmarked_chars)
 
 
 def _hash(text: str, seed: int) -> int:

@@ -7,17 +7,17 @@ class, and the valid classes, nested into each other, are the template (Arasu an
 article is the value of the slot that holds most prose across the site, so it is found even on a
 page where an advert or a comment is longer.
 
-A token is a block element or a whole run of text, told apart by its path. A vector is represented
-by sums over the pages, so a host's pages are never gathered, however many they are. Only its
-frequent tokens meet in one row, and these are at most ``1 / min_share`` times those of a mean page.
+A token is a block element, a whole run of text or the word that opens one, told apart by its path.
+A vector is represented by sums over the pages, so a host's pages are never gathered, however many
+they are. Only its frequent tokens meet in one row, and these are at most ``1 / min_share`` times
+those of a mean page.
 """
 
 import json
-from bisect import bisect_left
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,22 +27,22 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tillstream.functions.names import named, spare_name
 from tillstream.llm.batches import map_texts, struct_array
 from tillstream.llm.columns import text_or_empty, url_host, with_fields
-from tillstream.llm.markup import Element, Page, Text, parse_page
+from tillstream.llm.markup import Page, parse_page
+from tillstream.llm.slots import Match, article_texts
 from tillstream.scaling.joins import join_lookup
 from tillstream.sources.scratch import materialize
 
 # What a page says about each of its tokens. The traits are the same on every page.
-_TRAITS = ("token", "parent", "is_text", "is_article", "has_headline")
+_TRAITS = ("token", "parent", "kind", "is_article", "has_headline")
 _TALLIES = ("slot", "first_place", "occurrences", "prose_chars")
 _TOKENS = pa.list_(pa.struct(dict.fromkeys(_TRAITS + _TALLIES, pa.int64())))
+_ELEMENT, _TEXT, _OPENING = range(3)
 _BODY = 0
 
 # Fixed text amid changing prose may be chance, unless all such pages have it, and at least so many.
 _CONVINCING_PAGES = 8
 # So much prose is more than a site's motto, or than the edits between copies of one article.
 _ARTICLE_CHARS = 300
-# How much more a slot counts if it is marked as an article, and if it is no list of records.
-_PREFERENCE = 3
 
 
 def deduce_templates(
@@ -85,13 +85,17 @@ def deduce_templates(
     tokens = materialize(tokens.where(F.col("pages") >= min_pages))
     hosts = tokens.where(F.col("token") == _BODY).selectExpr("host", "pages AS host_pages")
     frequent = join_lookup(tokens, hosts, ["host"]).where(f"pages >= {min_share} * host_pages")
+    # Adverts that take turns form no class, but most texts of the element that holds them recur.
+    texts = tokens.where(F.col("kind") == _TEXT).groupBy("host", F.col("parent").alias("token"))
+    recurring = texts.agg(F.sum("occurrences").alias("recurring"))
+    frequent = frequent.join(recurring, ["host", "token"], "left").fillna(0, "recurring")
 
-    member = F.struct("first_place", *_TRAITS, "slot", "filled", "prose_chars")
+    member = F.struct("first_place", *_TRAITS, "slot", "filled", "prose_chars", "recurring")
     classes = frequent.groupBy("host", "pages", "occurrences", "vector").agg(
         F.sort_array(F.collect_list(member)).alias("members")
     )
     # A class without an element is only a passage that some articles share.
-    classes = classes.where(F.array_contains("members.is_text", 0))
+    classes = classes.where(F.array_contains("members.kind", _ELEMENT))
     every_class = F.sort_array(F.collect_list(F.struct("members", "pages", "occurrences")))
     by_host = classes.groupBy("host").agg(every_class.alias("classes"))
     return materialize(by_host.select("host", nest("classes").alias("template")))
@@ -131,35 +135,35 @@ def _tokens(page: Page) -> list[tuple[int, ...]]:
     firsts, occurrences, prose = {}, Counter(), Counter()
     for element in page.elements:
         parent = element.parent.role if element.parent else _BODY
-        marks = int(_is_article(element)), int(element.first_child == "h1")
-        firsts.setdefault(element.role, (parent, 0, *marks, element.slot.role, element.place))
+        marks = int(element.is_article), int(element.first_child == "h1")
+        firsts.setdefault(element.role, (parent, _ELEMENT, *marks, element.slot.role, element.place))
         occurrences[element.role] += 1
     for text in page.texts:
         token, slot = text.token, text.element.slot.role
-        firsts.setdefault(token, (text.element.role, 1, 0, 0, slot, text.place))
+        firsts.setdefault(token, (text.element.role, _TEXT, 0, 0, slot, text.place))
         occurrences[token] += 1
         prose[token] += text.prose_chars
         prose[slot] += text.prose_chars
+        if opening := text.opening:
+            firsts.setdefault(opening, (text.element.role, _OPENING, 0, 0, slot, text.place))
+            occurrences[opening] += 1
     return [(token, *first, occurrences[token], prose[token]) for token, first in firsts.items()]
 
 
-def _is_article(element: Element) -> bool:
-    return element.tag in ("article", "main")
-
-
 def _nest(classes: list[dict]) -> list[dict]:
     """Arrange a host's valid classes as a tree, from the body down.
 
     A class whose members hang in several others does not nest, and is split into the parts that
-    do. Each node lists its ``tokens`` in their usual order, whether it ``repeats`` on a page, and
-    the mean changing prose of its slots.
+    do. Each node lists its ``tokens`` in their usual order, whether it ``repeats`` on a page, the
+    mean changing ``prose`` of its slots, and the share of each element's texts that are
+    ``recurring``. An opening word is valid only in the class of the element that it opens.
     """
     members = {
         member["token"]: member | {"class": number, "pages": group["pages"]}
         for number, group in enumerate(classes)
         for member in group["members"]
     }
-    texts = [m for m in members.values() if m["is_text"] and m["slot"] in members]
+    texts = [m for m in members.values() if m["kind"] == _TEXT and m["slot"] in members]
     recurring, fixed = Counter(), Counter()
     for text in texts:
         recurring[text["slot"]] += text["prose_chars"]
@@ -168,6 +172,9 @@ def _nest(classes: list[dict]) -> list[dict]:
             fixed[text["slot"]] += text["prose_chars"]
         else:
             del members[text["token"]]
+    for opening in [m for m in members.values() if m["kind"] == _OPENING]:
+        if opening["class"] != members.get(opening["parent"], {}).get("class"):
+            del members[opening["token"]]
 
     children = defaultdict(list)
     for member in members.values():
@@ -183,12 +190,13 @@ def _nest(classes: list[dict]) -> list[dict]:
 
     def described(group: dict, parent: int | None, part: list[dict]) -> dict:
         part = sorted(part, key=lambda member: member["first_place"])
-        changing = [0 if m["is_text"] else m["prose_chars"] - fixed[m["token"]] for m in part]
+        changing = [(m["prose_chars"] - fixed[m["token"]]) * (m["kind"] == _ELEMENT) for m in part]
         return {
             "parent": parent,
             "repeats": group["occurrences"] > group["pages"],
             "tokens": [member["token"] for member in part],
             "prose": [round(chars / group["occurrences"], 1) for chars in changing],
+            "recurring": [round(member["recurring"] / group["occurrences"], 2) for member in part],
         }
 
     return [described(classes[own], parent, part) for (own, parent), part in parts.items()]
@@ -203,103 +211,33 @@ def _is_boilerplate(slot: dict, recurring_chars: int, pages: int) -> bool:
     return is_everywhere and changing >= min(recurring_chars, much)
 
 
-class _Match(NamedTuple):
-    """What the template knows of a token that a page has in the right order."""
-
-    prose: float
-    repeats: bool
+def _article(page: Page, template: list[dict]) -> str:
+    return "\n\n".join(text.content for text in article_texts(page, _match(page, template)))
 
 
-def _match(page: Page, template: list[dict]) -> dict[int, _Match]:
+def _match(page: Page, template: list[dict]) -> dict[int, Match]:
     """A class holds on a page only for those tokens that come in the class's order."""
     places = {text.token: text.place for text in reversed(page.texts)}
+    places |= {text.opening: text.place for text in reversed(page.texts)}
     places |= {element.role: element.place for element in reversed(page.elements)}
     matched = {}
-    for node in template:
-        present = [entry for entry in zip(node["tokens"], node["prose"]) if entry[0] in places]
-        for at in _longest_rise([places[token] for token, _ in present]):
-            token, prose = present[at]
-            matched[token] = _Match(prose, node["repeats"])
+    for number, node in enumerate(template):
+        entries = zip(node["tokens"], node["prose"], node["recurring"])
+        present = [entry for entry in entries if entry[0] in places]
+        for at in _longest_rise([places[entry[0]] for entry in present]):
+            token, prose, recurring = present[at]
+            matched[token] = Match(number, node["repeats"], prose, recurring)
     return matched
 
 
 def _longest_rise(values: list[int]) -> Iterator[int]:
-    """The indices of a longest increasing subsequence, last first."""
+    """The indices of a longest subsequence that never falls, last first."""
     ends, before = [], []
     for at, value in enumerate(values):
-        length = bisect_left(ends, value, key=values.__getitem__)
+        length = bisect_right(ends, value, key=values.__getitem__)
         before.append(ends[length - 1] if length else None)
         ends[length : length + 1] = [at]
     at = ends[-1] if ends else None
     while at is not None:
         yield at
         at = before[at]
-
-
-def _article(page: Page, template: list[dict]) -> str:
-    """The texts in a page's main slot that are neither the template's nor furniture."""
-    matched = _match(page, template)
-    readable = [text for text in page.texts if not text.element.furniture]
-    values = [text for text in readable if text.token not in matched]
-    if not any(text.prose_chars for text in values):
-        # A site of nothing but copies of one page has no slots, so it is judged without template.
-        matched, values = {}, readable
-
-    labelled = {text.element.slot for text in readable if text.token in matched}
-
-    def values_in(roots: set[Element]) -> list[Text]:
-        inside = set(roots)
-        for element in page.elements:
-            if element.parent in inside and not _is_inset(element, labelled):
-                inside.add(element)
-        return [text for text in values if text.element in inside]
-
-    main = _main_slot(page, values, matched)
-    chosen = values_in({main} | {e for e in page.elements if _continues(e, main)} - labelled)
-    headlines = [text for text in values if text.element.tag == "h1"]
-    above = [text for text in headlines if chosen and text.place < chosen[0].place]
-    if above and set(headlines).isdisjoint(chosen):
-        # What stands between a headline and the body that shares its box is the article's lead.
-        headline, box = above[-1], above[-1].element.slot
-        lead = values_in({box}) if box is main.parent and box.parent else [headline]
-        chosen = [text for text in lead if headline.place <= text.place < chosen[0].place] + chosen
-    return "\n\n".join(text.content for text in chosen)
-
-
-def _main_slot(page: Page, values: list[Text], matched: dict[int, _Match]) -> Element:
-    """The weightiest slot, or the article around it."""
-    own: dict[Element, int] = defaultdict(int)
-    for text in values:
-        own[text.element.slot] += text.prose_chars
-    headlines = [at for at, text in enumerate(values) if text.element.tag == "h1"]
-    headed = {text.element.slot for at in headlines for text in values[at : at + 2]}
-
-    def weight(slot: Element) -> float:
-        usual, repeats = matched.get(slot.role, (own[slot], False))
-        marked = _is_article(slot) or slot in headed
-        return (4 * usual + own[slot]) * _PREFERENCE ** (marked - repeats)
-
-    best = max((e for e in page.elements if e.slot is e and not e.furniture), key=weight)
-    around = best
-    while around and around.tag != "article":
-        around = around.parent
-    return around or best
-
-
-def _continues(element: Element, main: Element) -> bool:
-    """Whether an element is a sibling of the main slot that holds another part of the article."""
-    if element.parent is not main.parent or (element.tag, element.name) != (main.tag, main.name):
-        return False
-    if element.link_chars > element.prose_chars:
-        return False
-    in_parts = bool(main.name) or main.tag in ("section", "article")
-    return in_parts and element.first_child in (main.first_child, "p", "h1", "h2")
-
-
-def _is_inset(element: Element, labelled: set[Element]) -> bool:
-    """Whether an element is a list of links, or a box under one of the template's own captions."""
-    if element.has_article or 2 * element.prose_chars > element.parent.prose_chars:
-        return False
-    listing = element.slot is element or element.tag in ("ul", "ol", "div", "td")
-    mostly_links = element.links > 1 and element.link_chars > 2 * element.prose_chars
-    return element in labelled or listing and mostly_links
