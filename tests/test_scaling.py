@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, tuples
 from tillstream.scaling.components import connected_components
-from tillstream.scaling.joins import join_lookup
+from tillstream.scaling.joins import BROADCAST_BYTES_SETTING, join_lookup
 from tillstream.scaling.percentiles import exact_percentiles
 from tillstream.scaling.running import highest, lowest, total, with_preceding
+from tillstream.scaling.sieve import PAGE_BYTES, sift
 from tillstream.session import session_settings
 from tillstream.sources.scratch import materialize
 
@@ -48,6 +49,35 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, skewed,
     assert max(per_task.values()) < 0.3 * per_task.total()
 
 
+@pytest.mark.usefixtures("without_broadcast")
+def test_a_hot_key_meets_its_match_of_a_narrower_type(spark, skewed):
+    lookup = spark.range(9).select(F.col("id").cast("int").alias("key"))
+    assert join_lookup(skewed, lookup, ["key"]).count() == skewed.where("key < 9").count()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "anti"])
+def test_a_sifted_join_equals_a_plain_one(spark, how):
+    rows = spark.range(0, 9_000, 1, 4).selectExpr("nullif(id % 3 * id, 4) AS key", "id AS _page")
+    lookup = spark.range(0, 1_200, 1, 2).selectExpr("nullif(id % 600, 7) AS key", "id")
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: str(PAGE_BYTES)}):
+        joined = join_lookup(rows, lookup, ["key"], how, sparse=True)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+
+
+def test_a_sieve_keeps_all_members_and_few_strangers_without_a_shuffle(spark):
+    def digests(count):
+        return spark.range(0, count, 1, 4).selectExpr("id", "md5(string(id)) AS key")
+
+    rows, members, key = digests(55_000), digests(5_000), F.xxhash64("key")
+    candidates, strangers = sift(rows, members, key, 1 << 20)
+    plan = candidates._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("md5(") == 1 and "partitioning" not in plan
+    passed = {row.id for row in candidates.collect()}
+    assert passed >= set(range(5_000)) and len(passed) < 6_000
+    assert strangers.count() == 55_000 - len(passed)
+    assert sift(rows, members, key, 4 * PAGE_BYTES) is None
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_running_aggregates_equal_a_plain_window(spark, keys):
     rows = spark.range(3_000).select(

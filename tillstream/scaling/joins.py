@@ -4,9 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from tillstream.functions.names import named, plain_columns, spare_name
+from tillstream.scaling.sieve import sift
 
 BROADCAST_BYTES_SETTING = "spark.tillstream.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -17,6 +26,7 @@ _VALUE_BYTES = 8
 # A key is hot if it holds one in this many rows, and is then spread over this many lanes.
 _HOT_ONE_IN = 1_000
 _LANES = 512
+_MATCHES_ONLY = ("inner", "semi", "leftsemi", "left_semi")
 
 
 def join_lookup(
@@ -25,6 +35,7 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     lookup_rows: int | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join that never sends all rows of one key to one task.
 
@@ -32,11 +43,22 @@ def join_lookup(
     larger one is shuffled, with the hot keys of ``rows`` salted. The lookup is measured unless
     ``lookup_rows`` bounds its length and its columns have a fixed width, so it should be
     materialized.
+
+    ``sparse`` is for wide rows of which most have no match. If a Bloom filter of the lookup's keys
+    fits the same limit, only the rows that pass it are shuffled. The result is the same.
     """
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-    if _table_bytes(lookup, lookup_rows) <= int(limit):
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    if _table_bytes(lookup, lookup_rows) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if not (sparse and (sifted := sift(rows, lookup, _key_hash(rows, keys), limit))):
+        return _salted_join(rows, lookup, keys, how)
+    joined = _salted_join(sifted.candidates, lookup, keys, how)
+    if how in _MATCHES_ONLY:
+        return joined
+    return joined.unionByName(sifted.strangers, allowMissingColumns=True)
+
 
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     lane, lanes = spare_name(rows, "lane"), F.when(_is_hot(rows, keys), _LANES).otherwise(1)
     # The partition number parts even identical rows, and is the same when a task is run again.
     salt = F.hash(F.spark_partition_id(), *plain_columns(rows))
@@ -75,9 +97,16 @@ def _varying_bytes(value: Column, kind: DataType) -> Column | None:
     return None
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash on which both sides of a join agree, even if their numbers differ in type."""
+    numeric = [isinstance(field.dataType, NumericType) for field in rows.select(*keys).schema]
+    values = (F.col(key).cast("double") if widen else key for key, widen in zip(keys, numeric))
+    return F.xxhash64(*values)
+
+
 def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test for the hot keys, found in one pass with a frequent-items sketch of fixed size."""
-    key = F.xxhash64(*keys)
+    key = _key_hash(rows, keys)
     sketch = F.call_function("approx_top_k", key, F.lit(_HOT_ONE_IN))
     busiest, row_count = rows.agg(sketch, F.count("*")).first()
     return key.isin([item for item, count in busiest if count * _HOT_ONE_IN >= row_count])
