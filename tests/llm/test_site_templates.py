@@ -156,9 +156,26 @@ def test_any_string_can_be_read(parts):
     assert all(text.content == text.content.strip() for text in parse_page("".join(parts)).texts)
 
 
+@pytest.mark.parametrize(
+    "unread",
+    [
+        "<span class=ad><SPAN>Advert</SPAN> Buy <span>it</span> now</span>",
+        "<a class=sponsored href=/offers/>Buy now</a>",
+        '<svg><svg x="1"/><svg></svg><text>Logo</text></svg>',
+        "<template><template></template>Row</template>",
+        '<script>write("<script>")</script>',
+        "<span hidden><span>Never closed</span>",
+        '<i class="share"/>',
+    ],
+)
+def test_an_unread_element_ends_at_its_own_end_tag(unread):
+    page = parse_page(f"<p>One {unread} two <span>three</span><script></script> <i>four</i>.</p>")
+    assert [text.content for text in page.texts] == ["One two three four."]
+
+
 def test_hostile_markup_takes_linear_time():
     started = time.process_time()
-    for unit in ("<svg>", "<a b=\"", "<!--", "<", "</div>", "<i hidden>"):
+    for unit in ("<svg>", "<a b=\"", "<!--", "<", "</div>", "<i hidden>", "<svg><svg></svg>"):
         parse_page(unit * 30_000)
     assert time.process_time() - started < 5
 

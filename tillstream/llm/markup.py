@@ -23,12 +23,13 @@ _QUALIFIER = re.compile(
 _NUMBER = re.compile(r"\d+")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# HTML's elements by what they do: hold no readable text, hold a paragraph, give structure to
-# prose, hold things that are not the article, or divide the page.
+# HTML's elements by what they do: hold no readable text, hold no tags, hold a paragraph, give
+# structure to prose, hold things that are not the article, or divide the page.
 _UNREAD = frozenset(
     "script style title noscript template iframe svg canvas object audio video select textarea "
     "button".split()
 )
+_RAW_TEXT = frozenset("script style title textarea iframe noscript".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = HEADINGS | {"p"}
 PROSE = _PARAGRAPHS | frozenset(
@@ -131,7 +132,7 @@ class Page(NamedTuple):
 
 def parse_page(html: str) -> Page:
     """Read any string as HTML, in linear time. Missing and stray end tags are put up with."""
-    reader, at, unclosed = _Reader(), 0, set()
+    reader, skipper, at = _Reader(), _Skipper(html), 0
     while markup := _MARKUP.search(html, at):
         reader.add_text(html[at : markup.start()])
         at, (slash, tag, attributes) = markup.end(), markup.groups("")
@@ -146,19 +147,46 @@ def parse_page(html: str) -> Page:
             is_custom = "-" in tag and not _FURNITURE_NAMES.isdisjoint(tag.split("-"))
             if tag in _BLOCKS or not (tag in _UNREAD or hints & _INLINE_NAMES or is_custom):
                 reader.open(tag, name, hints)
-            elif tag not in unclosed and not attributes.endswith("/"):
-                if end := re.compile(rf"(?i)</{re.escape(tag)}\s*>").search(html, at):
-                    at = end.end()
-                elif tag in ("script", "style", "title"):
-                    at = len(html)
-                else:
-                    unclosed.add(tag)
+            elif not _closes_itself(attributes):
+                at = skipper.end_of(tag, at)
     reader.add_text(html[at:])
     reader.end_text()
     _settle_roles(reader.page.elements)
     return reader.page
 
 
+class _Skipper:
+    """Finds where unread elements end. A search that fails is not made again for the same tag."""
+
+    def __init__(self, html: str):
+        self._html = html
+        self._unbalanced = set(_RAW_TEXT)
+        self._unclosed: set[str] = set()
+
+    def end_of(self, tag: str, at: int) -> int:
+        """The place behind the end tag that matches, or else behind the first one."""
+        if tag not in self._unbalanced:
+            depth, tags = 1, re.compile(rf"(?i)<(/?){re.escape(tag)}(?=[\s/>])([^<>]*+)>")
+            for other in tags.finditer(self._html, at):
+                depth += -1 if other[1] else not _closes_itself(other[2])
+                if not depth:
+                    return other.end()
+            self._unbalanced.add(tag)
+        if tag not in self._unclosed:
+            if end := re.compile(rf"(?i)</{re.escape(tag)}\s*>").search(self._html, at):
+                return end.end()
+            self._unclosed.add(tag)
+        return len(self._html) if tag in ("script", "style", "title") else at
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is no part of an unquoted value, as in ``href=/a/``."""
+    if not attributes.endswith("/"):
+        return False
+    last = attributes.rsplit(maxsplit=1)[-1]
+    return "=" not in last or last[-2] in "\"'"
+
+
 class _Reader:
     """Builds a page from its tags and texts."""
 
