@@ -15,18 +15,23 @@ _SURROGATES = slice(0xD800, 0xE000)
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def limit_batches() -> None:
+    """Give the session a small limit for the bytes of an Arrow batch, unless it has chosen one.
+
+    A task holds each batch several times over outside the heap.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, "4m"))
+
+
 def map_texts(
     text: Column, compute: Callable[[pa.Array], pa.Array], returns: str, chunk_bytes: int = 1 << 18
 ) -> Column:
     """Apply a function to whole texts, about ``chunk_bytes`` of them at a time.
 
     The function sees null as the empty text, and bytes that are not UTF-8 as U+FFFD.
-
-    A task holds each Arrow batch several times over outside the heap, so a session that has not
-    chosen a limit for their bytes is given a small one.
     """
-    settings = SparkSession.active().conf
-    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, "4m"))
+    limit_batches()
 
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -25,6 +25,7 @@ from tillstream.llm.batches import (
     character_table,
     code_points,
     flat_bytes,
+    limit_batches,
     map_texts,
     offsets_of,
     spans,
@@ -252,6 +253,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids")
     They are bytes because a run of ids may end inside a character. The result is null if the ids
     are null, are cut off, or hold a null or an id that the vocabulary lacks.
     """
+    limit_batches()
     ids = named(ids_col)
     packed = dict(rows.dtypes)[ids_col] == "binary"
     whole = F.octet_length(ids) % 4 == 0 if packed else ids.isNotNull()

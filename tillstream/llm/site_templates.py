@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillstream.functions.names import named, spare_name
-from tillstream.llm.batches import map_texts, struct_array
+from tillstream.llm.batches import limit_batches, map_texts, struct_array
 from tillstream.llm.columns import text_or_empty, url_host, with_fields
 from tillstream.llm.markup import Page, parse_page
 from tillstream.llm.slots import Match, article_texts
@@ -111,6 +111,7 @@ def extract_articles(
     HTML, or a page of nothing but furniture, gives the empty text. Every row stays, repeated or
     not, and columns named like the new ones are replaced.
     """
+    limit_batches()
 
     @F.arrow_udf("text string, n_chars long")
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
