@@ -12,6 +12,9 @@ from tillstream.llm import jaccard, plans
 from tillstream.llm.chosen_path import Search
 from tillstream.llm.jaccard import JaccardJoin, drop_near_duplicates, similarity_classes
 from tillstream.llm.shingles import overlaps, shingle_sets, sketch_sets
+from tillstream.scaling.joins import BROADCAST_BYTES_SETTING
+from tillstream.scaling.sieve import PAGE_BYTES
+from tillstream.session import session_settings
 
 
 def shingles(text):
@@ -112,11 +115,13 @@ def test_odd_rows_without_any_broadcast(odd_docs, without_broadcast):
     assert found(similarity_classes(docs)) == all_pairs_classes(ODD_ROWS)
 
 
-def test_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("limit", [1 << 20, PAGE_BYTES], ids=["broadcast", "sifted"])
+def test_one_row_of_each_class_stays(spark, limit):
     text = prose(20, 300)
     rows = [*ODD_ROWS, (30, text), (21, edited(text, 1, 1)), (21, text.upper()), (None, text)]
     docs = with_extras(documents(spark, rows), "_digest", "verdict", "count")
-    kept = drop_near_duplicates(docs)
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: str(limit)}):
+        kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 4, 4, None, 7, 8, -9, 21])
 

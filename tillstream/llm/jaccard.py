@@ -80,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     verdicts = materialize(verdicts.selectExpr("digest", "struct(class_id, count) AS verdict"))
 
     marked = docs.withColumn(digest, _digest(join.text_col))
-    judged = join_lookup(marked, verdicts.toDF(digest, verdict), [digest], "left")
+    judged = join_lookup(marked, verdicts.toDF(digest, verdict), [digest], "left", sparse=True)
     lowest, equals = named(join.id_col).eqNullSafe(F.col(verdict).class_id), F.col(verdict)["count"]
     kept = judged.where(F.col(verdict).isNull() | lowest & (equals == 1))
     if not verdicts.where("verdict.count > 1").isEmpty():
@@ -160,7 +160,7 @@ def _candidates(docs: DataFrame, grouped: DataFrame, join: JaccardJoin) -> DataF
 
     wanted = materialize(grouped.select("digest", "node", "group", "copies", "paths"))
     texts = docs.select(_digest(join.text_col), text_or_empty(join.text_col)).toDF("digest", "text")
-    texts = join_lookup(texts, wanted, ["digest"]).distinct()
+    texts = join_lookup(texts, wanted, ["digest"], sparse=True).distinct()
     sets = map_texts(F.col("text"), shingle, "size long, shingles array<long>")
     return materialize(texts.select("node", "group", "copies", "paths", F.inline(F.array(sets))))
 
