@@ -1,15 +1,17 @@
 """I-Match fingerprints against plain Python, and what changes them."""
 
+import hashlib
 import math
 import re
 import struct
 from collections import Counter
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tests.llm.corpus import ODD_ROWS, documents, physical_plan, prose, with_extras
+from tests.llm.corpus import ODD_ROWS, documents, edited, physical_plan, prose, with_extras
 from tillstream.llm import fingerprints, plans
 from tillstream.llm.fingerprints import build_lexicon, likeness, with_fingerprint
 
@@ -22,7 +24,7 @@ def spark_hash(*values: bytes) -> int:
 
 
 def codes_of(text):
-    terms = re.findall(r"[^\W_]+", text.lower())
+    terms = re.findall(r"(?:[^\W_]|[̀-ͯ])+", text.lower())
     return {spark_hash(term.encode(), bytes(4)) % fingerprints.TERM_CODES for term in terms}
 
 
@@ -36,17 +38,29 @@ def entry(subset, codes):
     return f"{subset:02X}{min(len(codes), 15):X}{digest:07X}"
 
 
+def fingerprint_of(text, lexicon):
+    known = codes_of(text) & lexicon
+    codes = sorted(known if len(known) >= 5 else codes_of(text))
+    entries = [entry(subset, list(run)) for subset, run in groupby(codes, subset_of)]
+    return " ".join(entries) or "==1" + hashlib.md5(text.encode()).hexdigest()
+
+
+def likeness_to_first(spark, texts, lexicon):
+    prints = with_fingerprint(documents(spark, enumerate(texts)), lexicon)
+    scores = prints.select(likeness(F.col("fingerprint"), F.lit(prints.first().fingerprint)))
+    return [row[0] for row in scores.collect()[1:]]
+
+
 def test_fingerprints_hash_the_sorted_terms_of_the_band(spark, corpus_dir, corpus):
     result = plans.document_fingerprints(spark, corpus_dir)
     assert not re.search("Python|Exchange|AS _bitmap", physical_plan(result))
 
-    holders = Counter(code for doc in corpus for code in codes_of(doc["text"]))
-    lexicon = {code for code, count in holders.items() if 10 <= len(corpus) / count <= 5_000}
+    texts = {doc["text"] for doc in corpus}
+    holders = Counter(code for text in texts for code in codes_of(text))
+    lexicon = {code for code, count in holders.items() if 10 <= len(texts) / count <= 5_000}
     found = dict(result.collect())
     for doc in corpus:
-        codes, fingerprint = sorted(codes_of(doc["text"]) & lexicon), found[doc["doc_id"]]
-        entries = [entry(subset, list(run)) for subset, run in groupby(codes, subset_of)]
-        assert fingerprint == " ".join(entries) if len(codes) >= 5 else fingerprint[:2] == "=="
+        assert found[doc["doc_id"]] == fingerprint_of(doc["text"], lexicon)
 
 
 def test_likeness_falls_with_the_size_of_an_edit(spark):
@@ -65,6 +79,30 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     assert 1 == same == reordered > cut > quarter > 0.3 > other
 
 
+@pytest.mark.parametrize("exact, near", [(100, 0), (50, 50), (0, 100), (0, 1_800)])
+def test_a_much_copied_text_stays_like_its_near_copies(spark, exact, near):
+    hot, *others = (prose(seed, 300) for seed in range(201))
+    texts = others + [hot] * exact + [edited(hot, seed, 1 + seed % 6) for seed in range(near)]
+    lexicon = build_lexicon(documents(spark, enumerate(texts)))
+    spliced = " ".join(hot.split()[:225] + others[0].split()[:75])
+    variants = [hot, hot.upper(), edited(hot, 0, 1), spliced, others[1]]
+    upper, one_word, quarter, other = likeness_to_first(spark, variants, lexicon)
+    assert 1 == upper >= one_word > 0.8 > quarter > 0.3 > other
+
+    holders = Counter(code for text in [hot, *others] for code in codes_of(text))
+    uncopied = {code for code, count in holders.items() if 201 / count >= 10}
+    [row] = with_fingerprint(documents(spark, [(0, hot)]), lexicon).collect()
+    assert row.fingerprint == fingerprint_of(hot, uncopied)
+
+
+def test_a_text_outside_the_lexicon_stays_like_its_near_copies(spark):
+    lexicon = build_lexicon(documents(spark, [(seed, prose(seed, 50)) for seed in range(30)]))
+    text = prose(0, 300, "dd")
+    variants = [text, text.upper(), edited(text, 0, 1), prose(1, 300, "dd")]
+    upper, one_word, other = likeness_to_first(spark, variants, lexicon)
+    assert 1 == upper > one_word > 0.8 and other < 0.3
+
+
 def test_odd_rows_are_equal_only_if_their_texts_are(odd_docs):
     docs = with_extras(odd_docs, "fingerprint", "_bitmap", "bitmap", "code")
     rows = with_fingerprint(docs, build_lexicon(docs, idf_band=(0.5, 3))).collect()
@@ -73,7 +111,8 @@ def test_odd_rows_are_equal_only_if_their_texts_are(odd_docs):
     assert len(set(texts)) == len(set(prints)) == len(set(zip(texts, prints)))
 
 
-def test_an_empty_lexicon_leaves_exact_hashes(no_docs, odd_docs):
+def test_an_empty_lexicon_leaves_hashes_of_all_terms(no_docs, odd_docs):
     lexicon = build_lexicon(no_docs)
     assert with_fingerprint(no_docs, lexicon).collect() == []
-    assert {row.fingerprint[:2] for row in with_fingerprint(odd_docs, lexicon).collect()} == {"=="}
+    for row in with_fingerprint(odd_docs, lexicon).collect():
+        assert row.fingerprint == fingerprint_of(row.text or "", set())

@@ -9,6 +9,10 @@ for each of several random subsets of the lexicon (Kołcz et al., 2004).
 The subsets are disjoint, so that a changed term spoils one hash. Their sizes grow geometrically, so
 that texts of every length have some subsets with just a few terms, which survive larger edits.
 
+A much copied text must not make its own terms look common. So frequencies are counted over distinct
+texts, and a crowd of near copies counts as one text. A crowd shows in the sketches of its members,
+which are the least hashes of their three-term phrases.
+
 Terms are known by a 24-bit hash. The lexicon is therefore a bitmap of 2 MiB for a corpus of any
 size, and once it is built, fingerprinting needs no shuffle.
 """
@@ -21,18 +25,23 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.names import spare_name
 from tillstream.llm.columns import bind, text_or_empty
-from tillstream.sources.scratch import materialize
+from tillstream.scaling.joins import join_lookup
+from tillstream.sources.files import save_table
+from tillstream.sources.scratch import materialize, scratch_folder, scratch_scope
 
 TERM_CODES = 1 << 24
-# Terms that between one in 10 and one in 5,000 documents hold.
+# Terms that between one in 10 and one in 5,000 texts hold.
 IDF_BAND = (math.log(10), math.log(5_000))
 # How many times larger the last subset is than the first.
 SUBSET_SPREAD = 1_000
 # An entry has two hex digits for its subset, one for its number of terms, and seven for its hash.
 _ENTRY_DIGITS = 10
 _HASH_BITS = 28
-# Takes the place of those first three digits in the fingerprint of a text with too few terms.
+# Takes the place of those first three digits in the fingerprint of a text without any term.
 _WHOLE_TEXT = "==1"
+_SKETCH_PHRASES = 16
+# A text is in a crowd if half of its sketch is phrases that more than this share of sketches hold.
+_CROWD_SHARE = 0.01
 
 
 class Lexicon(NamedTuple):
@@ -45,19 +54,26 @@ class Lexicon(NamedTuple):
 def build_lexicon(
     docs: DataFrame, text_col: str = "text", idf_band: tuple[float, float] = IDF_BAND, seed: int = 0
 ) -> Lexicon:
-    """Choose the terms whose ``ln(documents / documents with the term)`` lies within the band.
+    """Choose the terms whose ``ln(texts / texts with the term)`` lies within the band.
 
-    Terms are runs of letters and digits, in lower case. All rows count, repeated and empty ones
-    too. An empty table gives an empty lexicon. Another seed draws other subsets.
+    Terms are runs of letters and digits, in lower case. Equal texts count once, and null is the
+    empty text. A crowd of near copies counts as one text with the terms of all its members. An
+    empty table gives an empty lexicon. Another seed draws other subsets.
     """
-    codes = docs.select(F.explode(_term_codes(text_or_empty(text_col), seed)).alias("code"))
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    chosen = codes.groupBy("code").count().where(idf.between(*idf_band))
-    bits = chosen.selectExpr("code DIV 64 AS place", "shiftleft(1L, code % 64) AS bits")
-    blanks = docs.sparkSession.range(TERM_CODES // 64).selectExpr("id AS place", "0L AS bits")
-    cells = bits.union(blanks).groupBy("place").agg(F.bit_or("bits").alias("bits"))
-    bitmap = F.sort_array(F.collect_list(F.struct("place", "bits")))["bits"]
-    return Lexicon(materialize(cells.agg(bitmap.alias("bitmap"))), seed)
+    path = f"{scratch_folder(docs.sparkSession, 'lexicon')}/rows"
+    with scratch_scope():
+        texts = _with_crowd(materialize(_distinct_texts(docs, text_col, seed)))
+        apart, crowded = texts.where("crowd IS NULL"), texts.where("crowd IS NOT NULL")
+        code = F.explode("codes").alias("code")
+        codes = apart.select(code).union(crowded.select("crowd", code).distinct().select("code"))
+        [total] = texts.selectExpr("count_if(crowd IS NULL) + count(DISTINCT crowd)").first()
+        idf = F.log(F.lit(total) / F.col("count"))
+        chosen = codes.groupBy("code").count().where(idf.between(*idf_band))
+        bits = chosen.selectExpr("code DIV 64 AS place", "shiftleft(1L, code % 64) AS bits")
+        blanks = docs.sparkSession.range(TERM_CODES // 64).selectExpr("id AS place", "0L AS bits")
+        cells = bits.union(blanks).groupBy("place").agg(F.bit_or("bits").alias("bits"))
+        bitmap = F.sort_array(F.collect_list(F.struct("place", "bits")))["bits"]
+        return Lexicon(save_table(cells.agg(bitmap.alias("bitmap")), path), seed)
 
 
 def with_fingerprint(
@@ -71,9 +87,9 @@ def with_fingerprint(
     """Add, or replace, a column with the fingerprint of each whole text.
 
     It has one entry, with a hash, for each subset in which the text has a term. A text with fewer
-    than ``min_terms`` lexicon terms would match unrelated ones, so it is hashed as it stands and
-    matches only its exact copies. Null counts as the empty text. Equal texts have equal
-    fingerprints, and every row stays.
+    than ``min_terms`` lexicon terms would match unrelated ones, so all its terms are used
+    instead. Only a text without any term is hashed as it stands. Null counts as the empty text.
+    Equal texts have equal fingerprints, and every row stays.
     """
     if not 1 <= subsets <= 256:
         raise ValueError("there must be 1 to 256 subsets")
@@ -82,13 +98,19 @@ def with_fingerprint(
     def in_lexicon(code: Column) -> Column:
         return F.getbit(F.get(bitmap, F.shiftright(code, 6)), code.bitwiseAND(63)) == 1
 
+    def telling(codes: Column) -> Column:
+        return bind(
+            F.filter(codes, in_lexicon),
+            lambda known: F.when(F.size(known) >= max(min_terms, 1), known).otherwise(codes),
+        )
+
     def signature(codes: Column) -> Column:
         owners = F.transform(codes, lambda code: _subset_of(code, subsets))
         hashes = bind(owners, lambda bound: _subset_hashes(codes, bound))
         whole = F.concat(F.lit(_WHOLE_TEXT), F.md5(text))
-        return F.when(F.size(codes) >= max(min_terms, 1), hashes).otherwise(whole)
+        return F.when(F.size(codes) > 0, hashes).otherwise(whole)
 
-    terms = F.sort_array(F.filter(_term_codes(text, lexicon.seed), in_lexicon))
+    terms = F.sort_array(bind(F.array_distinct(_term_codes(text, lexicon.seed)), telling))
     # The bitmap is used in one place only, so Spark reads it there instead of adding it to rows.
     with_bitmap = docs.withColumn(bitmap, lexicon.table.scalar())
     return with_bitmap.withColumn(output_col, bind(terms, signature)).drop(bitmap)
@@ -109,12 +131,43 @@ def likeness(first: Column, second: Column) -> Column:
     return 2 * weight(F.array_intersect(left, right)) / (weight(left) + weight(right))
 
 
+def _distinct_texts(docs: DataFrame, text_col: str, seed: int) -> DataFrame:
+    """The distinct term ``codes`` and the ``sketch`` of each distinct text."""
+
+    def summary(codes: Column) -> Column:
+        def phrase(code: Column, at: Column) -> Column:
+            return F.xxhash64(code, F.get(codes, at + 1), F.get(codes, at + 2))
+
+        phrases = F.sort_array(F.array_distinct(F.transform(codes, phrase)))
+        sketch = F.slice(phrases, 1, _SKETCH_PHRASES)
+        return F.struct(F.array_distinct(codes).alias("codes"), sketch.alias("sketch"))
+
+    text = text_or_empty(text_col)
+    summaries = F.inline(F.transform(F.array(_term_codes(text, seed)), summary))
+    return docs.select(F.xxhash64(text).alias("content"), summaries).distinct().drop("content")
+
+
+def _with_crowd(texts: DataFrame) -> DataFrame:
+    """Add each text's ``crowd``, known by the first phrase that its members share, or null."""
+    holders = texts.select(F.explode("sketch").alias("phrase")).groupBy("phrase").count()
+    # These are at most ``_SKETCH_PHRASES / _CROWD_SHARE``, whatever the size of the corpus.
+    common = holders.where(F.col("count") > max(_CROWD_SHARE * texts.count(), 1))
+    phrases = [row.phrase for row in common.collect()]
+    shared = F.filter("sketch", lambda phrase: phrase.isin(phrases))
+    is_member = 2 * F.size(shared) >= F.size("sketch")
+    keyed = texts.withColumn("phrase", F.when(is_member, F.get(shared, 0)))
+    # A member whose edit hit the first phrase finds its crowd through the next one.
+    leads = keyed.where(is_member).select(F.col("phrase").alias("first"), F.explode(shared))
+    crowds = leads.toDF("first", "phrase").groupBy("phrase").agg(F.min("first").alias("crowd"))
+    return join_lookup(keyed, materialize(crowds), ["phrase"], "left", lookup_rows=len(phrases))
+
+
 def _term_codes(text: Column, seed: int) -> Column:
     def code(term: Column) -> Column:
         return F.xxhash64(term, F.lit(seed)).bitwiseAND(TERM_CODES - 1).cast("int")
 
     terms = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
-    return F.array_distinct(F.transform(terms, code))
+    return F.transform(terms, code)
 
 
 def _subset_of(code: Column, subsets: int) -> Column:
