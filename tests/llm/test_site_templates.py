@@ -62,8 +62,8 @@ def pages(spark, rows):
     return spark.createDataFrame(table).coalesce(2)
 
 
-def check_extraction(table):
-    rows = extract_articles(table, deduce_templates(table)).collect()
+def check_extraction(table, templates=None):
+    rows = extract_articles(table, templates or deduce_templates(table)).collect()
     assert len(rows) == table.count()
     for row in rows:
         assert (row.text, row.n_chars) == (row.expected, len(row.expected)), row.url
@@ -85,6 +85,23 @@ def test_one_host_may_use_several_layouts(spark, without_broadcast):
     check_extraction(pages(spark, rows))
 
 
+def test_a_rare_layout_of_a_large_host_gets_its_classes(spark):
+    rows = [("http://one.test", *filled(CLUTTERED["rotating-advert"], n)) for n in range(30)]
+    rows += [("http://one.test", *filled(CLUTTERED["teasers"], n)) for n in range(30, 1_600)]
+    check_extraction(pages(spark, rows))
+
+
+def test_a_template_too_large_for_a_row_loses_nothing(spark):
+    rows = [("http://one.test", *site_page(name, n)[1:]) for name in LAYOUTS for n in range(12)]
+    rows += [("http://one.test", *filled(CLUTTERED["rotating-advert"], n)) for n in range(30)]
+    rows += [site_page("flat", n) for n in range(12)] + [(None, "<p>alone", "alone")]
+    table = with_extras(pages(spark, rows), "_layout", "part")
+    templates = deduce_templates(table, row_tokens=30)
+    kinds = {(row.host, row.template is None) for row in templates.collect()}
+    assert kinds == {("one.test", True), ("flat.test", False)}
+    check_extraction(table, templates)
+
+
 def test_classes_nest_as_the_page_does(spark):
     [row] = deduce_templates(pages(spark, [site_page("nameless", n) for n in range(12)])).collect()
     root, *others = json.loads(row.template)

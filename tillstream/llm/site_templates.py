@@ -9,8 +9,8 @@ page where an advert or a comment is longer.
 
 A token is a block element, a whole run of text or the word that opens one, told apart by its path.
 A vector is represented by sums over the pages, so a host's pages are never gathered, however many
-they are. Only its frequent tokens meet in one row, and these are at most ``1 / min_share`` times
-those of a mean page.
+they are. A template that is too large for one row is kept class by class, and nested for each
+layout, which is a page's set of elements. Such a row holds only the classes of those elements.
 """
 
 import json
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -50,22 +50,21 @@ def deduce_templates(
     url_col: str = "url",
     html_col: str = "html",
     min_pages: int = 3,
-    min_share: float = 0.02,
+    row_tokens: int = 5_000,
 ) -> DataFrame:
     """Each ``host`` with its ``template``, a JSON list of classes in which parents come first.
 
-    A class must occur on ``min_pages`` pages and on ``min_share`` of the host's pages. Hosts with
-    fewer pages, and pages whose address has no host, get no template. The result is materialized,
-    and can be stored to extract later crawls with.
+    A class must occur on ``min_pages`` pages, however large its host is. Hosts with fewer pages,
+    and pages whose address has no host, get no template. The result is materialized, and can be
+    stored to extract later crawls with.
+
+    A host whose classes have more than ``row_tokens`` tokens gets one row for each class instead,
+    with the class as ``part`` and a null ``template``. No class is left out either way.
     """
 
     def read_tokens(htmls: pa.Array) -> pa.Array:
         return pa.array((_tokens(parse_page(html)) for html in htmls.to_pylist()), _TOKENS)
 
-    @F.arrow_udf("string")
-    def nest(hosts: pa.Array) -> pa.Array:
-        return pa.array((json.dumps(_nest(classes.as_py())) for classes in hosts), pa.string())
-
     html = text_or_empty(html_col)
     hosted = pages.select(url_host(named(url_col)).alias("host"), html.alias("html"))
     # Two vectors are taken as equal if their products with a random weight per page are.
@@ -83,22 +82,31 @@ def deduce_templates(
         *[F.sum(tally).alias(tally) for tally in _TALLIES[1:]],
     )
     tokens = materialize(tokens.where(F.col("pages") >= min_pages))
-    hosts = tokens.where(F.col("token") == _BODY).selectExpr("host", "pages AS host_pages")
-    frequent = join_lookup(tokens, hosts, ["host"]).where(f"pages >= {min_share} * host_pages")
+    # A class without an element is only a passage that some articles share.
+    class_key = ["host", "pages", "occurrences", "vector"]
+    valid = tokens.join(tokens.where(F.col("kind") == _ELEMENT), class_key, "semi")
     # Adverts that take turns form no class, but most texts of the element that holds them recur.
     texts = tokens.where(F.col("kind") == _TEXT).groupBy("host", F.col("parent").alias("token"))
     recurring = texts.agg(F.sum("occurrences").alias("recurring"))
-    frequent = frequent.join(recurring, ["host", "token"], "left").fillna(0, "recurring")
-
-    member = F.struct("first_place", *_TRAITS, "slot", "filled", "prose_chars", "recurring")
-    classes = frequent.groupBy("host", "pages", "occurrences", "vector").agg(
-        F.sort_array(F.collect_list(member)).alias("members")
+    # A slot carries the sums of its recurring texts, so that every layout judges it alike.
+    wording = (
+        valid.where(F.col("kind") == _TEXT)
+        .groupBy("host", F.col("slot").alias("token"), "pages")
+        .agg(F.sum("prose_chars").alias("chars"))
+        .groupBy("host", "token")
+        .agg(F.sort_array(F.collect_list(F.struct("pages", "chars"))).alias("wording"))
     )
-    # A class without an element is only a passage that some articles share.
-    classes = classes.where(F.array_contains("members.kind", _ELEMENT))
-    every_class = F.sort_array(F.collect_list(F.struct("members", "pages", "occurrences")))
-    by_host = classes.groupBy("host").agg(every_class.alias("classes"))
-    return materialize(by_host.select("host", nest("classes").alias("template")))
+    members = valid.join(recurring, ["host", "token"], "left").fillna(0, "recurring")
+    members = members.join(wording, ["host", "token"], "left")
+
+    sums = "filled", "prose_chars", "recurring", "wording"
+    in_order = F.sort_array(F.collect_list(F.struct("first_place", *_TRAITS, "slot", *sums)))
+    classes = members.groupBy(class_key).agg(in_order.alias("members"))
+    parts = materialize(classes.selectExpr("host", "struct(members, pages, occurrences) AS part"))
+    sizes = parts.groupBy("host").agg((F.sum(F.size("part.members")) > row_tokens).alias("large"))
+    parts = join_lookup(parts, materialize(sizes), ["host"])
+    whole, apart = _nested(parts.where("NOT large"), "host"), parts.where("large").drop("large")
+    return materialize(whole.unionByName(apart, allowMissingColumns=True))
 
 
 def extract_articles(
@@ -125,10 +133,49 @@ def extract_articles(
             yield struct_array(text=pa.array(texts, pa.string()), n_chars=lengths)
 
     host, template = spare_name(pages, "host"), spare_name(pages, "template")
-    lookup = templates.select("host", "template").toDF(host, template)
-    joined = join_lookup(pages.withColumn(host, url_host(named(url_col))), lookup, [host], "left")
-    article = extract(F.make_valid_utf8(text_or_empty(html_col)), template)
-    return with_fields(joined, article).drop(host, template)
+    html, hosted = text_or_empty(html_col), pages.withColumn(host, url_host(named(url_col)))
+    whole, parts = templates.where("template IS NOT NULL"), templates.where("template IS NULL")
+    lookup = whole.select("host", "template").toDF(host, template)
+    if parts.isEmpty():
+        joined = join_lookup(hosted, lookup, [host], "left")
+    else:
+        hosts = materialize(parts.select(F.col("host").alias(host)).distinct())
+        small, large = (join_lookup(hosted, hosts, [host], how) for how in ("anti", "semi"))
+        by_layout = _join_by_layout(large, parts, html, host, template)
+        joined = join_lookup(small, lookup, [host], "left").unionByName(by_layout)
+    return with_fields(joined, extract(F.make_valid_utf8(html), template)).drop(host, template)
+
+
+def _join_by_layout(
+    pages: DataFrame, parts: DataFrame, html: Column, host: str, template: str
+) -> DataFrame:
+    """Add to each page a template of all the classes of its host that one of its elements is in."""
+
+    def read_roles(htmls: pa.Array) -> pa.Array:
+        roles = ({e.role for e in parse_page(markup).elements} for markup in htmls.to_pylist())
+        return pa.array(map(sorted, roles), pa.list_(pa.int64()))
+
+    roles, layout = map_texts(html, read_roles, "array<long>"), spare_name(pages, "layout")
+    layouts = materialize(pages.select(host, roles).toDF("host", "roles").distinct())
+    elements = layouts.selectExpr("host", "xxhash64(roles) AS layout", "explode(roles) AS token")
+    parts = parts.selectExpr("host", "part.members[0].token AS first", "part")
+    owners = parts.selectExpr("host", "first", "inline(part.members)").where(f"kind = {_ELEMENT}")
+    used = join_lookup(elements, owners.select("host", "token", "first"), ["host", "token"])
+    classes = join_lookup(used.drop("token").distinct(), parts, ["host", "first"])
+    lookup = materialize(_nested(classes, "host", "layout")).toDF(host, layout, template)
+    keyed = pages.withColumn(layout, F.xxhash64(roles))
+    return join_lookup(keyed, lookup, [host, layout], "left").drop(layout)
+
+
+def _nested(parts: DataFrame, *keys: str) -> DataFrame:
+    """Each key with the ``template`` that its classes make up."""
+
+    @F.arrow_udf("string")
+    def nest(groups: pa.Array) -> pa.Array:
+        return pa.array((json.dumps(_nest(classes.as_py())) for classes in groups), pa.string())
+
+    gathered = parts.groupBy(*keys).agg(F.sort_array(F.collect_list("part")).alias("classes"))
+    return gathered.select(*keys, nest("classes").alias("template"))
 
 
 def _tokens(page: Page) -> list[tuple[int, ...]]:
@@ -166,12 +213,12 @@ def _nest(classes: list[dict]) -> list[dict]:
     }
     texts = [m for m in members.values() if m["kind"] == _TEXT and m["slot"] in members]
     recurring, fixed = Counter(), Counter()
+    for token, slot in members.items():
+        wording = slot["wording"] or []
+        recurring[token] = chars = sum(entry["chars"] for entry in wording)
+        fixed[token] = sum(e["chars"] for e in wording if _is_boilerplate(slot, chars, e["pages"]))
     for text in texts:
-        recurring[text["slot"]] += text["prose_chars"]
-    for text in texts:
-        if _is_boilerplate(members[text["slot"]], recurring[text["slot"]], text["pages"]):
-            fixed[text["slot"]] += text["prose_chars"]
-        else:
+        if not _is_boilerplate(members[text["slot"]], recurring[text["slot"]], text["pages"]):
             del members[text["token"]]
     for opening in [m for m in members.values() if m["kind"] == _OPENING]:
         if opening["class"] != members.get(opening["parent"], {}).get("class"):
