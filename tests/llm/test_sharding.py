@@ -88,3 +88,15 @@ def test_the_corpus_shards(spark, corpus_dir, corpus):
         (doc["doc_id"], len(doc["text"].encode()) + 8, zlib.crc32(doc["text"].encode()))
         for doc in corpus
     }
+
+
+def test_sizes_and_checksums_are_those_of_the_sharded_texts(spark, corpus_dir, corpus, monkeypatch):
+    def assign_and_mark(rows, shards):
+        return assign_shards(rows, shards).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(plans.sharding, "assign_shards", assign_and_mark)
+    rows = plans.ring_shards(spark, corpus_dir).collect()
+    marked = [(doc["doc_id"], doc["text"].encode() + b"!") for doc in corpus]
+    assert {(row.doc_id, row.size, row.text_crc32) for row in rows} == {
+        (doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in marked
+    }

@@ -92,15 +92,17 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``law`` is ``rows``: the shards' counts are at most one apart. Loads then have a say besides
     the key, so no ``grown_shard`` can be promised for one more shard.
     """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     text = text_or_empty("text")
-    records = read_table(spark, data_dir, "documents").select(
+    return sharding.assign_shards(docs, SHARDS).select(
         "doc_id",
         (F.octet_length(text).cast("long") + 8).alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    assigned = sharding.assign_shards(records, SHARDS)
-    return assigned.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
