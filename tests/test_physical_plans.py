@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import instant
+from tests.builders import instant, numbered, purchase, write_table
 from tillstream.operators.conform import loadable_totals
 from tillstream.operators.totals import feed_totals
 from tillstream.plans import buyers, inputs, products, quality, sales, store
 from tillstream.scaling.joins import BROADCAST_BYTES_SETTING, join_lookup
+from tillstream.schemas import ARCHIVED_PURCHASE
 from tillstream.session import session_settings
 
 
@@ -72,6 +73,26 @@ def test_rows_are_aggregated_before_their_first_shuffle(spark, awkward_dir, expl
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(found)
 
 
+def order_id_reuse_of(spark, folder, order_ids):
+    rows = numbered(purchase(order_id=order_id) for order_id in order_ids)
+    write_table(folder, "transactions", rows, ARCHIVED_PURCHASE)
+    return quality.order_id_reuse(spark, str(folder))
+
+
+def test_ordinary_order_ids_are_shuffled_and_sorted_once(spark, tmp_path, explained):
+    found = steps(explained(order_id_reuse_of(spark, tmp_path, [*range(2_000)] * 2)))
+    assert found.count("Exchange") == found.count("Sort") == 1
+    assert not {"BroadcastExchange", "HashAggregate"} & set(found)
+
+
+def test_a_hot_order_id_is_aggregated_and_kept_out_of_the_sort(spark, tmp_path, explained):
+    plan = explained(order_id_reuse_of(spark, tmp_path, [*range(4_000)] + [7] * 1_000))
+    found = steps(plan)
+    assert found[found.index("Exchange") - 1] == "HashAggregate"
+    to_aggregate, to_sort = re.findall(r"Condition : .*xxhash64.*", plan)
+    assert "NOT" not in to_aggregate and "NOT" in to_sort
+
+
 def test_a_range_scan_skips_other_days(spark, awkward_dir, explained):
     rows = store.store_range_scan(spark, awkward_dir, instant("2024-02-14"), instant("2024-02-15"))
     plan = explained(rows)

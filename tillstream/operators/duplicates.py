order_id_reuse: shuffle the rows of ordinary order ids once

Symptom: order_id_reuse wrote and read 171 MB of shuffle for a 0.05 GB archive of 2 million rows.
Evidence: It grouped by purchase, by id and buyer, and by id. Most ids have only a few rows, so hardly any collapsed: the three shuffles moved 1.97, 1.97 and 1.89 million rows (81, 49 and 41 MB).
Fix: Shuffle rows once by order id and count purchases and buyers in one sort. Hot ids, found with the sketch that the joins use, keep the aggregates that spread them over all tasks.
Effect: at 1 GB of input CPU 270 -> 200 s, shuffle 1.75 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.42 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 819 -> 491 s, shuffle 10.63 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.53 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 671 -> 168 MB; with hot keys, at 1 GB of input CPU 220 -> 202 s, shuffle 1.74 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.42 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -7,11 +7,11 @@ are the same purchase only if all eight fields are equal, null equal to null.
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import MICROS_PER_SECOND, micros_between, time_then_id
-from tillstream.scaling.joins import join_lookup
+from tillstream.scaling.joins import is_hot, join_lookup
 from tillstream.schemas import ARCHIVED_PURCHASE, PURCHASE_FIELDS
 from tillstream.sources.scratch import materialize
 
@@ -101,14 +101,49 @@ def missing_from(purchases: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def reused_order_ids(purchases: DataFrame) -> DataFrame:
-    """Order ids that stand for two or more different purchases."""
+    """Order ids that stand for two or more different purchases.
+
+    Most ids have too few rows to collapse before a shuffle, so their rows are shuffled once, by
+    id. Hot ids, found in a first pass over that column, are spread over all tasks instead.
+    """
     with_id = purchases.where(F.col("order_id").isNotNull())
-    distinct = with_id.groupBy(*PURCHASE_FIELDS).agg(F.count("*").alias("copies"))
-    orders = distinct.groupBy("order_id").agg(
+    hot = is_hot(with_id, ["order_id"])
+    orders = _hot_orders(with_id.where(hot)).unionByName(_ordinary_orders(with_id.where(~hot)))
+    return orders.where(F.col("purchases") > 1)
+
+
+def _hot_orders(purchases: DataFrame) -> DataFrame:
+    """One row per order id, in three shuffles of which none sends all its rows to one task."""
+    distinct = purchases.groupBy(*PURCHASE_FIELDS).agg(F.count("*").alias("copies"))
+    return distinct.groupBy("order_id").agg(
         F.sum("copies").alias("messages"),
         F.count("*").alias("purchases"),
         F.count_distinct("user_id").alias("buyers"),
         F.min("transaction_time").alias("first_time"),
         F.max("transaction_time").alias("last_time"),
     )
-    return orders.where(F.col("purchases") > 1)
+
+
+def _ordinary_orders(purchases: DataFrame) -> DataFrame:
+    """The same rows as ``_hot_orders``, in one shuffle.
+
+    The windows share one sort, where aggregates would hold several hash tables in the same task.
+    """
+    order = Window.partitionBy("order_id")
+    # Each buyer's rows lie together, and among them the copies of each purchase.
+    by_buyer = order.orderBy("user_id", *PURCHASE_FIELDS)
+    ranked = purchases.withColumns(
+        {
+            "message": F.row_number().over(by_buyer),
+            "purchase": F.dense_rank().over(by_buyer),
+            "new_buyer": F.nullif("user_id", F.lag("user_id").over(by_buyer)),
+        }
+    )
+    figures = {
+        "messages": F.count("*").over(order),
+        "purchases": F.max("purchase").over(order).cast("long"),
+        "buyers": F.count("new_buyer").over(order),
+        "first_time": F.min("transaction_time").over(order),
+        "last_time": F.max("transaction_time").over(order),
+    }
+    return ranked.withColumns(figures).where(F.col("message") == 1).select("order_id", *figures)

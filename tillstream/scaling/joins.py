@@ -59,7 +59,7 @@ def join_lookup(
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    lane, lanes = spare_name(rows, "lane"), F.when(_is_hot(rows, keys), _LANES).otherwise(1)
+    lane, lanes = spare_name(rows, "lane"), F.when(is_hot(rows, keys), _LANES).otherwise(1)
     # The partition number parts even identical rows, and is the same when a task is run again.
     salt = F.hash(F.spark_partition_id(), *plain_columns(rows))
     salted = rows.withColumn(lane, F.pmod(salt, lanes))
@@ -104,7 +104,7 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*values)
 
 
-def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test for the hot keys, found in one pass with a frequent-items sketch of fixed size."""
     key = _key_hash(rows, keys)
     sketch = F.call_function("approx_top_k", key, F.lit(_HOT_ONE_IN))
